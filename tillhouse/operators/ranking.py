@@ -15,10 +15,16 @@ FEW_VALUES = 10_000
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column], within: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    totals: Mapping[str, Column],
+    within: Sequence[str] = (),
+    final_as: str | None = None,
 ) -> DataFrame:
     """Add, for each entry of ``totals``, its sum over this and all earlier rows of the ``within`` group.
 
+    ``final_as`` names an extra struct column that holds the sums over the whole group.
+
     A plain window would sort a whole group in one task. Here the rows are cut into ranges of the sort order,
     each range is summed on its own, and only one subtotal per range and group meets the others. The ranges
     are stored first, because the sample that sets their bounds could differ between two evaluations.
@@ -31,13 +37,15 @@ def running_totals(
     offsets = subtotals.select(
         F.struct(*within, "_range").alias("_stretch"),
         F.struct(*(or_zero(F.sum(name).over(earlier_ranges)).alias(name) for name in totals)).alias("_offset"),
+        F.struct(*(F.sum(name).over(Window.partitionBy(*within)).alias(name) for name in totals)).alias("_final"),
     )
 
     so_far = Window.partitionBy("_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = [
         (F.col("_offset")[name] + or_zero(F.sum(value).over(so_far))).alias(name) for name, value in totals.items()
     ]
-    return ranges.join(offsets, "_stretch", "left").select(*rows.columns, *sums)
+    finals = [F.col("_final").alias(final_as)] if final_as else []
+    return ranges.join(offsets, "_stretch", "left").select(*rows.columns, *sums, *finals)
 
 
 def rows_ahead(rows: DataFrame, value: str, descending: bool = False, within: Sequence[str] = ()) -> DataFrame:

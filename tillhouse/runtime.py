@@ -80,6 +80,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread work over whose input is far smaller than its output."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` on all items at once, so small tables use the cores that large ones leave idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:

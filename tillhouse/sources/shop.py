@@ -47,6 +47,10 @@ class Shop(ABC):
         products = self.silver(PRODUCTS, "product_id", CATEGORY)
         return lookup(products, self.silver(TRANSLATIONS, *TRANSLATIONS.columns), CATEGORY).drop(CATEGORY)
 
+    def with_customer(self, rows: DataFrame, column: str, how: str = "left") -> DataFrame:
+        """Append one column of each row's current customer. ``how="inner"`` drops rows of unknown customers."""
+        return lookup(rows, self.silver(CUSTOMERS, "customer_id", column), "customer_id", how)
+
 
 class Export(Shop):
     """A folder of raw tables, each ``<name>.parquet`` with the export's values as text."""
@@ -85,11 +89,16 @@ class Export(Shop):
         """The customer extracts taken before this export."""
         return self.customer_extracts().where(F.col(RUN_TIME) < time_literal(self.run_ts))
 
-    def customer_history(self) -> DataFrame:
+    def customer_runs(self) -> tuple[DataFrame, DataFrame]:
+        """The cleaned customers of all earlier runs and this one, and the times of those runs."""
         earlier = self.earlier_extracts()
-        extracts = clean_extracts(earlier.unionByName(add_lineage(self.raw_with_source(CUSTOMERS), self.run_ts)))
+        extracts = earlier.unionByName(add_lineage(self.raw_with_source(CUSTOMERS), self.run_ts))
         this_run = local_table(self.spark, [(self.run_ts,)], f"{RUN} timestamp_ntz")
-        return versions_over_runs(extracts, number_runs(run_times(earlier).union(this_run)), CUSTOMER_HISTORY)
+        return clean_extracts(extracts), run_times(earlier).union(this_run)
+
+    def customer_history(self) -> DataFrame:
+        extracts, times = self.customer_runs()
+        return versions_over_runs(extracts, number_runs(times), CUSTOMER_HISTORY)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")

@@ -91,17 +91,22 @@ class VersionedTable:
         part: Column | str = "all",
         replacing: Collection[str] | None = None,
         notes: Mapping[str, Any] | None = None,
+        gather_parts: bool = False,
     ) -> Version:
         """Store the version after ``base``: its parts without ``replacing`` (by default all), plus ``rows``.
 
         ``part`` names each row's part in letters, digits, dots and hyphens. A replaced part that gets no rows
-        is gone from the table.
+        is gone from the table. ``gather_parts`` shuffles the rows first, so that a small part gets one file and a
+        large one is still written by many tasks.
         """
         number = base.number + 1 if base else 1
         kept = {}
         if base and replacing is not None:
             kept = {name: folder for name, folder in base.parts.items() if name not in replacing}
-        written = self._write(rows.withColumn(_PART, F.lit(part)), f"data/{number}-{uuid.uuid4().hex}")
+        parted = rows.withColumn(_PART, F.lit(part))
+        if gather_parts:
+            parted = parted.hint("rebalance", _PART)
+        written = self._write(parted, f"data/{number}-{uuid.uuid4().hex}")
         if clashing := sorted(kept.keys() & written.keys()):
             raise ValueError(f"Rows were written to parts that are not being replaced: {clashing}")
         version = Version(number, rows.schema.jsonValue(), kept | written, dict(notes or {}))

@@ -34,9 +34,9 @@ class Warehouse:
         self.analytics = quoted(f"{prefix}analytics")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse with namespaces of its own, in shared scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+    def scratch(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
+        """A warehouse with new namespaces of its own, and unless ``root`` is given, empty and in scratch space."""
+        return cls(spark, root or scratch_folder(spark, "warehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def create_namespaces(self) -> None:
         """Create both namespaces if they are absent."""
