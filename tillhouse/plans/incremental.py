@@ -14,10 +14,12 @@ from tillhouse.functions.keys import date_key
 from tillhouse.operators.cleaning import candidates
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.joins import lookup, matching
+from tillhouse.plans.marts import restore_catalog
 from tillhouse.plans.star import Models, number_statuses, order_keys
 from tillhouse.runtime import materialize, run_together, scratch_folder
 from tillhouse.sources.shop import Export
 from tillhouse.sources.versioned import Version, VersionedTable
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import EXPORT_TIME, ORDERS, PURCHASED
 
 UNKNOWN_MONTH = "unknown"
@@ -34,6 +36,11 @@ class OrderStore:
         """The orders as they are now."""
         return self.table.read()
 
+    def exported_at(self) -> datetime | None:
+        """The time of the export that the stored orders began from, or None if nothing is stored."""
+        stored = self.table.latest()
+        return datetime.fromisoformat(stored.notes["exported_at"]) if stored else None
+
     def reset(self, orders: DataFrame, exported_at: datetime) -> None:
         """Start over from a full export."""
         untouched = ("CAST(NULL AS BIGINT) AS change_id", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at")
@@ -47,8 +54,7 @@ class OrderStore:
         A change replaces the whole order, unless the stored one is newer: it came from a later change, or from
         an export taken after the change. So neither the order of batches nor repeats in them matter.
         """
-        stored = self.table.current()
-        exported_at = time_literal(datetime.fromisoformat(stored.notes["exported_at"]))
+        stored, exported_at = self.table.current(), time_literal(self.exported_at())
         columns = [*ORDERS.columns, "change_id", "changed_at"]
         changes = keep_latest(candidates(raw_changes.select(*columns), ORDERS), ORDERS.key, RECENCY)
         changes = materialize(changes, "changes")
@@ -154,6 +160,20 @@ def _months_in(rows: DataFrame, *labels: Column) -> list[str]:
     return sorted(month for (month,) in rows.select(F.explode(F.array(*labels))).dropna().distinct().collect())
 
 
+def apply_order_changes(warehouse: Warehouse, raw_changes: DataFrame) -> tuple[OrderStore, SalesFactStore]:
+    """Apply changes to a warehouse's live orders and live sales fact, which start over after every daily run."""
+    orders = OrderStore(warehouse.spark, f"{warehouse.root}/live/orders")
+    sales = SalesFactStore(warehouse.spark, f"{warehouse.root}/live/sales")
+    restore_catalog(warehouse)
+    last_run = warehouse.history.last_run()
+    if orders.exported_at() != last_run:
+        sales.reset(warehouse.model("fct_order_items"), warehouse.model("dim_order_status"))
+        orders.reset(warehouse.model("stg_orders"), last_run)
+    orders.merge(raw_changes)
+    sales.update(orders, warehouse.model("dim_customers"))
+    return orders, sales
+
+
 def orders_upsert(spark: SparkSession, data_dir: str, run_ts: datetime = EXPORT_TIME) -> DataFrame:
     """Store an export's cleaned orders, merge the change feed into them, and return them as stored."""
     return _merged_orders(Export(spark, data_dir, run_ts)).read()

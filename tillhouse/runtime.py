@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -41,10 +42,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach and that lasts until the application ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/tillhouse-{label}-{uuid.uuid4().hex}"
-    file_system, path = files.resolve(spark, folder)
+    return f"{_own_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+@cache
+def _own_folder(spark: SparkSession, shared_folder: str) -> str:
+    """Create a uniquely named folder for this session's scratch. It is the only thing that the library removes."""
+    file_system, path = files.resolve(spark, f"{shared_folder}/tillhouse-{uuid.uuid4().hex}")
+    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return folder
+    return file_system.makeQualified(path).toString()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -2,66 +2,56 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.calendar import SECONDS_PER_HOUR, days_between, epoch_seconds
 from tillhouse.operators.cleaning import candidates
-from tillhouse.streaming.jobs import StreamJob
+from tillhouse.streaming.jobs import DerivingJob
 from tillhouse.tables import DELIVERED, ESTIMATED, LOW_SCORE, ORDERS, REVIEWS
 
 # A review is taken to be about the delivery if it is answered within this time after it.
 ANSWER_SECONDS = 720 * SECONDS_PER_HOUR
 
-# An order's reviews are spread over this many join keys. Saved progress depends on the number.
-SALTS = 4
+_REVIEW = ("review_id", "order_id", "review_score")
 
-ALERT_SCHEMA = "review_id string, order_id string, review_score int, days_late int"
 
+class LateDeliveryAlerts(DerivingJob):
+    """Match the streams of raw orders and raw reviews, and append each distinct alert once.
 
-class LateDeliveryAlerts(StreamJob):
-    """Join the streams of raw orders and raw reviews, and append each distinct alert once.
-
-    Either side may be late by any amount, so there is no watermark. State stays a small share of the feeds all
-    the same, because only distinct late deliveries and bad reviews enter it. A streaming join cannot split a hot
-    key at run time, so the key also holds the period of the answer and a salt.
+    Either side may be late by any amount, so no watermark could bound a stream-stream join, and such a join
+    cannot split a hot order. Instead the late deliveries and bad reviews, a small share of both feeds, are kept
+    in a table, and each batch is matched against those of its own orders.
     """
 
     input_schemas = (ORDERS.text_schema, REVIEWS.text_schema)
-
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        orders, reviews = streams
-        pairs = _bad_reviews(reviews).join(_late_deliveries(orders), ["order_id", "period", "salt"])
-        in_time = pairs.where((F.col("answered") - F.col("delivered")).between(0, ANSWER_SECONDS))
-        alerts = in_time.select("review_id", "order_id", "review_score", "days_late").dropDuplicates()
-        return alerts.writeStream.format("parquet").option("path", f"{self.root}/table")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(ALERT_SCHEMA).parquet(f"{self.root}/table")
-
-
-def _period(seconds: str) -> Column:
-    return F.floor(F.col(seconds) / ANSWER_SECONDS)
-
-
-def _late_deliveries(raw: DataFrame) -> DataFrame:
-    orders = candidates(raw.select("order_id", "customer_id", DELIVERED, ESTIMATED), ORDERS).select(
-        "order_id", epoch_seconds(DELIVERED).alias("delivered"), days_between(ESTIMATED, DELIVERED).alias("days_late")
-    )
-    return (
-        orders.where("days_late > 0")
-        .dropDuplicates()
-        .withColumn("period", F.explode(F.array(_period("delivered"), _period("delivered") + 1)))
-        .withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
-    )
-
-
-def _bad_reviews(raw: DataFrame) -> DataFrame:
-    identity = ("review_id", "order_id", "review_score")
-    reviews = candidates(raw.select(*identity, "review_answer_timestamp"), REVIEWS)
-    return (
-        reviews.where(F.col("review_score") <= LOW_SCORE)
-        .select(*identity, epoch_seconds("review_answer_timestamp").alias("answered"))
-        .dropna()
-        .dropDuplicates()
-        .withColumns({"period": _period("answered"), "salt": F.pmod(F.hash("review_id"), F.lit(SALTS))})
-    )
+    related_by = ("order_id",)
+
+    def updates(self, *streams: DataFrame) -> DataFrame:
+        raw_orders, raw_reviews = streams
+        orders = candidates(raw_orders.select("order_id", "customer_id", DELIVERED, ESTIMATED), ORDERS)
+        days_late = days_between(ESTIMATED, DELIVERED).alias("days_late")
+        deliveries = orders.select("order_id", days_late, epoch_seconds(DELIVERED).alias("at"))
+        reviews = candidates(raw_reviews.select(*_REVIEW, "review_answer_timestamp"), REVIEWS)
+        answers = reviews.select(*_REVIEW, epoch_seconds("review_answer_timestamp").alias("at")).dropna()
+        both = deliveries.unionByName(answers, allowMissingColumns=True)
+        return both.where((F.col("days_late") > 0) | (F.col("review_score") <= LOW_SCORE))
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
+    def derive(self, before: DataFrame, arrived: DataFrame) -> DataFrame:
+        known = before.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+        known = known.withColumn("period", F.floor(F.col("at") / ANSWER_SECONDS))
+        # The answer times of deliveries in one period overlap, so however many there are, they act as one.
+        deliveries = (
+            known.where("days_late IS NOT NULL")
+            .groupBy("order_id", "days_late", "period", F.col("is_new").alias("is_new_delivery"))
+            .agg(F.min("at").alias("since"), (F.max("at") + ANSWER_SECONDS).alias("until"))
+            .withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+        )
+        reviews = known.where("review_id IS NOT NULL").drop("days_late")
+        matches = reviews.join(deliveries, ["order_id", "period"]).where("at BETWEEN since AND until")
+        alerts = matches.groupBy(*_REVIEW, "days_late").agg(F.expr("every(is_new OR is_new_delivery) AS is_new"))
+        return alerts.where("is_new").drop("is_new")
+
+    def merge_derived(self, rows: DataFrame) -> DataFrame:
+        return rows

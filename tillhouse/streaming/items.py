@@ -10,70 +10,59 @@ from tillhouse.operators.dedup import keep_least
 from tillhouse.operators.joins import lookup, matching
 from tillhouse.runtime import materialize
 from tillhouse.sources.shop import Shop
-from tillhouse.streaming.jobs import MergingJob
-from tillhouse.streaming.merge_table import MergeTable
+from tillhouse.streaming.jobs import DerivingJob, MergingJob
 from tillhouse.tables import ENGLISH_CATEGORY, ITEMS, ORDERS, PURCHASED
 
+_GROUP = ("purchase_date", ENGLISH_CATEGORY)
+_AMOUNTS = {"revenue": "price", "freight": "freight_value"}
+
 
 class SilverItems(MergingJob):
     """Keep the silver items current. A later row replaces its key's stored one only if batch cleaning prefers it."""
 
     input_schemas = (ITEMS.text_schema,)
 
-    def updates(self, stream: DataFrame) -> DataFrame:
-        return candidates(stream, ITEMS)
+    def updates(self, *streams: DataFrame) -> DataFrame:
+        (raw_items,) = streams
+        return candidates(raw_items, ITEMS)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return keep_least(rows, ITEMS.key)
 
 
-class DailyRevenue(SilverItems):
+class DailyRevenue(SilverItems, DerivingJob):
     """Keep items, revenue and freight per purchase day and category current, beside the items they add up.
 
     A batch takes back what its keys had contributed and adds what they contribute now, so totals are never
     recomputed from all items. The shop's orders and products are fixed when the job is made.
     """
 
-    _AMOUNTS = {"revenue": "price", "freight": "freight_value"}
-    _GROUP = ("purchase_date", ENGLISH_CATEGORY)
+    related_by = ITEMS.key
 
     def __init__(self, spark: SparkSession, root: str, shop: Shop):
         super().__init__(spark, root)
-        self.totals = MergeTable(spark, f"{root}/totals", self._add_up)
         days = shop.silver(ORDERS, "order_id", PURCHASED).select("order_id", day_of(PURCHASED).alias("purchase_date"))
         self.purchase_days = materialize(days, "purchase-days")
         self.categories = materialize(shop.product_categories(), "categories")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.merge(batch).persist()
-        try:
-            # Totals go first: they need the items as they were, and a replay skips whichever step was done.
-            self.totals.upsert(self._differences(arrived), batch_id)
-            self.stored.upsert(arrived, batch_id)
-        finally:
-            arrived.unpersist()
-
-    def result(self) -> DataFrame:
-        amounts = (F.when(F.col(f"{name}_items") > 0, F.col(name)).alias(name) for name in self._AMOUNTS)
-        return self.totals.read().select(*self._GROUP, "items", *amounts)
-
-    def _differences(self, arrived: DataFrame) -> DataFrame:
-        table = self.stored.table
-        before = self.merge(matching(table.read(), arrived, ITEMS.key)) if table.latest() else arrived.limit(0)
+    def derive(self, before: DataFrame, arrived: DataFrame) -> DataFrame:
         after = self.merge(before.unionByName(arrived))
         signed = after.withColumn("items", F.lit(1)).unionByName(before.withColumn("items", F.lit(-1)))
         for parent, key in ((self.purchase_days, "order_id"), (self.categories, "product_id")):
             signed = lookup(signed, matching(parent, arrived, [key]), key)
+        # Known amounts are counted too, so that a total whose last amount was taken back is null and not zero.
         sign = F.col("items")
         return signed.select(
-            *self._GROUP,
+            *_GROUP,
             sign,
-            *(F.when(F.col(source).isNotNull(), sign).alias(f"{name}_items") for name, source in self._AMOUNTS.items()),
-            *((sign * F.col(source)).alias(name) for name, source in self._AMOUNTS.items()),
+            *(F.when(F.col(source).isNotNull(), sign).alias(f"{name}_items") for name, source in _AMOUNTS.items()),
+            *((sign * F.col(source)).alias(name) for name, source in _AMOUNTS.items()),
         )
 
-    def _add_up(self, rows: DataFrame) -> DataFrame:
-        counts = ["items", *(f"{name}_items" for name in self._AMOUNTS)]
-        return rows.groupBy(*self._GROUP).agg(
-            *(F.sum(name).alias(name) for name in counts), *(money_sum(name).alias(name) for name in self._AMOUNTS)
-        )
+    def merge_derived(self, rows: DataFrame) -> DataFrame:
+        counts = [F.sum(name).alias(name) for name in ("items", *(f"{name}_items" for name in _AMOUNTS))]
+        return rows.groupBy(*_GROUP).agg(*counts, *(money_sum(name).alias(name) for name in _AMOUNTS))
+
+    def result(self) -> DataFrame:
+        amounts = (F.when(F.col(f"{name}_items") > 0, F.col(name)).alias(name) for name in _AMOUNTS)
+        return self.derived.read().select(*_GROUP, "items", *amounts)

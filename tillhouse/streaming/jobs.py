@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.operators.joins import matching
 from tillhouse.streaming.merge_table import MergeTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def arriving(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear in or under a folder, with a declared schema."""
@@ -39,12 +42,28 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root
 
-    def start(self, *folders: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Follow one folder per input: until all present files are done, or for good with a batch ``every`` so often."""
+    def start(
+        self,
+        *folders: str,
+        every: str | None = None,
+        files_per_batch: int | None = None,
+        partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Follow one folder per input until all present files are done, or for good with a batch ``every`` so often.
+
+        ``partitions`` replaces the session's number of shuffle partitions for this query. Spark fixes that
+        number at the first start, so choose it for the state that the job will grow to.
+        """
         inputs = zip(folders, self.input_schemas, strict=True)
         streams = [arriving(self.spark, folder, schema, files_per_batch) for folder, schema in inputs]
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(*streams).option("checkpointLocation", f"{self.root}/progress").trigger(**trigger).start()
+        writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/progress").trigger(**trigger)
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -63,7 +82,7 @@ class MergingJob(StreamJob):
         self.stored = MergeTable(spark, f"{root}/table", self.merge)
 
     @abstractmethod
-    def updates(self, stream: DataFrame) -> DataFrame:
+    def updates(self, *streams: DataFrame) -> DataFrame:
         """The streaming steps, before the sink."""
 
     @abstractmethod
@@ -79,3 +98,37 @@ class MergingJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.stored.read()
+
+
+class DerivingJob(MergingJob):
+    """A job that also keeps a second table, by working out how each batch changes it.
+
+    That change follows from the batch and the stored rows that share its ``related_by`` columns.
+    """
+
+    related_by: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.derived = MergeTable(spark, f"{root}/derived", self.merge_derived)
+
+    @abstractmethod
+    def derive(self, before: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The updates to the second table."""
+
+    @abstractmethod
+    def merge_derived(self, rows: DataFrame) -> DataFrame:
+        """Reduce the second table's rows and updates to one row per key."""
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        arrived, table = self.merge(batch).persist(), self.stored.table
+        try:
+            before = self.merge(matching(table.read(), arrived, self.related_by)) if table.latest() else arrived.limit(0)
+            # The second table goes first, as it needs the rows as they were. A replay skips whichever was done.
+            self.derived.upsert(self.derive(before, arrived), batch_id)
+            self.stored.upsert(arrived, batch_id)
+        finally:
+            arrived.unpersist()
+
+    def result(self) -> DataFrame:
+        return self.derived.read()

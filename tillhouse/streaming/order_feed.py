@@ -36,7 +36,8 @@ class OrderStatus(MergingJob):
     input_schemas = (ORDER_CHANGES_SCHEMA,)
     _STATE = ("order_status", DELIVERED)
 
-    def updates(self, stream: DataFrame) -> DataFrame:
+    def updates(self, *streams: DataFrame) -> DataFrame:
+        (stream,) = streams
         changes = first_arrivals(_cleaned(stream, *self._STATE).drop("customer_id"))
         return changes.withColumns({"changes": F.lit(1), "first_changed_at": F.col("changed_at")})
 
@@ -59,7 +60,8 @@ class OrderActivity(MergingJob):
 
     input_schemas = (ORDER_CHANGES_SCHEMA,)
 
-    def updates(self, stream: DataFrame) -> DataFrame:
+    def updates(self, *streams: DataFrame) -> DataFrame:
+        (stream,) = streams
         timely = _cleaned(stream.where(~is_late()), "order_status", RUN_TIME)
         loaded_at = F.timestamp_seconds(epoch_seconds(RUN_TIME)).alias("loaded_at")
         changes = timely.select("change_id", "changed_at", "order_status", loaded_at)
@@ -89,7 +91,8 @@ class FeedMonitor(MergingJob):
         super().__init__(spark, root)
         self.customers = materialize(shop.silver(CUSTOMERS, "customer_id"), "customers").withColumn("known", F.lit(True))
 
-    def updates(self, stream: DataFrame) -> DataFrame:
+    def updates(self, *streams: DataFrame) -> DataFrame:
+        (stream,) = streams
         times = [field for field in ORDERS.fields if field.kind is TIME]
         flags = {
             "changes": F.lit(True),
