@@ -37,14 +37,29 @@ def sample_dir(scale: str) -> str:
 def write_export(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write an export with the given rows. Short rows are padded with nulls, and the other tables are empty."""
     assert tables.keys() <= SCHEMAS.keys()
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in SCHEMAS.items():
-        schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, columns.split(",")))
-        rows = [dict(zip(schema.names, row)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, ()))
     return str(folder)
 
 
+def write_rows(file: Path, table: str, rows: Iterable[Sequence]) -> None:
+    """Write one Parquet file with the schema of a raw table or feed."""
+    schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[table].split(",")))
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), file)
+
+
+def delivered_texts(data_dir: str) -> dict[tuple[str, str], str]:
+    """The text of each delivered file, by delivery and file name."""
+    joined = "SELECT source_dir, file_name, string_agg(line_text || chr(10), '' ORDER BY line_no) FROM source_lines"
+    return {(delivery, name): text for delivery, name, text in ask(data_dir, f"{joined} GROUP BY ALL")}
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan, as adapted at run time if the DataFrame has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open DuckDB with an export's tables as views."""
     connection = duckdb.connect()
