@@ -19,7 +19,7 @@ TIMES = [
     "2021-03-07T08:05:09",
     "2021-03-07 08:05:09\n",
 ]
-CITIES = ["old port", "old  port", "\told port", "old port", "Ávila", "zed", "😀", "￮"]
+CITIES = ["old port", "old  port", "\told port", "old\N{NO-BREAK SPACE}port", "Ávila", "zed", "😀", "￮"]
 STATES = ["aa", "AA", "bb", "Cc", "toolong"]
 STATUSES = ["delivered"] * 5 + ["DELIVERED", "shipped", "Canceled", "unavailable", "processing"]
 CATEGORIES = ["tools", "Tools", "toys", "pet  food", "pet food", "garden", "unlisted"]
@@ -133,7 +133,7 @@ def _deliveries(dice: Dice, raw_tables: list[list[tuple]]) -> list[tuple]:
             header = ",".join(map(spelled, names + dice.choice([[], ["Export Batch", "", names[0]]])))
             body = [",".join(spelled(row[place]) for place in places) for row in dice.choices(raw, k=12)]
             body += ["", "  ", "short", body[0] + ",long,er,still,more"]
-            text = dice.choice(["", "﻿", "\n \n"]) + "\n".join([header, *body])
+            text = dice.choice(["", "\N{BYTE ORDER MARK}", "\n \n"]) + "\n".join([header, *body])
             text = dice.choices([text, header, "\n"], [8, 1, 1])[0]
             name = dice.choices([file_name(table), file_name(table).upper()], [9, 1])[0]
             rows += [(delivery, name, number, line) for number, line in enumerate(text.split("\n"), 1)]

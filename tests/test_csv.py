@@ -19,7 +19,7 @@ TABLES = {file_name(table): table for table in SOURCE_TABLES}
 def split_slowly(text, multi_line=False):
     """The fields of each record that is not blank."""
     records, fields, state, spelled = [], [""], "start", ""
-    for character in re.sub("\r\n?", "\n", text.removeprefix("﻿")):
+    for character in re.sub("\r\n?", "\n", text.removeprefix("\N{BYTE ORDER MARK}")):
         spelled += character
         if character == "\n" and not (multi_line and state == "quoted"):
             records += [fields] if spelled.strip(" \n") else []
@@ -57,7 +57,7 @@ def random_file(dice):
             return dice.choice(["", " ", "x", 'a"b', ' "', "\\", "é "])
         return '"' + "".join(dice.choices(["x", ",", '""', "\n", "\n", "\r\n", " ", "\\"], k=dice.randrange(7))) + '"'
 
-    header = dice.choice(["a,b,c", '﻿"C", A ,,a', "\n \nb,x,a\r"])
+    header = dice.choice(["a,b,c", '\N{BYTE ORDER MARK}"C", A ,,a', "\n \nb,x,a\r"])
     return "\n".join([header, *(",".join(field() for _ in range(dice.randrange(5))) for _ in range(25))]) + "\n"
 
 
@@ -124,8 +124,8 @@ def test_mixed_deliveries_are_cleaned_as_one_table(spark, any_export, tmp_path):
     expected = []
     for table in SOURCE_TABLES:
         cleaned = raw_name(table).replace("raw_", "silver_")
-        (counts,) = ask(parsed, f"SELECT count(*), $nulls({cleaned}) FROM {cleaned}")
-        expected.append((table.name, len(raw[raw_name(table)]), *counts))
+        rows = ask(parsed, f"SELECT * FROM {cleaned}")
+        expected.append((table.name, len(raw[raw_name(table)]), len(rows), sum(row.count(None) for row in rows)))
 
     assert_rows(deliveries.refresh_silver_mixed_files(spark, any_export, str(silver)), expected)
     sources = {row.source_file_name for row in spark.read.parquet(f"{silver}/orders").collect()}
@@ -135,7 +135,7 @@ def test_mixed_deliveries_are_cleaned_as_one_table(spark, any_export, tmp_path):
 def test_files_in_a_folder_follow_their_own_headers(spark, tmp_path):
     texts = {
         "one.csv": 'a,b\n1," x,""y"" "\n\n  \nshort\n1,2,long\n,""\na,b\n#c\\,"open ""15""\n',
-        "sub [1]/two é.csv": '﻿" B ",C,,A,b\r\n1,2,3,4,5\r\n',
+        "sub [1]/two é.csv": '\N{BYTE ORDER MARK}" B ",C,,A,b\r\n1,2,3,4,5\r\n',
         "late header.csv": "\n \nc\n7",
         "header only.csv": "a,b\n",
         "nothing.csv": "",

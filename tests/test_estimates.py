@@ -6,7 +6,6 @@ from tests.support import ask, sample_dir
 from tillhouse.reports.customers import approx_distinct_buyers
 from tillhouse.reports.delivery import approx_delivery_quantiles
 from tillhouse.reports.source_audit import approx_column_profile, approx_hot_keys
-from tillhouse.tables import SOURCE_TABLES, raw_name
 
 
 @pytest.fixture(params=["large", "odd"])
@@ -22,11 +21,11 @@ def assert_close_counts(estimated, exact):
 
 
 def test_column_profile(spark, export):
-    exact = " UNION ALL ".join(
-        f"""SELECT '{name}', column_name, count(*), count(*) - count(value), count(*) FILTER ($text(value) = ''),
-                   max(length(value)), count(DISTINCT value) FROM $cells({name}) GROUP BY column_name"""
-        for name in map(raw_name, SOURCE_TABLES)
-    )
+    exact = """
+        SELECT table_name, column_name, count(*), count(*) - count(value), count(*) FILTER (trim(value, ' ') = ''),
+               max(length(value)), count(DISTINCT value)
+        FROM raw_cells GROUP BY ALL
+    """
     assert_close_counts(approx_column_profile(spark, export).collect(), ask(export, exact))
 
 
@@ -45,8 +44,8 @@ def test_distinct_buyers(spark, export):
 
 def test_hot_keys(spark, export):
     ((total,),) = ask(export, "SELECT count(*) FROM raw_order_items")
-    counted = """SELECT column_name, $text(value), count(*) FROM $cells(raw_order_items)
-                 WHERE column_name IN ('seller_id', 'product_id') AND value IS NOT NULL GROUP BY ALL"""
+    counted = """SELECT column_name, trim(value, ' '), count(*) FROM raw_cells WHERE table_name = 'raw_order_items'
+                 AND column_name IN ('seller_id', 'product_id') AND value IS NOT NULL GROUP BY ALL"""
     exact = {(column, value): count for column, value, count in ask(export, counted)}
     found = {(column, value): (count, rows) for column, value, count, rows in approx_hot_keys(spark, export).collect()}
     assert found.keys() >= {key for key, count in exact.items() if count >= 0.01 * total} != set()

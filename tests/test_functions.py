@@ -52,7 +52,7 @@ def test_times_can_follow_another_pattern(spark):
 
 
 def test_only_ascii_white_space_collapses(spark):
-    expected = {"a \t\n b": "a b", "\ta\t": " a ", "a  b": "a  b"}
+    expected = {"a \t\n b": "a b", "\ta\t": " a ", "a\N{NO-BREAK SPACE}\N{NO-BREAK SPACE}b": "a\N{NO-BREAK SPACE}\N{NO-BREAK SPACE}b"}
     assert applied(spark, collapse_whitespace, expected) == expected
 
 

@@ -12,7 +12,7 @@ from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.quality import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, ModelColumn, evaluate
 from tillhouse.operators.ranking import number_values, running_totals
-from tillhouse.plans.checks import ALL_CHECKS
+from tillhouse.plans.constraints import ALL_CHECKS
 from tillhouse.runtime import local_table
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

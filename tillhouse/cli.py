@@ -1,7 +1,6 @@
 """Build and query a shop's warehouse. The exit status is 0 on success, 1 on failure and 3 if data checks failed."""
 
 import argparse
-import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -18,6 +17,7 @@ from tillhouse.plans.loading import export_typed_tables, exported_totals, load_t
 from tillhouse.plans.marts import rebuild_marts, restore_catalog, summarize_marts
 from tillhouse.plans.silver import refresh_silver
 from tillhouse.queries import find_queries
+from tillhouse.reports.star_sales import sales_by_attributes
 from tillhouse.runtime import build_session, materialize
 from tillhouse.sources import landing
 from tillhouse.sources.database import Database
@@ -32,7 +32,10 @@ from tillhouse.tables import CALENDAR, CUSTOMER_EXTRACTS_SCHEMA, CUSTOMERS, ORDE
 
 logger = logging.getLogger(__name__)
 
-SUCCESS, FAILURE, CHECKS_FAILED = 0, 1, 3
+SUCCESS = 0
+FAILURE = 1
+CHECKS_FAILED = 3
+
 PASSWORD_VARIABLE = "TILLHOUSE_DB_PASSWORD"
 ROWS_SHOWN = 120
 
@@ -45,205 +48,225 @@ STREAMS = {
 }
 STREAMS_WITH_SHOP = {"daily-revenue": DailyRevenue, "feed-monitor": FeedMonitor}
 
+# A command returns its exit status, or None for success.
+Command = Callable[[SparkSession, argparse.Namespace], int | None]
+
 
-def daily(
-    spark: SparkSession,
-    source: str,
-    warehouse: str,
-    run_time: datetime,
-    prefix: str = "",
-    calendar: Sequence[date] = CALENDAR,
-    multi_line: bool = False,
-    retry_seconds: int = 300,
-) -> int:
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    try:
+        return args.command(SparkSession.getActiveSession() or build_session(), args) or SUCCESS
+    except Exception:
+        logger.exception("%s failed", args.command.__name__)
+        return FAILURE
+
+
+def daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run, or resume, the whole job from CSV files to a checked star schema."""
     run = DailyRun(
-        Warehouse(spark, warehouse, prefix),
-        source,
-        run_time,
-        tuple(calendar),
-        multi_line,
-        retry_delay=timedelta(seconds=retry_seconds),
+        warehouse=_warehouse(spark, args),
+        source_dir=args.source,
+        run_ts=args.run_time,
+        calendar=tuple(args.calendar),
+        multi_line=args.multi_line,
+        retry_delay=timedelta(seconds=args.retry_seconds),
     )
     verdicts = run.run()
     _show(run.summary())
-    return _judge(verdicts)
+    return _report_checks(verdicts)
 
 
-def land(spark: SparkSession, source: str, bronze: str, delivery: str) -> int:
+def land(spark: SparkSession, args: argparse.Namespace) -> int:
     """Copy a folder of source files into bronze. Fails, after landing the rest, if one is missing or empty."""
-    return _judge_landing(landing.land_files(spark, source, bronze, delivery))
+    return _report_landing(landing.land_files(spark, args.source, args.bronze, args.delivery))
 
 
-def land_lines(spark: SparkSession, table: str, bronze: str) -> int:
+def land_lines(spark: SparkSession, args: argparse.Namespace) -> int:
     """Land every delivery in a Parquet table of lines. Fails, after landing the rest, if a file is unusable."""
-    return _judge_landing(landing.land_lines(spark.read.schema(SOURCE_LINES_SCHEMA).parquet(table), bronze))
+    lines = spark.read.schema(SOURCE_LINES_SCHEMA).parquet(args.table)
+    return _report_landing(landing.land_lines(lines, args.bronze))
 
 
-def clean(
-    spark: SparkSession,
-    bronze: str,
-    silver: str,
-    run_time: datetime,
-    delivery: str | None = None,
-    multi_line: bool = False,
-) -> None:
+def clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean the bronze CSV folders into silver Parquet folders."""
-    _show(refresh_silver(spark, bronze, silver, run_time, delivery, multi_line))
+    _show(refresh_silver(spark, args.bronze, args.silver, args.run_time, args.delivery, args.multi_line))
 
 
-def load(spark: SparkSession, warehouse: str, prefix: str = "") -> None:
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the typed tables' rows with those of the warehouse's silver folders."""
-    _show(load_typed_tables(Warehouse(spark, warehouse, prefix)))
+    _show(load_typed_tables(_warehouse(spark, args)))
 
 
-def backfill(spark: SparkSession, warehouse: str, table: str) -> None:
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the customer history from a Parquet table of earlier extracts."""
-    extracts = spark.read.schema(CUSTOMER_EXTRACTS_SCHEMA).parquet(table)
-    customer_history.backfill(Warehouse(spark, warehouse).history, extracts)
+    extracts = spark.read.schema(CUSTOMER_EXTRACTS_SCHEMA).parquet(args.table)
+    customer_history.backfill(_warehouse(spark, args).history, extracts)
 
 
-def snapshot(spark: SparkSession, warehouse: str, run_time: datetime) -> None:
+def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the loaded customers into the history."""
-    opened = Warehouse(spark, warehouse)
-    opened.history.apply(Loaded(opened).silver(CUSTOMERS), run_time)
+    warehouse = _warehouse(spark, args)
+    warehouse.history.apply(Loaded(warehouse).silver(CUSTOMERS), args.run_time)
 
 
-def build(spark: SparkSession, warehouse: str, prefix: str = "", calendar: Sequence[date] = CALENDAR) -> None:
+def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the views and replace the dimensions and facts."""
-    opened = Warehouse(spark, warehouse, prefix)
-    rebuild_marts(opened, tuple(calendar))
-    _show(summarize_marts(opened))
+    warehouse = _warehouse(spark, args)
+    rebuild_marts(warehouse, tuple(args.calendar))
+    _show(summarize_marts(warehouse))
 
 
-def check(spark: SparkSession, warehouse: str, prefix: str = "") -> int:
+def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Evaluate all declared checks on the latest build, and list those that fail."""
-    opened = Warehouse(spark, warehouse, prefix)
-    restore_catalog(opened)
-    return _judge(materialize(check_warehouse(opened), "verdicts"))
+    warehouse = _warehouse(spark, args)
+    restore_catalog(warehouse)
+    return _report_checks(materialize(check_warehouse(warehouse), "verdicts"))
 
 
-def export(spark: SparkSession, warehouse: str, url: str, user: str | None = None) -> None:
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Empty and reload the typed tables in an SQL database."""
-    database = Database(spark, url, user, os.environ.get(PASSWORD_VARIABLE))
-    export_typed_tables(Warehouse(spark, warehouse), database)
+    database = Database(spark, args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.connections)
+    export_typed_tables(_warehouse(spark, args), database)
     _show(exported_totals(database))
 
 
-def merge_changes(spark: SparkSession, warehouse: str, table: str, prefix: str = "") -> None:
+def merge_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a Parquet table of order changes to the warehouse's live orders and live sales fact."""
-    apply_order_changes(Warehouse(spark, warehouse, prefix), spark.read.schema(ORDER_CHANGES_SCHEMA).parquet(table))
+    apply_order_changes(_warehouse(spark, args), spark.read.schema(ORDER_CHANGES_SCHEMA).parquet(args.table))
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, model or other query, and show its first rows or store all of them."""
-    result = find_queries()[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        _show(result)
+    _deliver(find_queries()[args.name](spark, args.data), args.output)
 
 
-def stream(
-    spark: SparkSession,
-    job: str,
-    inbox: Sequence[str],
-    root: str,
-    data: str | None = None,
-    every: str | None = None,
-    files_per_batch: int | None = None,
-) -> None:
+def sales(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Total the sales fact by any attributes of its dimensions."""
+    _deliver(sales_by_attributes(spark, args.data, args.by), args.output)
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files arriving in its inboxes, resuming from its saved progress."""
-    if job in STREAMS:
-        chosen = STREAMS[job](spark, root)
-    elif data:
-        chosen = STREAMS_WITH_SHOP[job](spark, root, open_shop(spark, data))
+    if args.job in STREAMS:
+        job = STREAMS[args.job](spark, args.root)
+    elif args.data:
+        job = STREAMS_WITH_SHOP[args.job](spark, args.root, open_shop(spark, args.data))
     else:
-        raise ValueError(f"{job} looks rows up in a shop's tables, so it needs --data.")
-    chosen.start(*inbox, every=every, files_per_batch=files_per_batch).awaitTermination()
-    _show(chosen.result())
+        raise ValueError(f"{args.job} looks rows up in a shop's tables, so it needs --data.")
+    job.start(*args.inbox, every=args.every, files_per_batch=args.files_per_batch).awaitTermination()
+    _show(job.result())
 
 
-def obsolete(spark: SparkSession, table: str) -> None:
+def obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that a versioned table no longer uses. Nothing is removed."""
-    for folder in VersionedTable(spark, table).obsolete_folders():
+    for folder in VersionedTable(spark, args.table).obsolete_folders():
         print(folder)
 
 
-COMMANDS: tuple[Callable[..., int | None], ...] = (
-    *(daily, land, land_lines, clean, load, backfill, snapshot, build, check),
-    *(export, merge_changes, query, stream, obsolete),
-)
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each command is named after its function and described by its docstring."""
+    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Command, *shared_options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name = command.__name__.replace("_", "-")
+        own = commands.add_parser(name, parents=shared_options, help=command.__doc__, description=command.__doc__)
+        own.set_defaults(command=command)
+        return own
+
+    source = _option("--source", required=True, help="folder with the eight source CSV files")
+    bronze = _option("--bronze", required=True, help="root of the bronze folders")
+    table = _option("--table", required=True, help="folder of the table")
+    data = _option("--data", required=True, help="a warehouse root or a folder of raw Parquet tables")
+    output = _option("--output", help="new Parquet folder for the result")
+    run_time = _option("--run-time", required=True, type=_run_time, help="such as 2022-01-01T00:00:00")
+    multi_line = _option("--multi-line", action="store_true", help="let quoted fields hold line breaks")
+    calendar = _option(
+        "--calendar", type=date.fromisoformat, nargs=2, default=CALENDAR, help="first day, and day after the last"
+    )
+    warehouse = _option("--warehouse", required=True, help="root folder of the warehouse")
+    warehouse.add_argument("--prefix", default="", help="put before the catalog namespaces 'staging' and 'analytics'")
+
+    own = add(daily, source, warehouse, run_time, calendar, multi_line)
+    own.add_argument("--retry-seconds", type=int, default=300, help="wait before retrying a failed stage")
+
+    own = add(land, source, bronze)
+    own.add_argument("--delivery", required=True, help="name of this delivery in the bronze folders")
+
+    add(land_lines, table, bronze)
+
+    own = add(clean, bronze, run_time, multi_line)
+    own.add_argument("--silver", required=True, help="root of the silver folders")
+    own.add_argument("--delivery", help="read only this delivery")
+
+    add(load, warehouse)
+    add(backfill, warehouse, table)
+    add(snapshot, warehouse, run_time)
+    add(build, warehouse, calendar)
+    add(check, warehouse)
+
+    own = add(export, warehouse)
+    own.add_argument("--url", required=True, help="JDBC address of the database")
+    own.add_argument("--user", help=f"database user, whose password is read from {PASSWORD_VARIABLE}")
+    own.add_argument("--connections", type=int, default=Database.connections, help="the most tasks writing at once")
+
+    add(merge_changes, warehouse, table)
+
+    own = add(query, data, output)
+    own.add_argument("--name", required=True, choices=list(find_queries()), metavar="NAME", help="one of: %(choices)s")
+
+    own = add(sales, data, output)
+    own.add_argument("--by", required=True, nargs="+", help="attributes such as year_number or customer_state")
+
+    own = add(stream)
+    own.add_argument("--job", required=True, choices=[*STREAMS, *STREAMS_WITH_SHOP])
+    own.add_argument("--inbox", required=True, nargs="+", help="one folder per input of the job")
+    own.add_argument("--root", required=True, help="folder for the job's result and saved progress")
+    own.add_argument("--data", help="a warehouse root or a folder of raw Parquet tables to look rows up in")
+    own.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
+    own.add_argument("--files-per-batch", type=int, help="the most files in one batch")
+
+    add(obsolete, table)
+    return parser
+
+
+def _option(flag: str, **settings: object) -> argparse.ArgumentParser:
+    """An option that several commands share."""
+    holder = argparse.ArgumentParser(add_help=False)
+    holder.add_argument(flag, **settings)
+    return holder
 
 
 def _run_time(text: str) -> datetime:
+    """Read a run's time to the second. One with a zone is converted to UTC."""
     time = datetime.fromisoformat(text).replace(microsecond=0)
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
-def _options() -> dict[str, dict]:
-    """How to read each parameter that a command may have."""
-    return {
-        "source": {"help": "folder with the eight source CSV files"},
-        "warehouse": {"help": "root folder of the warehouse"},
-        "prefix": {"help": "put before the catalog namespaces 'staging' and 'analytics'"},
-        "run_time": {"type": _run_time, "help": "the run's time to the second, such as 2022-01-01T00:00:00"},
-        "calendar": {"type": date.fromisoformat, "nargs": 2, "help": "the first day, and the day after the last"},
-        "multi_line": {"action": "store_true", "help": "let quoted fields hold line breaks"},
-        "retry_seconds": {"type": int, "help": "wait before retrying a failed stage"},
-        "bronze": {"help": "root of the bronze folders"},
-        "silver": {"help": "root of the silver folders"},
-        "delivery": {"help": "name of one delivery in the bronze folders"},
-        "table": {"help": "folder of the table"},
-        "url": {"help": "JDBC address of the database"},
-        "user": {"help": f"database user, whose password is read from {PASSWORD_VARIABLE}"},
-        "name": {"choices": list(find_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
-        "data": {"help": "a warehouse root or a folder of raw Parquet tables"},
-        "output": {"help": "new Parquet folder for the result"},
-        "job": {"choices": [*STREAMS, *STREAMS_WITH_SHOP]},
-        "inbox": {"nargs": "+", "help": "one folder per input of the job"},
-        "root": {"help": "folder for the job's result and saved progress"},
-        "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
-        "files_per_batch": {"type": int, "help": "the most files in one batch"},
-    }
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
-    choices, options = parser.add_subparsers(required=True, metavar="COMMAND"), _options()
-    for command in COMMANDS:
-        own = choices.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
-        own.set_defaults(command=command)
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
-            presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            own.add_argument(f"--{parameter.name.replace('_', '-')}", **presence, **options[parameter.name])
-    return parser
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.prefix)
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=False)
 
 
-def _judge(verdicts: DataFrame) -> int:
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        _show(result)
+
+
+def _report_checks(verdicts: DataFrame) -> int:
     failed = verdicts.where(~F.col("passed"))
     _show(failed)
     return SUCCESS if failed.isEmpty() else CHECKS_FAILED
 
 
-def _judge_landing(statuses: DataFrame) -> int:
+def _report_landing(statuses: DataFrame) -> int:
     _show(statuses)
     return SUCCESS if statuses.where(F.col("status") != landing.LANDED).isEmpty() else FAILURE
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    values = vars(_parser().parse_args(arguments))
-    command = values.pop("command")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tillhouse").setLevel(logging.INFO)
-    try:
-        return command(SparkSession.getActiveSession() or build_session(), **values) or SUCCESS
-    except Exception:
-        logger.exception("%s failed", command.__name__)
-        return FAILURE

@@ -1,80 +1,42 @@
 """Plain DuckDB statements of what the queries return, against which the tests compare them.
 
-Each lies in ``sql/<name>.sql`` beside the query's code and is written for clarity, not speed. A statement reads
-the raw tables and other statements by name, and uses the shorthands below, such as ``$money(price)``.
+Each lies in ``sql/<name>.sql`` beside the query's code and is written for clarity, not speed. Like a view, a
+statement reads the raw tables and other statements by name.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
-_SPACE = r"[ \t\n\x0B\f\r]"
-_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
-_BARE = rf"regexp_replace(@, '{_SPACE}', '', 'g')"
-_CELLS = "(SELECT COLUMNS(*)::VARCHAR FROM @) UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))"
-
-# In each, @ stands for the argument. "verdicts" judges a statement's own table of checks on a table of cells.
-_SHORTHANDS = {
-    "text": "trim(@, ' ')",
-    "prose": f"regexp_replace(trim(@, ' '), '{_SPACE}+', ' ', 'g')",
-    "int": (
-        f"CASE WHEN regexp_full_match(@, '{_SPACE}*{_NUMBER}{_SPACE}*') "
-        rf"THEN TRY_CAST(regexp_replace({_BARE}, '^([+-]?)([0-9]*).*', '\10\2') AS INTEGER) END"
-    ),
-    "money": (
-        f"CASE WHEN regexp_full_match(@, '{_SPACE}*{_NUMBER}([eE][+-]?[0-9]+)?{_SPACE}*') "
-        f"THEN TRY_CAST({_BARE} AS DECIMAL(12,2)) END"
-    ),
-    "time": (
-        "CASE WHEN regexp_full_match(@, ' *[0-9]{4}(-[0-9]{2}){2} [0-2][0-9](:[0-5][0-9]){2} *') "
-        "AND trim(@, ' ') >= '0001' THEN try_strptime(trim(@, ' '), '%Y-%m-%d %H:%M:%S') END"
-    ),
-    "daykey": "CAST(strftime(@, '%Y%m%d') AS INTEGER)",
-    "cells": _CELLS,
-    "columns": "(SELECT column_name, column_type, (row_number() OVER ())::INTEGER AS position FROM (DESCRIBE FROM @))",
-    "nulls": f"(SELECT count(*) FROM {_CELLS} WHERE value IS NULL)",
-    "verdicts": """
-        SELECT *, failures = 0 AS passed FROM (SELECT model, column_name, check_name, CASE check_name
-            WHEN 'not_null' THEN (SELECT count(*) FROM @ AS c WHERE OWN AND value IS NULL)
-            WHEN 'unique' THEN (
-                SELECT count(value) FROM (SELECT value FROM @ AS c WHERE OWN GROUP BY value HAVING count(*) > 1))
-            ELSE (SELECT count(value) FROM @ AS c WHERE OWN AND NOT EXISTS (
-                SELECT 1 FROM @ AS p WHERE p.model = parent AND p.column_name = parent_column AND p.value = c.value))
-        END AS failures FROM checks)
-    """.replace("OWN", "c.model = checks.model AND c.column_name = checks.column_name"),
-}
-
-
-@cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+_TABLE_READ = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def has_expected_sql(name: str) -> bool:
     """Tell whether SQL states what the query of this name returns."""
-    return name in _files()
+    return name in _statements()
 
 
 def expected_sql(name: str) -> str:
     """The self-contained statement for a query."""
-    return complete(_files()[name].read_text(encoding="utf-8"))
+    return complete(_statements()[name])
 
 
 def complete(statement: str, **substitutes: str) -> str:
-    """Spell out a statement's shorthands, and put the statements that it reads before it.
-
-    ``substitutes`` replace or add statements by name.
-    """
+    """Put the statements that a statement reads in a WITH clause before it. ``substitutes`` replace or add some."""
+    known = _statements() | substitutes
     needed: dict[str, str] = {}
 
-    def expand(text: str, within: tuple[str, ...]) -> str:
-        text = re.sub(r"\$(\w+)\(([\w.]+)\)", lambda call: _SHORTHANDS[call[1]].replace("@", call[2]), text)
-        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if name not in (*needed, *within) and (name in substitutes or name in _files()):
-                body = substitutes.get(name) or _files()[name].read_text(encoding="utf-8")
-                needed[name] = expand(body, (*within, name))
-        return text
+    def add_those_read_by(text: str) -> None:
+        for name in _TABLE_READ.findall(text):
+            if name in known and name not in needed:
+                add_those_read_by(known[name])
+                needed[name] = known[name]
 
-    statement = expand(statement, ())
-    definitions = ",\n".join(f"{name} AS (\n{body}\n)" for name, body in needed.items())
+    add_those_read_by(statement)
+    definitions = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in needed.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{statement}\n)" if needed else statement
+
+
+@cache
+def _statements() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}

@@ -19,8 +19,13 @@ def surrogate_key(*parts: Column | str) -> Column:
     return F.md5(F.concat_ws(KEY_SEPARATOR, *spelled))
 
 
+def attribute_hash(*columns: str) -> Column:
+    """Fingerprint text attributes in 32 hex digits. Null and '' are alike."""
+    return F.expr(attribute_hash_sql(*columns))
+
+
 def attribute_hash_sql(*columns: str) -> str:
-    """SQL for a fingerprint of text attributes in which null and '' are alike, usable in a view definition."""
+    """The same fingerprint as SQL text, for a view definition."""
     values = ", ".join(map(quoted, columns))
     return f"md5(array_join(array({values}), '{ATTRIBUTE_SEPARATOR}', ''))"
 

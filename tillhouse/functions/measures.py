@@ -27,6 +27,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def clamp(value: Column, least: float, greatest: float) -> Column:
+    """Move a value that lies outside the bounds to the nearer one."""
+    return F.least(F.greatest(value, F.lit(least)), F.lit(greatest))
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """Divide as doubles. Null if ``whole`` is zero or either is null."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def collapse_whitespace(text: Column) -> Column:
     """Turn each run of ASCII white space into one space. No-break spaces stay."""
-    return F.regexp_replace(text, r"\s+", " ")
+    # A lone space, by far the commonest run, needs no replacing and so is not matched.
+    return F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")
 
 
 def is_blank(text: Column) -> Column:

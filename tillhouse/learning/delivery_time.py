@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import SECONDS_PER_DAY, seconds_between
-from tillhouse.functions.measures import or_zero
+from tillhouse.functions.measures import clamp, or_zero
 from tillhouse.learning.features import TRAINING_END, in_training, with_features
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize
@@ -31,20 +31,23 @@ def delivery_time_model(spark: SparkSession, data_dir: str, training_end: dateti
     equations. On that scale the few very slow deliveries do not drag the typical prediction up.
     """
     examples = materialize(_examples(open_shop(spark, data_dir), training_end), "delivery-examples")
-    training = examples.where("training").withColumn("label", F.log1p("actual_days"))
-    scored = examples.where("NOT training")
-    orders, shortest, longest = training.select(F.count("*"), F.min("label"), F.max("label")).first()
+    training = examples.where(F.col("in_training")).withColumn("label", F.log1p("actual_days"))
+    held_out = examples.where(~F.col("in_training"))
+
+    order_count, shortest, longest = training.select(F.count("*"), F.min("label"), F.max("label")).first()
     if shortest != longest:
-        learner = LinearRegression(solver="normal", regParam=RIDGE_ORDERS / orders, standardization=False)
+        learner = LinearRegression(solver="normal", regParam=RIDGE_ORDERS / order_count, standardization=False)
         model = learner.fit(with_features(training, NUMBERS, CATEGORIES))
-        scored = model.transform(with_features(scored, NUMBERS, CATEGORIES))
+        scored = model.transform(with_features(held_out, NUMBERS, CATEGORIES))
     else:
-        scored = scored.withColumn("prediction", F.coalesce(F.lit(shortest), "log_promised_days"))
-    days = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(LONGEST_DAYS))
+        # With one known duration predict that, and with none predict the promise.
+        scored = held_out.withColumn("prediction", F.coalesce(F.lit(shortest), "log_promised_days"))
+    days = clamp(F.expm1("prediction"), 0, LONGEST_DAYS)
     return scored.select("order_id", "actual_days", days.alias("predicted_days"))
 
 
 def _examples(shop: Shop, training_end: datetime) -> DataFrame:
+    """Each plausibly delivered order with its days, and with features that were known at its purchase."""
     actual_days = seconds_between(PURCHASED, DELIVERED) / SECONDS_PER_DAY
     promised_days = seconds_between(PURCHASED, ESTIMATED) / SECONDS_PER_DAY
     promise = F.when(promised_days.between(0, LONGEST_DAYS), F.log1p(promised_days))
@@ -54,7 +57,7 @@ def _examples(shop: Shop, training_end: datetime) -> DataFrame:
         lookup(items, shop.silver(SELLERS, "seller_id", "seller_state"), "seller_id")
         .groupBy("order_id")
         .agg(
-            F.min(F.struct("order_item_id", "seller_state"))["seller_state"].alias("seller_state"),
+            F.min_by("seller_state", F.struct("order_item_id", "seller_state")).alias("seller_state"),
             F.avg("freight_value").alias("freight"),
         )
     )
@@ -63,7 +66,7 @@ def _examples(shop: Shop, training_end: datetime) -> DataFrame:
     return shop.with_customer(orders, "customer_state").select(
         "order_id",
         actual_days.alias("actual_days"),
-        in_training(training_end).alias("training"),
+        in_training(training_end).alias("in_training"),
         or_zero(promise).alias("log_promised_days"),
         promise.isNull().alias("no_promise"),
         F.log1p(or_zero("freight")).alias("log_freight"),

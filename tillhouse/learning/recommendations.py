@@ -2,10 +2,9 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import or_zero
 from tillhouse.learning.features import TRAINING_END, in_training
 from tillhouse.operators.dedup import first_rows
 from tillhouse.operators.joins import lookup
@@ -18,6 +17,7 @@ from tillhouse.tables import CATEGORY, ITEMS, ORDERS, PRODUCTS, PURCHASED
 # A person's own taste weighs as much as everybody's once they have bought this many products.
 PRIOR_PURCHASES = 10
 
+# Ranks are listed in runs of this many, so that even a buyer of the whole catalogue needs no large array.
 _RANKS_PER_ROW = 1024
 
 
@@ -43,29 +43,40 @@ def recommend(purchases: DataFrame, count: int, prior: float = PRIOR_PURCHASES)
     Persons are not scored against the catalogue. On any shelf the best new products are among the first
     ``count`` plus as many as the person already has from it, and those candidates give the exact top.
     """
-    shelves = F.expr(f"stack(2, array({CATEGORY}), CAST(array() AS ARRAY<STRING>)) AS shelf")
     purchases = materialize(purchases, "purchases")
-    shelved = purchases.select(PERSON, "product_id", shelves)
+    shelved = purchases.select(PERSON, "product_id", F.explode(_shelves()).alias("shelf"))
+    offers = lookup(_wanted_ranks(shelved, count), _ranked_stock(shelved), ["shelf", "rank"], "inner")
 
-    buyers = F.col("buyers")
+    # A new product that only the shop's shelf offers either has no taste term or trails ``count`` of its category.
+    taste = F.when(F.col("shelf.is_category"), F.col("owned") / F.col("whole_shelf.sold")).otherwise(0)
+    score = F.col("buyers") * (taste + prior / max(purchases.count(), 1))
+    scores = offers.groupBy(PERSON, "product_id").agg(F.max(score).alias("score"))
+    new_products = scores.join(purchases, [PERSON, "product_id"], "left_anti")
+    best = first_rows(new_products, [PERSON], [F.desc("score"), "product_id"], count)
+    return best.select(PERSON, "position", "product_id")
+
+
+def _shelves() -> Column:
+    """The two shelves of a product. As structs they also match in a join when the category is null."""
+    category = F.struct(F.lit(True).alias("is_category"), F.col(CATEGORY))
+    whole_shop = F.struct(F.lit(False).alias("is_category"), F.lit(None).cast("string").alias(CATEGORY))
+    return F.array(category, whole_shop)
+
+
+def _ranked_stock(shelved: DataFrame) -> DataFrame:
+    """Each shelf's products with their ``buyers`` and their ``rank`` by those, and the totals of the shelf."""
     stock = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
-    stock = running_totals(stock, [buyers.desc(), "product_id"], {"rank": F.lit(1), "sold": buyers}, ["shelf"], "all")
+    totals = {"rank": F.lit(1), "sold": F.col("buyers")}
+    return running_totals(stock, [F.desc("buyers"), "product_id"], totals, within=["shelf"], final_as="whole_shelf")
+
 
-    depth = F.col("owned") + count
-    first, last = F.col("first"), F.least(F.col("first") + _RANKS_PER_ROW - 1, depth)
-    wanted = (
+def _wanted_ranks(shelved: DataFrame, count: int) -> DataFrame:
+    """For each person and shelf, the products ``owned`` from it and every ``rank`` that may hold a best new one."""
+    depth, first = F.col("owned") + count, F.col("first_rank")
+    return (
         shelved.groupBy(PERSON, "shelf")
         .agg(F.count("*").alias("owned"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .select(PERSON, "shelf", "owned", F.explode(F.sequence(first, last)).alias("rank"))
-    )
-    # A new product that only the shop's shelf offers either has no taste term or trails ``count`` of its category.
-    taste = or_zero(F.when(F.size("shelf") > 0, F.col("owned") / F.col("all.sold")))
-    scores = (
-        lookup(wanted, stock, ["shelf", "rank"])
-        .dropna(subset="product_id")
-        .groupBy(PERSON, "product_id")
-        .agg(F.max(buyers * (taste + prior / max(purchases.count(), 1))).alias("score"))
-        .join(purchases, [PERSON, "product_id"], "left_anti")
+        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))))
+        .drop("first_rank")
     )
-    return first_rows(scores, [PERSON], [F.desc("score"), "product_id"], count).select(PERSON, "position", "product_id")

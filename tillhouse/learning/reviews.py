@@ -4,16 +4,16 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import days_between
-from tillhouse.functions.measures import or_zero
+from tillhouse.functions.measures import clamp, or_zero
 from tillhouse.learning.features import TRAINING_END, in_training, with_features
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.delivery import delivery_outcome
 from tillhouse.runtime import materialize, scratch_folder
-from tillhouse.sources.shop import open_shop
+from tillhouse.sources.shop import Shop, open_shop
 from tillhouse.tables import DELIVERED, ESTIMATED, LOW_SCORE, ORDERS, PURCHASED, REVIEWS
 
 # Beyond this many days early or late, one more day tells nothing, and placeholder dates would dominate the fit.
@@ -22,46 +22,61 @@ TELLING_DAYS = 30
 # The precision of the Gaussian prior on each coefficient, which keeps rare statuses from being fitted to noise.
 PRIOR_PRECISION = 0.5
 
+NUMBERS = ("lateness", "earliness")
+CATEGORIES = ("outcome", "progress")
+
 
 def low_review_classifier(
     spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END, model_folder: str | None = None
 ) -> DataFrame:
     """Give each review of an order purchased from ``training_end`` on its probability of scoring 1 or 2.
 
-    A logistic regression learns from the earlier orders' status and punctuality. Reviews with equal features
-    and label become one weighted row first, so the optimizer's many passes read a few hundred rows. The model is
-    kept in ``model_folder``, and scoring uses that copy, which no longer refers to the training data.
+    A logistic regression learns from the earlier orders' status and punctuality, and is kept in the new folder
+    ``model_folder``. Reviews with equal features and label become one weighted row first, so the optimizer's many
+    passes read a few hundred rows however many reviews there are.
     """
-    shop = open_shop(spark, data_dir)
+    examples = materialize(_examples(open_shop(spark, data_dir), training_end), "review-examples")
+    training = examples.where(F.col("in_training")).groupBy("is_low", *NUMBERS, *CATEGORIES)
+    training = materialize(training.agg(F.count("*").alias("reviews")), "review-training")
+    held_out = examples.where(~F.col("in_training"))
+
+    low_reviews = F.when(F.col("is_low"), F.col("reviews"))
+    review_count, low_count = training.select(or_zero(F.sum("reviews")), or_zero(F.sum(low_reviews))).first()
+    if 0 < low_count < review_count:
+        model = _fit(training, review_count, model_folder or scratch_folder(spark, "review-model"))
+        held_out = model.transform(with_features(held_out, NUMBERS, CATEGORIES))
+        probability = vector_to_array(F.col("probability"))[1]
+    else:
+        # With one class or none there is nothing to separate, and the smoothed rate is the best guess.
+        probability = F.lit((low_count + 0.5) / (review_count + 1))
+    return held_out.select("review_id", "order_id", "is_low", probability.alias("low_probability"))
+
+
+def _fit(training: DataFrame, review_count: int, model_folder: str) -> LogisticRegressionModel:
+    """Fit and store the model. The stored copy is returned, since it no longer refers to the training data."""
+    learner = LogisticRegression(
+        weightCol="reviews", regParam=PRIOR_PRECISION / review_count, standardization=False, maxIter=60, tol=1e-5
+    )
+    labelled = training.withColumn("label", F.col("is_low").cast("int"))
+    learner.fit(with_features(labelled, NUMBERS, CATEGORIES)).save(model_folder)
+    return LogisticRegressionModel.load(model_folder)
+
+
+def _examples(shop: Shop, training_end: datetime) -> DataFrame:
+    """Each review of an order with a purchase time, with its label and with features of the order alone."""
+
+    def damped(days: Column) -> Column:
+        return F.log1p(clamp(days, 0, TELLING_DAYS))
+
     days_late = or_zero(days_between(ESTIMATED, DELIVERED))
-    numbers = {
-        name: F.log1p(F.least(F.greatest(days, F.lit(0)), F.lit(TELLING_DAYS)))
-        for name, days in (("lateness", days_late), ("earliness", -days_late))
-    }
-    categories = {
-        "outcome": delivery_outcome(),
-        "progress": F.concat_ws("/", "order_status", F.col(DELIVERED).isNotNull().cast("string")),
-    }
     orders = shop.silver(ORDERS, "order_id", "order_status", PURCHASED, DELIVERED, ESTIMATED).dropna(subset=PURCHASED)
-    reviews = lookup(shop.silver(REVIEWS, "review_id", "order_id", "review_score"), orders, "order_id", "inner")
-    examples = reviews.select(
-        *("review_id", "order_id", (F.col("review_score") <= LOW_SCORE).alias("is_low")),
-        *(value.alias(name) for name, value in {**numbers, **categories, "training": in_training(training_end)}.items()),
+    return lookup(shop.silver(REVIEWS, "review_id", "order_id", "review_score"), orders, "order_id", "inner").select(
+        "review_id",
+        "order_id",
+        (F.col("review_score") <= LOW_SCORE).alias("is_low"),
+        in_training(training_end).alias("in_training"),
+        damped(days_late).alias("lateness"),
+        damped(-days_late).alias("earliness"),
+        delivery_outcome().alias("outcome"),
+        F.concat_ws("/", "order_status", F.col(DELIVERED).isNotNull().cast("string")).alias("progress"),
     )
-    examples = materialize(examples, "review-examples")
-
-    cells = examples.where("training").groupBy(F.col("is_low").cast("int").alias("label"), *numbers, *categories).count()
-    cells = materialize(cells, "review-cells")
-    total, low = cells.select(or_zero(F.sum("count")), or_zero(F.sum(F.col("count") * F.col("label")))).first()
-    scored = examples.where("NOT training")
-    if 0 < low < total:
-        learner = LogisticRegression(
-            weightCol="count", regParam=PRIOR_PRECISION / total, standardization=False, maxIter=60, tol=1e-5
-        )
-        model_folder = model_folder or scratch_folder(spark, "review-model")
-        learner.fit(with_features(cells, numbers, categories)).save(model_folder)
-        scored = LogisticRegressionModel.load(model_folder).transform(with_features(scored, numbers, categories))
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        probability = F.lit((low + 0.5) / (total + 1))
-    return scored.select("review_id", "order_id", "is_low", probability.alias("low_probability"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.reports.customers import buyer_measures
 from tillhouse.runtime import materialize
+from tillhouse.sources.shop import open_shop
 
 MEASURES = ("recency_days", "orders", "spend")
 
@@ -17,16 +18,24 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5, see
     Measures are compared as standardized logarithms, so that neither their units nor a few very large buyers
     decide the clusters.
     """
-    buyers = materialize(buyer_measures(spark, data_dir), "buyers")
+    buyers = materialize(buyer_measures(open_shop(spark, data_dir)), "buyers")
     if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(0))
 
-    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
-    moments = buyers.select(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    coordinates = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
-    points = buyers.withColumn("features", array_to_vector(F.array(*coordinates)))
-
+    points = _with_standardized_logs(buyers)
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3).fit(points)
-    by_spend = sorted(enumerate(model.clusterCenters()), key=lambda cluster: tuple(cluster[1][::-1]))
-    segment = F.array_position(F.lit([cluster for cluster, _ in by_spend]), F.col("prediction")) - 1
+    centres = model.clusterCenters()
+    by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][MEASURES.index("spend")])
+    segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1
     return model.transform(points).select(*buyers.columns, segment.cast("int").alias("segment"))
+
+
+def _with_standardized_logs(buyers: DataFrame) -> DataFrame:
+    """Add the vector ``features``. A measure that is the same for everybody becomes zero."""
+    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
+    moments = buyers.select(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    coordinates = [
+        (log - mean) / deviation if deviation else F.lit(0.0)
+        for log, (mean, deviation) in zip(logs, moments, strict=True)
+    ]
+    return buyers.withColumn("features", array_to_vector(F.array(*coordinates)))

@@ -11,101 +11,153 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, task_count
 
+# A basket with more items than this is large, and is cut into blocks of about this many.
 BLOCK_SIZE = 64
-_STEPS_BETWEEN_CHECKPOINTS = 5
+
+# Within one plan Spark reuses the shuffled memberships from step to step, but planning slows as the plan grows.
+_STEPS_PER_PLAN = 5
 
 
 class Baskets:
-    """The distinct items of each basket. Results name items in columns that begin with ``item``."""
+    """The distinct items of each basket, stored once in scratch space for the questions below.
+
+    Baskets and items are numbered first, because the many joins that follow cost far less on numbers than on
+    long identifiers. ``items`` has a row per item: its identifier ``item``, its ``item_no``, the ``baskets`` that
+    hold it, the ``shared_baskets`` among them that hold anything else, and its ``anchor``.
+    """
 
     def __init__(self, rows: DataFrame, basket: str, item: str, block_size: int = BLOCK_SIZE):
-        members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
         self.block_size = block_size
-        self.members = materialize(lookup(members, sizes, "basket"), "basket-members")
         size = F.col("size")
-        items = self.members.groupBy("item").agg(
+
+        contents = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
+        contents = materialize(contents, "basket-contents")
+        self._baskets = _numbered(contents.groupBy("basket").agg(F.count("*").alias("size")), "basket_no")
+        sized = lookup(contents, self._baskets, "basket")
+        items = sized.groupBy("item").agg(
             F.count("*").alias("baskets"),
             F.count_if(size > 1).alias("shared_baskets"),
             F.sum(size - 1).alias("link_weight"),
-            F.max(F.when(size > block_size, F.struct("size", "basket"))).alias("anchor"),
+            F.max(F.when(size > block_size, F.struct("size", "basket_no"))).alias("anchor"),
         )
-        self.items = materialize(items, "basket-items")
+        self.items = _numbered(items, "item_no")
+        members = lookup(sized.where(size > 1), self.items, "item").drop("basket", "item", "baskets")
+        self._members = materialize(members, "basket-members")
 
     def count(self) -> int:
         """The number of baskets."""
-        return self.members.select("basket").distinct().count()
+        return self._baskets.count()
 
     def repeated_pairs(self) -> DataFrame:
         """List ``item_a`` < ``item_b`` that are ``together`` in at least two baskets."""
-        rest = self._outside_anchor().where("shared_baskets > 1")
-        met = self._meet(rest, rest.select("basket", "size", F.col("item").alias("partner"), F.col("anchor").alias("its")))
-        pairs = met.where("item < partner").groupBy("item", "partner", "anchor", "its").count()
-
-        # Only the lesser of the two anchors can hold both items: the greater would otherwise anchor them both.
-        anchored = F.col("anchor").isNotNull() & F.col("its").isNotNull()
-        probe = F.when(F.col("anchor") < F.col("its"), F.col("partner")).otherwise(F.col("item"))
-        probes = pairs.where(anchored | (F.col("count") > 1)).select(
-            F.col("item").alias("item_a"),
-            F.col("partner").alias("item_b"),
-            "count",
-            F.when(anchored, F.least("anchor", "its")["basket"]).alias("basket"),
-            probe.alias("item"),
+        candidates = self._outside_anchor().where(F.col("shared_baskets") > 1)
+        partners = candidates.select(
+            "basket_no", "size", F.col("item_no").alias("partner_no"), F.col("anchor").alias("partner_anchor")
+        )
+        pairs = (
+            self._meet(candidates, partners)
+            .where(F.col("item_no") < F.col("partner_no"))
+            .groupBy(F.col("item_no").alias("first_no"), "partner_no", "anchor", "partner_anchor")
+            .agg(F.count("*").alias("together"))
+        )
+        repeated = self._add_shared_anchor(pairs).where(F.col("together") > 1)
+        names = self.items.select("item_no", "item")
+        named = lookup(repeated, names.toDF("first_no", "first"), "first_no")
+        named = lookup(named, names.toDF("partner_no", "partner"), "partner_no")
+        return named.select(
+            F.least("first", "partner").alias("item_a"), F.greatest("first", "partner").alias("item_b"), "together"
         )
-        probed = lookup(probes, self._large_baskets().withColumn("found", F.lit(1)), ["basket", "item"])
-        together = (F.col("count") + or_zero("found")).alias("together")
-        return probed.select("item_a", "item_b", together).where("together > 1")
 
     def neighbour_counts(self) -> DataFrame:
-        """Count each item's ``neighbours``: the other items with which it shares any basket."""
-        partners = self.members.select("basket", "size", F.col("item").alias("partner"))
-        met = self._meet(self._outside_anchor(), partners).where("item != partner")
-        distinct = met.select("item", "anchor.basket", "partner").distinct()
-        beyond = distinct.join(self._large_baskets().toDF("basket", "partner"), ["basket", "partner"], "left_anti")
-        neighbours = or_zero(F.col("anchor.size") - 1) + or_zero("count")
-        return self.items.join(beyond.groupBy("item").count(), "item", "left").select("item", neighbours.alias("neighbours"))
+        """Count each ``item``'s ``neighbours``: the other items with which it shares any basket."""
+        partners = self._members.select("basket_no", "size", F.col("item_no").alias("partner_no"))
+        in_anchor = self._large_baskets().withColumnRenamed("item_no", "partner_no")
+        beyond_anchor = (
+            self._meet(self._outside_anchor(), partners)
+            .where(F.col("item_no") != F.col("partner_no"))
+            .select("item_no", "anchor.basket_no", "partner_no")
+            .distinct()
+            .join(in_anchor, ["basket_no", "partner_no"], "left_anti")
+            .groupBy("item_no")
+            .agg(F.count("*").alias("beyond_anchor"))
+        )
+        neighbours = or_zero(F.col("anchor.size") - 1) + or_zero("beyond_anchor")
+        return self.items.join(beyond_anchor, "item_no", "left").select("item", neighbours.alias("neighbours"))
 
     def page_rank(self, steps: int = 10, damping: float = 0.85) -> DataFrame:
-        """Give each item its PageRank ``score``, with links weighted by the number of shared baskets.
+        """Give each ``item`` its PageRank ``score``, with links weighted by the number of shared baskets.
 
-        No link is ever listed. In a step each item pays its score per unit of weight into each of its baskets
-        and draws out each basket's total; a private basket with a negative draw takes back its own payments.
+        No link is ever listed, so a step costs as much as there are memberships. Each item pays its score per
+        unit of link weight into the pot of each of its baskets, and receives those pots less its own payments.
         Items without links all have the same score, which is followed as a single number.
         """
-        linked = F.col("link_weight") > 0
-        total, unlinked = self.items.agg(F.count("*"), F.count_if(~linked)).first()
-        flows = materialize(self._flows(), "basket-flows")
-        even_share = 1 / max(total, 1)
-        floor = even_share
-        scores = self.items.where(linked).select("item", F.lit(even_share).alias("score"))
-        for step in range(1, steps + 1):
-            floor = (1 - damping + damping * unlinked * floor) * even_share
-            paid = lookup(flows, scores, "item").groupBy("basket", "private").agg(F.expr("sum(pays * score) AS pot"))
-            drawn = lookup(flows, paid, ["basket", "private"])
-            scores = drawn.groupBy("item").agg((floor + damping * F.expr("sum(draws * pot)")).alias("score"))
-            if step in range(0, steps, _STEPS_BETWEEN_CHECKPOINTS):
+        is_linked = F.col("link_weight") > 0
+        item_count, unlinked_count = self.items.agg(F.count("*"), F.count_if(~is_linked)).first()
+        even_share = 1 / max(item_count, 1)
+
+        flows = self._flows()
+        unlinked_score = even_share
+        scores = self.items.where(is_linked).select("item_no", F.lit(even_share).alias("score"))
+        for step in range(steps):
+            if step and step % _STEPS_PER_PLAN == 0:
                 scores = materialize(scores, "scores")
-        return scores.unionByName(self.items.where(~linked).select("item", F.lit(floor).alias("score")))
+            # What an unlinked item receives, from restarts and from the other unlinked ones, everybody receives.
+            unlinked_score = (1 - damping + damping * unlinked_count * unlinked_score) * even_share
+            paid = F.sum(F.col("pays") * F.col("score"))
+            pots = lookup(flows, scores, "item_no").groupBy("basket_no").agg(paid.alias("pot"))
+            score = unlinked_score + damping * F.sum(F.col("draws") * F.col("pot"))
+            scores = lookup(flows, pots, "basket_no").groupBy("item_no").agg(score.alias("score"))
+        score = F.coalesce("score", F.lit(unlinked_score)).alias("score")
+        return self.items.join(scores, "item_no", "left").select("item", score)
 
     def _flows(self) -> DataFrame:
-        linked = self.items.where("link_weight > 0").withColumn("pays", 1 / F.col("link_weight"))
-        shared = lookup(self.members.where("size > 1"), linked, "item")
-        return shared.selectExpr("item", "basket", "false AS private", "pays", "1L AS draws").union(
-            linked.selectExpr("item", "item AS basket", "true AS private", "pays", "-shared_baskets AS draws")
+        """The share of its score that an item ``pays`` into a basket's pot, and how often it ``draws`` that pot.
+
+        Each item also gets a private basket with a negative number, from which it draws a negative amount. That
+        takes back its own payments without a second look at the previous scores, which would double the plan.
+        """
+        pays = (1 / F.col("link_weight")).alias("pays")
+        shared = self._members.select("item_no", "basket_no", pays, F.lit(1).alias("draws"))
+        private = self.items.where(F.col("link_weight") > 0).select(
+            "item_no", (-1 - F.col("item_no")).alias("basket_no"), pays, (-F.col("shared_baskets")).alias("draws")
         )
+        return shared.unionByName(private)
+
+    def _add_shared_anchor(self, pairs: DataFrame) -> DataFrame:
+        """Add one to ``together`` if an anchor holds both items of the pair.
+
+        Only the lesser of their two anchors can: the greater would otherwise be the anchor of both.
+        """
+        anchor, partner_anchor = F.col("anchor"), F.col("partner_anchor")
+        both_anchored = anchor.isNotNull() & partner_anchor.isNotNull()
+        probes = pairs.where(both_anchored | (F.col("together") > 1)).withColumns(
+            {
+                "basket_no": F.when(both_anchored, F.least(anchor, partner_anchor)["basket_no"]),
+                "item_no": F.when(anchor < partner_anchor, F.col("partner_no")).otherwise(F.col("first_no")),
+            }
+        )
+        probed = lookup(probes, self._large_baskets().withColumn("found", F.lit(1)), ["basket_no", "item_no"])
+        return probed.select("first_no", "partner_no", (F.col("together") + or_zero("found")).alias("together"))
 
     def _large_baskets(self) -> DataFrame:
-        return self.members.where(F.col("size") > self.block_size).select("basket", "item")
+        return self._members.where(F.col("size") > self.block_size).select("basket_no", "item_no")
 
     def _outside_anchor(self) -> DataFrame:
-        placed = lookup(self.members.where("size > 1"), self.items, "item")
-        return placed.where(~F.col("basket").eqNullSafe(F.col("anchor.basket")))
+        return self._members.where(~F.col("basket_no").eqNullSafe(F.col("anchor.basket_no")))
 
     def _meet(self, members: DataFrame, partners: DataFrame) -> DataFrame:
-        """Join members to the partners in their basket, one hashed block of partners at a time."""
-        blocks = F.ceil(F.col("size") / self.block_size)
-        visits = members.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        hosts = partners.withColumn("block", F.pmod(F.xxhash64("partner"), blocks)).drop("size")
-        return visits.join(hosts.hint("merge"), ["basket", "block"])
+        """Join members to the partners in their basket, one hashed block of partners at a time.
+
+        The join yields many more rows than it reads, so its tasks are set here and not sized by their input.
+        """
+        block_count, block_key = F.ceil(F.col("size") / self.block_size), ["basket_no", "block"]
+        in_every_block = members.withColumn("block", F.explode(F.sequence(F.lit(0), block_count - 1)))
+        in_one_block = partners.withColumn("block", F.pmod(F.xxhash64("partner_no"), block_count)).drop("size")
+        return in_every_block.repartition(task_count(members.sparkSession), *block_key).join(in_one_block, block_key)
+
+
+def _numbered(rows: DataFrame, number: str) -> DataFrame:
+    """Give each row a distinct non-negative number. They are stored, since a recomputation could assign others."""
+    return materialize(rows.withColumn(number, F.monotonically_increasing_id()), number)

@@ -14,6 +14,14 @@ from tillhouse.operators.columns import select_once
 from tillhouse.operators.dedup import keep_least
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.specs import RUN_TIME, SOURCE_FILE, TableSpec
+from tillhouse.runtime import materialize
+
+# What cleaning can do with a raw row.
+MISSING_REQUIRED = "missing_required"
+OUT_OF_RANGE = "out_of_range"
+DUPLICATE = "duplicate"
+KEPT = "kept"
+OUTCOMES = (MISSING_REQUIRED, OUT_OF_RANGE, DUPLICATE, KEPT)
 
 
 def normalize_names(rows: DataFrame) -> DataFrame:
@@ -41,22 +49,23 @@ def add_lineage(rows: DataFrame, run_ts: datetime) -> DataFrame:
 def convert(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Convert the declared columns and put them first. Undeclared text is trimmed; the source file stays as it is."""
     loose_text = set(_text_columns(raw)) - {SOURCE_FILE}
+    declared = [field.cleaned().alias(field.name) for field in spec.fields]
     undeclared = [
         F.trim(quoted(name)).alias(name) if name in loose_text else quoted(name)
         for name in raw.columns
         if name not in spec.columns
     ]
-    return select_once(raw, *(field.cleaned().alias(field.name) for field in spec.fields), *undeclared)
+    return select_once(raw, *declared, *undeclared)
 
 
 def is_complete(spec: TableSpec) -> Column:
     """True if no required column of a converted row is null. '' counts as a value."""
-    return F.expr(" AND ".join(f"{field.name} IS NOT NULL" for field in spec.fields if field.required) or "true")
+    return _all_of(F.col(field.name).isNotNull() for field in spec.fields if field.required)
 
 
 def is_plausible(spec: TableSpec) -> Column:
     """True if every value of a converted row is within its limit."""
-    return reduce(and_, (field.limit.allows(F.col(field.name)) for field in spec.fields if field.limit), F.lit(True))
+    return _all_of(field.limit.allows(F.col(field.name)) for field in spec.fields if field.limit)
 
 
 def is_candidate(spec: TableSpec) -> Column:
@@ -75,6 +84,7 @@ def clean(raw: DataFrame, spec: TableSpec, counter: Observation | None = None) -
 
     ``counter`` receives ``raw_rows`` once the result is written. The count travels through the shuffle and is
     taken in the last stage, so it needs no second scan and tasks repeated after a failure do not inflate it.
+    Without a counter, the optimizer moves the filter ahead of the shuffle.
     """
     raw = normalize_names(raw)
     spec = spec.limited_to(raw.columns)
@@ -85,8 +95,7 @@ def clean(raw: DataFrame, spec: TableSpec, counter: Observation | None = None) -
         rows = rows.withColumn("_raw_rows", F.lit(1))
     if counter is not None:
         rows = rows.observe(counter, F.sum("_raw_rows").alias("raw_rows"))
-    kept = F.col("_candidate") & is_plausible(spec) if spec.limits_last else F.col("_candidate")
-    return rows.where(kept).drop("_candidate", "_raw_rows")
+    return _apply_last_limits(rows.where(F.col("_candidate")), spec).drop("_candidate", "_raw_rows")
 
 
 def clean_columns(raw: DataFrame, spec: TableSpec, wanted: Sequence[str]) -> DataFrame:
@@ -95,35 +104,46 @@ def clean_columns(raw: DataFrame, spec: TableSpec, wanted: Sequence[str]) -> Dat
     Rows are compared from left to right, so columns right of the last wanted one only break ties between
     rows that look the same to the caller. The optimizer cannot know that.
     """
+    required = [field.name for field in spec.fields if field.required]
     limited = [field.name for field in spec.fields if field.limit]
-    visible = [*wanted, *limited] if spec.limits_last else wanted
-    last = max(spec.columns.index(name) for name in visible)
-    compared = [name for place, name in enumerate(spec.columns) if place <= last or name in spec.key]
-    read = [field.name for field in spec.fields if field.name in compared or field.required or field.limit]
-    rows = keep_least(candidates(raw.selectExpr(*read), spec).selectExpr(*compared), spec.key)
-    return (rows.where(is_plausible(spec)) if spec.limits_last else rows).selectExpr(*wanted)
+    used_after_shuffle = [*wanted, *limited] if spec.limits_last else wanted
+    last_used = max(spec.columns.index(name) for name in used_after_shuffle)
+    shuffled = [name for place, name in enumerate(spec.columns) if place <= last_used or name in spec.key]
+    read = [name for name in spec.columns if name in (*shuffled, *required, *limited)]
+
+    rows = keep_least(candidates(raw.select(*read), spec).select(*shuffled), spec.key)
+    return _apply_last_limits(rows, spec).select(*wanted)
 
 
-def judge(raw: DataFrame, spec: TableSpec, row_id: Column) -> DataFrame:
-    """Give every raw row its ``outcome`` under :func:`clean`.
+def with_outcome(raw: DataFrame, spec: TableSpec, row_id: Column) -> DataFrame:
+    """Give every raw row its ``outcome`` under :func:`clean`, one of :data:`OUTCOMES`.
 
-    That is 'missing_required', 'out_of_range', 'duplicate' or 'kept'. ``row_id`` must tell equal rows apart
-    and be the same on every read. Only keys with several candidates are joined back, and those are usually
-    few enough to spare the table a second shuffle.
+    ``row_id`` must tell equal rows apart and be the same on every read. Only the keys with several candidates
+    are stored and joined back. When they prove few Spark broadcasts them, and the raw rows are never shuffled.
     """
     cleaned = [field.cleaned().alias(field.name) for field in spec.fields]
+    keyed = select_once(raw, *cleaned, row_id.alias("_kept_row")).where(is_candidate(spec))
+    contested = keep_least(keyed, spec.key, count_as="_candidates").where(F.col("_candidates") > 1)
+    contested = materialize(contested.select(*spec.key, "_kept_row"), "contested-keys")
+
     rows = select_once(raw, *cleaned, row_id.alias("_row"), F.struct(*map(quoted, raw.columns)).alias("_raw"))
-    winners = keep_least(rows.drop("_raw").where(is_candidate(spec)), spec.key, count_as="_rivals")
-    contested = winners.where(F.col("_rivals") > 1).select(*spec.key, F.col("_row").alias("_winner"))
     outcome = (
-        F.when(~is_complete(spec), "missing_required")
-        .when(~is_candidate(spec), "out_of_range")
-        .when(F.col("_row") != F.col("_winner"), "duplicate")
-        .when(~is_plausible(spec), "out_of_range")
-        .otherwise("kept")
+        F.when(~is_complete(spec), MISSING_REQUIRED)
+        .when(~is_candidate(spec), OUT_OF_RANGE)
+        .when(F.col("_row") != F.col("_kept_row"), DUPLICATE)
+        .when(~is_plausible(spec), OUT_OF_RANGE)
+        .otherwise(KEPT)
     )
     return lookup(rows, contested, spec.key).select("_raw.*", outcome.alias("outcome"))
 
 
+def _apply_last_limits(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.where(is_plausible(spec)) if spec.limits_last else rows
+
+
+def _all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions, F.lit(True))
+
+
 def _text_columns(rows: DataFrame) -> list[str]:
     return [name for name, sql_type in rows.dtypes if sql_type == "string"]

@@ -2,30 +2,34 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
 grows with the logarithm of a chain's length, and no pass adds edges. Each step is a minimum per node and a
-lookup, so the neighbours of a hub are never gathered in one task.
+lookup, so the neighbours of a hub are never gathered in one task. Links always point from ``high`` to ``low``.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import materialize
+from tillhouse.runtime import overwrite_parquet, scratch_folder
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of a two-column edge list to the least node of its component, its ``root``.
 
-    Roots themselves get no row.
+    Roots themselves get no row. Every pass is stored, so a lost executor repeats only the current one, and
+    passes take turns between two scratch folders, so no more than two exist at a time.
     """
-    links = materialize(_downhill(edges).distinct(), "links")
+    folders = cycle([scratch_folder(edges.sparkSession, "links") for _ in range(2)])
+    links = overwrite_parquet(_downward_links(edges), next(folders))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = overwrite_parquet(_small_star(_large_star(links)), next(folders))
     return links.toDF("node", "root")
 
 
-def _downhill(edges: DataFrame) -> DataFrame:
-    ends = edges.dropna().select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    return ends.where("high != low")
+def _downward_links(edges: DataFrame) -> DataFrame:
+    links = edges.dropna().select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
+    return links.where(F.col("high") != F.col("low")).distinct()
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -47,5 +51,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """True once every node with a lesser neighbour has no other neighbour."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg((F.max("is_high") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    ends = links.unpivot([], ["high", "low"], "end", "node")
+    nodes = ends.groupBy("node").agg(F.bool_or(F.col("end") == "high").alias("is_leaf"), F.count("*").alias("links"))
+    return nodes.where(F.col("is_leaf") & (F.col("links") > 1)).isEmpty()

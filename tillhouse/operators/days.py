@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,20 @@ from tillhouse.functions.measures import or_zero
 
 DAY = "full_date"
 
+# The first day of a calendar, and the day after its last.
+Calendar = tuple[date, date]
+
+
+class Span(NamedTuple):
+    """Something that counts with ``weight`` from day ``first`` up to, not including, day ``end``.
+
+    It never counts if ``first`` is null, and counts forever if ``end`` is.
+    """
+
+    first: Column
+    end: Column
+    weight: Column | int = 1
+
 
 def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
     """One row for each day from ``start`` up to, not including, ``end``."""
@@ -17,32 +32,36 @@ def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
     return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(DAY))
 
 
-def in_calendar(day: Column, calendar: tuple[date, date]) -> Column:
+def in_calendar(day: Column, calendar: Calendar) -> Column:
     """True for the days that ``date_spine`` gives for these bounds."""
-    return (day >= F.lit(calendar[0])) & (day < F.lit(calendar[1]))
+    start, end = calendar
+    return (day >= F.lit(start)) & (day < F.lit(end))
 
 
-def span(first: Column, end: Column, weight: Column | int = 1) -> Column:
-    """Something that counts with ``weight`` from day ``first`` up to, not including, ``end``, or forever if null."""
-    return F.struct(first.alias("first"), end.alias("end"), F.lit(weight).alias("weight"))
-
-
-def daily_levels(rows: DataFrame, spans: Mapping[str, Column], calendar: tuple[date, date]) -> DataFrame:
-    """Give every calendar day, for each named :func:`span`, the total weight of the rows whose span covers it.
+def daily_levels(rows: DataFrame, spans: Mapping[str, Span], calendar: Calendar) -> DataFrame:
+    """Give every calendar day, for each named span, the total weight of the rows whose span covers it.
 
     A span is a step up on its first day and a step down on its end, however long it lasts. Steps are summed per
-    day before the shuffle, so the final running sum sees only one row per day of the calendar.
+    day before the shuffle, so the final running sum, though it runs in one task, sees one row per calendar day.
     """
+
+    def step(name: str, day: Column, change: Column) -> Column:
+        changes = [(change if other == name else F.lit(None)).alias(other) for other in spans]
+        return F.struct(day.alias(DAY), *changes)
+
     steps = []
-    for name, value in spans.items():
-        first = F.when(value["first"].isNotNull(), F.greatest(value["first"], F.lit(calendar[0])))
-        lasts = first.isNotNull() & F.coalesce(first < value["end"], F.lit(True))
-        for day, change in ((first, value["weight"]), (value["end"], -value["weight"])):
-            changes = [(change if other == name else F.lit(None)).alias(other) for other in spans]
-            steps.append(F.struct(F.when(lasts, day).alias(DAY), *changes))
-
-    dated = rows.select(F.inline(F.array(*steps))).where(in_calendar(F.col(DAY), calendar))
-    per_day = dated.groupBy(DAY).agg(*(F.sum(name).alias(name) for name in spans))
+    for name, span in spans.items():
+        first = F.greatest(span.first, F.lit(calendar[0]))
+        counts = span.first.isNotNull() & (span.end.isNull() | (first < span.end))
+        steps.append(F.when(counts, step(name, first, F.lit(span.weight))))
+        steps.append(F.when(counts, step(name, span.end, -F.lit(span.weight))))
+
+    changes_per_day = (
+        rows.select(F.inline(F.array(*steps)))
+        .where(in_calendar(F.col(DAY), calendar))
+        .groupBy(DAY)
+        .agg(*(F.sum(name).alias(name) for name in spans))
+    )
     so_far = Window.orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
-    days = date_spine(rows.sparkSession, *calendar).join(per_day, DAY, "left")
+    days = date_spine(rows.sparkSession, *calendar).join(changes_per_day, DAY, "left")
     return days.select(DAY, *(or_zero(F.sum(name).over(so_far)).alias(name) for name in spans))

@@ -11,26 +11,33 @@ from pyspark.sql import functions as F
 from tillhouse.functions.names import quoted
 
 
+def nulls_last_struct(columns: Sequence[str]) -> Column:
+    """A struct of the columns that compares from left to right with nulls last.
+
+    Spark sorts the nulls in a struct first, so each value is preceded by a flag that tells whether it is null.
+    """
+    fields = (f"{quoted(name)} IS NULL AS _null_{place}, {quoted(name)}" for place, name in enumerate(columns))
+    return F.expr(f"struct({', '.join(fields)})")
+
+
 def keep_least(rows: DataFrame, key: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Keep each key's least row, comparing the other columns from left to right with nulls last.
 
     ``count_as`` names an extra column for the number of rows that the key had.
     """
-    others = [quoted(name) for name in rows.columns if name not in key]
-    counted = [F.count("*").alias(count_as)] if count_as else []
-    if not others:
-        return rows.groupBy(*rows.columns).agg(*counted) if counted else rows.distinct()
-    comparable = ", ".join(f"{name} IS NULL AS _null_{place}, {name}" for place, name in enumerate(others))
-    least = rows.groupBy(*key).agg(F.expr(f"min(struct({comparable})) AS _least"), *counted)
-    kept = [name if name in key else f"_least.{quoted(name)}" for name in rows.columns]
-    return least.selectExpr(*kept, *([count_as] if count_as else []))
+    others = [name for name in rows.columns if name not in key]
+    groups = rows.groupBy(*key).agg(F.min(nulls_last_struct(others)).alias("_least"), F.count("*").alias("_rows"))
+    columns = [name if name in key else f"_least.{quoted(name)}" for name in rows.columns]
+    if count_as:
+        columns.append(f"_rows AS {quoted(count_as)}")
+    return groups.selectExpr(*columns)
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``recency`` columns."""
     others = [name for name in rows.columns if name not in (*key, *recency)]
-    latest = rows.groupBy(*key).agg(F.max(F.struct(*recency, *others)).alias("_latest"))
-    return latest.select(*(name if name in key else f"_latest.{name}" for name in rows.columns))
+    groups = rows.groupBy(*key).agg(F.max(F.struct(*recency, *others)).alias("_latest"))
+    return groups.select(*(name if name in key else f"_latest.{name}" for name in rows.columns))
 
 
 def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:

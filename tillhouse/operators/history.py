@@ -45,19 +45,23 @@ def apply_extract(
 
     A new key opens a version. A difference in a tracked column, where null equals only null, closes one and
     opens the next. With ``close_missing``, an absent key's version is closed without a successor. An unchanged
-    version keeps even its untracked columns.
+    version keeps even its untracked columns. All of that is decided in one join.
     """
-    columns = open_versions.columns
-    before = open_versions.select(spec.key, F.struct(*columns).alias("old"))
-    now = first_versions(extract, spec, run_ts).select(spec.key, F.struct(*columns).alias("new"))
-    old, new = F.col("old"), F.col("new")
+    whole_row = F.struct(*open_versions.columns)
+    before = open_versions.select(spec.key, whole_row.alias("old"))
+    now = first_versions(extract, spec, run_ts).select(spec.key, whole_row.alias("new"))
 
+    old, new = F.col("old"), F.col("new")
     differs = F.struct(*(old[name] for name in spec.tracked)) != F.struct(*(new[name] for name in spec.tracked))
     closes = F.when(new.isNull(), close_missing).otherwise(differs)
     carried = old.withField(spec.valid_to, F.when(closes, time_literal(run_ts)))
     opened = F.when(old.isNull() | differs, new)
-    versions = before.join(now, spec.key, "full").select(F.explode(F.array(carried, opened)).alias("version"))
-    return versions.where(F.col("version").isNotNull()).select("version.*")
+    return (
+        before.join(now, spec.key, "full")
+        .select(F.explode(F.array(carried, opened)).alias("version"))
+        .where(F.col("version").isNotNull())
+        .select("version.*")
+    )
 
 
 def number_runs(times: DataFrame) -> DataFrame:
@@ -77,19 +81,21 @@ def versions_over_runs(extracts: DataFrame, runs: DataFrame, spec: HistorySpec)
         extracts = extracts.withColumn(spec.valid_from, F.col(RUN))
     timeline = Window.partitionBy(spec.key).orderBy("run_no")
 
-    def state(runs_later: int = 0) -> Column:
+    def same_values(runs_later: int) -> Column:
         return F.struct((F.col("run_no") + runs_later).alias("run_no"), *spec.tracked)
 
-    edges = lookup(extracts, runs, RUN).withColumns(
+    # A version starts unless the run before had the same values, and ends unless the run after has them.
+    starts, ends = F.col("_starts"), F.col("_ends")
+    marked = lookup(extracts, runs, RUN).withColumns(
         {
-            "_starts": ~F.lag(state()).over(timeline).eqNullSafe(state(-1)),
-            "_ends": ~F.lead(state()).over(timeline).eqNullSafe(state(1)),
+            "_starts": ~F.lag(same_values(0)).over(timeline).eqNullSafe(same_values(-1)),
+            "_ends": ~F.lead(same_values(0)).over(timeline).eqNullSafe(same_values(1)),
         }
     )
     # Without the rows in between, a version's first row is followed directly by its last.
-    valid_to = F.when(F.col("_ends"), F.col("next_run_ts")).otherwise(F.lead("next_run_ts").over(timeline))
-    closed = edges.where("_starts OR _ends").withColumn(spec.valid_to, valid_to)
-    return closed.where("_starts").select(*(name for name in extracts.columns if name != RUN), spec.valid_to)
+    valid_to = F.when(ends, F.col("next_run_ts")).otherwise(F.lead("next_run_ts").over(timeline))
+    versions = marked.where(starts | ends).withColumn(spec.valid_to, valid_to).where(starts)
+    return versions.select(*(name for name in extracts.columns if name != RUN), spec.valid_to)
 
 
 def absences(extracts: DataFrame, runs: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -110,29 +116,41 @@ def run_events(extracts: DataFrame, runs: DataFrame, spec: HistorySpec) -> DataF
     timeline = Window.partitionBy(spec.key).orderBy("run_no")
     run_no, values = F.col("run_no"), F.struct(*spec.tracked)
     last_seen = F.lag(run_no).over(timeline)
-    event = (
+    arrival = (
         F.when(last_seen.isNull(), "new")
         .when(last_seen < run_no - 1, "returned")
         .when(F.lag(values).over(timeline) != values, "changed")
         .otherwise("unchanged")
     )
     deleted_at = F.when(~F.lead(run_no).over(timeline).eqNullSafe(run_no + 1), F.col("next_run_ts"))
-    sightings = lookup(extracts, runs, RUN).select(spec.key, RUN, event.alias("seen"), deleted_at.alias("deleted_at"))
-    events = sightings.selectExpr(spec.key, f"stack(2, {RUN}, seen, deleted_at, 'deleted') AS ({RUN}, event)")
-    return events.where(F.col(RUN).isNotNull())
+    sightings = lookup(extracts, runs, RUN).withColumns({"event": arrival, "deleted_at": deleted_at})
+
+    deletion = F.struct(F.col("deleted_at").alias(RUN), F.lit("deleted").alias("event"))
+    return sightings.select(spec.key, F.inline(F.array(F.struct(RUN, "event"), deletion))).dropna(subset=RUN)
 
 
 def version_as_of(events: DataFrame, time: str, versions: DataFrame, spec: HistorySpec) -> DataFrame:
     """Give each event the ``version`` of its key that was valid at ``time``, and the ``current`` one.
 
     Both are structs of the tracked columns, or null. ``match_status`` is the first that applies of
-    'unknown_key', 'no_time', 'matched', 'before_history' and 'deleted'. The gaps around a key's versions are
-    filled with periods of their own, so each event meets exactly one row in a single join on the key.
+    'unknown_key', 'no_time', 'matched', 'before_history' and 'deleted'. Each event meets exactly one period of its
+    key in a single join, so nothing has to be deduplicated afterwards and a hot key's events can be split.
     """
+    at, since, until = F.col(time), F.col("_since"), F.col("_until")
+    # An event without a time meets the only period that has no start.
+    covers = (since.isNull() | (since <= at)) & F.coalesce(at < until, F.lit(True))
+    periods = forget_partitioning(_gapless_periods(versions, spec), ["_key"])
+    joined = events.join(periods, (F.col(spec.key) == F.col("_key")) & covers, "left")
+    status = F.when(F.col("_key").isNull(), "unknown_key").when(at.isNull(), "no_time").otherwise(F.col("_status"))
+    return joined.select(*events.columns, "version", "current", status.alias("match_status"))
+
+
+def _gapless_periods(versions: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Cover all of time for each key: its versions, the time before the first, and the gaps after deletions."""
     timeline = Window.partitionBy(spec.key).orderBy(spec.valid_from)
     whole_history = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     start, end, values = F.col(spec.valid_from), F.col(spec.valid_to), F.struct(*spec.tracked)
-    placed = versions.withColumns(
+    with_neighbours = versions.withColumns(
         {
             "_is_first": F.lag(start).over(timeline).isNull(),
             "_next_start": F.lead(start).over(timeline),
@@ -140,21 +158,14 @@ def version_as_of(events: DataFrame, time: str, versions: DataFrame, spec: Histo
         }
     )
 
-    def period(since: Column, until: Column, status: str, version: Column) -> Column:
-        return F.struct(
-            since.alias("_since"), until.alias("_until"), F.lit(status).alias("_status"), version.alias("version")
-        )
+    def period(status: str, since: Column | None, until: Column, version: Column | None = None) -> Column:
+        fields = {"_status": status, "_since": since, "_until": until, "version": version}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
-    nothing, next_start = F.lit(None), F.col("_next_start")
-    around = F.array(
-        F.when(F.col("_is_first"), period(nothing, start, "before_history", nothing)),
-        period(start, end, "matched", values),
-        F.when(~end.eqNullSafe(next_start), period(end, next_start, "deleted", nothing)),
+    next_start = F.col("_next_start")
+    periods = F.array(
+        F.when(F.col("_is_first"), period("before_history", None, start)),
+        period("matched", start, end, values),
+        F.when(~end.eqNullSafe(next_start), period("deleted", end, next_start)),
     )
-    periods = placed.select(F.col(spec.key).alias("_key"), "current", F.inline(around)).where("_status IS NOT NULL")
-
-    at, since, until = F.col(time), F.col("_since"), F.col("_until")
-    covers = (since.isNull() | (since <= at)) & F.coalesce(at < until, F.lit(True))
-    joined = events.join(forget_partitioning(periods, ["_key"]), (F.col(spec.key) == F.col("_key")) & covers, "left")
-    status = F.when(F.col("_key").isNull(), "unknown_key").when(at.isNull(), "no_time").otherwise(F.col("_status"))
-    return joined.select(*events.columns, "version", "current", status.alias("match_status"))
+    return with_neighbours.select(F.col(spec.key).alias("_key"), "current", F.inline(periods)).dropna(subset="_status")

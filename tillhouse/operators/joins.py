@@ -1,4 +1,9 @@
-"""Joins from many rows to their one parent that hold up when a single key has a large share of the rows."""
+"""Joins from many rows to their one parent that hold up when a single key has a large share of the rows.
+
+No side is ever forced into a broadcast, because every parent here grows with the shop. Spark broadcasts one that
+it finds small. Otherwise it shuffles both sides, and adaptive execution cuts the partition of a hot key into
+pieces that are each joined to a copy of the parent's partition, which is salting applied only where it is needed.
+"""
 
 from collections.abc import Sequence
 
@@ -15,20 +20,16 @@ def forget_partitioning(rows: DataFrame, key: Sequence[str], columns: Sequence[s
     and the next step does not rely on the join's partitioning. A parent that was just grouped by the key, or
     a grouping by it right after the join, would leave all rows of a hot key in one task.
     """
-    return rows.selectExpr(
-        *(
-            "CASE WHEN {0} IS NOT NULL THEN {0} END AS {0}".format(quoted(name)) if name in key else quoted(name)
-            for name in columns or rows.columns
-        )
-    )
 
+    def passed_on(name: str) -> str:
+        column = quoted(name)
+        return f"CASE WHEN {column} IS NOT NULL THEN {column} END AS {column}" if name in key else column
 
-def lookup(rows: DataFrame, parent: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Append the columns of each row's parent, or nulls if it has none. ``how="inner"`` drops such rows.
+    return rows.selectExpr(*map(passed_on, columns or rows.columns))
 
-    Nothing is forced into a broadcast: Spark broadcasts a parent that it finds small, and otherwise shuffles
-    both sides and splits the partitions of hot keys.
-    """
+
+def lookup(rows: DataFrame, parent: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Append the columns of each row's parent, or nulls if it has none. ``how="inner"`` drops such rows."""
     key = [on] if isinstance(on, str) else list(on)
     added = [name for name in parent.columns if name not in key]
     joined = rows.join(forget_partitioning(parent, key), key, how)
@@ -51,4 +52,5 @@ def matching(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFram
     Unlike an outer join from the batch, this lets Spark broadcast the keys when they are few, and then the
     table is filtered where it lies and never shuffled.
     """
-    return stored.join(batch.select(*on).distinct(), list(on), "left_semi")
+    keys = forget_partitioning(batch.select(*on).distinct(), on)
+    return stored.join(keys, list(on), "left_semi").select(*stored.columns)

@@ -9,27 +9,26 @@ from tillhouse.functions.names import quoted, sql_text
 from tillhouse.operators.columns import union_all
 
 
-def null_cells(rows: DataFrame) -> Column:
-    """The aggregate that counts null cells over all columns."""
-    filled = " + ".join(f"count({quoted(name)})" for name in rows.columns)
-    return F.expr(f"count(*) * {len(rows.columns)} - ({filled})")
+def nulls_in_row(rows: DataFrame) -> Column:
+    """The number of a row's columns that are null."""
+    return F.expr(" + ".join(f"CAST({quoted(name)} IS NULL AS INT)" for name in rows.columns))
 
 
 def labelled(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """Stack like-shaped results, each behind the name of the table it describes."""
-    return union_all(rows.selectExpr(f"{sql_text(name)} AS {label}", "*") for name, rows in tables.items())
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
 def per_column(rows: DataFrame, aggregates: Mapping[str, str], columns: Sequence[str] | None = None) -> DataFrame:
     """Give one row per column, with its ``column_name``, its ``position`` from 1 and the named aggregates.
 
-    Each aggregate is SQL in which ``{0}`` stands for the column. All are taken in one scan, and an empty table
-    still gives its rows.
+    Each aggregate is SQL in which ``{column}`` stands for the column. All are taken in one scan, and an empty
+    table still gives its rows.
     """
 
-    def described(name: str) -> str:
-        values = ", ".join(f"{sql.format(quoted(name))} AS {alias}" for alias, sql in aggregates.items())
+    def description(name: str) -> str:
+        values = ", ".join(f"{sql.format(column=quoted(name))} AS {alias}" for alias, sql in aggregates.items())
         return f"struct({sql_text(name)} AS column_name, {rows.columns.index(name) + 1} AS position, {values})"
 
-    listed = ", ".join(map(described, columns or rows.columns))
-    return rows.selectExpr(f"array({listed}) AS columns").selectExpr("inline(columns)")
+    descriptions = ", ".join(map(description, columns or rows.columns))
+    return rows.selectExpr(f"array({descriptions}) AS columns").select(F.inline("columns"))

@@ -14,7 +14,12 @@ from tillhouse.operators.columns import union_all
 from tillhouse.operators.joins import forget_partitioning
 from tillhouse.runtime import local_table
 
-NOT_NULL, UNIQUE, RELATIONSHIPS = "not_null", "unique", "relationships"
+NOT_NULL = "not_null"
+UNIQUE = "unique"
+RELATIONSHIPS = "relationships"
+
+# Given a model's name and the columns that are needed from it, returns its rows.
+ModelReader = Callable[[str, list[str]], DataFrame]
 
 
 class ModelColumn(NamedTuple):
@@ -39,16 +44,21 @@ class Check:
         if (self.kind == RELATIONSHIPS) != (self.parent is not None):
             raise ValueError("Relationships, and only they, have a parent.")
 
-    @property
-    def subject(self) -> ModelColumn:
-        """The column that is checked."""
-        return ModelColumn(self.model, self.column)
+
+class _Input(NamedTuple):
+    """A column that a check reads: its own, or its parent's."""
+
+    check_no: int
+    kind: str
+    column: str
+    is_parent: bool
 
 
 def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Repeat each row once for every one of ``columns`` that is null in it, named in ``column_name``."""
-    null_columns = F.array(*(F.when(F.col(name).isNull(), name) for name in columns))
-    return rows.withColumn("column_name", F.explode(null_columns)).where(F.col("column_name").isNotNull())
+    names_if_null = [F.when(F.col(name).isNull(), name) for name in columns]
+    faulty = rows.where(F.coalesce(*names_if_null).isNotNull())
+    return faulty.withColumn("column_name", F.explode(F.array_compact(F.array(*names_if_null))))
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -64,90 +74,60 @@ def orphans(children: DataFrame, column: str, parent: DataFrame, parent_column:
     return children.where(F.col(column).isNotNull()).join(known, column, "left_anti").select(*children.columns)
 
 
-def evaluate(
-    spark: SparkSession, checks: Sequence[Check], read_model: Callable[[str, list[str]], DataFrame]
-) -> DataFrame:
-    """Give every check its ``failures`` and whether it ``passed``, with one scan per model and one shuffle.
-
-    Failures are null rows, values that repeat, or child rows without a parent. ``read_model`` is asked once
-    for each model and the columns needed from it.
+def evaluate(spark: SparkSession, checks: Sequence[Check], read_model: ModelReader) -> DataFrame:
+    """Give every check its ``failures`` and whether it ``passed``, with one scan per model and one large shuffle.
 
-    Columns that must be compared form a *family*: a parent in seat 0, and its children in the next seats. One
-    grouping by family and value counts the rows in each seat, and all three kinds of check can be read off
-    those counts. Tasks count before the shuffle, so a frequent value costs no more than a rare one. Values
-    are compared as text, so a child should have its parent's type.
+    Failures are null rows, values that repeat, or child rows without a parent. Each model's rows are unpivoted
+    into the values that its checks look at, and those are counted per check and value, a parent's together with
+    its child's. Tasks count before the shuffle, so a frequent value costs no more than a rare one, and no join is
+    needed. Values are compared as text, so a child should have its parent's type.
     """
-    families = _families(checks)
-    seats = {
-        (members[0], member, seat > 0): (family, seat)
-        for family, members in enumerate(families)
-        for seat, member in enumerate(members)
-    }
-    any_seat = {member: place for (_, member, _), place in seats.items()}
-
-    def seat_of(check: Check) -> tuple[int, int]:
-        if check.kind == NOT_NULL:
-            return any_seat[check.subject]
-        return seats[check.parent or check.subject, check.subject, check.kind == RELATIONSHIPS]
-
-    compared = {seat_of(check)[0] for check in checks if check.kind != NOT_NULL}
-    tallies = _tally(_seated_values(families, compared, read_model), max(map(len, families)))
+    values = union_all(
+        _checked_values(read_model(model, sorted({entry.column for entry in inputs})), inputs)
+        for model, inputs in _inputs_by_model(checks).items()
+    )
+    own_rows, is_parent = F.col("own_rows"), F.col("is_parent")
+    findings = (
+        values.groupBy("check_no", "value")
+        .agg(F.count_if(~is_parent).alias("own_rows"), F.bool_or(is_parent).alias("has_parent"))
+        .groupBy("check_no")
+        .agg(
+            F.sum(own_rows).alias("rows"),
+            F.count_if(own_rows > 1).alias("repeated_values"),
+            F.sum(F.when(~F.col("has_parent"), own_rows)).alias("rows_without_parent"),
+        )
+    )
     declared = local_table(
         spark,
-        [(check.model, check.column, check.kind, *seat_of(check)) for check in checks],
-        "model string, column_name string, check_name string, family int, seat int",
+        [(number, check.model, check.column, check.kind) for number, check in enumerate(checks)],
+        "check_no int, model string, column_name string, check_name string",
     )
     failures = or_zero(
-        F.when(F.col("check_name") == NOT_NULL, F.get("nulls", "seat"))
-        .when(F.col("check_name") == RELATIONSHIPS, F.get("orphans", "seat"))
-        .otherwise(F.col("repeats"))
+        F.when(F.col("check_name") == NOT_NULL, F.col("rows"))
+        .when(F.col("check_name") == UNIQUE, F.col("repeated_values"))
+        .otherwise(F.col("rows_without_parent"))
     )
-    return declared.join(tallies, "family", "left").select(
+    return declared.join(findings, "check_no", "left").select(
         "model", "column_name", "check_name", failures.alias("failures"), (failures == 0).alias("passed")
     )
 
 
-def _families(checks: Sequence[Check]) -> list[list[ModelColumn]]:
-    children: dict[ModelColumn, list[ModelColumn]] = {}
-    for check in checks:
-        if check.kind == UNIQUE:
-            children.setdefault(check.subject, [])
-        elif check.kind == RELATIONSHIPS:
-            children.setdefault(check.parent, []).append(check.subject)
-    seated = {member for parent, others in children.items() for member in (parent, *others)}
-    children |= {check.subject: [] for check in checks if check.subject not in seated}
-    return [[parent, *others] for parent, others in children.items()]
-
-
-def _seated_values(
-    families: list[list[ModelColumn]], compared: set[int], read_model: Callable[[str, list[str]], DataFrame]
-) -> DataFrame:
-    """Stack the checked cells of all models. Of a column that is only checked for nulls, only nulls are kept."""
-    cells_by_model = defaultdict(list)
-    for family, members in enumerate(families):
-        for seat, (model, column) in enumerate(members):
-            cells_by_model[model].append((family, seat, column))
-
-    def stacked(model: str, cells: list[tuple[int, int, str]]) -> DataFrame:
-        rows = read_model(model, list(dict.fromkeys(column for _, _, column in cells)))
-        listed = ", ".join(
-            f"{family}, {seat}, {family in compared}, CAST({quoted(column)} AS STRING)" for family, seat, column in cells
-        )
-        return rows.selectExpr(f"stack({len(cells)}, {listed}) AS (family, seat, compared, value)")
-
-    return union_all(stacked(*entry) for entry in cells_by_model.items()).where("compared OR value IS NULL")
+def _inputs_by_model(checks: Sequence[Check]) -> dict[str, list[_Input]]:
+    inputs = defaultdict(list)
+    for number, check in enumerate(checks):
+        inputs[check.model].append(_Input(number, check.kind, check.column, is_parent=False))
+        if check.parent:
+            inputs[check.parent.model].append(_Input(number, check.kind, check.parent.column, is_parent=True))
+    return inputs
 
 
-def _tally(values: DataFrame, seat_count: int) -> DataFrame:
-    """Count each family's repeated parent values, and the nulls and orphans in each of its seats."""
-    seats = range(seat_count)
-    counts = values.groupBy("family", "value").agg(*(F.expr(f"count_if(seat = {seat}) AS n{seat}") for seat in seats))
+def _checked_values(rows: DataFrame, inputs: Sequence[_Input]) -> DataFrame:
+    """Unpivot a model. A not-null check sees only the null cells, as ''; the other kinds see only the rest."""
 
-    def per_seat(condition: str) -> str:
-        return "array(" + ", ".join(f"sum(n{seat}) FILTER (WHERE {condition})" for seat in seats) + ")"
+    def cell(entry: _Input) -> str:
+        column = quoted(entry.column)
+        value = f"if({column} IS NULL, '', NULL)" if entry.kind == NOT_NULL else f"CAST({column} AS STRING)"
+        return f"{entry.check_no}, {entry.is_parent}, {value}"
 
-    return counts.groupBy("family").agg(
-        F.expr("count_if(value IS NOT NULL AND n0 > 1) AS repeats"),
-        F.expr(f"{per_seat('value IS NULL')} AS nulls"),
-        F.expr(f"{per_seat('value IS NOT NULL AND n0 = 0')} AS orphans"),
-    )
+    cells = ", ".join(map(cell, inputs))
+    return rows.selectExpr(f"stack({len(inputs)}, {cells}) AS (check_no, is_parent, value)").dropna(subset="value")

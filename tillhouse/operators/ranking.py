@@ -11,6 +11,7 @@ from tillhouse.functions.measures import or_zero
 from tillhouse.operators.dedup import distinct_values
 from tillhouse.runtime import materialize
 
+# The most distinct values that are fetched and numbered in memory.
 FEW_VALUES = 10_000
 
 
@@ -30,22 +31,26 @@ def running_totals(
     are stored first, because the sample that sets their bounds could differ between two evaluations.
     """
     ranges = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(ranges, "ranges").withColumn("_stretch", F.struct(*within, "_range"))
+    # As a struct, the key also matches in a join when a group's value is null.
+    slice_key = F.struct(*within, "_range").alias("_slice")
+    ranges = materialize(ranges, "ranges").select("*", slice_key)
 
-    earlier_ranges = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    whole_group = Window.partitionBy(*within)
+    earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     subtotals = ranges.groupBy(*within, "_range").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
     offsets = subtotals.select(
-        F.struct(*within, "_range").alias("_stretch"),
+        slice_key,
         F.struct(*(or_zero(F.sum(name).over(earlier_ranges)).alias(name) for name in totals)).alias("_offset"),
-        F.struct(*(F.sum(name).over(Window.partitionBy(*within)).alias(name) for name in totals)).alias("_final"),
+        F.struct(*(F.sum(name).over(whole_group).alias(name) for name in totals)).alias("_final"),
     )
 
-    so_far = Window.partitionBy("_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = [
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    added = [
         (F.col("_offset")[name] + or_zero(F.sum(value).over(so_far))).alias(name) for name, value in totals.items()
     ]
-    finals = [F.col("_final").alias(final_as)] if final_as else []
-    return ranges.join(offsets, "_stretch", "left").select(*rows.columns, *sums, *finals)
+    if final_as:
+        added.append(F.col("_final").alias(final_as))
+    return ranges.join(offsets, "_slice", "left").select(*rows.columns, *added)
 
 
 def rows_ahead(rows: DataFrame, value: str, descending: bool = False, within: Sequence[str] = ()) -> DataFrame:
@@ -59,8 +64,8 @@ def rows_ahead(rows: DataFrame, value: str, descending: bool = False, within: Se
 def number_values(rows: DataFrame, column: str, number: str, few: int = FEW_VALUES) -> DataFrame:
     """Number the distinct non-null values of a column 1, 2, 3 and so on, in ascending order.
 
-    Up to ``few`` values become a constant table that later joins broadcast for free. More than that stay
-    distributed and are numbered range by range.
+    Up to ``few`` values become a constant table that later joins broadcast for free. If there prove to be more,
+    they stay distributed and are numbered range by range.
     """
     values = distinct_values(rows, column)
     first = values.orderBy(column).limit(few + 1).toArrow()

@@ -47,7 +47,11 @@ NON_NEGATIVE = Limit(0, allow_null=True)
 
 @dataclass(frozen=True)
 class Field:
-    """One column. ``width`` is the most code points that a typed table accepts in it."""
+    """One column.
+
+    ``width`` is the most code points that a typed table accepts in it. Cleaning drops a row in which a
+    ``required`` column is null, or a value is outside its ``limit``.
+    """
 
     name: str
     kind: Kind
@@ -60,9 +64,10 @@ class Field:
         return self.kind.convert(F.expr(f"trim(CAST({quoted(self.name)} AS STRING))"))
 
 
+# Every cleaned row ends with the time of its run and the file it was read from.
 RUN_TIME = "ingestion_timestamp"
 SOURCE_FILE = "source_file_name"
-LINEAGE = (Field(RUN_TIME, TIME), Field(SOURCE_FILE, TEXT, width=1000))
+LINEAGE = (Field(RUN_TIME, TIME, required=True), Field(SOURCE_FILE, TEXT, width=1000, required=True))
 
 
 @dataclass(frozen=True)
@@ -93,6 +98,11 @@ class TableSpec:
         """The column names of a cleaned table."""
         return [field.name for field in self.stored_fields]
 
+    @property
+    def stored_schema(self) -> str:
+        """The schema of a cleaned table."""
+        return ", ".join(f"{field.name} {field.kind.sql_type}" for field in self.stored_fields)
+
     @property
     def text_schema(self) -> str:
         """The schema of the raw table, in which everything is text."""

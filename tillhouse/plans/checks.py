@@ -1,117 +1,32 @@
-"""The warehouse's 112 declared constraints, their verdicts, and the rows that break them."""
+"""Verdicts on the declared constraints, and the rows that break them.
 
-from collections.abc import Iterable, Mapping, Sequence
+A verdict is one row: the ``model``, ``column_name`` and ``check_name``, the number of ``failures``, and whether the
+check ``passed``. A failed check never stops the others.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.profile import labelled
-from tillhouse.operators.quality import (
-    NOT_NULL,
-    RELATIONSHIPS,
-    UNIQUE,
-    Check,
-    ModelColumn,
-    evaluate,
-    null_violations,
-    orphans,
-)
-from tillhouse.plans.marts import build_from_export
-from tillhouse.plans.star import FACTS, ORDER_DATE_KEYS, ORDER_KEYS, Models
+from tillhouse.operators.quality import NOT_NULL, RELATIONSHIPS, Check, evaluate, null_violations, orphans
+from tillhouse.plans import constraints
+from tillhouse.plans.marts import build_from_export, built_models
+from tillhouse.plans.star import FACTS, ORDER_KEYS, Models
 from tillhouse.plans.views import STAGING
-from tillhouse.runtime import materialize
 from tillhouse.sources.shop import Export, open_shop
 from tillhouse.sources.warehouse import Warehouse
 
 
-def _declare(
-    model: str,
-    keys: Sequence[str] = (),
-    filled: Sequence[str] = (),
-    parents: Mapping[str, str] | None = None,
-    days: Iterable[str] = (),
-) -> list[Check]:
-    """Keys are unique and not null. A parent has a column of the same name; days must be in the calendar."""
-    links = {column: ModelColumn(parent, column) for column, parent in (parents or {}).items()}
-    links |= {column: ModelColumn("dim_date", "date_key") for column in days}
-    return [
-        *(Check(model, column, NOT_NULL) for column in (*keys, *filled)),
-        *(Check(model, column, UNIQUE) for column in keys),
-        *(Check(model, column, RELATIONSHIPS, parent) for column, parent in links.items()),
-    ]
-
-
-_ITEM_IDS = ("order_id", "order_item_id", "product_id", "seller_id")
-_OF_AN_ORDER = {"order_id": "stg_orders"}
-
-STAGING_CHECKS = [
-    *_declare("stg_customers", ["customer_id"], ["customer_unique_id"]),
-    *_declare("stg_orders", ["order_id"], ["customer_id"], {"customer_id": "stg_customers"}),
-    *_declare(
-        "stg_order_items", [], _ITEM_IDS, {**_OF_AN_ORDER, "product_id": "stg_products", "seller_id": "stg_sellers"}
-    ),
-    *_declare("stg_order_payments", [], ["order_id", "payment_sequential"], _OF_AN_ORDER),
-    *_declare("stg_order_reviews", ["review_id"], ["order_id"], _OF_AN_ORDER),
-    *_declare("stg_products", ["product_id"]),
-    *_declare("stg_sellers", ["seller_id"]),
-    *_declare("stg_product_category_translation", ["product_category_name"]),
-]
-
-INTERMEDIATE_CHECKS = [
-    *_declare("int_customers_deduped", [], ["customer_id", "customer_attr_hash", "ingestion_timestamp"]),
-    *_declare("int_orders_enriched", ["order_id"], ["customer_id", "order_status"]),
-    *_declare("int_products_enriched", ["product_id"]),
-    *_declare("int_order_items_enriched", [], [*_ITEM_IDS, "total_item_value"]),
-]
-
-DIMENSION_CHECKS = [
-    *_declare("dim_customers", ["customer_key"], ["customer_id", "effective_date", "is_current"]),
-    *_declare("dim_products", ["product_key", "product_id"]),
-    *_declare("dim_sellers", ["seller_key", "seller_id"]),
-    *_declare("dim_order_status", ["order_status_key", "order_status"]),
-    *_declare("dim_payment_type", ["payment_type_key", "payment_type"]),
-    *_declare("dim_date", ["date_key", "full_date"]),
-]
-
-_FILLED_IN_EVERY_FACT = ("order_id", "customer_key", "order_status_key", "purchase_date_key")
-_PARENTS_OF_EVERY_FACT = {"customer_key": "dim_customers", "order_status_key": "dim_order_status"}
-_PAYMENT_VALUES = ("payment_sequential", "payment_type_key", "payment_installments", "payment_value", "payment_count")
-
-FACT_CHECKS = [
-    *_declare(
-        "fct_order_items",
-        keys=["order_item_fact_key"],
-        filled=[*_FILLED_IN_EVERY_FACT, "item_count"],
-        parents=_PARENTS_OF_EVERY_FACT,
-        days=[*ORDER_DATE_KEYS, "shipping_limit_date_key"],
-    ),
-    *_declare(
-        "fct_order_payments",
-        keys=["order_payment_fact_key"],
-        filled=[*_FILLED_IN_EVERY_FACT, *_PAYMENT_VALUES],
-        parents={**_PARENTS_OF_EVERY_FACT, "payment_type_key": "dim_payment_type"},
-        days=["purchase_date_key", "approved_date_key"],
-    ),
-    *_declare(
-        "fct_order_reviews",
-        keys=["order_review_fact_key"],
-        filled=[*_FILLED_IN_EVERY_FACT, "review_id", "review_score", "has_review_comment"],
-        parents=_PARENTS_OF_EVERY_FACT,
-        days=["purchase_date_key", "delivered_customer_date_key", "review_creation_date_key", "review_answer_date_key"],
-    ),
-]
-
-ALL_CHECKS = [*STAGING_CHECKS, *INTERMEDIATE_CHECKS, *DIMENSION_CHECKS, *FACT_CHECKS]
-
-
-def check_warehouse(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
-    """Evaluate checks on a warehouse's published views and stored tables. A failure never hides the others."""
-    return evaluate(warehouse.spark, checks, lambda model, _: warehouse.model(model))
+def check_warehouse(warehouse: Warehouse, checks: Sequence[Check] = constraints.ALL_CHECKS) -> DataFrame:
+    """Evaluate checks on a warehouse's published views and stored tables."""
+    return evaluate(warehouse.spark, checks, lambda model, columns: warehouse.model(model).select(*columns))
 
 
 def check_models(models: Models, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate checks on models that are not stored, to learn how a build would fare."""
+    """Evaluate checks on models that need not be stored, to learn how a build would fare."""
 
     def read(model: str, columns: list[str]) -> DataFrame:
         return models.shop.silver(STAGING[model], *columns) if model in STAGING else models[model]
@@ -126,31 +41,41 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the keys of the cleaned tables and the six links between them."""
-    return check_models(Models(open_shop(spark, data_dir)), STAGING_CHECKS)
+    return check_models(Models(open_shop(spark, data_dir)), constraints.STAGING_CHECKS)
 
 
 def quality_intermediate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the intermediate models keep their keys, statuses and totals."""
-    return check_models(Models(open_shop(spark, data_dir)), INTERMEDIATE_CHECKS)
+    return check_models(Models(open_shop(spark, data_dir)), constraints.INTERMEDIATE_CHECKS)
 
 
 def quality_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the surrogate and natural keys of the six dimensions."""
-    return check_models(Models(open_shop(spark, data_dir)), DIMENSION_CHECKS)
+    return check_models(Models(open_shop(spark, data_dir)), constraints.DIMENSION_CHECKS)
 
 
 def quality_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the facts' keys and measures, and that the dimensions hold every key they use."""
-    return check_models(_models_sharing_order_keys(spark, data_dir), FACT_CHECKS)
+    models = Models(open_shop(spark, data_dir))
+    models.share("dim_customers", ORDER_KEYS)
+    return check_models(models, constraints.FACT_CHECKS)
+
+
+def quality_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check for gaps that pass the daily checks but distort reports, such as sales without a product key."""
+    models = built_models(open_shop(spark, data_dir))
+    models["current_customers"] = models["dim_customers"].where(F.col("is_current"))
+    return check_models(models, constraints.ADVISORY_CHECKS)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each fact row once for every not-null constraint it breaks, so that it can be traced to its order."""
-    models = _models_sharing_order_keys(spark, data_dir)
+    models = Models(open_shop(spark, data_dir))
+    models.share(ORDER_KEYS)
 
     def violations(fact: str) -> DataFrame:
         rows = models[fact]
-        required = [check.column for check in FACT_CHECKS if check.model == fact and check.kind == NOT_NULL]
+        required = [check.column for check in constraints.FACT_CHECKS if (check.model, check.kind) == (fact, NOT_NULL)]
         fact_key = F.col(rows.columns[0]).alias("fact_key")
         return null_violations(rows, required).select("column_name", fact_key, "order_id")
 
@@ -158,12 +83,11 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each cleaned row once for every link whose parent row is missing."""
+    """List each cleaned row once for every link whose parent row is missing, with the value and the row's order."""
     shop = open_shop(spark, data_dir)
-    links = [check for check in STAGING_CHECKS if check.kind == RELATIONSHIPS]
 
     def violations(link: Check) -> DataFrame:
-        children = shop.silver(STAGING[link.model], *dict.fromkeys(["order_id", link.column]))
+        children = shop.silver(STAGING[link.model], *sorted({"order_id", link.column}))
         parent = shop.silver(STAGING[link.parent.model], link.parent.column)
         return orphans(children, link.column, parent, link.parent.column).select(
             F.lit(link.model).alias("model"),
@@ -173,10 +97,4 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
             "order_id",
         )
 
-    return union_all(map(violations, links))
-
-
-def _models_sharing_order_keys(spark: SparkSession, data_dir: str) -> Models:
-    models = Models(open_shop(spark, data_dir))
-    models[ORDER_KEYS] = materialize(models[ORDER_KEYS], "order-keys")
-    return models
+    return union_all(violations(check) for check in constraints.STAGING_CHECKS if check.kind == RELATIONSHIPS)

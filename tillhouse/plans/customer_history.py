@@ -1,5 +1,6 @@
 """Keep the Type 2 history of customer accounts, and answer questions about how they changed."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,18 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.history import (
-    RUN,
-    HistorySpec,
-    absences,
-    apply_extract,
-    number_runs,
-    run_events,
-    version_as_of,
-)
+from tillhouse.operators.history import RUN, HistorySpec, absences, number_runs, run_events, version_as_of
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.specs import RUN_TIME
 from tillhouse.plans.star import Models
-from tillhouse.runtime import materialize, scratch_folder
+from tillhouse.runtime import materialize, run_steps_together, scratch_folder
 from tillhouse.sources.history_store import HistoryStore
 from tillhouse.sources.shop import Export, clean_extracts, open_shop, run_times
 from tillhouse.tables import CUSTOMER_HISTORY, CUSTOMERS, EXPORT_TIME, ORDERS, PURCHASED
@@ -30,14 +24,18 @@ def backfill(store: HistoryStore, extracts: DataFrame) -> bool:
 
 
 def scd2_initial(spark: SparkSession, data_dir: str, run_ts: datetime = EXPORT_TIME) -> DataFrame:
-    """Start a history from an export's customers, and return it as stored."""
+    """Start a history from an export's customers, each with one open version, and return it as stored."""
     store = _scratch_store(spark)
-    store.apply(Export(spark, data_dir, run_ts).silver(CUSTOMERS), run_ts)
+    store.apply(_cleaned_customers(Export(spark, data_dir, run_ts)), run_ts)
     return store.read()
 
 
 def scd2_backfill(spark: SparkSession, data_dir: str, store: HistoryStore | None = None) -> DataFrame:
-    """Rebuild the history from all retained extracts, and store it so that daily runs can continue it."""
+    """Rebuild the history from all retained extracts, and store it so that daily runs can continue it.
+
+    A version is a longest series of consecutive runs in which the account has the same person and address. It
+    ends at the next run, so an absence closes it and a return opens a new one.
+    """
     store = store or _scratch_store(spark)
     backfill(store, Export(spark, data_dir).customer_extracts())
     return store.read()
@@ -48,9 +46,7 @@ def customers_snapshot(spark: SparkSession, data_dir: str, run_ts: datetime = EX
 
     The export is applied twice, as a retried job would apply it; the second time changes nothing.
     """
-    export, store = Export(spark, data_dir, run_ts), _scratch_store(spark)
-    backfill(store, export.earlier_extracts())
-    customers = export.silver(CUSTOMERS)
+    store, customers = _history_and_batch(Export(spark, data_dir, run_ts))
     store.apply(customers, run_ts)
     store.apply(customers, run_ts)
     return store.read()
@@ -58,22 +54,21 @@ def customers_snapshot(spark: SparkSession, data_dir: str, run_ts: datetime = EX
 
 def scd2_apply_changes(spark: SparkSession, data_dir: str, run_ts: datetime = EXPORT_TIME) -> DataFrame:
     """Give the history after an export that may be partial: it opens and changes versions but deletes nobody."""
-    export, store = Export(spark, data_dir, run_ts), _scratch_store(spark)
-    backfill(store, export.earlier_extracts())
-    before, is_open = store.read(), CUSTOMER_HISTORY.is_open()
-    merged = apply_extract(before.where(is_open), export.silver(CUSTOMERS), store.spec, run_ts, close_missing=False)
-    return before.where(~is_open).unionByName(merged)
+    store, customers = _history_and_batch(Export(spark, data_dir, run_ts))
+    store.apply(customers, run_ts, close_missing=False)
+    return store.read()
 
 
 def scd2_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each time an account vanished from an extract, with its person and when it came back."""
-    gaps = absences(*_cleaned_runs(spark, data_dir), CUSTOMER_HISTORY)
+    extracts, runs = _cleaned_runs(Export(spark, data_dir), ["customer_id", "customer_unique_id"])
+    gaps = absences(extracts, runs, CUSTOMER_HISTORY)
     return gaps.select("customer_id", "deleted_at", "customer_unique_id", "returned_at", "runs_absent")
 
 
 def scd2_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each run did to the accounts. A jump in deletions usually means a truncated extract."""
-    extracts, runs = _cleaned_runs(spark, data_dir)
+    extracts, runs = _cleaned_runs(Export(spark, data_dir), CUSTOMERS.columns)
     event = F.col("event")
     counted = {
         "new_customers": event == "new",
@@ -88,7 +83,12 @@ def scd2_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order the customer version valid at its purchase, beside the current one that facts point at."""
     shop = open_shop(spark, data_dir)
-    shown = HistorySpec("customer_id", ("customer_key", "customer_city", "customer_state"), "effective_date", "end_date")
+    shown = HistorySpec(
+        key="customer_id",
+        tracked=("customer_key", "customer_city", "customer_state"),
+        valid_from="effective_date",
+        valid_to="end_date",
+    )
     orders = shop.silver(ORDERS, "order_id", "customer_id", PURCHASED)
     matched = version_as_of(orders, PURCHASED, Models(shop)["dim_customers"], shown)
     current_key = F.col("current.customer_key").alias("current_customer_key")
@@ -104,11 +104,11 @@ def customer_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = Window.partitionBy("customer_id").orderBy(since)
     address = F.struct("customer_zip_code_prefix", "customer_city", "customer_state")
     follows_directly = F.lag(until).over(timeline) == F.col(since)
-    versions = open_shop(spark, data_dir).customer_history()
-    moves = versions.withColumn("left", F.when(follows_directly, F.lag(address).over(timeline)))
+    versions = open_shop(spark, data_dir).customer_versions()
+    moves = versions.withColumn("old_address", F.when(follows_directly, F.lag(address).over(timeline)))
     return (
-        moves.where(F.col("left") != address)
-        .groupBy(F.col("left.customer_state").alias("from_state"), F.col("customer_state").alias("to_state"))
+        moves.where(F.col("old_address") != address)
+        .groupBy(F.col("old_address.customer_state").alias("from_state"), F.col("customer_state").alias("to_state"))
         .agg(
             F.count("*").alias("moves"),
             F.count_distinct("customer_id").alias("customers"),
@@ -124,27 +124,44 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     search runs only on the persons that some relinked account connects.
     """
     person = F.nullif("customer_unique_id", F.lit("")).alias("person")
-    ties = open_shop(spark, data_dir).customer_history().select("customer_id", person).distinct()
+    ties = open_shop(spark, data_dir).customer_versions().select("customer_id", person).distinct()
     ties = materialize(ties.withColumn("anchor", F.min("person").over(Window.partitionBy("customer_id"))), "ties")
     roots = component_roots(ties.select("person", "anchor"))
 
-    accounts = ties.where(F.col("person").eqNullSafe(F.col("anchor"))).select("customer_id", "anchor")
-    tied = lookup(accounts.dropna(), roots.withColumnRenamed("node", "anchor"), "anchor")
-    members = tied.select("customer_id", F.coalesce("root", "anchor").alias("root"))
-    clusters = members.groupBy("root").agg(F.min("customer_id").alias("cluster_id"), F.count("*").alias("accounts"))
-    clusters = clusters.join(roots.groupBy("root").count(), "root", "left")
-    clusters = clusters.select("root", "cluster_id", "accounts", (or_zero("count") + 1).alias("persons"))
-
-    untied = accounts.where("anchor IS NULL").selectExpr(
-        "customer_id", "customer_id AS cluster_id", "1L AS accounts", "0L AS persons"
+    accounts = ties.where(F.col("person") == F.col("anchor"))
+    accounts = lookup(accounts, roots.withColumnRenamed("node", "anchor"), "anchor")
+    members = accounts.select("customer_id", F.coalesce("root", "anchor").alias("root"))
+    clusters = (
+        members.groupBy("root")
+        .agg(F.min("customer_id").alias("cluster_id"), F.count("*").alias("accounts"))
+        .join(roots.groupBy("root").agg(F.count("*").alias("other_persons")), "root", "left")
+        .select("root", "cluster_id", "accounts", (or_zero("other_persons") + 1).alias("persons"))
+    )
+    without_person = ties.where(F.col("anchor").isNull()).select(
+        "customer_id", F.col("customer_id").alias("cluster_id"), F.lit(1).alias("accounts"), F.lit(0).alias("persons")
     )
-    return lookup(members, clusters, "root").drop("root").unionByName(untied)
+    return lookup(members, clusters, "root").drop("root").unionByName(without_person)
 
 
 def _scratch_store(spark: SparkSession) -> HistoryStore:
     return HistoryStore(spark, scratch_folder(spark, "history"), CUSTOMER_HISTORY)
 
 
-def _cleaned_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    extracts = Export(spark, data_dir).customer_extracts()
+def _cleaned_customers(export: Export) -> DataFrame:
+    """Clean the customers once, for the store reads them twice: to check their keys and to merge them."""
+    return materialize(export.silver(CUSTOMERS), "customers")
+
+
+def _history_and_batch(export: Export) -> tuple[HistoryStore, DataFrame]:
+    """A store that holds the history of the runs before an export, and the export's cleaned customers."""
+    store = _scratch_store(export.spark)
+    _, customers = run_steps_together(
+        export.spark, lambda: backfill(store, export.earlier_extracts()), lambda: _cleaned_customers(export)
+    )
+    return store, customers
+
+
+def _cleaned_runs(export: Export, leading_columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The first columns of all cleaned extracts, and the numbered runs."""
+    extracts = export.customer_extracts().select(*leading_columns, RUN_TIME)
     return clean_extracts(extracts), number_runs(run_times(extracts))

@@ -4,12 +4,13 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import time_label
+from tillhouse.operators.days import Calendar
 from tillhouse.plans.checks import check_warehouse
 from tillhouse.plans.loading import load_typed_tables
 from tillhouse.plans.marts import rebuild_marts, restore_catalog, summarize_marts
@@ -40,7 +41,7 @@ class DailyRun:
     warehouse: Warehouse
     source_dir: str
     run_ts: datetime
-    calendar: tuple[date, date] = CALENDAR
+    calendar: Calendar = CALENDAR
     multi_line: bool = False
     retries: int = 2
     retry_delay: timedelta = timedelta(0)
@@ -111,20 +112,25 @@ class DailyRun:
 
     @property
     def _folder(self) -> str:
-        return f"{self.warehouse.root}/runs/{self._label}"
+        return f"{self.warehouse.runs_root}/{self._label}"
 
     def _require_latest_run(self) -> None:
-        last_run = self.warehouse.history.last_run()
-        if last_run and self.run_ts < last_run:
-            raise RefusedExtract(f"The warehouse already holds the run of {last_run}; {self.run_ts} is older.")
+        """Refuse to go on once a later run has begun, since silver and the typed tables may hold its rows."""
+        begun = files.child_names(self.warehouse.spark, self.warehouse.runs_root)
+        if last_snapshot := self.warehouse.history.last_run():
+            begun.append(time_label(last_snapshot))
+        if later := [label for label in begun if label > self._label]:
+            raise RefusedExtract(f"The warehouse has already begun the run {max(later)}; {self._label} is older.")
 
     def _with_retries(self, stage: Callable[[], None]) -> None:
-        for retries_left in range(self.retries, -1, -1):
-            logger.info("Run %s: %s", self._label, stage.__name__)
+        attempts = self.retries + 1
+        for attempt in range(1, attempts + 1):
+            logger.info("Run %s: %s, attempt %d of %d", self._label, stage.__name__, attempt, attempts)
             try:
-                return stage()
+                stage()
+                return
             except Exception:
-                if not retries_left:
+                if attempt == attempts:
                     raise
                 logger.warning("%s failed; trying again in %s", stage.__name__, self.retry_delay, exc_info=True)
                 time.sleep(self.retry_delay.total_seconds())

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.profile import labelled, null_cells
+from tillhouse.functions.measures import or_zero
+from tillhouse.operators.profile import labelled, nulls_in_row
 from tillhouse.operators.specs import SOURCE_FILE, TableSpec
 from tillhouse.plans.silver import write_silver
 from tillhouse.runtime import local_table, materialize, run_together, scratch_folder
@@ -26,18 +27,23 @@ def bronze_land(spark: SparkSession, data_dir: str, bronze_root: str | None = No
 
 
 def csv_scan(spark: SparkSession, data_dir: str, table: TableSpec = REVIEWS) -> DataFrame:
-    """Read a table's delivered files as untrimmed text, one record per line."""
+    """Read a table's delivered files as untrimmed text, one record per line.
+
+    Each file's own header says which field is which column, so deliveries may order or omit columns freely.
+    """
     return read_records(line_records(_lines(spark, data_dir, table)), table.columns).drop("file_name")
 
 
 def csv_scan_multiline(spark: SparkSession, data_dir: str, table: TableSpec = REVIEWS) -> DataFrame:
     """Read a table's delivered files as untrimmed text, keeping quoted values with line breaks whole."""
-    records = materialize(multi_line_records(_lines(spark, data_dir, table)), "records")
-    return read_records(records, table.columns).drop("file_name")
+    return read_records(multi_line_records(_lines(spark, data_dir, table)), table.columns).drop("file_name")
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each delivered file's header with its table, so that a renamed column is seen before it loads as null."""
+    """Compare each delivered file's header with its table, so that a renamed column is seen before it loads as null.
+
+    Names are stripped and lower-cased. Each is 'expected', 'unexpected' or 'missing', with its first position.
+    """
     expected = local_table(
         spark,
         [(file_name(table), table.name, table.columns) for table in SOURCE_TABLES],
@@ -71,7 +77,7 @@ def refresh_silver_mixed_files(
         return table.name, stored.agg(
             F.lit(raw_rows).cast("long").alias("raw_rows"),
             F.count("*").alias("clean_rows"),
-            null_cells(stored).alias("null_values"),
+            or_zero(F.sum(nulls_in_row(stored))).alias("null_values"),
         )
 
     return labelled(dict(run_together(spark, refresh, SOURCE_TABLES)))

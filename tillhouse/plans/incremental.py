@@ -4,6 +4,7 @@ Both are stored by purchase month. Changes mostly concern recent orders, so an u
 leaves the others' files alone.
 """
 
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,17 +15,24 @@ from tillhouse.functions.keys import date_key
 from tillhouse.operators.cleaning import candidates
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.joins import lookup, matching
+from tillhouse.plans.dimensions import status_dimension
+from tillhouse.plans.facts import order_keys
 from tillhouse.plans.marts import restore_catalog
-from tillhouse.plans.star import Models, number_statuses, order_keys
-from tillhouse.runtime import materialize, run_together, scratch_folder
+from tillhouse.plans.star import ORDER_KEYS, Models
+from tillhouse.runtime import materialize, run_steps_together, scratch_folder
 from tillhouse.sources.shop import Export
 from tillhouse.sources.versioned import Version, VersionedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import EXPORT_TIME, ORDERS, PURCHASED
 
+# Months are labelled yyyymm; rows without a purchase time go under this label.
 UNKNOWN_MONTH = "unknown"
+
+# Of two changes to an order, the one with the greater values in these columns is the newer.
 RECENCY = ("changed_at", "change_id")
 
+_STORED_ORDER_COLUMNS = [*ORDERS.columns, "change_id", "changed_at"]
+
 
 class OrderStore:
     """Cleaned orders, each with the ``change_id`` and ``changed_at`` of the last change applied to it."""
@@ -43,8 +51,8 @@ class OrderStore:
 
     def reset(self, orders: DataFrame, exported_at: datetime) -> None:
         """Start over from a full export."""
-        untouched = ("CAST(NULL AS BIGINT) AS change_id", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at")
-        rows = orders.selectExpr(*ORDERS.columns, *untouched)
+        untouched = {"change_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp_ntz")}
+        rows = orders.withColumns(untouched).select(*_STORED_ORDER_COLUMNS)
         notes = {"exported_at": exported_at.isoformat()}
         self.table.commit(self.table.latest(), rows, _order_month(), notes=notes, gather_parts=True)
 
@@ -54,24 +62,29 @@ class OrderStore:
         A change replaces the whole order, unless the stored one is newer: it came from a later change, or from
         an export taken after the change. So neither the order of batches nor repeats in them matter.
         """
-        stored, exported_at = self.table.current(), time_literal(self.exported_at())
-        columns = [*ORDERS.columns, "change_id", "changed_at"]
-        changes = keep_latest(candidates(raw_changes.select(*columns), ORDERS), ORDERS.key, RECENCY)
-        changes = materialize(changes, "changes")
+        stored = self.table.current()
+        winners = self._winning_changes(stored, raw_changes)
+        months = _months_in(winners, F.col("old_month"), _order_month())
+        if months:
+            unchanged = self.table.read(stored, months).join(winners, "order_id", "left_anti")
+            rows = unchanged.unionByName(winners.select(*_STORED_ORDER_COLUMNS))
+            self.table.commit(stored, rows, _order_month(), replacing=months, notes=stored.notes, gather_parts=True)
+        return sorted(months)
+
+    def _winning_changes(self, stored: Version, raw_changes: DataFrame) -> DataFrame:
+        """The changes that are newer than what is stored, each with the ``old_month`` of the order it replaces."""
+        changes = candidates(raw_changes.select(*_STORED_ORDER_COLUMNS), ORDERS)
+        changes = materialize(keep_latest(changes, ORDERS.key, RECENCY), "changes")
 
         applied = F.when(F.col("change_id").isNotNull(), F.struct(*RECENCY))
         before = matching(self.table.read(stored), changes, ORDERS.key)
         before = before.select("order_id", applied.alias("applied"), _order_month().alias("old_month"))
-        is_newer = F.coalesce(F.struct(*RECENCY) > F.col("applied"), F.col("changed_at") >= exported_at)
-        winners = changes.join(before, "order_id", "left").where(F.col("old_month").isNull() | is_newer)
-        winners = materialize(winners, "winners")
-
-        months = _months_in(winners, F.col("old_month"), _order_month())
-        if months:
-            others = self.table.read(stored, months).join(winners, "order_id", "left_anti")
-            rows = others.unionByName(winners.select(*columns))
-            self.table.commit(stored, rows, _order_month(), months, stored.notes, gather_parts=True)
-        return months
+        wins = (
+            F.when(F.col("old_month").isNull(), True)
+            .when(F.col("applied").isNull(), F.col("changed_at") >= time_literal(self.exported_at()))
+            .otherwise(F.struct(*RECENCY) > F.col("applied"))
+        )
+        return materialize(changes.join(before, "order_id", "left").where(wins).drop("applied"), "winners")
 
 
 class SalesFactStore:
@@ -87,7 +100,8 @@ class SalesFactStore:
 
     def statuses(self) -> DataFrame:
         """The status dimension that belongs to the fact as it is now."""
-        return self._statuses_of(self.table.current())
+        numbering = self._numberings.version(self.table.current().notes["statuses"])
+        return self._numberings.read(numbering)
 
     def reset(self, fact: DataFrame, statuses: DataFrame) -> None:
         """Start over from a full build."""
@@ -97,76 +111,53 @@ class SalesFactStore:
         """Make the fact equal to a rebuild on the changed orders. Returns the months rewritten.
 
         Those are the months that lose or gain a row whose keys differ now, and a month left without rows is
-        gone. ``customers`` is the dimension that the fact was built with.
+        gone. ``customers`` is the dimension that the fact was built with. The fact remembers which folders of
+        the orders it has seen, so an update that was missed or interrupted is made up for by the next.
         """
-        stored, current = self.table.current(), orders.table.current()
-        seen = stored.notes["orders_seen"]
-        suspect = {month for month in {*seen, *current.parts} if seen.get(month) != current.parts.get(month)}
-        if not suspect:
+        stored, current_orders = self.table.current(), orders.table.current()
+        seen, present = stored.notes["orders_seen"], current_orders.parts
+        unseen_months = {month for month in {*seen, *present} if seen.get(month) != present.get(month)}
+        if not unseen_months:
             return []
 
-        statuses = number_statuses(orders.table.read(current))
-        changed = orders.table.read(current, suspect).where(F.col("change_id").isNotNull())
-        keys = order_keys(changed, customers, statuses)
-        key_names = keys.columns[1:]
-        fresh = materialize(keys.select("order_id", F.struct(*key_names).alias("fresh")), "fresh-keys")
-        renumbering = self._renumbering(stored, statuses)
-
+        statuses = status_dimension(orders.table.read(current_orders))
+        changed = orders.table.read(current_orders, unseen_months).where(F.col("change_id").isNotNull())
+        fresh_keys = materialize(order_keys(changed, customers, statuses), "fresh-keys")
         # An item lies in the month that its order had before, or under "unknown" if the order was missing.
-        affected = lookup(self.table.read(stored, {*suspect, UNKNOWN_MONTH}), fresh, "order_id", "inner")
-        stale = affected.where(F.struct(*key_names) != F.col("fresh"))
-        months = set(_months_in(stale, _fact_month(), _month_label(F.col("fresh.purchase_date_key"))))
+        months = _months_with_stale_keys(self.table.read(stored, {*unseen_months, UNKNOWN_MONTH}), fresh_keys)
+
+        renumbering = _renumbering(self.statuses(), statuses)
         if not renumbering.isEmpty():
-            renumbered = lookup(self.table.read(stored), renumbering, "order_status_key", "inner")
-            months |= set(_months_in(renumbered, _fact_month()))
+            renumbered = matching(self.table.read(stored), renumbering, ["order_status_key"])
+            months |= _months_in(renumbered, _fact_month())
 
         rows = lookup(self.table.read(stored, months), renumbering, "order_status_key")
-        rows = rows.withColumn("order_status_key", F.coalesce("new_key", "order_status_key"))
-        rows = lookup(rows, fresh, "order_id").withColumn("fresh", F.coalesce("fresh", F.struct(*key_names)))
-        rows = rows.withColumns({name: F.col("fresh")[name] for name in key_names}).drop("new_key", "fresh")
-        self._commit(stored, rows, months, statuses, current.parts)
+        rows = rows.withColumn("order_status_key", F.coalesce("new_key", "order_status_key")).drop("new_key")
+        self._commit(stored, _with_fresh_keys(rows, fresh_keys), months, statuses, orders_seen=present)
         return sorted(months)
 
-    def _statuses_of(self, version: Version) -> DataFrame:
-        return self._numberings.read(self._numberings.version(version.notes["statuses"]))
-
-    def _renumbering(self, stored: Version, statuses: DataFrame) -> DataFrame:
-        both = self._statuses_of(stored).join(statuses.toDF("new_key", "order_status"), "order_status")
-        return both.where("order_status_key != new_key").drop("order_status")
-
     def _commit(
-        self, base: Version | None, rows: DataFrame, months: set[str] | None, statuses: DataFrame, orders_seen: dict
+        self,
+        base: Version | None,
+        rows: DataFrame,
+        months: Collection[str] | None,
+        statuses: DataFrame,
+        orders_seen: Mapping[str, str],
     ) -> None:
         # The fact's commit names its numbering, so the two change together.
         numbering = self._numberings.commit(self._numberings.latest(), statuses)
         notes = {"statuses": numbering.number, "orders_seen": orders_seen}
-        self.table.commit(base, rows, _fact_month(), months, notes, gather_parts=True)
-
-
-def _month_label(day_key: Column) -> Column:
-    return F.coalesce(F.floor(day_key / 100).cast("string"), F.lit(UNKNOWN_MONTH))
-
-
-def _order_month() -> Column:
-    return _month_label(date_key(PURCHASED))
-
-
-def _fact_month() -> Column:
-    return _month_label(F.col("purchase_date_key"))
-
-
-def _months_in(rows: DataFrame, *labels: Column) -> list[str]:
-    """Fetch the distinct month labels, of which the calendar allows only so many."""
-    return sorted(month for (month,) in rows.select(F.explode(F.array(*labels))).dropna().distinct().collect())
+        self.table.commit(base, rows, _fact_month(), replacing=months, notes=notes, gather_parts=True)
 
 
 def apply_order_changes(warehouse: Warehouse, raw_changes: DataFrame) -> tuple[OrderStore, SalesFactStore]:
     """Apply changes to a warehouse's live orders and live sales fact, which start over after every daily run."""
-    orders = OrderStore(warehouse.spark, f"{warehouse.root}/live/orders")
-    sales = SalesFactStore(warehouse.spark, f"{warehouse.root}/live/sales")
+    orders = OrderStore(warehouse.spark, f"{warehouse.live_root}/orders")
+    sales = SalesFactStore(warehouse.spark, f"{warehouse.live_root}/sales")
     restore_catalog(warehouse)
     last_run = warehouse.history.last_run()
     if orders.exported_at() != last_run:
+        # The orders go last, because their export time is what marks the reset as done.
         sales.reset(warehouse.model("fct_order_items"), warehouse.model("dim_order_status"))
         orders.reset(warehouse.model("stg_orders"), last_run)
     orders.merge(raw_changes)
@@ -176,25 +167,75 @@ def apply_order_changes(warehouse: Warehouse, raw_changes: DataFrame) -> tuple[O
 
 def orders_upsert(spark: SparkSession, data_dir: str, run_ts: datetime = EXPORT_TIME) -> DataFrame:
     """Store an export's cleaned orders, merge the change feed into them, and return them as stored."""
-    return _merged_orders(Export(spark, data_dir, run_ts)).read()
+    export, orders = Export(spark, data_dir, run_ts), OrderStore(spark, scratch_folder(spark, "orders"))
+    orders.reset(export.silver(ORDERS, *ORDERS.columns), run_ts)
+    orders.merge(export.order_changes())
+    return orders.read()
 
 
 def fct_order_items_incremental(spark: SparkSession, data_dir: str, run_ts: datetime = EXPORT_TIME) -> DataFrame:
     """Store an export's sales fact by month, update it for the change feed, and return it as stored."""
     export = Export(spark, data_dir, run_ts)
-    models, sales = Models(export), SalesFactStore(spark, scratch_folder(spark, "sales"))
-
-    def store_fact() -> None:
-        models["dim_customers"] = materialize(models["dim_customers"], "customers")
-        sales.reset(models["fct_order_items"], models["dim_order_status"])
-
-    _, orders = run_together(spark, lambda store: store(), (store_fact, lambda: _merged_orders(export)))
+    models = Models(export)
+    orders = OrderStore(spark, scratch_folder(spark, "orders"))
+    sales = SalesFactStore(spark, scratch_folder(spark, "sales"))
+    run_steps_together(
+        spark,
+        lambda: orders.reset(export.silver(ORDERS, *ORDERS.columns), run_ts),
+        lambda: models.share("dim_customers"),
+    )
+
+    # This version of the orders stays readable while the changes are merged into the next.
+    exported_orders = orders.read()
+    statuses = status_dimension(exported_orders)
+    models[ORDER_KEYS] = order_keys(exported_orders, models["dim_customers"], statuses)
+    run_steps_together(
+        spark, lambda: sales.reset(models["fct_order_items"], statuses), lambda: orders.merge(export.order_changes())
+    )
     sales.update(orders, models["dim_customers"])
     return sales.read()
 
 
-def _merged_orders(export: Export) -> OrderStore:
-    orders = OrderStore(export.spark, scratch_folder(export.spark, "orders"))
-    orders.reset(export.silver(ORDERS, *ORDERS.columns), export.run_ts)
-    orders.merge(export.order_changes())
-    return orders
+def _renumbering(old_statuses: DataFrame, new_statuses: DataFrame) -> DataFrame:
+    """Map each ``order_status_key`` that has shifted to its ``new_key``."""
+    both = old_statuses.join(new_statuses.withColumnRenamed("order_status_key", "new_key"), "order_status")
+    return both.where(F.col("order_status_key") != F.col("new_key")).drop("order_status")
+
+
+def _key_columns(fresh_keys: DataFrame) -> list[str]:
+    return [name for name in fresh_keys.columns if name != "order_id"]
+
+
+def _beside_fresh_keys(fact: DataFrame, fresh_keys: DataFrame, how: str) -> DataFrame:
+    """Add the struct ``fresh``: the keys that a row's order has now, or null if the order did not change."""
+    packed = fresh_keys.select("order_id", F.struct(*_key_columns(fresh_keys)).alias("fresh"))
+    return lookup(fact, packed, "order_id", how)
+
+
+def _months_with_stale_keys(fact: DataFrame, fresh_keys: DataFrame) -> set[str]:
+    """The months that hold a row whose order has other keys now, and the months that those rows move to."""
+    stale = _beside_fresh_keys(fact, fresh_keys, "inner").where(F.struct(*_key_columns(fresh_keys)) != F.col("fresh"))
+    return _months_in(stale, _fact_month(), _month_label(F.col("fresh.purchase_date_key")))
+
+
+def _with_fresh_keys(fact: DataFrame, fresh_keys: DataFrame) -> DataFrame:
+    fresh = F.col("fresh")
+    keys = {name: F.when(fresh.isNull(), F.col(name)).otherwise(fresh[name]) for name in _key_columns(fresh_keys)}
+    return _beside_fresh_keys(fact, fresh_keys, "left").withColumns(keys).drop("fresh")
+
+
+def _month_label(day_key: Column) -> Column:
+    return F.coalesce(F.floor(day_key / 100).cast("string"), F.lit(UNKNOWN_MONTH))
+
+
+def _order_month() -> Column:
+    return _month_label(date_key(PURCHASED))
+
+
+def _fact_month() -> Column:
+    return _month_label(F.col("purchase_date_key"))
+
+
+def _months_in(rows: DataFrame, *labels: Column) -> set[str]:
+    """Fetch the distinct month labels, of which four-digit years allow only so many."""
+    return {month for (month,) in rows.select(F.explode(F.array(*labels))).dropna().distinct().collect()}

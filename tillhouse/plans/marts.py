@@ -1,48 +1,51 @@
 """Store the whole star schema in a warehouse as one build."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.measures import WIDE_MONEY_TOTAL
-from tillhouse.operators.profile import labelled, null_cells
+from tillhouse.functions.measures import WIDE_MONEY_TOTAL, money_sum
+from tillhouse.operators.days import Calendar
+from tillhouse.operators.profile import labelled, nulls_in_row
 from tillhouse.plans.star import DIMENSIONS, FACTS, ORDER_KEYS, Models
 from tillhouse.plans.views import fill_typed_tables, publish_views
-from tillhouse.runtime import materialize, overwrite_parquet, run_together
-from tillhouse.sources.shop import Export, Loaded
+from tillhouse.runtime import local_table, overwrite_parquet, run_steps_together, run_together
+from tillhouse.sources.shop import Export, Loaded, Shop, clean_extracts
 from tillhouse.sources.versioned import CommitLog
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import CALENDAR, SOURCE_TABLES
 
+# The column of each fact whose total goes into the summary of a build.
 MAIN_MEASURES = {
     "fct_order_items": "total_item_value",
     "fct_order_payments": "payment_value",
     "fct_order_reviews": "review_score",
 }
 
+_BUILD_FOLDERS = ("build-even", "build-odd")
+
 
-def rebuild_marts(warehouse: Warehouse, calendar: tuple[date, date] = CALENDAR) -> None:
+def rebuild_marts(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> None:
     """Publish the views, and replace all dimensions and facts from the typed tables and the stored history.
 
     Status and payment type numbers can shift between builds, so facts and dimensions must come from the same
     one. Builds therefore take turns between two folders, and a build is recorded and published only once all
     nine tables are written. One that stops earlier leaves the previous build in place.
     """
-    spark, builds = warehouse.spark, _builds(warehouse)
     restore_catalog(warehouse)
+    builds = _build_log(warehouse)
     number = builds.last_number() + 1
-    folder = ("build-even", "build-odd")[number & 1]
+    folder = _BUILD_FOLDERS[number & 1]
     models = Models(Loaded(warehouse), calendar)
 
     def store(name: str) -> None:
         models[name] = overwrite_parquet(models[name], f"{warehouse.analytics_root}/{folder}/{name}")
 
-    run_together(spark, store, DIMENSIONS)
-    models[ORDER_KEYS] = materialize(models[ORDER_KEYS], "order-keys")
-    run_together(spark, store, FACTS)
-    schemas = {name: models[name].schema.jsonValue() for name in (*DIMENSIONS, *FACTS)}
+    run_together(warehouse.spark, store, DIMENSIONS)
+    models.share(ORDER_KEYS)
+    run_together(warehouse.spark, store, FACTS)
+
+    schemas = {name: models[name].schema.jsonValue() for name in DIMENSIONS + FACTS}
     builds.add(number, {"folder": folder, "schemas": schemas})
     _publish_latest_build(warehouse)
 
@@ -54,41 +57,53 @@ def restore_catalog(warehouse: Warehouse) -> None:
     _publish_latest_build(warehouse)
 
 
-def _builds(warehouse: Warehouse) -> CommitLog:
-    return CommitLog(warehouse.spark, f"{warehouse.analytics_root}/builds")
-
-
-def _publish_latest_build(warehouse: Warehouse) -> None:
-    builds = _builds(warehouse)
-    if number := builds.last_number():
-        build = builds.read(number)
-        for name, schema in build["schemas"].items():
-            folder = f"{warehouse.analytics_root}/{build['folder']}/{name}"
-            warehouse.publish_table(name, folder, StructType.fromJson(schema))
+def built_models(shop: Shop) -> Models:
+    """A shop's models, in which dimensions and facts are read from its warehouse's latest build if there is one."""
+    models = Models(shop)
+    if isinstance(shop, Loaded):
+        for name, (folder, schema) in _latest_build(shop.warehouse).items():
+            models[name] = shop.spark.read.schema(schema).parquet(folder)
+    return models
 
 
 def summarize_marts(warehouse: Warehouse) -> DataFrame:
-    """Give each stored table's rows, distinct keys and null cells, and each fact's main total."""
+    """Give each stored table's rows, distinct keys and null cells, and each fact's main total.
 
-    def summary(name: str) -> DataFrame:
-        rows = warehouse.model(name)
-        total = F.sum(MAIN_MEASURES[name]) if name in MAIN_MEASURES else F.lit(None)
-        return rows.agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(rows.columns[0]).alias("distinct_keys"),
-            null_cells(rows).alias("null_values"),
-            total.cast(WIDE_MONEY_TOTAL).alias("measure_total"),
-        )
+    Keys are counted apart from the rest, so that nothing else passes through their shuffle.
+    """
 
-    return labelled({name: summary(name) for name in (*DIMENSIONS, *FACTS)})
+    def described_rows(name: str) -> DataFrame:
+        rows = warehouse.model(name)
+        measure = F.col(MAIN_MEASURES[name]) if name in MAIN_MEASURES else F.lit(None)
+        key = F.col(rows.columns[0]).cast("string")
+        return rows.select(key.alias("key"), nulls_in_row(rows).alias("nulls"), measure.alias("measure"))
+
+    names = DIMENSIONS + FACTS
+    tables = labelled({name: described_rows(name) for name in names}).groupBy("table_name")
+    keys = tables.agg(F.count_distinct("key").alias("distinct_keys"))
+    totals = tables.agg(
+        F.count("*").alias("row_count"),
+        F.sum("nulls").alias("null_values"),
+        money_sum("measure", WIDE_MONEY_TOTAL).alias("measure_total"),
+    )
+    counts = ["row_count", "distinct_keys", "null_values"]
+    return (
+        local_table(warehouse.spark, [(name,) for name in names], "table_name string")
+        .join(keys.join(totals, "table_name"), "table_name", "left")
+        .fillna(0, counts)
+        .select("table_name", *counts, "measure_total")
+    )
 
 
 def build_from_export(export: Export) -> Warehouse:
     """Build a scratch warehouse straight from a folder of raw tables, with no width limits on the way."""
     warehouse = Warehouse.scratch(export.spark)
     warehouse.create_typed_tables(SOURCE_TABLES, limit_widths=False)
-    inputs = (lambda: fill_typed_tables(warehouse, export), lambda: warehouse.history.extend(*export.customer_runs()))
-    run_together(export.spark, lambda store: store(), inputs)
+    run_steps_together(
+        export.spark,
+        lambda: fill_typed_tables(warehouse, export),
+        lambda: warehouse.history.extend(clean_extracts(export.all_extracts()), export.all_run_times()),
+    )
     rebuild_marts(warehouse)
     return warehouse
 
@@ -96,3 +111,25 @@ def build_from_export(export: Export) -> Warehouse:
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all views, dimensions and facts from an export, and summarize the nine stored tables."""
     return summarize_marts(build_from_export(Export(spark, data_dir)))
+
+
+def _build_log(warehouse: Warehouse) -> CommitLog:
+    return CommitLog(warehouse.spark, f"{warehouse.analytics_root}/builds")
+
+
+def _latest_build(warehouse: Warehouse) -> dict[str, tuple[str, StructType]]:
+    """The folder and schema of each table of the latest finished build. Empty before the first."""
+    builds = _build_log(warehouse)
+    number = builds.last_number()
+    if not number:
+        return {}
+    build = builds.read(number)
+    return {
+        name: (f"{warehouse.analytics_root}/{build['folder']}/{name}", StructType.fromJson(schema))
+        for name, schema in build["schemas"].items()
+    }
+
+
+def _publish_latest_build(warehouse: Warehouse) -> None:
+    for name, (folder, schema) in _latest_build(warehouse).items():
+        warehouse.publish_table(name, folder, schema)

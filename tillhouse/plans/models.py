@@ -5,12 +5,19 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import day_of
 from tillhouse.operators.cleaning import candidates
+from tillhouse.operators.columns import union_all
+from tillhouse.operators.days import DAY, date_spine
+from tillhouse.operators.dedup import distinct_values
+from tillhouse.operators.specs import TIME, TableSpec
+from tillhouse.plans.dimensions import date_dimension
 from tillhouse.plans.star import Models
 from tillhouse.sources.shop import Export, open_shop
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import CUSTOMERS
+from tillhouse.tables import CALENDAR, CUSTOMERS, ITEMS, ORDERS, REVIEWS
 
 
 def _model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -109,6 +116,23 @@ def dim_payment_type(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return _stored(spark, data_dir, "dim_payment_type", warehouse)
 
 
+def dim_date_extended(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store a date dimension that has the calendar and every other day that a fact refers to.
+
+    The fixed calendar ends with the export's year, so deliveries and reviews after it, and placeholder dates,
+    would otherwise drop out of any report that joins the dimension.
+    """
+    shop = open_shop(spark, data_dir)
+
+    def days_used(table: TableSpec) -> DataFrame:
+        times = [field.name for field in table.fields if field.kind is TIME]
+        return shop.silver(table, *times).select(F.explode(F.array(*map(day_of, times))).alias(DAY))
+
+    days = union_all([date_spine(spark, *CALENDAR), *map(days_used, (ORDERS, ITEMS, REVIEWS))])
+    dimension = date_dimension(distinct_values(days, DAY))
+    return (warehouse or Warehouse.scratch(spark)).store_table("dim_date_extended", dimension)
+
+
 def fct_order_items(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the sales fact: one row per order item, with dimension keys and money."""
     return _stored(spark, data_dir, "fct_order_items", warehouse)

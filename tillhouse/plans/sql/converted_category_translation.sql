@@ -1,3 +1,2 @@
-SELECT $prose(product_category_name) AS product_category_name,
-       $prose(product_category_name_english) AS product_category_name_english
+SELECT regexp_replace(trim(COLUMNS(*), ' '), '[[:space:]]+', ' ', 'g')
 FROM raw_category_translation

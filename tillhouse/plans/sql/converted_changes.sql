@@ -1,10 +1,8 @@
-SELECT DISTINCT * REPLACE (
-    $text(order_id) AS order_id, $text(customer_id) AS customer_id, lower($text(order_status)) AS order_status,
-    $time(order_purchase_timestamp) AS order_purchase_timestamp,
-    $time(order_approved_at) AS order_approved_at,
-    $time(order_delivered_carrier_date) AS order_delivered_carrier_date,
-    $time(order_delivered_customer_date) AS order_delivered_customer_date,
-    $time(order_estimated_delivery_date) AS order_estimated_delivery_date
-)
+SELECT DISTINCT change_id,
+       trim(COLUMNS('^(order|customer)_id$'), ' '),
+       lower(trim(order_status, ' ')) AS order_status,
+       try_strptime(regexp_extract(COLUMNS('^order_.*_(timestamp|at|date)$'),
+           '^ *(?:0000.*|(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)) *$', 1), '%Y-%m-%d %H:%M:%S'),
+       changed_at, ingestion_timestamp
 FROM order_changes
 WHERE order_id IS NOT NULL AND customer_id IS NOT NULL

@@ -1,4 +1,4 @@
-SELECT $text(customer_id) AS customer_id, $text(customer_unique_id) AS customer_unique_id,
-       $text(customer_zip_code_prefix) AS customer_zip_code_prefix, $prose(customer_city) AS customer_city,
-       upper($text(customer_state)) AS customer_state
+SELECT trim(COLUMNS('_(id|prefix)$'), ' '),
+       regexp_replace(trim(customer_city, ' '), '[[:space:]]+', ' ', 'g') AS customer_city,
+       upper(trim(customer_state, ' ')) AS customer_state
 FROM raw_customers

@@ -1,4 +1,7 @@
-SELECT $text(review_id) AS review_id, $text(order_id) AS order_id, $int(review_score) AS review_score,
-       $prose(review_comment_title) AS review_comment_title, $prose(review_comment_message) AS review_comment_message,
-       $time(review_creation_date) AS review_creation_date, $time(review_answer_timestamp) AS review_answer_timestamp
+SELECT trim(COLUMNS('_id$'), ' '),
+       TRY_CAST(trunc(TRY_CAST(regexp_extract(COLUMNS('^review_score$'),
+           '^[[:space:]]*([+-]?(\d+\.?\d*|\.\d+))[[:space:]]*$', 1) AS DECIMAL(38,28))) AS INTEGER),
+       regexp_replace(trim(COLUMNS('^review_comment_'), ' '), '[[:space:]]+', ' ', 'g'),
+       try_strptime(regexp_extract(COLUMNS('_(date|timestamp)$'),
+           '^ *(?:0000.*|(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)) *$', 1), '%Y-%m-%d %H:%M:%S')
 FROM raw_order_reviews

@@ -1,6 +1,5 @@
-SELECT $text(product_id) AS product_id, $prose(product_category_name) AS product_category_name,
-       $int(product_name_lenght) AS product_name_lenght, $int(product_description_lenght) AS product_description_lenght,
-       $int(product_photos_qty) AS product_photos_qty, $int(product_weight_g) AS product_weight_g,
-       $int(product_length_cm) AS product_length_cm, $int(product_height_cm) AS product_height_cm,
-       $int(product_width_cm) AS product_width_cm
+SELECT trim(product_id, ' ') AS product_id,
+       regexp_replace(trim(product_category_name, ' '), '[[:space:]]+', ' ', 'g') AS product_category_name,
+       TRY_CAST(trunc(TRY_CAST(regexp_extract(COLUMNS('_(lenght|qty|g|cm)$'),
+           '^[[:space:]]*([+-]?(\d+\.?\d*|\.\d+))[[:space:]]*$', 1) AS DECIMAL(38,28))) AS INTEGER)
 FROM raw_products

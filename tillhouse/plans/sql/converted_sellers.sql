@@ -1,3 +1,4 @@
-SELECT $text(seller_id) AS seller_id, $text(seller_zip_code_prefix) AS seller_zip_code_prefix,
-       $prose(seller_city) AS seller_city, upper($text(seller_state)) AS seller_state
+SELECT trim(COLUMNS('_(id|prefix)$'), ' '),
+       regexp_replace(trim(seller_city, ' '), '[[:space:]]+', ' ', 'g') AS seller_city,
+       upper(trim(seller_state, ' ')) AS seller_state
 FROM raw_sellers

@@ -1,9 +1,10 @@
 SELECT f.* REPLACE (
     c.customer_key AS customer_key, s.place AS order_status_key,
-    $daykey(order_purchase_timestamp) AS purchase_date_key, $daykey(order_approved_at) AS approved_date_key,
-    $daykey(order_delivered_carrier_date) AS delivered_carrier_date_key,
-    $daykey(order_delivered_customer_date) AS delivered_customer_date_key,
-    $daykey(order_estimated_delivery_date) AS estimated_delivery_date_key
+    strftime(order_purchase_timestamp, '%Y%m%d')::INTEGER AS purchase_date_key,
+    strftime(order_approved_at, '%Y%m%d')::INTEGER AS approved_date_key,
+    strftime(order_delivered_carrier_date, '%Y%m%d')::INTEGER AS delivered_carrier_date_key,
+    strftime(order_delivered_customer_date, '%Y%m%d')::INTEGER AS delivered_customer_date_key,
+    strftime(order_estimated_delivery_date, '%Y%m%d')::INTEGER AS estimated_delivery_date_key
 )
 FROM fct_order_items AS f
 LEFT JOIN orders_upsert AS o USING (order_id)

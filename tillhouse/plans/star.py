@@ -1,182 +1,79 @@
-"""The star schema: six dimensions and three facts, as lazy DataFrames.
-
-A fact has exactly the rows of its source. Where a row's order, customer, product or seller is unknown, the key is
-null; there is no placeholder member. Facts point at a customer's current version, not the one at purchase.
-"""
-
-from collections.abc import Callable
-from datetime import date
+"""How the views, dimensions and facts of the star schema are built from one another."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import calendar_attributes, whole_seconds_text
-from tillhouse.functions.keys import date_key, surrogate_key
-from tillhouse.functions.measures import item_total, unit_measure
-from tillhouse.functions.text import has_text
-from tillhouse.operators.days import DAY, date_spine
-from tillhouse.operators.joins import forget_partitioning, lookup, with_current_key, with_dimension_key
-from tillhouse.operators.ranking import number_values
-from tillhouse.operators.specs import RUN_TIME, SOURCE_FILE
-from tillhouse.plans.views import INTERMEDIATE, STAGING, models_read_by
+from tillhouse.operators.days import Calendar, date_spine
+from tillhouse.operators.joins import forget_partitioning
+from tillhouse.operators.specs import TableSpec
+from tillhouse.plans import dimensions, facts
+from tillhouse.plans.views import INTERMEDIATE, STAGING
+from tillhouse.runtime import materialize
 from tillhouse.sources.shop import Shop
-from tillhouse.tables import (
-    APPROVED,
-    CALENDAR,
-    CUSTOMER_HISTORY,
-    CUSTOMERS,
-    DELIVERED,
-    ESTIMATED,
-    HANDED_OVER,
-    ITEMS,
-    ORDERS,
-    PAYMENTS,
-    PURCHASED,
-    REVIEWS,
-    SELLERS,
-)
+from tillhouse.tables import CALENDAR, ITEMS, ORDERS, PAYMENTS, REVIEWS, SELLERS
 
-ORDER_DATE_KEYS = {
-    "purchase_date_key": PURCHASED,
-    "approved_date_key": APPROVED,
-    "delivered_carrier_date_key": HANDED_OVER,
-    "delivered_customer_date_key": DELIVERED,
-    "estimated_delivery_date_key": ESTIMATED,
-}
+DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers", "dim_order_status", "dim_payment_type", "dim_date")
+FACTS = ("fct_order_items", "fct_order_payments", "fct_order_reviews")
+
+# The keys of each order, which all three facts share. It is a step of the build and is never published.
 ORDER_KEYS = "order_keys"
 
 
-class Models(dict[str, DataFrame]):
-    """A shop's models by name, each planned when first asked for.
+class Models:
+    """A shop's models by name, as lazy DataFrames.
 
-    Assign a stored copy to a name, and the models planned after that read the copy.
+    Assign a stored copy to a name, and the models asked for after that read the copy in place of computing it.
     """
 
-    def __init__(self, shop: Shop, calendar: tuple[date, date] = CALENDAR):
-        super().__init__()
+    def __init__(self, shop: Shop, calendar: Calendar = CALENDAR):
         self.shop = shop
         self.calendar = calendar
-
-    def __missing__(self, name: str) -> DataFrame:
+        self._defined: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._defined:
+            self._defined[name] = self._define(name)
+        return self._defined[name]
+
+    def __setitem__(self, name: str, rows: DataFrame) -> None:
+        self._defined[name] = rows
+
+    def share(self, *names: str) -> None:
+        """Compute these models, in order, into scratch space, because several others are about to read them."""
+        for name in names:
+            self[name] = materialize(self[name], name)
+
+    def _define(self, name: str) -> DataFrame:
+        match name:
+            case "dim_customers":
+                return dimensions.customer_dimension(self.shop.customer_versions())
+            case "dim_products":
+                return dimensions.product_dimension(self["int_products_enriched"])
+            case "dim_sellers":
+                return dimensions.seller_dimension(self._without_lineage(SELLERS))
+            case "dim_order_status":
+                return dimensions.status_dimension(self.shop.silver(ORDERS, "order_status"))
+            case "dim_payment_type":
+                return dimensions.payment_type_dimension(self.shop.silver(PAYMENTS, "payment_type"))
+            case "dim_date":
+                return dimensions.date_dimension(date_spine(self.shop.spark, *self.calendar))
+            case "order_keys":
+                return facts.order_keys(self._without_lineage(ORDERS), self["dim_customers"], self["dim_order_status"])
+            case "fct_order_items":
+                items = self._without_lineage(ITEMS)
+                return facts.item_fact(items, self[ORDER_KEYS], self["dim_products"], self["dim_sellers"])
+            case "fct_order_payments":
+                return facts.payment_fact(self._without_lineage(PAYMENTS), self[ORDER_KEYS], self["dim_payment_type"])
+            case "fct_order_reviews":
+                return facts.review_fact(self._without_lineage(REVIEWS), self[ORDER_KEYS])
+            case _:
+                return self._view(name)
+
+    def _view(self, name: str) -> DataFrame:
         if name in STAGING:
-            # The views join these in plain SQL, which must be as free to split a hot key as ``lookup`` is.
-            self[name] = forget_partitioning(self.shop.silver(STAGING[name]), STAGING[name].key)
-        elif name in INTERMEDIATE:
-            self[name] = self.shop.spark.sql(INTERMEDIATE[name], **{read: self[read] for read in models_read_by(name)})
-        else:
-            self[name] = _PLANS[name](self)
-        return self[name]
-
-
-def customer_dimension(models: Models) -> DataFrame:
-    """One row per customer version, keyed by the account and the second at which the version began."""
-    history = CUSTOMER_HISTORY
-    return models.shop.customer_history().select(
-        surrogate_key(history.key, whole_seconds_text(history.valid_from)).alias("customer_key"),
-        *CUSTOMERS.columns,
-        F.col(history.valid_from).alias("effective_date"),
-        F.col(history.valid_to).alias("end_date"),
-        history.is_open().alias("is_current"),
-    )
-
-
-def product_dimension(models: Models) -> DataFrame:
-    """One row per product, with both names of its category."""
-    products = models["int_products_enriched"].drop(RUN_TIME, SOURCE_FILE)
-    return products.select(surrogate_key("product_id").alias("product_key"), "*")
-
-
-def seller_dimension(models: Models) -> DataFrame:
-    """One row per seller, whether or not they sold anything."""
-    return models.shop.silver(SELLERS, *SELLERS.columns).select(surrogate_key("seller_id").alias("seller_key"), "*")
-
-
-def status_dimension(models: Models) -> DataFrame:
-    """The order statuses that occur, numbered alphabetically. A new status can shift the numbers."""
-    return number_statuses(models.shop.silver(ORDERS, "order_status"))
-
-
-def number_statuses(orders: DataFrame) -> DataFrame:
-    """The status dimension of any set of orders."""
-    return number_values(orders, "order_status", "order_status_key")
-
-
-def payment_type_dimension(models: Models) -> DataFrame:
-    """The payment types that occur, numbered alphabetically. A new type can shift the numbers."""
-    return number_values(models.shop.silver(PAYMENTS, "payment_type"), "payment_type", "payment_type_key")
-
-
-def date_dimension(models: Models) -> DataFrame:
-    """One row per day of the calendar. Facts compute their date keys and do not join it."""
-    days = date_spine(models.shop.spark, *models.calendar)
-    return days.select(date_key(DAY).alias("date_key"), DAY).withColumns(calendar_attributes(DAY))
-
-
-def order_keys(orders: DataFrame, customers: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Resolve the customer, status and date keys once per order, in place of once per row of every fact."""
-    days = [date_key(time).alias(name) for name, time in ORDER_DATE_KEYS.items()]
-    keyed = orders.select("order_id", "customer_id", "order_status", *days)
-    keyed = with_current_key(keyed, customers, "customer_id", "customer_key")
-    return with_dimension_key(keyed, statuses, "order_status", "order_status_key")
-
-
-def _all_order_keys(models: Models) -> DataFrame:
-    return order_keys(models.shop.silver(ORDERS, *ORDERS.columns), models["dim_customers"], models["dim_order_status"])
-
-
-def item_fact(models: Models) -> DataFrame:
-    """One row per order item. Its key repeats if one item number has several products or sellers."""
-    items = lookup(models.shop.silver(ITEMS, *ITEMS.columns), models[ORDER_KEYS], "order_id")
-    items = with_dimension_key(items, models["dim_products"], "product_id", "product_key")
-    items = with_dimension_key(items, models["dim_sellers"], "seller_id", "seller_key")
-    purchased, approved, *later_days = ORDER_DATE_KEYS
-    grain = ("order_id", "order_item_id")
-    return items.select(
-        surrogate_key(*grain).alias("order_item_fact_key"),
-        *grain,
-        *("customer_key", "product_key", "seller_key", "order_status_key"),
-        *(purchased, approved, date_key("shipping_limit_date").alias("shipping_limit_date_key"), *later_days),
-        *("price", "freight_value", item_total().alias("total_item_value"), unit_measure().alias("item_count")),
-    )
-
-
-def payment_fact(models: Models) -> DataFrame:
-    """One row per payment."""
-    payments = lookup(models.shop.silver(PAYMENTS, *PAYMENTS.columns), models[ORDER_KEYS], "order_id")
-    payments = with_dimension_key(payments, models["dim_payment_type"], "payment_type", "payment_type_key")
-    return payments.select(
-        surrogate_key(*PAYMENTS.key).alias("order_payment_fact_key"),
-        *PAYMENTS.key,
-        *("customer_key", "order_status_key", "payment_type_key", "purchase_date_key", "approved_date_key"),
-        *("payment_installments", "payment_value", unit_measure().alias("payment_count")),
-    )
-
-
-def review_fact(models: Models) -> DataFrame:
-    """One row per review. Comments shrink to a flag before the join, so their text is not shuffled again."""
-    grain = ("review_id", "order_id")
-    own = {
-        "review_creation_date_key": date_key("review_creation_date"),
-        "review_answer_date_key": date_key("review_answer_timestamp"),
-        "review_score": F.col("review_score"),
-        "has_review_comment": has_text("review_comment_title", "review_comment_message"),
-    }
-    reviews = models.shop.silver(REVIEWS, *REVIEWS.columns).withColumns(own).select(*grain, *own)
-    return lookup(reviews, models[ORDER_KEYS], "order_id").select(
-        surrogate_key(*grain).alias("order_review_fact_key"),
-        *grain,
-        *("customer_key", "order_status_key", "purchase_date_key", "delivered_customer_date_key"),
-        *own,
-    )
-
+            # The other views join these in plain SQL, which must be as free to split a hot key as ``lookup`` is.
+            return forget_partitioning(self.shop.silver(STAGING[name]), STAGING[name].key)
+        view = INTERMEDIATE[name]
+        return self.shop.spark.sql(view.query, **{model: self[model] for model in view.reads})
 
-DIMENSIONS = {
-    "dim_customers": customer_dimension,
-    "dim_products": product_dimension,
-    "dim_sellers": seller_dimension,
-    "dim_order_status": status_dimension,
-    "dim_payment_type": payment_type_dimension,
-    "dim_date": date_dimension,
-}
-FACTS = {"fct_order_items": item_fact, "fct_order_payments": payment_fact, "fct_order_reviews": review_fact}
-_PLANS: dict[str, Callable[[Models], DataFrame]] = {**DIMENSIONS, ORDER_KEYS: _all_order_keys, **FACTS}
+    def _without_lineage(self, table: TableSpec) -> DataFrame:
+        return self.shop.silver(table, *table.columns)

@@ -1,75 +1,88 @@
 """The staging and intermediate models, which store no rows.
 
 They are written in SQL because only SQL text can live in the catalog, where other sessions and BI tools find it.
-Braces name the models that a definition reads.
 """
 
-from string import Formatter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.keys import attribute_hash_sql
 from tillhouse.operators.profile import labelled, per_column
-from tillhouse.operators.specs import RUN_TIME, SOURCE_FILE, TableSpec
+from tillhouse.operators.specs import TableSpec
 from tillhouse.runtime import run_together
 from tillhouse.sources.shop import Export, Shop
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import (
-    CATEGORY,
-    CUSTOMER_HISTORY,
-    CUSTOMERS,
-    ENGLISH_CATEGORY,
-    ORDERS,
-    SELLERS,
-    SOURCE_TABLES,
-    staging_name,
-    typed_name,
-)
+from tillhouse.tables import CUSTOMER_HISTORY, SOURCE_TABLES, staging_name
 
-STAGING = {staging_name(table): table for table in SOURCE_TABLES}
 
-_TRACKED = CUSTOMER_HISTORY.tracked
-_RESENT_ROW_FIRST = ", ".join([f"{SOURCE_FILE} DESC NULLS FIRST", *(f"{name} NULLS LAST" for name in _TRACKED)])
+class View(NamedTuple):
+    """A view's query, and the models that it reads, which the query names in braces."""
 
-# In dependency order.
-INTERMEDIATE = {
-    "int_customers_deduped": f"""
+    reads: tuple[str, ...]
+    query: str
+
+
+_CUSTOMERS_DEDUPED = f"""
+    SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state,
+           ingestion_timestamp, to_date(ingestion_timestamp) AS record_effective_date, source_file_name,
+           {attribute_hash_sql(*CUSTOMER_HISTORY.tracked)} AS customer_attr_hash
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY customer_id, ingestion_timestamp
+            ORDER BY source_file_name DESC NULLS FIRST, customer_unique_id NULLS LAST,
+                     customer_zip_code_prefix NULLS LAST, customer_city NULLS LAST, customer_state NULLS LAST
+        ) AS preference
         FROM {{stg_customers}}
-        |> EXTEND row_number() OVER (PARTITION BY customer_id, {RUN_TIME} ORDER BY {_RESENT_ROW_FIRST}) AS place
-        |> WHERE place = 1
-        |> SELECT {", ".join(CUSTOMERS.columns)}, {RUN_TIME}, to_date({RUN_TIME}) AS record_effective_date,
-                  {SOURCE_FILE}, {attribute_hash_sql(*_TRACKED)} AS customer_attr_hash
-    """,
-    "int_orders_enriched": "SELECT * FROM {stg_orders}",
-    "int_products_enriched": f"""
-        SELECT product_id, {CATEGORY}, {ENGLISH_CATEGORY}, product.* EXCEPT (product_id, {CATEGORY})
-        FROM {{stg_products}} AS product LEFT JOIN {{stg_product_category_translation}} USING ({CATEGORY})
-    """,
-    "int_order_items_enriched": f"""
-        SELECT order_id, order_item_id, {", ".join(ORDERS.columns[1:])},
-               product_id, {CATEGORY}, {ENGLISH_CATEGORY}, {", ".join(SELLERS.columns)},
-               shipping_limit_date, price, freight_value, price + freight_value AS total_item_value,
-               item.{RUN_TIME}, item.{SOURCE_FILE}
-        FROM {{stg_order_items}} AS item
-        LEFT JOIN {{int_orders_enriched}} USING (order_id)
-        LEFT JOIN {{int_products_enriched}} USING (product_id)
-        LEFT JOIN {{stg_sellers}} USING (seller_id)
-    """,
-}
+    )
+    WHERE preference = 1
+"""
+
+_PRODUCTS_ENRICHED = """
+    SELECT product_id, product_category_name, product_category_name_english,
+           product_name_lenght, product_description_lenght, product_photos_qty,
+           product_weight_g, product_length_cm, product_height_cm, product_width_cm,
+           product.ingestion_timestamp, product.source_file_name
+    FROM {stg_products} AS product
+    LEFT JOIN {stg_product_category_translation} USING (product_category_name)
+"""
 
+# The order adds the most columns, so it is joined last and the widest rows are never shuffled.
+_ITEMS_ENRICHED = """
+    SELECT order_id, order_item_id, customer_id, order_status,
+           order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
+           order_delivered_customer_date, order_estimated_delivery_date,
+           product_id, product_category_name, product_category_name_english,
+           seller_id, seller_zip_code_prefix, seller_city, seller_state,
+           shipping_limit_date, price, freight_value, price + freight_value AS total_item_value,
+           item.ingestion_timestamp, item.source_file_name
+    FROM {stg_order_items} AS item
+    LEFT JOIN {int_products_enriched} USING (product_id)
+    LEFT JOIN {stg_sellers} USING (seller_id)
+    LEFT JOIN {int_orders_enriched} USING (order_id)
+"""
 
-def models_read_by(view: str) -> list[str]:
-    """The models that an intermediate view's definition names."""
-    return [name for _, name, _, _ in Formatter().parse(INTERMEDIATE[view]) if name]
+# Each staging view with the table that it passes through.
+STAGING = {staging_name(table): table for table in SOURCE_TABLES}
+
+# A view comes after those that it reads.
+INTERMEDIATE = {
+    "int_customers_deduped": View(("stg_customers",), _CUSTOMERS_DEDUPED),
+    "int_orders_enriched": View(("stg_orders",), "SELECT * FROM {stg_orders}"),
+    "int_products_enriched": View(("stg_products", "stg_product_category_translation"), _PRODUCTS_ENRICHED),
+    "int_order_items_enriched": View(
+        ("stg_order_items", "int_products_enriched", "stg_sellers", "int_orders_enriched"), _ITEMS_ENRICHED
+    ),
+}
 
 
 def publish_views(warehouse: Warehouse) -> None:
     """Publish all twelve views over the warehouse's typed tables, which must exist."""
-    for view, table in STAGING.items():
-        warehouse.publish_view(view, f"SELECT {', '.join(table.stored_columns)} FROM {warehouse.typed_table(table)}")
-    for view, definition in INTERMEDIATE.items():
-        names = {model: warehouse.model_name(model) for model in models_read_by(view)}
-        warehouse.publish_view(view, definition.format_map(names))
+    for name, table in STAGING.items():
+        warehouse.publish_view(name, f"SELECT {', '.join(table.stored_columns)} FROM {warehouse.typed_table(table)}")
+    for name, view in INTERMEDIATE.items():
+        catalog_names = {model: warehouse.model_name(model) for model in view.reads}
+        warehouse.publish_view(name, view.query.format(**catalog_names))
 
 
 def fill_typed_tables(warehouse: Warehouse, shop: Shop) -> None:
@@ -82,11 +95,15 @@ def fill_typed_tables(warehouse: Warehouse, shop: Shop) -> None:
 
 
 def staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the views over empty tables, fill the tables, and count what each pass-through view now shows."""
+    """Publish the views over empty tables, fill the tables, and count what each pass-through view now shows.
+
+    There is one row per view and column, with the view's rows and the column's non-null values. The views are
+    not published again after the load, so the counts show that they follow their tables.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.create_typed_tables(SOURCE_TABLES, limit_widths=False)
     publish_views(warehouse)
     fill_typed_tables(warehouse, Export(spark, data_dir))
-    counts = {"row_count": "count(*)", "filled_count": "count({0})"}
+    counts = {"row_count": "count(*)", "filled_count": "count({column})"}
     views = (*STAGING, "int_orders_enriched")
     return labelled({view: per_column(warehouse.model(view), counts) for view in views}, "view_name")

@@ -1,5 +1,5 @@
 """Reports on a shop. Each takes a session and ``data_dir``, and returns a DataFrame.
 
 ``data_dir`` is a warehouse root, whose loaded tables are read as they are, or a folder of raw tables, which are
-cleaned on the way. Only the reports in :mod:`tillhouse.reports.source_audit` need raw tables.
+cleaned on the way. Only the source audits and the report on the change feed need raw tables.
 """

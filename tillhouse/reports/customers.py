@@ -1,6 +1,7 @@
 """Who bought. A person is a ``customer_unique_id`` and may hold several accounts."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,48 +23,33 @@ SKETCH_BITS = 14
 
 def customer_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's orders with items, their spend including freight, and their first and last purchase."""
-    shop = open_shop(spark, data_dir)
-    items = shop.silver(ITEMS, "order_id", "price", "freight_value")
-    billed = items.groupBy("order_id").agg(F.sum(item_total()).alias("billed"))
-    orders = billed.join(shop.silver(ORDERS, "order_id", "customer_id", PURCHASED), "order_id")
-    return (
-        shop.with_customer(orders, PERSON, "inner")
-        .groupBy(PERSON)
-        .agg(
-            F.count("*").alias("orders"),
-            money_sum("billed", WIDE_MONEY_TOTAL).alias("spend"),
-            F.min(day_of(PURCHASED)).alias("first_purchase_date"),
-            F.max(day_of(PURCHASED)).alias("last_purchase_date"),
-            (F.count("*") > 1).alias("is_repeat_buyer"),
-        )
-    )
+    return _buyers(open_shop(spark, data_dir)).withColumn("is_repeat_buyer", F.col("orders") > 1)
 
 
-def buyer_measures(spark: SparkSession, data_dir: str, today: date = EXPORT_TIME.date()) -> DataFrame:
+def buyer_measures(shop: Shop, today: date = EXPORT_TIME.date()) -> DataFrame:
     """Recency in days, orders and spend of each person for whom all three are known."""
     recency = F.datediff(F.lit(today), "last_purchase_date").alias("recency_days")
-    return customer_behaviour(spark, data_dir).select(PERSON, recency, "orders", "spend").dropna()
+    return _buyers(shop).select(PERSON, recency, "orders", "spend").dropna()
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, today: date = EXPORT_TIME.date()) -> DataFrame:
     """Score each buyer from 1 to 5 on recency, frequency and spend, by the fifths of buyers who are strictly worse.
 
-    Equal values get equal scores. The four exact cut points of each measure come from a distributed running
-    count over its distinct values, so buyers themselves are never sorted.
+    Equal values get equal scores. A score is one plus the number of cut points that the buyer's value reaches, so
+    buyers themselves are never sorted.
     """
-    buyers = materialize(buyer_measures(spark, data_dir, today), "buyers")
-    population = buyers.count()
-    merits = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("orders"), "monetary_score": F.col("spend")}
-    values = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    reaches = [F.col("ahead") * SCORE_LEVELS >= level * population for level in range(1, SCORE_LEVELS)]
-    least_merits = F.array_compact(F.array(*(F.min(F.when(reached, F.col("merit"))) for reached in reaches)))
-    cuts = dict(rows_ahead(values, "merit", within=["score"]).groupBy("score").agg(least_merits).collect())
-    return buyers.withColumns(
-        {
-            score: sum(((merit >= cut).cast("int") for cut in cuts.get(score, [])), F.lit(1))
-            for score, merit in merits.items()
-        }
-    )
+    buyers = materialize(buyer_measures(open_shop(spark, data_dir), today), "buyers")
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("orders"),
+        "monetary_score": F.col("spend"),
+    }
+    cuts = _cut_points(buyers.withColumns(merits).select(*merits))
+    scores = {
+        name: sum(((merit >= cut).cast("int") for cut in cuts.get(name, [])), start=F.lit(1))
+        for name, merit in merits.items()
+    }
+    return buyers.withColumns(scores)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +86,9 @@ def monthly_buyer_sketches(shop: Shop) -> DataFrame:
 
 def buyers_by_period(sketches: DataFrame) -> DataFrame:
     """Merge monthly sketches into estimates for each month, each year and all time, without rereading any sale."""
-    periods = sketches.selectExpr(
-        "*", "stack(3, 'month', month, 'year', trunc(month, 'year'), 'all', NULL) AS (time_level, period_start)"
-    )
+    starts = sketches.withColumns({"year": F.trunc("month", "year"), "all": F.lit(None).cast("date")})
+    kept = [ENGLISH_CATEGORY, "items", "buyers"]
+    periods = starts.unpivot(kept, ["month", "year", "all"], "time_level", "period_start")
     return periods.groupBy(ENGLISH_CATEGORY, "time_level", "period_start").agg(
         F.sum("items").alias("items"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers")
     )
@@ -112,3 +98,34 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str, sketch_folder: st
     """Store the monthly buyer sketches, and estimate each category's distinct buyers per period from them."""
     sketches = monthly_buyer_sketches(open_shop(spark, data_dir))
     return buyers_by_period(overwrite_parquet(sketches, sketch_folder or scratch_folder(spark, "buyer-sketches")))
+
+
+def _buyers(shop: Shop) -> DataFrame:
+    """Items are summed per order first, so that orders can be counted without a distinct aggregate."""
+    items = shop.silver(ITEMS, "order_id", "price", "freight_value")
+    billed = items.groupBy("order_id").agg(F.sum(item_total()).alias("billed"))
+    orders = billed.join(shop.silver(ORDERS, "order_id", "customer_id", PURCHASED), "order_id")
+    return (
+        shop.with_customer(orders, PERSON, "inner")
+        .groupBy(PERSON)
+        .agg(
+            F.count("*").alias("orders"),
+            money_sum("billed", WIDE_MONEY_TOTAL).alias("spend"),
+            F.min(day_of(PURCHASED)).alias("first_purchase_date"),
+            F.max(day_of(PURCHASED)).alias("last_purchase_date"),
+        )
+    )
+
+
+def _cut_points(merits: DataFrame) -> dict[str, list[Decimal]]:
+    """For each column, the least values that have one, two, three and four fifths of the rows strictly below them.
+
+    They are exact, and come from a distributed running count over the column's distinct values.
+    """
+    population = merits.count()
+    counted = rows_ahead(merits.unpivot([], merits.columns, "name", "merit"), "merit", within=["name"])
+    cuts = [
+        F.min(F.when(F.col("ahead") * SCORE_LEVELS >= level * population, F.col("merit")))
+        for level in range(1, SCORE_LEVELS)
+    ]
+    return dict(counted.groupBy("name").agg(F.array_compact(F.array(*cuts))).collect())

@@ -28,7 +28,7 @@ def delivery_outcome() -> Column:
 def delivery_vs_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, their mean score and the share of bad ones, by how their order's delivery went."""
     shop, score = open_shop(spark, data_dir), F.col("review_score")
-    orders = shop.silver(ORDERS, "order_id", DELIVERED, ESTIMATED).select("order_id", delivery_outcome().alias("outcome"))
+    orders = shop.silver(ORDERS, "order_id", DELIVERED, ESTIMATED).withColumn("outcome", delivery_outcome())
     return (
         lookup(shop.silver(REVIEWS, "order_id", "review_score"), orders, "order_id")
         .groupBy(F.coalesce("outcome", F.lit("unknown_order")).alias("delivery_outcome"))

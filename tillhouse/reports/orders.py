@@ -1,14 +1,16 @@
-"""One order at a time. Items, payments and reviews are each reduced to the order first, so none multiplies another."""
+"""Reports at the grain of the order.
 
-from datetime import date
+Items, payments and reviews are each reduced to their order before they meet, so none multiplies another.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import day_of, days_between, seconds_between
+from tillhouse.functions.calendar import SECONDS_PER_HOUR, day_of, days_between, seconds_between
 from tillhouse.functions.measures import WIDE_MONEY_TOTAL, item_total, money_sum
-from tillhouse.operators.days import daily_levels, span
-from tillhouse.sources.shop import open_shop
+from tillhouse.operators.cleaning import candidates
+from tillhouse.operators.days import Calendar, Span, daily_levels
+from tillhouse.sources.shop import Export, open_shop
 from tillhouse.tables import (
     ABANDONED_STATUSES,
     APPROVED,
@@ -30,27 +32,41 @@ def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     items = shop.silver(ITEMS, "order_id", "seller_id", "price", "freight_value").groupBy("order_id")
     payments = shop.silver(PAYMENTS, "order_id", "payment_value").groupBy("order_id")
     reviews = shop.silver(REVIEWS, "order_id", "review_score").groupBy("order_id")
-    children = (
-        items.agg(
-            F.count("*").alias("items"),
-            F.count_distinct("seller_id").alias("sellers"),
-            money_sum(item_total(), WIDE_MONEY_TOTAL).alias("item_value"),
-        ),
-        payments.agg(F.count("*").alias("payments"), money_sum("payment_value").alias("paid_value")),
-        reviews.agg(F.count("*").alias("reviews"), F.avg("review_score").alias("mean_score")),
+    item_totals = items.agg(
+        F.count("*").alias("items"),
+        F.count_distinct("seller_id").alias("sellers"),
+        money_sum(item_total(), WIDE_MONEY_TOTAL).alias("item_value"),
     )
-    orders = shop.silver(ORDERS, *ORDERS.columns)
-    for totals in children:
-        orders = orders.join(totals, "order_id", "left")
-    return orders.fillna(0, ["items", "sellers", "payments", "reviews"]).select(
-        *("order_id", "customer_id", "order_status", day_of(PURCHASED).alias("purchase_date")),
-        *(name for totals in children for name in totals.columns[1:]),
-        days_between(ESTIMATED, DELIVERED).alias("days_late"),
+    payment_totals = payments.agg(F.count("*").alias("payments"), money_sum("payment_value").alias("paid_value"))
+    review_totals = reviews.agg(F.count("*").alias("reviews"), F.avg("review_score").alias("mean_score"))
+    return (
+        shop.silver(ORDERS, *ORDERS.columns)
+        .join(item_totals, "order_id", "left")
+        .join(payment_totals, "order_id", "left")
+        .join(review_totals, "order_id", "left")
+        .fillna(0, ["items", "sellers", "payments", "reviews"])
+        .select(
+            "order_id",
+            "customer_id",
+            "order_status",
+            day_of(PURCHASED).alias("purchase_date"),
+            "items",
+            "sellers",
+            "item_value",
+            "payments",
+            "paid_value",
+            "reviews",
+            "mean_score",
+            days_between(ESTIMATED, DELIVERED).alias("days_late"),
+        )
     )
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders whose payments do not equal their items' price and freight to the cent, and why."""
+    """List the orders whose payments do not equal their items' price and freight to the cent, and why.
+
+    The finding is the first that applies of 'no_items', 'no_payments', 'unknown_amount', 'overpaid' and 'underpaid'.
+    """
     shop = open_shop(spark, data_dir)
 
     def side(rows: DataFrame, amount: Column, name: str) -> DataFrame:
@@ -95,18 +111,19 @@ def order_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         out_of_order("carrier_before_approved", HANDED_OVER, APPROVED),
         out_of_order("delivered_before_carrier", DELIVERED, HANDED_OVER),
     )
-    orders = open_shop(spark, data_dir).silver(ORDERS, *ORDERS.columns[:-1])
+    steps = (PURCHASED, APPROVED, HANDED_OVER, DELIVERED)
+    orders = open_shop(spark, data_dir).silver(ORDERS, "order_id", "order_status", *steps)
     return orders.select("order_id", F.inline(rules)).where(F.col("rule").isNotNull())
 
 
-def open_order_backlog(spark: SparkSession, data_dir: str, calendar: tuple[date, date] = CALENDAR) -> DataFrame:
+def open_order_backlog(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Count the orders that were open, with the carrier, and past their estimate at the end of each day."""
     orders = open_shop(spark, data_dir).silver(ORDERS, "order_status", PURCHASED, HANDED_OVER, DELIVERED, ESTIMATED)
     abandoned = F.col("order_status").isin(*ABANDONED_STATUSES).eqNullSafe(True)
     purchased, delivered = day_of(PURCHASED), day_of(DELIVERED)
 
-    def open_from(day: Column) -> Column:
-        return span(F.when(day.isNotNull(), F.greatest(purchased, day)), delivered)
+    def open_from(day: Column) -> Span:
+        return Span(F.when(day.isNotNull(), F.greatest(purchased, day)), delivered)
 
     spans = {
         "open_orders": open_from(purchased),
@@ -114,3 +131,25 @@ def open_order_backlog(spark: SparkSession, data_dir: str, calendar: tuple[date,
         "overdue": open_from(F.date_add(day_of(ESTIMATED), 1)),
     }
     return daily_levels(orders.where(purchased.isNotNull() & ~abandoned), spans, calendar)
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how orders in the change feed went from one status to the next, and how many hours that took.
+
+    Only the first time that an order reaches a status counts. So repeated and corrected changes add nothing, and
+    the window sees one row per status however often an order changed.
+    """
+    feed = Export(spark, data_dir).order_changes()
+    changes = candidates(feed.select("order_id", "customer_id", "order_status", "changed_at", "change_id"), ORDERS)
+    timeline = Window.partitionBy("order_id").orderBy("first_change")
+    hours = seconds_between("previous_at", "first_change.changed_at") / SECONDS_PER_HOUR
+    return (
+        changes.dropna(subset="order_status")
+        .groupBy("order_id", F.col("order_status").alias("to_status"))
+        .agg(F.min(F.struct("changed_at", "change_id")).alias("first_change"))
+        .withColumn("from_status", F.lag("to_status").over(timeline))
+        .withColumn("previous_at", F.lag("first_change.changed_at").over(timeline))
+        .dropna(subset="from_status")
+        .groupBy("from_status", "to_status")
+        .agg(F.count("*").alias("orders"), F.avg(hours).alias("mean_hours"), F.max(hours).alias("max_hours"))
+    )

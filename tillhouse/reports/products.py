@@ -22,13 +22,21 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every product sold by its PageRank among products that share orders, and count those it shares any with."""
+    """Score every product sold by how central it is among the products that share orders.
+
+    The score is PageRank after ten steps, with links weighted by the orders that hold both products.
+    ``neighbours`` counts the products that it shares any order with.
+    """
     baskets = _baskets(spark, data_dir)
     return baskets.neighbour_counts().join(baskets.page_rank(), "item").withColumnRenamed("item", "product_id")
 
 
 def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories without an English name, with the products and sales that reports lump under null for them."""
+    """Categories without an English name, with the products and sales that reports lump under null for them.
+
+    The reason is 'not_listed' if the translation table lacks the category, and 'null_translation' if it has no name
+    for it.
+    """
     shop = open_shop(spark, data_dir)
     listed = shop.silver(TRANSLATIONS, *TRANSLATIONS.columns).withColumn("reason", F.lit("null_translation"))
     products = lookup(shop.silver(PRODUCTS, "product_id", CATEGORY).dropna(), listed, CATEGORY)
@@ -37,7 +45,11 @@ def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         products.where(F.col(ENGLISH_CATEGORY).isNull())
         .join(items.agg(F.count("*").alias("items"), F.sum("price").alias("revenue")), "product_id", "left")
         .groupBy(CATEGORY, F.coalesce("reason", F.lit("not_listed")).alias("reason"))
-        .agg(F.count("*").alias("products"), or_zero(F.sum("items")).alias("items"), money_sum("revenue").alias("revenue"))
+        .agg(
+            F.count("*").alias("products"),
+            or_zero(F.sum("items")).alias("items"),
+            money_sum("revenue").alias("revenue"),
+        )
     )
 
 

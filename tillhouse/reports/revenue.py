@@ -3,25 +3,26 @@
 Every item counts, whatever its order's status. Revenue is the sum of prices, without freight.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import day_of
-from tillhouse.functions.measures import MONEY_TOTAL, money_sum, or_zero, ratio
-from tillhouse.operators.days import DAY, daily_levels, in_calendar, span
+from tillhouse.functions.measures import MONEY_TOTAL, money_sum, ratio
+from tillhouse.operators.days import DAY, Calendar, Span, daily_levels, in_calendar
 from tillhouse.operators.dedup import first_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals
+from tillhouse.runtime import materialize
 from tillhouse.sources.shop import Shop, open_shop
 from tillhouse.tables import CALENDAR, ENGLISH_CATEGORY, ITEMS, ORDERS, PURCHASED
 
 # A product is in a class while the products before it hold less than this percentage of all revenue.
 ABC_PERCENTAGES = {"A": 80, "B": 95}
 
+_SALES = ("items", "orders", "revenue", "freight")
+
 
-def revenue_by_category(spark: SparkSession, data_dir: str, calendar: tuple[date, date] = CALENDAR) -> DataFrame:
+def revenue_by_category(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Items, orders, revenue and freight per English category and purchase year.
 
     Untranslated categories form a null group, as do purchases on unknown days or outside the calendar.
@@ -39,14 +40,15 @@ def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     per_order = _items(shop).groupBy("product_id", "order_id").agg(*_sales_of_an_order())
     sales = per_order.groupBy("product_id").agg(*_summed_sales())
     described = sales.join(shop.product_categories(), "product_id", "left")
-    return described.select("product_id", ENGLISH_CATEGORY, *sales.columns[1:])
+    return described.select("product_id", ENGLISH_CATEGORY, *_SALES)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each category's best-selling products, with their share of the whole category's revenue."""
     shop = open_shop(spark, data_dir)
     products = _product_revenue(shop).dropna().join(shop.product_categories(), "product_id", "left")
-    products = products.withColumn("group", F.struct(ENGLISH_CATEGORY))
+    # As a struct, the null category also matches itself in the join.
+    products = materialize(products, "product-revenue").withColumn("group", F.struct(ENGLISH_CATEGORY))
     totals = products.groupBy("group").agg(F.sum("revenue").alias("total"))
     best = first_rows(products, ["group"], [F.desc("revenue"), "product_id"], count).join(totals, "group")
     share = ratio(F.col("revenue"), F.col("total")).alias("category_share")
@@ -57,10 +59,10 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the products that earned anything by revenue, and class them by the share that those before them hold."""
     revenue = F.col("revenue")
     products = _product_revenue(open_shop(spark, data_dir)).where(revenue > 0).drop("items")
-    ranked = running_totals(
-        products, [revenue.desc(), "product_id"], {"position": F.lit(1), "cumulative_revenue": revenue}, final_as="all"
-    )
-    cumulative, total = F.col("cumulative_revenue").cast(MONEY_TOTAL), F.col("all.cumulative_revenue").cast(MONEY_TOTAL)
+    totals = {"position": F.lit(1), "cumulative_revenue": revenue}
+    ranked = running_totals(products, [revenue.desc(), "product_id"], totals, final_as="all_products")
+    cumulative = F.col("cumulative_revenue").cast(MONEY_TOTAL)
+    total = F.col("all_products.cumulative_revenue").cast(MONEY_TOTAL)
     classes = [F.when((cumulative - revenue) * 100 < total * bound, name) for name, bound in ABC_PERCENTAGES.items()]
     return ranked.select(
         "product_id",
@@ -91,16 +93,19 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     cell = ["by_category", "category", year, month, state]
     finest = lookup(per_order, orders, "order_id").groupBy(*cell).agg(*_summed_sales())
 
-    groupings = [[*cell[:2], *period, *region] for period in ([year, month], [year], []) for region in ([state], [])]
+    groupings = [
+        ["by_category", "category", *period, *region]
+        for period in ([year, month], [year], [])
+        for region in ([state], [])
+    ]
     time_level = F.when(F.grouping(month) == 0, "month").when(F.grouping(year) == 0, "year").otherwise("all")
     totals = finest.groupingSets(groupings, *cell).agg(
         time_level.alias("time_level"), (F.grouping(state) == 0).alias("by_state"), *_summed_sales()
     )
-    measures = finest.columns[len(cell) :]
-    return totals.select("time_level", "by_category", "by_state", year, month, "category", state, *measures)
+    return totals.select("time_level", "by_category", "by_state", year, month, "category", state, *_SALES)
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str, calendar: tuple[date, date] = CALENDAR) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Every calendar day's orders and revenue, the revenue of its week and year so far, and its 28-day buyers.
 
     A purchase makes its buyer count for 28 days or until their next purchase. Those spans never overlap, so
@@ -118,14 +123,14 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str, calendar: tuple[date
     )
     revenue, is_known = F.col("revenue"), F.col("customer_unique_id").isNotNull()
     money_spans = {
-        "revenue": span(day, F.date_add(day, 1), revenue),
-        "revenue_7d": span(day, F.date_add(day, 7), revenue),
-        "revenue_ytd": span(day, F.add_months(F.trunc(day, "year"), 12), revenue),
+        "revenue": Span(day, F.date_add(day, 1), revenue),
+        "revenue_7d": Span(day, F.date_add(day, 7), revenue),
+        "revenue_ytd": Span(day, F.add_months(F.trunc(day, "year"), 12), revenue),
     }
     spans = {
-        "orders": span(day, F.date_add(day, 1), F.col("orders")),
+        "orders": Span(day, F.date_add(day, 1), F.col("orders")),
         **money_spans,
-        "buyers_28d": span(F.when(is_known, day), F.least(F.date_add(day, 28), "next_day")),
+        "buyers_28d": Span(F.when(is_known, day), F.least(F.date_add(day, 28), "next_day")),
     }
     levels = daily_levels(buyer_days, spans, calendar)
     return levels.withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in money_spans}).select(DAY, *spans)
@@ -145,6 +150,7 @@ def _product_revenue(shop: Shop) -> DataFrame:
 
 
 def _sales_of_an_order() -> list[Column]:
+    """Aggregates for a group within one order. Summing their ``orders`` later gives a count of distinct orders."""
     return [
         F.count("*").alias("items"),
         F.lit(1).alias("orders"),

@@ -8,7 +8,7 @@ from tillhouse.functions.measures import money_sum, or_zero, ratio
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import rows_ahead
 from tillhouse.runtime import materialize
-from tillhouse.sources.shop import open_shop
+from tillhouse.sources.shop import Shop, open_shop
 from tillhouse.tables import HANDED_OVER, ITEMS, ORDERS, PURCHASED, REVIEWS, SELLERS
 
 
@@ -36,15 +36,33 @@ def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's monthly orders and revenue, their rank, the month before, and their orders' reviews.
 
-    A review counts once for every seller of its order, however many items they supplied.
+    A review counts once for every seller of its order, however many items they supplied. Sellers with equal
+    revenue share a rank, which is counted over ranges of revenue so that no task has to sort a whole month.
     """
-    shop = open_shop(spark, data_dir)
+    months = materialize(_seller_months(open_shop(spark, data_dir)), "seller-months")
+    ranks = rows_ahead(months, "revenue", descending=True, within=["purchase_month"])
+
+    own_months = Window.partitionBy("seller_id").orderBy("purchase_month")
+    sold_last_month = F.lag("purchase_month").over(own_months) == F.add_months("purchase_month", -1)
+    return lookup(months, ranks, ["purchase_month", "revenue"]).select(
+        "seller_id",
+        "purchase_month",
+        "orders",
+        "revenue",
+        (F.col("ahead") + 1).alias("revenue_rank"),
+        F.when(sold_last_month, F.lag("revenue").over(own_months)).alias("previous_revenue"),
+        "reviews",
+        "mean_score",
+    )
+
+
+def _seller_months(shop: Shop) -> DataFrame:
     reviews = shop.silver(REVIEWS, "order_id", "review_score").groupBy("order_id")
     reviews = reviews.agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
     orders = shop.silver(ORDERS, "order_id", PURCHASED).dropna().join(reviews, "order_id", "left")
     items = shop.silver(ITEMS, "order_id", "seller_id", "price")
     shipments = items.groupBy("order_id", "seller_id").agg(F.sum("price").alias("revenue"))
-    months = (
+    return (
         lookup(shipments, orders, "order_id", "inner")
         .groupBy("seller_id", month_of(PURCHASED).alias("purchase_month"))
         .agg(
@@ -54,14 +72,3 @@ def seller_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             ratio(F.sum("points"), F.sum("reviews")).alias("mean_score"),
         )
     )
-    months = materialize(months, "seller-months")
-    ranks = rows_ahead(months, "revenue", descending=True, within=["purchase_month"])
-
-    own_months = Window.partitionBy("seller_id").orderBy("purchase_month")
-    sold_last_month = F.lag("purchase_month").over(own_months) == F.add_months("purchase_month", -1)
-    return lookup(months, ranks, ["purchase_month", "revenue"]).select(
-        *("seller_id", "purchase_month", "orders", "revenue"),
-        (F.col("ahead") + 1).alias("revenue_rank"),
-        F.when(sold_last_month, F.lag("revenue").over(own_months)).alias("previous_revenue"),
-        *("reviews", "mean_score"),
-    )

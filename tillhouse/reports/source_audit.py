@@ -1,17 +1,26 @@
 """What is wrong with an export, and what cleaning does about it. These read the raw tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import or_zero
-from tillhouse.operators.cleaning import judge, trim_strings
+from tillhouse.functions.measures import money_sum, or_zero
+from tillhouse.operators.cleaning import (
+    KEPT,
+    OUTCOMES,
+    convert,
+    is_candidate,
+    is_complete,
+    trim_strings,
+    with_outcome,
+)
 from tillhouse.operators.columns import select_once
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.profile import labelled, per_column
 from tillhouse.operators.quality import repeated_values
 from tillhouse.operators.specs import Field, TableSpec
-from tillhouse.runtime import local_table, overwrite_parquet, run_together, scratch_folder
+from tillhouse.runtime import local_table, run_together, scratch_folder
 from tillhouse.sources.shop import Export
-from tillhouse.tables import ITEMS, SOURCE_TABLES, raw_name
+from tillhouse.tables import ITEMS, ORDERS, PAYMENTS, SOURCE_TABLES, raw_name
 
 # A sketch with this many counters is off by less than 0.1% of the rows, so the cut keeps every key with 1% of
 # them and none with under 0.5%. No more than 1 / 0.0065 keys can pass it.
@@ -24,94 +33,148 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each table's rows before and after cleaning, without writing anything."""
     export = Export(spark, data_dir)
 
-    def counts(table: TableSpec) -> DataFrame:
-        raw_rows = export.raw(table).select(F.count("*")).scalar().alias("raw_rows")
-        return export.silver(table, *table.key).select(F.count("*").alias("clean_rows")).select(raw_rows, "clean_rows")
+    def counts(table: TableSpec) -> tuple[str, int, int]:
+        return raw_name(table), export.raw(table).count(), export.silver(table, *table.key).count()
 
-    return labelled({raw_name(table): counts(table) for table in SOURCE_TABLES})
+    schema = "table_name string, raw_rows bigint, clean_rows bigint"
+    return local_table(spark, run_together(spark, counts, SOURCE_TABLES), schema)
 
 
 def silver_rejects(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
     """Quarantine every raw row that cleaning drops, with its reason, and count each table's rows by outcome.
 
-    Each table gets a Parquet folder under ``quarantine_root``, which a rerun replaces.
+    A row lacks a required value, is out of range, is a duplicate of the row kept for its key, or is kept. Each
+    table gets a Parquet folder under ``quarantine_root``, which a rerun replaces.
     """
     export = Export(spark, data_dir)
     quarantine_root = quarantine_root or scratch_folder(spark, "quarantine")
+    outcome = F.col("outcome")
 
-    def quarantine(table: TableSpec) -> tuple[str, DataFrame]:
-        raw = export.raw(table)
-        judged = judge(raw, table, row_id=F.struct("_metadata.file_path", "_metadata.row_index"))
-        dropped = overwrite_parquet(judged.where("outcome != 'kept'"), f"{quarantine_root}/{raw_name(table)}")
-        # Every row starts as kept, and each quarantined row moves one from there to its own outcome.
-        moves = dropped.selectExpr("stack(2, outcome, 1, 'kept', -1) AS (outcome, rows)")
-        return raw_name(table), moves.union(raw.selectExpr("'kept'", "1"))
+    def quarantine(table: TableSpec) -> list[tuple[str, str, int]]:
+        counter = Observation()
+        rows = with_outcome(export.raw(table), table, row_id=F.struct("_metadata.file_path", "_metadata.row_index"))
+        rows = rows.observe(counter, *(F.count_if(outcome == name).alias(name) for name in OUTCOMES))
+        rows.where(outcome != KEPT).write.mode("overwrite").parquet(f"{quarantine_root}/{raw_name(table)}")
+        return [(raw_name(table), name, count) for name, count in counter.get.items() if count]
 
-    outcomes = labelled(dict(run_together(spark, quarantine, SOURCE_TABLES)))
-    return outcomes.groupBy("table_name", "outcome").agg(F.sum("rows").alias("row_count")).where("row_count > 0")
+    counts = [row for rows in run_together(spark, quarantine, SOURCE_TABLES) for row in rows]
+    return local_table(spark, counts, "table_name string, outcome string, row_count bigint")
+
+
+def money_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow item prices and payment values from the export to the rows that reports can give to a customer.
+
+    Each step has the rows and the amount still left after it, which explains why a report's total differs from
+    the source system's.
+    """
+    export = Export(spark, data_dir)
+    orders = export.with_customer(export.silver(ORDERS, "order_id", "customer_id"), "customer_unique_id")
+
+    def waterfall(table: TableSpec, amount: str) -> DataFrame:
+        converted = convert(export.raw(table), table)
+        linked = lookup(export.silver(table, "order_id", amount), orders, "order_id")
+        cleaning = {"exported": F.lit(True), "complete": is_complete(table), "in_range": is_candidate(table)}
+        linking = {
+            "deduplicated": F.lit(True),
+            "known_order": F.col("customer_id").isNotNull(),
+            "known_customer": F.col("customer_unique_id").isNotNull(),
+        }
+        first_steps = _totals_by_step(converted, amount, cleaning, first_step=1)
+        return first_steps.union(_totals_by_step(linked, amount, linking, first_step=len(cleaning) + 1))
+
+    amounts = {ITEMS: "price", PAYMENTS: "payment_value"}
+    return labelled({raw_name(table): waterfall(table, amount) for table, amount in amounts.items()})
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each number and time column, count the missing, converted and unreadable values, and show the commonest."""
+    """For each number and time column, count the missing, converted and unreadable values.
+
+    Cleaning turns unreadable values into nulls without a word, so ``example`` shows the commonest of them.
+    """
     export, column = Export(spark, data_dir), ["table_name", "column_name"]
     typed = {table: [field for field in table.fields if field.kind.sql_type != "string"] for table in SOURCE_TABLES}
     cells = labelled({raw_name(table): _cells(export.raw(table), fields) for table, fields in typed.items() if fields})
 
     count, failed = F.col("count"), F.col("failed_text").isNotNull()
-    tests = {"missing": ~F.col("converts") & ~failed, "converted": F.col("converts"), "failed": failed}
+    classes = {"missing": ~F.col("converts") & ~failed, "converted": F.col("converts"), "failed": failed}
     totals = (
         cells.groupBy(*column, "converts", "failed_text")
         .count()
         .groupBy(*column)
         .agg(
-            *(F.sum(F.when(test, count)).alias(name) for name, test in tests.items()),
-            F.min(F.when(failed, F.struct(-count, "failed_text")))["failed_text"].alias("example"),
+            *(F.sum(F.when(applies, count)).alias(name) for name, applies in classes.items()),
+            F.min_by("failed_text", F.when(failed, F.struct(-count, "failed_text"))).alias("example"),
         )
     )
     names = [(raw_name(table), field.name) for table, fields in typed.items() for field in fields]
     declared = local_table(spark, names, "table_name string, column_name string")
-    return declared.join(totals, column, "left").withColumns({name: or_zero(name) for name in tests})
-
-
-def _cells(raw: DataFrame, fields: list[Field]) -> DataFrame:
-    """One row per cell. Only unreadable cells keep their text, so all others collapse before the shuffle."""
-    judged = select_once(
-        raw,
-        *(F.nullif(F.trim(field.name), F.lit("")).alias(field.name) for field in fields),
-        *(field.cleaned().isNotNull().alias(f"{field.name}_converts") for field in fields),
-    )
-    cells = ", ".join("'{0}', {0}_converts, if({0}_converts, NULL, {0})".format(field.name) for field in fields)
-    return judged.selectExpr(f"stack({len(fields)}, {cells}) AS (column_name, converts, failed_text)")
+    return declared.join(totals, column, "left").withColumns({name: or_zero(name) for name in classes})
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the single-column keys that an export repeats. More than one variant means that the rows disagree."""
     export = Export(spark, data_dir)
 
-    def repeats(table: TableSpec, key: str) -> DataFrame:
-        repeated = repeated_values(trim_strings(export.raw(table)), key)
-        return repeated.select(F.lit(key).alias("column_name"), F.col(key).alias("key_value"), "n_records", "n_variants")
+    def repeats(table: TableSpec) -> DataFrame:
+        (key,) = table.key
+        return repeated_values(trim_strings(export.raw(table)), key).select(
+            F.lit(key).alias("column_name"), F.col(key).alias("key_value"), "n_records", "n_variants"
+        )
 
-    return labelled({raw_name(table): repeats(table, *table.key) for table in SOURCE_TABLES if len(table.key) == 1})
+    return labelled({raw_name(table): repeats(table) for table in SOURCE_TABLES if len(table.key) == 1})
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column in one scan per table: exact nulls, blanks and width, and estimated distinct values."""
+    """Profile every raw column in one scan per table: exact nulls, blanks and width, and estimated distinct values.
+
+    The estimate comes from a HyperLogLog sketch of 2^14 registers, whose standard error is below 1%.
+    """
     export = Export(spark, data_dir)
     profile = {
         "row_count": "count(*)",
-        "null_count": "count_if({0} IS NULL)",
-        "blank_count": "count_if(trim({0}) = '')",
-        "max_length": "max(length({0}))",
+        "null_count": "count_if({column} IS NULL)",
+        "blank_count": "count_if(trim({column}) = '')",
+        "max_length": "max(length({column}))",
         # The sketch ignores '', so that value is counted apart.
-        "approx_distinct": "hll_sketch_estimate(hll_sketch_agg({0}, 14)) + least(count_if({0} = ''), 1)",
+        "approx_distinct": "hll_sketch_estimate(hll_sketch_agg({column}, 14)) + least(count_if({column} = ''), 1)",
     }
-    return labelled({raw_name(table): per_column(export.raw(table), profile) for table in SOURCE_TABLES})
+    columns = labelled({raw_name(table): per_column(export.raw(table), profile) for table in SOURCE_TABLES})
+    return columns.drop("position")
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sellers and products with about 1% or more of the raw items, in one scan and bounded memory."""
-    sketched = {"total_rows": "count(*)", "frequent": f"approx_top_k(trim({{0}}), {MOST_HOT_KEYS}, {HOT_KEY_COUNTERS})"}
-    columns = per_column(Export(spark, data_dir).raw(ITEMS), sketched, ["seller_id", "product_id"])
-    keys = columns.selectExpr("column_name", "inline(frequent) AS (key_value, approx_rows)", "total_rows")
+    sketches = {
+        "total_rows": "count(*)",
+        "frequent": f"approx_top_k(trim({{column}}), {MOST_HOT_KEYS}, {HOT_KEY_COUNTERS})",
+    }
+    columns = per_column(Export(spark, data_dir).raw(ITEMS), sketches, ["seller_id", "product_id"])
+    keys = columns.select("column_name", F.inline("frequent").alias("key_value", "approx_rows"), "total_rows")
     return keys.where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * HOT_KEY_SHARE))
+
+
+def _totals_by_step(rows: DataFrame, amount: str, steps: dict[str, Column], first_step: int) -> DataFrame:
+    """One row per step with the count and the amount of the rows that meet its condition, all from one scan."""
+    totals = [
+        F.struct(
+            F.lit(number).alias("step_no"),
+            F.lit(step).alias("step"),
+            F.count_if(condition).alias("row_count"),
+            money_sum(F.when(condition, F.col(amount))).alias("amount"),
+        )
+        for number, (step, condition) in enumerate(steps.items(), first_step)
+    ]
+    return rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+
+def _cells(raw: DataFrame, fields: list[Field]) -> DataFrame:
+    """One row per cell. Only unreadable cells keep their text, so all others collapse before the shuffle."""
+
+    def cell(field: Field) -> Column:
+        text, converts = F.trim(field.name), F.col(f"{field.name}_converts")
+        failed_text = F.when(~converts & (text != ""), text).alias("failed_text")
+        return F.struct(F.lit(field.name).alias("column_name"), converts.alias("converts"), failed_text)
+
+    flags = [field.cleaned().isNotNull().alias(f"{field.name}_converts") for field in fields]
+    flagged = select_once(raw, *(field.name for field in fields), *flags)
+    return flagged.select(F.inline(F.array(*map(cell, fields))))

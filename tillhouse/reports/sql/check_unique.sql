@@ -7,5 +7,5 @@ WITH keyed(table_name, column_name, cells) AS (
     UNION ALL SELECT 'raw_category_translation', 'product_category_name', [*COLUMNS(*)] FROM raw_category_translation
 )
 SELECT table_name, column_name, trimmed[1] AS key_value, count(*) AS n_records, count(DISTINCT trimmed) AS n_variants
-FROM (SELECT *, [$text(cell) FOR cell IN cells] AS trimmed FROM keyed)
+FROM (SELECT *, [trim(cell, ' ') FOR cell IN cells] AS trimmed FROM keyed)
 WHERE key_value IS NOT NULL GROUP BY ALL HAVING n_records > 1

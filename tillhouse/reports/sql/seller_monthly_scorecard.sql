@@ -6,7 +6,8 @@ WITH dated AS (
     FROM dated GROUP BY ALL
 ), scores AS (
     SELECT seller_id, purchase_month, count(review_id) AS reviews, avg(review_score) AS mean_score
-    FROM (SELECT DISTINCT seller_id, purchase_month, order_id FROM dated) LEFT JOIN silver_order_reviews USING (order_id)
+    FROM (SELECT DISTINCT seller_id, purchase_month, order_id FROM dated)
+    LEFT JOIN silver_order_reviews USING (order_id)
     GROUP BY ALL
 )
 SELECT m.*, rank() OVER (PARTITION BY m.purchase_month ORDER BY m.revenue DESC) AS revenue_rank,

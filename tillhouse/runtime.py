@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,12 +19,18 @@ from tillhouse.sources import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# How many Spark jobs one step submits at a time. A step has about one job per source table.
+CONCURRENT_JOBS = 8
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split the partitions of a hot join key, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting the larger side, once every partition of the other has proved this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streaming state grows with the feeds, so it is kept on disk and checkpointed as a change log.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,31 +44,37 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Open a session with the settings that suit these jobs. Without ``master``, ``spark-submit`` decides."""
+    """Open a session with the settings that suit these jobs. Without ``master``, ``spark-submit`` decides.
+
+    The settings only affect speed. Every job gives the same result in a session that was opened elsewhere.
+    """
     builder = SparkSession.builder.appName("tillhouse").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach and that lasts until the application ends."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_session_folder(spark, _checkpoint_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 @cache
-def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    """Create a uniquely named folder for this session's scratch. It is the only thing that the library removes."""
-    file_system, path = files.resolve(spark, f"{shared_folder}/tillhouse-{uuid.uuid4().hex}")
+def _session_folder(spark: SparkSession, checkpoint_folder: str) -> str:
+    """Create a uniquely named folder for this session's scratch, which Hadoop removes when the JVM exits."""
+    file_system, path = files.resolve(spark, f"{checkpoint_folder}/tillhouse-{uuid.uuid4().hex}")
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return file_system.makeQualified(path).toString()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder that the cluster names. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
@@ -79,7 +92,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def overwrite_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a Parquet folder with ``rows`` and return what it now holds."""
     rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.without_wildcards(folder))
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. The lineage stays, so lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -95,7 +117,16 @@ def task_count(spark: SparkSession) -> int:
 
 
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``job`` on all items at once, so small tables use the cores that large ones leave idle."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    """Run ``job`` on all items at once, so small tables use the cores that large ones leave idle.
+
+    Results come in the order of the items. The first failure is raised once no job is running any more, so a
+    retry never races with a straggler of the attempt before.
+    """
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_steps_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once and return their results in order."""
+    return run_together(spark, lambda step: step(), steps)

@@ -2,7 +2,8 @@
 
 Spark's reader names all files' columns after the first file's header, which silently shifts values when
 deliveries differ. Here tasks peek at each header first, and the files that share one share a scan. The usual
-folder has a single header and so a single scan; no file is read twice.
+folder has a single header and so a single scan; no file is read twice. Only one line per file is collected,
+which is about as much as the listing that Spark holds for any scan.
 """
 
 import csv
@@ -26,6 +27,8 @@ _PIECE = re.compile(r"(?P<file>.*)/part-(?P<number>\d+)[^/]*\.txt")
 
 
 class _Layout(NamedTuple):
+    """What files must have in common to share a scan."""
+
     names: tuple[str, ...]
     starts_with_header: bool
 

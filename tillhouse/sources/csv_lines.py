@@ -2,6 +2,9 @@
 
 Reading takes two steps. Lines become *records*, each with its file, a ``place`` that orders it there and its
 ``text``. Then each file's header maps the fields of its records to columns. No step gathers a file in one task.
+
+Fields are split with built-in string functions and not with ``from_csv``, which needs the number of fields in
+advance, fails on very long rows and keeps a quote that opens at the very end of a line.
 """
 
 from collections.abc import Sequence
@@ -9,68 +12,122 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import or_zero
 from tillhouse.operators.columns import select_once
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize
 
 FILE = ["source_dir", "file_name"]
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# How many consecutive lines of a file one task may have to hold together.
 BLOCK_LINES = 8192
 
-# Only a quote at the start of a field opens it; inside, two quotes stand for one.
+# Only a quote at the start of a field opens it; inside, two quotes stand for one. The quantifiers are possessive,
+# so matching takes linear time and no stack however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
 _ALL_QUOTES_CLOSED = rf"^{_CLOSED_FIELD}(?:[,\n]{_CLOSED_FIELD})*+\z"
-_LEADING_MARK = "^\ufeff"
+
+_LAST_IN_BLOCK = -1
 
 
 def line_records(lines: DataFrame) -> DataFrame:
     """Make a record of every line. A carriage return or line feed in a line's text also ends a record."""
-    parts = lines.select(*FILE, "line_no", F.posexplode(F.split("line_text", "[\r\n]")).alias("part", "text"))
-    return parts.select(*FILE, F.struct("line_no", "part").alias("place"), "text").where(F.trim("text") != "")
+    parts = F.posexplode(F.split(_with_line_feeds(F.col("line_text")), "\n")).alias("part", "text")
+    records = lines.select(*FILE, "line_no", parts).select(*FILE, F.struct("line_no", "part").alias("place"), "text")
+    return records.where(F.trim("text") != "")
 
 
 def multi_line_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Make records in which a quoted field runs on over line ends, each kept as one line feed.
 
     Whether a line starts inside quotes depends on all lines before it. So files are cut into blocks, each
-    block works out how it would end for either way of starting, and only those two bits per block are chained
-    along the file. Blocks then split themselves, and the pieces of records that cross a border are rejoined.
+    block works out how it would end for either way of starting, and only those few bits per block are chained
+    along the file. Blocks then split themselves, and only the records that may cross a border are shuffled again.
     """
     blocks = _blocks(lines, block_lines)
-    placed = blocks.join(_interrupted_blocks(blocks), [*FILE, "block"], "left")
+    pieces = _split_blocks(blocks.join(_continuing_blocks(blocks), [*FILE, "block"], "left"))
+    pieces = materialize(pieces, "record-pieces")
 
-    continues = F.col("begun_in").isNotNull()
-    text = F.concat(F.when(continues, '\n"').otherwise("\n"), F.col("text"))
-    split = F.regexp_extract_all(text, F.lit(rf"\n({_RECORD})")).alias("pieces")
-    counted = select_once(placed, *FILE, "block", "begun_in", split).withColumn("count", F.size("pieces"))
-    pieces = counted.select(*FILE, "block", "begun_in", "count", F.posexplode("pieces").alias("index", "text"))
+    at_border = F.col("place.index") == _LAST_IN_BLOCK
+    rejoined = pieces.where(at_border).groupBy(*FILE, "place").agg(_joined_lines(F.col("text"), order="block"))
+    return pieces.where(~at_border).drop("block").unionByName(rejoined).where(F.trim("text") != "")
 
-    # Records are counted back from their block's end, so a continuation knows its record: the last one there.
-    is_continuation = continues & (F.col("index") == 0)
-    place = F.when(is_continuation, F.struct(F.col("begun_in").alias("block"), F.lit(-1).alias("index"))).otherwise(
-        F.struct("block", (F.col("index") - F.col("count")).alias("index"))
+
+def file_headers(records: DataFrame) -> DataFrame:
+    """Give the ``header_place`` and the stripped, lower-case ``names`` of each file that has a header."""
+    first_records = (
+        records.where(F.rtrim("text") != BYTE_ORDER_MARK)
+        .groupBy(*FILE)
+        .agg(F.min(F.struct("place", "text")).alias("header"))
     )
-    own_text = F.when(is_continuation, F.substr("text", F.lit(2))).otherwise(F.col("text"))
-    records = pieces.groupBy(*FILE, place.alias("place")).agg(_joined_lines("block", own_text))
-    return records.where(F.trim("text") != "")
 
+    def name(field: Column) -> Column:
+        return F.lower(F.regexp_replace(_unquoted(field), r"(?U)^\s+|\s+\z", ""))
 
-def _blocks(lines: DataFrame, block_lines: int) -> DataFrame:
-    unmarked = F.when(F.col("line_no") == 1, F.regexp_replace("line_text", _LEADING_MARK, ""))
-    line = F.regexp_replace(F.coalesce(unmarked, "line_text"), r"\r\z", "")
-    block = F.expr(f"line_no div {block_lines}").alias("block")
-    return lines.groupBy(*FILE, block).agg(_joined_lines("line_no", F.replace(line, F.lit("\r"), F.lit("\n"))))
+    names = F.transform(_fields(_without_mark(F.col("header.text"))), name)
+    return first_records.select(*FILE, F.col("header.place").alias("header_place"), names.alias("names"))
+
+
+def read_records(records: DataFrame, columns: Sequence[str], headers: DataFrame | None = None) -> DataFrame:
+    """Split the records after each header into ``columns``, keeping their file.
+
+    Empty fields are null, as are columns that a header or a short record lacks. Of repeated names the first
+    counts. Pass stored ``headers`` to share one search for them between several tables.
+    """
+    if headers is None:
+        headers = materialize(file_headers(records), "headers")
+    positions = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns))
+    layouts = headers.select(*FILE, "header_place", positions.alias("positions"))
+    body = lookup(records, layouts, FILE).where(F.col("place") > F.col("header_place"))
+
+    def value(index: int) -> Column:
+        field = F.get("fields", F.col("positions")[index])
+        return F.when(~field.isin("", '"', '""'), _unquoted(field))
+
+    split = select_once(body, *FILE, "positions", _fields(F.col("text")).alias("fields"))
+    return split.select(*FILE, *(value(index).alias(name) for index, name in enumerate(columns)))
+
+
+def _fields(record: Column) -> Column:
+    """Split a record at the commas outside quotes. The fields keep their quotes."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.regexp_replace(field, rf'^"({_QUOTED_TEXT})"?', "$1")
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _without_mark(text: Column) -> Column:
+    return F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")
 
 
-def _joined_lines(order: str, text: Column) -> Column:
+def _with_line_feeds(line: Column) -> Column:
+    """Drop a carriage return that comes before a line feed, the line's own included, and turn the others into one."""
+    converted = F.translate(F.regexp_replace(line, r"\r(?=\n|\z)", ""), "\r", "\n")
+    return F.when(line.contains("\r"), converted).otherwise(line)
+
+
+def _joined_lines(text: Column, order: str) -> Column:
     in_order = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
     return F.array_join(in_order["text"], "\n").alias("text")
 
 
-def _interrupted_blocks(blocks: DataFrame) -> DataFrame:
+def _blocks(lines: DataFrame, block_lines: int) -> DataFrame:
+    """Join each run of ``block_lines`` lines into one ``text``, numbered in ``block``."""
+    line = F.when(F.col("line_no") == 1, _without_mark(F.col("line_text"))).otherwise(F.col("line_text"))
+    block = F.expr(f"line_no div {block_lines}").alias("block")
+    return lines.groupBy(*FILE, block).agg(_joined_lines(_with_line_feeds(line), order="line_no"))
+
+
+def _continuing_blocks(blocks: DataFrame) -> DataFrame:
     """List the blocks that start inside quotes, with the block that their first record was ``begun_in``."""
+    # Behind an opening quote, a block reads as it would if it started inside one.
     reopened = F.concat(F.lit('"'), F.col("text"))
     summaries = blocks.select(
         *FILE,
@@ -86,57 +143,38 @@ def _interrupted_blocks(blocks: DataFrame) -> DataFrame:
 
     # A block that ends alike either way resets the state. After it, each block that "opens" flips the state.
     flip, resets = F.col("opens").cast("long"), F.col("opens") == F.col("stays_open")
-    flips_before_reset = F.coalesce(F.max(F.when(resets, F.col("flips") - flip)).over(so_far), F.lit(0))
+    flips_since_reset = F.col("flips") - or_zero(F.max(F.when(resets, F.col("flips") - flip)).over(so_far))
+    begins_record = ~F.col("starts_open") | F.col("starts_another")
+    ends_record = begins_record | ~F.col("ends_open")
     chained = (
         summaries.withColumn("flips", F.sum(flip).over(so_far))
-        .withColumn("ends_open", (F.col("flips") - flips_before_reset).bitwiseAND(1) == 1)
+        .withColumn("ends_open", flips_since_reset.bitwiseAND(1) == 1)
         .withColumn("starts_open", F.lag("ends_open", default=False).over(along_file))
-    )
-    begins_record = ~F.col("starts_open") | F.col("starts_another")
-    ends_record = begins_record | ~F.col("ends_open")
-    spans = chained.withColumns(
-        {
-            "begun_in": F.max(F.when(begins_record, F.col("block"))).over(before),
-            "last_end": F.max(F.when(ends_record, F.col("block"))).over(whole_file),
-        }
+        .withColumn("begun_in", F.max(F.when(begins_record, F.col("block"))).over(before))
+        .withColumn("last_end", F.max(F.when(ends_record, F.col("block"))).over(whole_file))
     )
     # A quote that never closes must not turn the rest of a file into one record, so it ends with its block.
-    return spans.where(F.col("starts_open") & (F.col("block") <= F.col("last_end"))).select(*FILE, "block", "begun_in")
+    continues = F.col("starts_open") & (F.col("block") <= F.col("last_end"))
+    return chained.where(continues).select(*FILE, "block", "begun_in")
 
 
-def file_headers(records: DataFrame) -> DataFrame:
-    """Give the ``header_place`` and the stripped, lower-case ``names`` of each file that has a header."""
-    first = (
-        records.where(~F.col("text").rlike(rf"{_LEADING_MARK} *\z"))
-        .groupBy(*FILE)
-        .agg(F.min(F.struct("place", "text")).alias("header"))
-    )
-    fields = _fields(F.regexp_replace("header.text", _LEADING_MARK, ""))
-    names = F.transform(fields, lambda field: F.lower(F.regexp_replace(_unquoted(field), r"(?U)^\s+|\s+\z", "")))
-    return first.select(*FILE, F.col("header.place").alias("header_place"), names.alias("names"))
-
+def _split_blocks(blocks: DataFrame) -> DataFrame:
+    """Cut each block into its records, or the pieces of them that it holds, each with the record's ``place``.
 
-def read_records(records: DataFrame, columns: Sequence[str], headers: DataFrame | None = None) -> DataFrame:
-    """Split the records after each header into ``columns``, keeping their file.
-
-    Empty fields are null, as are columns that a header or a short record lacks. Of repeated names the first
-    counts. Pass stored ``headers`` to share one search for them between several tables.
+    Records are counted back from their block's end, so a continuation knows its record: the last one there.
     """
-    if headers is None:
-        headers = materialize(file_headers(records), "headers")
-    positions = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns))
-    layouts = headers.select(*FILE, "header_place", positions.alias("positions"))
-    body = lookup(records, layouts, FILE).where(F.col("place") > F.col("header_place"))
-    split = select_once(body, *FILE, "positions", _fields(F.col("text")).alias("fields"))
-    values = (_unquoted(F.get("fields", F.col("positions")[index])) for index in range(len(columns)))
-    return split.select(*FILE, *(F.nullif(value, F.lit("")).alias(name) for value, name in zip(values, columns)))
-
-
-def _fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
+    continues = F.col("begun_in").isNotNull()
+    text = F.concat(F.when(continues, '\n"').otherwise("\n"), F.col("text"))
+    texts = F.regexp_extract_all(text, F.lit(rf"\n({_RECORD})")).alias("texts")
+    split = select_once(blocks, *FILE, "block", "begun_in", texts).withColumn("count", F.size("texts"))
+    pieces = split.select(*FILE, "block", "begun_in", "count", F.posexplode("texts").alias("index", "text"))
 
-def _unquoted(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'^"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_continuation = continues & (F.col("index") == 0)
+    own_place = F.struct("block", (F.col("index") - F.col("count")).alias("index"))
+    continued_place = F.struct(F.col("begun_in").alias("block"), F.lit(_LAST_IN_BLOCK).alias("index"))
+    return pieces.select(
+        *FILE,
+        "block",
+        F.when(is_continuation, continued_place).otherwise(own_place).alias("place"),
+        F.when(is_continuation, F.substr("text", F.lit(2))).otherwise(F.col("text")).alias("text"),
+    )

@@ -36,17 +36,20 @@ class HistoryStore:
         """The time of the last run applied, or None for an empty store."""
         return _last_run(self.table.latest())
 
-    def apply(self, extract: DataFrame, run_ts: datetime) -> bool:
-        """Merge one complete extract. Returns False, having changed nothing, if this run was already applied."""
+    def apply(self, extract: DataFrame, run_ts: datetime, close_missing: bool = True) -> bool:
+        """Merge one extract. Returns False, having changed nothing, if this run was already applied.
+
+        The extract is taken to be complete, so absent keys are closed, unless ``close_missing`` is off.
+        """
         stored = self.table.latest()
         last_run = _last_run(stored)
+        if run_ts == last_run:
+            return False
         if last_run and run_ts < last_run:
             raise RefusedExtract(f"The history already reaches {last_run}, so it cannot take a run of {run_ts}.")
         self._require_sound_keys(extract)
-        if run_ts == last_run:
-            return False
         if stored:
-            versions = apply_extract(self.table.read(stored, [_OPEN]), extract, self.spec, run_ts)
+            versions = apply_extract(self.table.read(stored, [_OPEN]), extract, self.spec, run_ts, close_missing)
         else:
             versions = first_versions(extract, self.spec, run_ts)
         self._commit(stored, versions, run_ts)
@@ -61,6 +64,7 @@ class HistoryStore:
         stored = self.table.latest()
         last_run = _last_run(stored)
         if stored:
+            # The open versions stand in for the last run's extract, and the new runs continue from there.
             is_new = F.col(RUN) > time_literal(last_run)
             still_open = self.table.read(stored, [_OPEN]).drop(self.spec.valid_to)
             arrived = extracts.where(is_new).withColumn(self.spec.valid_from, F.col(RUN))
@@ -78,7 +82,7 @@ class HistoryStore:
         key = self.spec.key
         unsound = extract.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).first()
         if unsound:
-            raise RefusedExtract(f"{key} must be filled and unique, but {unsound[1]} rows have {unsound[0]!r}.")
+            raise RefusedExtract(f"{key} must be filled and unique, but {unsound['count']} rows have {unsound[key]!r}.")
 
     def _commit(self, stored: Version | None, versions: DataFrame, run_ts: datetime) -> None:
         part = F.when(self.spec.is_open(), _OPEN).otherwise(f"closed-{time_label(run_ts)}")

@@ -55,16 +55,15 @@ def land_files(
     def prepare(table: TableSpec) -> tuple[DataFrame, int]:
         folder = delivery_folder(bronze_root, table, delivery)
         ranges = _byte_ranges(spark, source_root, table, folder, piece_bytes)
-        count = ranges.count()
-        if count:
-            # The receipt says where each piece came from. CSV readers skip it, and it replaces the earlier landing.
-            ranges.withColumnRenamed("table_name", ".receipt").write.partitionBy(".receipt").json(folder, "overwrite")
-        return ranges, count
+        range_count = ranges.count()
+        if range_count:
+            _begin_delivery(ranges, folder)
+        return ranges, range_count
 
     prepared = run_together(spark, prepare, present)
     sizes = {}
-    if pieces := sum(count for _, count in prepared):
-        spread = union_all(ranges for ranges, _ in prepared).repartition(min(pieces, task_count(spark)))
+    if piece_count := sum(range_count for _, range_count in prepared):
+        spread = union_all(ranges for ranges, _ in prepared).repartition(min(piece_count, task_count(spark)))
         copies = spread.mapInArrow(copy_ranges, "table_name string, size_bytes bigint")
         sizes = dict(copies.groupBy("table_name").sum("size_bytes").collect())
 
@@ -77,21 +76,31 @@ def land_files(
     return local_table(spark, rows, _STATUS_SCHEMA)
 
 
+def _begin_delivery(ranges: DataFrame, folder: str) -> None:
+    """Overwrite a delivery's folder with the receipt of this landing, which says where each piece comes from.
+
+    As with any Spark output, that replaces what an earlier landing wrote there. The receipt lies in a hidden
+    partition, which CSV readers skip.
+    """
+    ranges.withColumnRenamed("table_name", ".receipt").write.mode("overwrite").partitionBy(".receipt").json(folder)
+
+
 def _byte_ranges(
     spark: SparkSession, source_root: str, table: TableSpec, folder: str, piece_bytes: int | None
 ) -> DataFrame:
+    """List the ``source`` file, ``start``, ``end`` and ``target`` file of each piece of a table, opening no file."""
     path, length, start = F.col("path"), F.col("length"), F.col("start")
     step = F.least(length, F.when(path.endswith(".csv"), F.lit(piece_bytes).cast("long")))
-    starts = F.explode(F.sequence(F.lit(0).cast("long"), length - 1, step))
-    piece = F.when(step < length, F.format_string("/part-%05d.txt", (start / step).cast("long"))).otherwise("")
-    target = F.concat(F.lit(folder), F.substr(path, F.lit(len(source_root.rstrip("/")) + 1)), piece)
+    starts = F.sequence(F.lit(0).cast("long"), length - 1, step)
+    relative_path = F.substr(path, F.lit(len(source_root.rstrip("/")) + 1))
+    piece_name = F.when(step < length, F.format_string("/part-%05d.txt", (start / step).cast("long"))).otherwise("")
     listing = files.list_files(spark, [f"{source_root}/{file_name(table)}"])
-    return listing.withColumn("start", starts).select(
+    return listing.withColumn("start", F.explode(starts)).select(
         F.lit(table.name).alias("table_name"),
         path.alias("source"),
         start,
         (start + step).alias("end"),
-        target.alias("target"),
+        F.concat(F.lit(folder), relative_path, piece_name).alias("target"),
     )
 
 
@@ -114,7 +123,11 @@ def check_lines(lines: DataFrame, tables: Sequence[TableSpec] = SOURCE_TABLES) -
 
 
 def land_lines(lines: DataFrame, bronze_root: str, tables: Sequence[TableSpec] = SOURCE_TABLES) -> DataFrame:
-    """Land every delivery in a table of lines. A file is its lines in order, each followed by a line feed."""
+    """Land every delivery in a table of lines. A file is its lines in order, each followed by a line feed.
+
+    Each table's lines are range-partitioned, so even a file that holds most of them is written by many tasks.
+    Deliveries that the table of lines does not mention stay as they are.
+    """
     spark = lines.sparkSession
     manifest = materialize(check_lines(lines, tables), "manifest")
     usable = manifest.where("usable").select(*FILE)

@@ -39,8 +39,8 @@ class Shop(ABC):
         """The named columns of a cleaned table, or all of them with lineage if none is named."""
 
     @abstractmethod
-    def customer_history(self) -> DataFrame:
-        """Every version of every customer."""
+    def customer_versions(self) -> DataFrame:
+        """Every version of every customer with its validity, without lineage."""
 
     def product_categories(self) -> DataFrame:
         """Each product's id and English category, which is null if it has no translation."""
@@ -89,16 +89,19 @@ class Export(Shop):
         """The customer extracts taken before this export."""
         return self.customer_extracts().where(F.col(RUN_TIME) < time_literal(self.run_ts))
 
-    def customer_runs(self) -> tuple[DataFrame, DataFrame]:
-        """The cleaned customers of all earlier runs and this one, and the times of those runs."""
-        earlier = self.earlier_extracts()
-        extracts = earlier.unionByName(add_lineage(self.raw_with_source(CUSTOMERS), self.run_ts))
+    def all_extracts(self) -> DataFrame:
+        """The raw customers of the earlier runs and of this one, with their lineage."""
+        return self.earlier_extracts().unionByName(add_lineage(self.raw_with_source(CUSTOMERS), self.run_ts))
+
+    def all_run_times(self) -> DataFrame:
+        """The times of the earlier runs and of this one, which counts even if it has no customers."""
         this_run = local_table(self.spark, [(self.run_ts,)], f"{RUN} timestamp_ntz")
-        return clean_extracts(extracts), run_times(earlier).union(this_run)
+        return run_times(self.earlier_extracts()).union(this_run)
 
-    def customer_history(self) -> DataFrame:
-        extracts, times = self.customer_runs()
-        return versions_over_runs(extracts, number_runs(times), CUSTOMER_HISTORY)
+    def customer_versions(self) -> DataFrame:
+        # The file name only breaks ties between rows of equal values, so it need not pass through the shuffles.
+        extracts = clean_extracts(self.all_extracts().drop(SOURCE_FILE)).drop(RUN_TIME)
+        return versions_over_runs(extracts, number_runs(self.all_run_times()), CUSTOMER_HISTORY)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
@@ -112,12 +115,11 @@ class Loaded(Shop):
         self.warehouse = warehouse
 
     def silver(self, table: TableSpec, *columns: str) -> DataFrame:
-        schema = ", ".join(f"{field.name} {field.kind.sql_type}" for field in table.stored_fields)
-        rows = self.spark.read.schema(schema).parquet(self.warehouse.typed_folder(table))
+        rows = self.spark.read.schema(table.stored_schema).parquet(self.warehouse.typed_folder(table))
         return rows.select(*columns) if columns else rows
 
-    def customer_history(self) -> DataFrame:
-        return self.warehouse.history.read()
+    def customer_versions(self) -> DataFrame:
+        return self.warehouse.history.read().drop(RUN_TIME, SOURCE_FILE)
 
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:

@@ -29,6 +29,8 @@ class Warehouse:
         self.staging_root = f"{self.root}/staging"
         self.analytics_root = f"{self.root}/analytics"
         self.load_errors_root = f"{self.root}/load_errors"
+        self.runs_root = f"{self.root}/runs"
+        self.live_root = f"{self.root}/live"
         self.history = HistoryStore(spark, f"{self.root}/history/customers", CUSTOMER_HISTORY)
         self.staging = quoted(f"{prefix}staging")
         self.analytics = quoted(f"{prefix}analytics")

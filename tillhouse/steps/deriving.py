@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import calendar_attributes, day_of
-from tillhouse.functions.keys import attribute_hash_sql, date_key, surrogate_key
+from tillhouse.functions.keys import attribute_hash, date_key, surrogate_key
 from tillhouse.functions.measures import item_total, unit_measure
 from tillhouse.functions.text import has_text
 from tillhouse.operators.days import DAY, date_spine
@@ -34,7 +34,7 @@ def item_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with the hash of their tracked attributes."""
     customers = open_shop(spark, data_dir).silver(CUSTOMERS, *CUSTOMERS.columns)
-    return customers.withColumn("customer_attr_hash", F.expr(attribute_hash_sql(*CUSTOMER_HISTORY.tracked)))
+    return customers.withColumn("customer_attr_hash", attribute_hash(*CUSTOMER_HISTORY.tracked))
 
 
 def order_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def commented_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer version is the current one."""
     history = CUSTOMER_HISTORY
-    versions = open_shop(spark, data_dir).customer_history()
+    versions = open_shop(spark, data_dir).customer_versions()
     return versions.select(history.key, history.valid_from, history.valid_to, history.is_open().alias("is_current"))
 
 

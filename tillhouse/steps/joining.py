@@ -30,5 +30,6 @@ def orders_with_current_customer(spark: SparkSession, data_dir: str) -> DataFram
 def items_with_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items with dimension keys in place of their product and seller."""
     models = Models(open_shop(spark, data_dir))
-    items = with_dimension_key(models.shop.silver(ITEMS, *ITEMS.key), models["dim_products"], "product_id", "product_key")
+    items = models.shop.silver(ITEMS, *ITEMS.key)
+    items = with_dimension_key(items, models["dim_products"], "product_id", "product_key")
     return with_dimension_key(items, models["dim_sellers"], "seller_id", "seller_key")

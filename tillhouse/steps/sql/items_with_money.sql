@@ -1 +1,4 @@
-SELECT * REPLACE ($money(price) AS price, $money(freight_value) AS freight_value) FROM raw_order_items
+SELECT * EXCLUDE (price, freight_value),
+       TRY_CAST(regexp_extract(COLUMNS('^(price|freight_value)$'),
+           '^[[:space:]]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[[:space:]]*$', 1) AS DECIMAL(12,2))
+FROM raw_order_items

@@ -1,4 +1,4 @@
-SELECT * REPLACE (
-    $prose(review_comment_title) AS review_comment_title, $prose(review_comment_message) AS review_comment_message
-)
-FROM (SELECT trim(COLUMNS(*), ' ') FROM raw_order_reviews)
+SELECT trim(COLUMNS('_(id|score)$'), ' '),
+       regexp_replace(trim(COLUMNS('^review_comment_'), ' '), '[[:space:]]+', ' ', 'g'),
+       trim(COLUMNS('_(date|timestamp)$'), ' ')
+FROM raw_order_reviews

@@ -1,11 +1,13 @@
 """Raise an alert for each bad review of a late delivery, whichever of the two arrives first."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import SECONDS_PER_HOUR, days_between, epoch_seconds
 from tillhouse.operators.cleaning import candidates
-from tillhouse.streaming.jobs import DerivingJob
+from tillhouse.runtime import persisted
+from tillhouse.streaming.jobs import StreamJob
+from tillhouse.streaming.merge_table import MergeTable
 from tillhouse.tables import DELIVERED, ESTIMATED, LOW_SCORE, ORDERS, REVIEWS
 
 # A review is taken to be about the delivery if it is answered within this time after it.
@@ -14,44 +16,65 @@ ANSWER_SECONDS = 720 * SECONDS_PER_HOUR
 _REVIEW = ("review_id", "order_id", "review_score")
 
 
-class LateDeliveryAlerts(DerivingJob):
+class LateDeliveryAlerts(StreamJob):
     """Match the streams of raw orders and raw reviews, and append each distinct alert once.
 
     Either side may be late by any amount, so no watermark could bound a stream-stream join, and such a join
-    cannot split a hot order. Instead the late deliveries and bad reviews, a small share of both feeds, are kept
-    in a table, and each batch is matched against those of its own orders.
+    cannot split a hot order. Instead the *evidence*, the late deliveries and bad reviews that are a small share of
+    both feeds, is kept in a table, and each batch is matched against the evidence on its own orders.
     """
 
     input_schemas = (ORDERS.text_schema, REVIEWS.text_schema)
-    related_by = ("order_id",)
 
-    def updates(self, *streams: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.evidence = MergeTable(spark, f"{root}/evidence", lambda rows: rows.distinct())
+        self.alerts = MergeTable(spark, f"{root}/alerts")
+
+    def transform(self, *streams: DataFrame) -> DataFrame:
         raw_orders, raw_reviews = streams
-        orders = candidates(raw_orders.select("order_id", "customer_id", DELIVERED, ESTIMATED), ORDERS)
-        days_late = days_between(ESTIMATED, DELIVERED).alias("days_late")
-        deliveries = orders.select("order_id", days_late, epoch_seconds(DELIVERED).alias("at"))
-        reviews = candidates(raw_reviews.select(*_REVIEW, "review_answer_timestamp"), REVIEWS)
-        answers = reviews.select(*_REVIEW, epoch_seconds("review_answer_timestamp").alias("at")).dropna()
-        both = deliveries.unionByName(answers, allowMissingColumns=True)
-        return both.where((F.col("days_late") > 0) | (F.col("review_score") <= LOW_SCORE))
-
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.distinct()
-
-    def derive(self, before: DataFrame, arrived: DataFrame) -> DataFrame:
-        known = before.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-        known = known.withColumn("period", F.floor(F.col("at") / ANSWER_SECONDS))
-        # The answer times of deliveries in one period overlap, so however many there are, they act as one.
-        deliveries = (
-            known.where("days_late IS NOT NULL")
-            .groupBy("order_id", "days_late", "period", F.col("is_new").alias("is_new_delivery"))
-            .agg(F.min("at").alias("since"), (F.max("at") + ANSWER_SECONDS).alias("until"))
-            .withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
-        )
-        reviews = known.where("review_id IS NOT NULL").drop("days_late")
-        matches = reviews.join(deliveries, ["order_id", "period"]).where("at BETWEEN since AND until")
-        alerts = matches.groupBy(*_REVIEW, "days_late").agg(F.expr("every(is_new OR is_new_delivery) AS is_new"))
-        return alerts.where("is_new").drop("is_new")
-
-    def merge_derived(self, rows: DataFrame) -> DataFrame:
-        return rows
+        return _late_deliveries(raw_orders).unionByName(_bad_reviews(raw_reviews), allowMissingColumns=True)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch.distinct()) as arrived:
+            # The alerts go first, as they need the evidence as it was. A replay skips whichever was done.
+            self.alerts.upsert(_new_alerts(self.evidence.read_matching(arrived, ["order_id"]), arrived), batch_id)
+            self.evidence.upsert(arrived, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+
+def _late_deliveries(raw_orders: DataFrame) -> DataFrame:
+    orders = candidates(raw_orders.select("order_id", "customer_id", DELIVERED, ESTIMATED), ORDERS)
+    days_late = days_between(ESTIMATED, DELIVERED).alias("days_late")
+    return orders.select("order_id", days_late, epoch_seconds(DELIVERED).alias("at")).where(F.col("days_late") > 0)
+
+
+def _bad_reviews(raw_reviews: DataFrame) -> DataFrame:
+    reviews = candidates(raw_reviews.select(*_REVIEW, "review_answer_timestamp"), REVIEWS)
+    answered = reviews.select(*_REVIEW, epoch_seconds("review_answer_timestamp").alias("at")).dropna(subset="at")
+    return answered.where(F.col("review_score") <= LOW_SCORE)
+
+
+def _new_alerts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The alerts that all the evidence supports and the stored evidence alone did not."""
+    evidence = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    evidence = evidence.withColumn("period", F.floor(F.col("at") / ANSWER_SECONDS))
+    # The answer times of deliveries in one period overlap, so however many there are, they act as one. A review
+    # can only match those of its own period and of the one before.
+    deliveries = (
+        evidence.dropna(subset="days_late")
+        .groupBy("order_id", "days_late", "period", F.col("is_new").alias("is_new_delivery"))
+        .agg(F.min("at").alias("since"), (F.max("at") + ANSWER_SECONDS).alias("until"))
+        .withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+    )
+    reviews = evidence.dropna(subset="review_id").drop("days_late")
+    return (
+        reviews.join(deliveries, ["order_id", "period"])
+        .where(F.col("at").between(F.col("since"), F.col("until")))
+        .groupBy(*_REVIEW, "days_late")
+        .agg(F.every(F.col("is_new") | F.col("is_new_delivery")).alias("is_new"))
+        .where(F.col("is_new"))
+        .drop("is_new")
+    )

@@ -1,7 +1,6 @@
 """Keep the customer history current as complete extracts arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.plans.customer_history import backfill
 from tillhouse.sources.history_store import HistoryStore
@@ -21,14 +20,14 @@ class CustomerHistory(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.history = HistoryStore(spark, f"{root}/table", CUSTOMER_HISTORY)
+        self.history = HistoryStore(spark, f"{root}/history", CUSTOMER_HISTORY)
 
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        # Cleaning waits for the sink, which must also see the runs that have no usable row.
         (extracts,) = streams
-        return extracts.writeStream.foreachBatch(self.store)
+        return extracts
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of raw extracts."""
         backfill(self.history, batch)
 
     def result(self) -> DataFrame:

@@ -1,68 +1,99 @@
 """Jobs on order items that arrive in any order. No row is ever too late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import day_of
-from tillhouse.functions.measures import money_sum
+from tillhouse.functions.measures import money_sum, or_zero
 from tillhouse.operators.cleaning import candidates
-from tillhouse.operators.dedup import keep_least
+from tillhouse.operators.dedup import keep_least, nulls_last_struct
 from tillhouse.operators.joins import lookup, matching
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, persisted
 from tillhouse.sources.shop import Shop
-from tillhouse.streaming.jobs import DerivingJob, MergingJob
+from tillhouse.streaming.jobs import StreamJob
+from tillhouse.streaming.merge_table import MergeTable
 from tillhouse.tables import ENGLISH_CATEGORY, ITEMS, ORDERS, PURCHASED
 
-_GROUP = ("purchase_date", ENGLISH_CATEGORY)
-_AMOUNTS = {"revenue": "price", "freight": "freight_value"}
+_DAY_AND_CATEGORY = ("purchase_date", ENGLISH_CATEGORY)
 
 
-class SilverItems(MergingJob):
+class SilverItems(StreamJob):
     """Keep the silver items current. A later row replaces its key's stored one only if batch cleaning prefers it."""
 
     input_schemas = (ITEMS.text_schema,)
 
-    def updates(self, *streams: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.items = MergeTable(spark, f"{root}/items", _least_items)
+
+    def transform(self, *streams: DataFrame) -> DataFrame:
         (raw_items,) = streams
         return candidates(raw_items, ITEMS)
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return keep_least(rows, ITEMS.key)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.items.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.items.read()
 
 
-class DailyRevenue(SilverItems, DerivingJob):
+class DailyRevenue(SilverItems):
     """Keep items, revenue and freight per purchase day and category current, beside the items they add up.
 
-    A batch takes back what its keys had contributed and adds what they contribute now, so totals are never
-    recomputed from all items. The shop's orders and products are fixed when the job is made.
+    An item that replaces a stored one adds only the difference between the two, so totals are never recomputed
+    from all items. The shop's orders and products are fixed when the job is made.
     """
 
-    related_by = ITEMS.key
-
     def __init__(self, spark: SparkSession, root: str, shop: Shop):
         super().__init__(spark, root)
+        self.totals = MergeTable(spark, f"{root}/totals", _summed_totals)
         days = shop.silver(ORDERS, "order_id", PURCHASED).select("order_id", day_of(PURCHASED).alias("purchase_date"))
-        self.purchase_days = materialize(days, "purchase-days")
-        self.categories = materialize(shop.product_categories(), "categories")
-
-    def derive(self, before: DataFrame, arrived: DataFrame) -> DataFrame:
-        after = self.merge(before.unionByName(arrived))
-        signed = after.withColumn("items", F.lit(1)).unionByName(before.withColumn("items", F.lit(-1)))
-        for parent, key in ((self.purchase_days, "order_id"), (self.categories, "product_id")):
-            signed = lookup(signed, matching(parent, arrived, [key]), key)
+        self._purchase_days = materialize(days, "purchase-days")
+        self._categories = materialize(shop.product_categories(), "categories")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with persisted(_least_items(batch)) as arrived:
+            # The totals go first, as they need the items as they were. A replay skips whichever was done.
+            self.totals.upsert(self._changes_to_totals(arrived), batch_id)
+            self.items.upsert(arrived, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.totals.read().select(
+            *_DAY_AND_CATEGORY,
+            "items",
+            F.when(F.col("known_prices") > 0, F.col("revenue")).alias("revenue"),
+            F.when(F.col("known_freights") > 0, F.col("freight")).alias("freight"),
+        )
+
+    def _changes_to_totals(self, arrived: DataFrame) -> DataFrame:
+        values, old = nulls_last_struct([name for name in ITEMS.columns if name not in ITEMS.key]), F.col("old")
+        stored = self.items.read_matching(arrived, ITEMS.key).select(*ITEMS.key, values.alias("old"))
+        winners = arrived.join(stored, list(ITEMS.key), "left").where(old.isNull() | (values < old))
+        winners = lookup(winners, matching(self._purchase_days, arrived, ["order_id"]), "order_id")
+        winners = lookup(winners, matching(self._categories, arrived, ["product_id"]), "product_id")
+
+        def amount_change(name: str) -> Column:
+            return or_zero(name) - or_zero(old[name])
+
         # Known amounts are counted too, so that a total whose last amount was taken back is null and not zero.
-        sign = F.col("items")
-        return signed.select(
-            *_GROUP,
-            sign,
-            *(F.when(F.col(source).isNotNull(), sign).alias(f"{name}_items") for name, source in _AMOUNTS.items()),
-            *((sign * F.col(source)).alias(name) for name, source in _AMOUNTS.items()),
+        def known_change(name: str) -> Column:
+            return F.col(name).isNotNull().cast("int") - old[name].isNotNull().cast("int")
+
+        return winners.select(
+            *_DAY_AND_CATEGORY,
+            old.isNull().cast("int").alias("items"),
+            known_change("price").alias("known_prices"),
+            known_change("freight_value").alias("known_freights"),
+            amount_change("price").alias("revenue"),
+            amount_change("freight_value").alias("freight"),
         )
 
-    def merge_derived(self, rows: DataFrame) -> DataFrame:
-        counts = [F.sum(name).alias(name) for name in ("items", *(f"{name}_items" for name in _AMOUNTS))]
-        return rows.groupBy(*_GROUP).agg(*counts, *(money_sum(name).alias(name) for name in _AMOUNTS))
 
-    def result(self) -> DataFrame:
-        amounts = (F.when(F.col(f"{name}_items") > 0, F.col(name)).alias(name) for name in _AMOUNTS)
-        return self.derived.read().select(*_GROUP, "items", *amounts)
+def _least_items(items: DataFrame) -> DataFrame:
+    return keep_least(items, ITEMS.key)
+
+
+def _summed_totals(totals: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("items", "known_prices", "known_freights")]
+    amounts = [money_sum(name).alias(name) for name in ("revenue", "freight")]
+    return totals.groupBy(*_DAY_AND_CATEGORY).agg(*counts, *amounts)

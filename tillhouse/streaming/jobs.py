@@ -4,36 +4,44 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from tillhouse.operators.joins import matching
-from tillhouse.streaming.merge_table import MergeTable
+from pyspark.sql.streaming import StreamingQuery
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# By default Spark skips a file that was last modified a week before the newest one, which would lose late files.
+_ANY_FILE_AGE = "36500d"
+
 
 def arriving(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear in or under a folder, with a declared schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    # By default a file is skipped if it was last modified a week before the newest one.
-    reader = reader.option("maxFileAge", "36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Pass on each distinct row once, in the batch that first brings it. The query must run in update mode.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them in each task first,
-    and since the clock stands still within a batch, a row is new while its first and last sighting agree.
+    and since the clock stands still within a batch, a row is new while its first and last sighting agree. A
+    watermark on one of the stream's columns lets Spark forget old rows.
     """
-    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return sightings.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
+    batch_time = F.col("_batch_time")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
+        .where(F.col("_is_new"))
+        .drop("_is_new")
+    )
 
 
 class StreamJob(ABC):
-    """A streaming query whose result and saved progress lie under one root.
+    """A streaming query whose stored result and saved progress lie under one root.
 
-    Starting a job again on the same root resumes it, and loses and doubles nothing.
+    Starting a job again on the same root resumes it. Spark then repeats at most the last batch, which the stored
+    tables recognize, so nothing is lost or doubled.
     """
 
     input_schemas: tuple[str, ...]
@@ -42,6 +50,18 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root
 
+    @abstractmethod
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        """The streaming steps between the arriving raw rows, one stream per input, and the sink."""
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch of transformed rows. Storing it a second time must change nothing."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The stored result as of the last finished batch."""
+
     def start(
         self,
         *folders: str,
@@ -57,78 +77,17 @@ class StreamJob(ABC):
         inputs = zip(folders, self.input_schemas, strict=True)
         streams = [arriving(self.spark, folder, schema, files_per_batch) for folder, schema in inputs]
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/progress").trigger(**trigger)
+        writer = (
+            self.transform(*streams)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.store)
+            .option("checkpointLocation", f"{self.root}/progress")
+            .trigger(**trigger)
+        )
+        # A query copies the session's settings when it starts, so the session's own can be put back at once.
         usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
         self.spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
         try:
             return writer.start()
         finally:
             self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
-    @abstractmethod
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """Define the query on the arriving raw rows."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The stored result as of the last finished batch."""
-
-
-class MergingJob(StreamJob):
-    """A job that turns arriving rows into updates, and merges each batch of those into a stored table."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.stored = MergeTable(spark, f"{root}/table", self.merge)
-
-    @abstractmethod
-    def updates(self, *streams: DataFrame) -> DataFrame:
-        """The streaming steps, before the sink."""
-
-    @abstractmethod
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce stored rows and updates to one row per key."""
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of updates."""
-        self.stored.upsert(batch, batch_id)
-
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.updates(*streams).writeStream.outputMode("update").foreachBatch(self.store)
-
-    def result(self) -> DataFrame:
-        return self.stored.read()
-
-
-class DerivingJob(MergingJob):
-    """A job that also keeps a second table, by working out how each batch changes it.
-
-    That change follows from the batch and the stored rows that share its ``related_by`` columns.
-    """
-
-    related_by: tuple[str, ...]
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.derived = MergeTable(spark, f"{root}/derived", self.merge_derived)
-
-    @abstractmethod
-    def derive(self, before: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The updates to the second table."""
-
-    @abstractmethod
-    def merge_derived(self, rows: DataFrame) -> DataFrame:
-        """Reduce the second table's rows and updates to one row per key."""
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, table = self.merge(batch).persist(), self.stored.table
-        try:
-            before = self.merge(matching(table.read(), arrived, self.related_by)) if table.latest() else arrived.limit(0)
-            # The second table goes first, as it needs the rows as they were. A replay skips whichever was done.
-            self.derived.upsert(self.derive(before, arrived), batch_id)
-            self.stored.upsert(arrived, batch_id)
-        finally:
-            arrived.unpersist()
-
-    def result(self) -> DataFrame:
-        return self.derived.read()

@@ -1,9 +1,10 @@
 """A stored table that takes each micro-batch exactly once, at a cost that follows the batch and not the table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.joins import matching
 from tillhouse.sources.versioned import Version, VersionedTable
 
 FAN_IN = 8
@@ -13,11 +14,18 @@ class MergeTable:
     """Rows are upserted by storing each batch as a part of its own and applying ``merge`` when reading.
 
     ``merge`` reduces rows to one per key, and must give the same result however often and in whatever groups it
-    is applied. Whenever ``fan_in`` parts of one tier have gathered they are merged into one of the next, so the
-    number of parts, and of times that a row is rewritten, grows only with the logarithm of the batches.
+    is applied. Without it, batches are simply appended. Whenever ``fan_in`` parts of one tier have gathered they
+    are compacted into one of the next, so the number of parts, and of times that a row is rewritten, grows only
+    with the logarithm of the batches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame], fan_in: int = FAN_IN):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fan_in: int = FAN_IN,
+    ):
         self.table = VersionedTable(spark, root)
         self.merge = merge
         self.fan_in = fan_in
@@ -28,6 +36,13 @@ class MergeTable:
         rows = self.table.read(version)
         return self.merge(rows) if len(version.parts) > 1 else rows
 
+    def read_matching(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows that share these key columns with a row of ``batch``, which has the table's columns."""
+        version = self.table.latest()
+        if version is None:
+            return batch.limit(0)
+        return self.merge(matching(self.table.read(version), batch, on))
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch in, all at once or not at all. A batch that is replayed after a stop changes nothing."""
         stored = self.table.latest()
@@ -35,16 +50,19 @@ class MergeTable:
             # Stateful steps before the sink save their state only while their output is read.
             rows.write.format("noop").mode("append").save()
             return
-        tier, absorbed = self._next_tier(stored)
-        if absorbed:
-            rows = self.table.read(stored, absorbed).unionByName(rows)
-        self.table.commit(stored, self.merge(rows), f"{tier}-{batch_id}", absorbed, {"batch_id": batch_id})
+        tier, compacted = self._next_tier(stored)
+        if compacted:
+            rows = self.table.read(stored, compacted).unionByName(rows)
+        part = f"{tier}-{batch_id}"
+        self.table.commit(stored, self.merge(rows), part, replacing=compacted, notes={"batch_id": batch_id})
 
     def _next_tier(self, stored: Version | None) -> tuple[int, list[str]]:
-        tier, absorbed = 0, []
+        """The lowest tier with room for another part, and the parts of the full tiers below it."""
+        tier, compacted = 0, []
         while stored:
             peers = [part for part in stored.parts if part.startswith(f"{tier}-")]
             if len(peers) + 1 < self.fan_in:
                 break
-            tier, absorbed = tier + 1, absorbed + peers
-        return tier, absorbed
+            compacted += peers
+            tier += 1
+        return tier, compacted

@@ -15,42 +15,39 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.specs import RUN_TIME, TIME
 from tillhouse.runtime import materialize
 from tillhouse.sources.shop import Shop
-from tillhouse.streaming.jobs import MergingJob, first_arrivals
+from tillhouse.streaming.jobs import StreamJob, first_arrivals
+from tillhouse.streaming.merge_table import MergeTable
 from tillhouse.tables import CUSTOMERS, DELIVERED, ORDER_CHANGES_SCHEMA, ORDERS
 
+# A change is late if it is loaded more than this long after it happened.
 ALLOWED_LATENESS = "72 hours"
 
+_ORDER_STATE = ("order_status", DELIVERED)
+_LOAD_COUNTS = ("received", "changes", "rejected", "unknown_customers", "unreadable_times", "late")
 
-def is_late() -> Column:
-    """True for a change that was loaded more than the allowed time after it happened."""
-    return F.expr(f"{RUN_TIME} > changed_at + INTERVAL {ALLOWED_LATENESS}")
 
-
-def _cleaned(changes: DataFrame, *columns: str) -> DataFrame:
-    return candidates(changes.select("change_id", "changed_at", "order_id", "customer_id", *columns), ORDERS)
-
-
-class OrderStatus(MergingJob):
+class OrderStatus(StreamJob):
     """Keep each order's latest state. A late change is counted but never overwrites a newer one."""
 
     input_schemas = (ORDER_CHANGES_SCHEMA,)
-    _STATE = ("order_status", DELIVERED)
 
-    def updates(self, *streams: DataFrame) -> DataFrame:
-        (stream,) = streams
-        changes = first_arrivals(_cleaned(stream, *self._STATE).drop("customer_id"))
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.orders = MergeTable(spark, f"{root}/orders", _latest_states)
+
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        (raw_changes,) = streams
+        changes = first_arrivals(_cleaned(raw_changes, *_ORDER_STATE))
         return changes.withColumns({"changes": F.lit(1), "first_changed_at": F.col("changed_at")})
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("changed_at", "change_id", *self._STATE))
-        return rows.groupBy("order_id").agg(
-            *(latest[name].alias(name) for name in (*self._STATE, "change_id", "changed_at")),
-            F.sum("changes").alias("changes"),
-            F.min("first_changed_at").alias("first_changed_at"),
-        )
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.orders.upsert(batch, batch_id)
 
+    def result(self) -> DataFrame:
+        return self.orders.read()
 
-class OrderActivity(MergingJob):
+
+class OrderActivity(StreamJob):
     """Count changes per day of occurrence and status, leaving out those that came too late.
 
     Loads must arrive in the order of their time. Copies of a change belong to the same load, so a watermark on
@@ -60,9 +57,14 @@ class OrderActivity(MergingJob):
 
     input_schemas = (ORDER_CHANGES_SCHEMA,)
 
-    def updates(self, *streams: DataFrame) -> DataFrame:
-        (stream,) = streams
-        timely = _cleaned(stream.where(~is_late()), "order_status", RUN_TIME)
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.days = MergeTable(spark, f"{root}/days", _daily_counts)
+
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        (raw_changes,) = streams
+        timely = _cleaned(raw_changes.where(~_is_late()), "order_status", RUN_TIME)
+        # A watermark needs a time with a zone. Going through seconds keeps the session's zone out of it.
         loaded_at = F.timestamp_seconds(epoch_seconds(RUN_TIME)).alias("loaded_at")
         changes = timely.select("change_id", "changed_at", "order_status", loaded_at)
         return first_arrivals(changes.withWatermark("loaded_at", ALLOWED_LATENESS)).select(
@@ -72,45 +74,83 @@ class OrderActivity(MergingJob):
             F.col("changed_at").alias("last_changed_at"),
         )
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "order_status").agg(
-            F.sum("changes").alias("changes"), F.max("last_changed_at").alias("last_changed_at")
-        )
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.days.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.days.read()
 
 
-class FeedMonitor(MergingJob):
+class FeedMonitor(StreamJob):
     """Count, for each load of the feed, its rows, its distinct changes, and the changes with each kind of fault.
 
-    The shop's customers are fixed when the job is made.
+    The faults are a missing identifier, an unknown customer, an unreadable time and lateness; a change may have
+    several. The shop's customers are fixed when the job is made.
     """
 
     input_schemas = (ORDER_CHANGES_SCHEMA,)
-    _COUNTS = ("received", "changes", "rejected", "unknown_customers", "unreadable_times", "late")
 
     def __init__(self, spark: SparkSession, root: str, shop: Shop):
         super().__init__(spark, root)
-        self.customers = materialize(shop.silver(CUSTOMERS, "customer_id"), "customers").withColumn("known", F.lit(True))
-
-    def updates(self, *streams: DataFrame) -> DataFrame:
-        (stream,) = streams
-        times = [field for field in ORDERS.fields if field.kind is TIME]
-        flags = {
-            "changes": F.lit(True),
-            "rejected": ~is_complete(ORDERS),
-            "unreadable_times": F.greatest(*(time.cleaned().isNull() & ~is_blank(F.col(time.name)) for time in times)),
-            "late": is_late(),
-        }
-        counted = (flag.cast("int").alias(name) for name, flag in flags.items())
-        changes = stream.select("change_id", RUN_TIME, F.trim("customer_id").alias("customer_id"), *counted)
-        rows = stream.select(RUN_TIME, F.lit(1).alias("received"))
-        return first_arrivals(changes).drop("change_id").unionByName(rows, allowMissingColumns=True)
+        self.loads = MergeTable(spark, f"{root}/loads", _load_counts)
+        self._customers = materialize(shop.silver(CUSTOMERS, "customer_id"), "customers")
+
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        (raw_changes,) = streams
+        changes = raw_changes.select(
+            "change_id",
+            RUN_TIME,
+            F.trim("customer_id").alias("customer_id"),
+            (~is_complete(ORDERS)).cast("int").alias("rejected"),
+            _has_unreadable_time().cast("int").alias("unreadable_times"),
+            _is_late().cast("int").alias("late"),
+        )
+        distinct_changes = first_arrivals(changes).drop("change_id").withColumn("changes", F.lit(1))
+        all_rows = raw_changes.select(RUN_TIME, F.lit(1).alias("received"))
+        return distinct_changes.unionByName(all_rows, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Summing per customer first leaves no hot key for the join.
-        sums = (F.sum(name).alias(name) for name in self._COUNTS if name in batch.columns)
-        per_customer = lookup(batch.groupBy(RUN_TIME, "customer_id").agg(*sums), self.customers, "customer_id")
-        unknown = F.when(F.col("customer_id").isNotNull() & F.col("known").isNull(), F.col("changes"))
-        super().store(per_customer.withColumn("unknown_customers", unknown).select(RUN_TIME, *self._COUNTS), batch_id)
+        sums = [F.sum(name).alias(name) for name in _LOAD_COUNTS if name in batch.columns]
+        per_customer = batch.groupBy(RUN_TIME, "customer_id").agg(*sums)
+        looked_up = lookup(per_customer, self._customers.withColumn("is_known", F.lit(True)), "customer_id")
+        is_unknown = F.col("customer_id").isNotNull() & F.col("is_known").isNull()
+        counts = looked_up.withColumn("unknown_customers", F.when(is_unknown, F.col("changes")))
+        self.loads.upsert(counts.select(RUN_TIME, *_LOAD_COUNTS), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.loads.read()
+
+
+def _cleaned(raw_changes: DataFrame, *columns: str) -> DataFrame:
+    """The changes that name their order and customer, with only the given columns converted."""
+    selected = raw_changes.select("change_id", "changed_at", "order_id", "customer_id", *columns)
+    return candidates(selected, ORDERS).drop("customer_id")
+
+
+def _is_late() -> Column:
+    return F.col(RUN_TIME) > F.col("changed_at") + F.expr(f"INTERVAL {ALLOWED_LATENESS}")
+
+
+def _has_unreadable_time() -> Column:
+    times = [field for field in ORDERS.fields if field.kind is TIME]
+    return F.greatest(*(time.cleaned().isNull() & ~is_blank(F.col(time.name)) for time in times))
+
+
+def _latest_states(states: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("changed_at", "change_id", *_ORDER_STATE))
+    return states.groupBy("order_id").agg(
+        *(latest[name].alias(name) for name in (*_ORDER_STATE, "change_id", "changed_at")),
+        F.sum("changes").alias("changes"),
+        F.min("first_changed_at").alias("first_changed_at"),
+    )
+
+
+def _daily_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "order_status").agg(
+        F.sum("changes").alias("changes"), F.max("last_changed_at").alias("last_changed_at")
+    )
+
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(RUN_TIME).agg(*(or_zero(F.sum(name)).alias(name) for name in self._COUNTS))
+def _load_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(RUN_TIME).agg(*(or_zero(F.sum(name)).alias(name) for name in _LOAD_COUNTS))
