@@ -43,7 +43,8 @@ def test_a_product_disappears_if_its_chosen_row_is_negative(spark):
 
 
 def test_rules_on_absent_columns_are_skipped_and_other_columns_kept(spark):
-    rows = local_table(spark, [(" x ", "c1", "aa"), ("y", "c1", "bb")], "`Note.1` string, ` Customer_ID ` string, state string")
+    schema = "`Note.1` string, ` Customer_ID ` string, state string"
+    rows = local_table(spark, [(" x ", "c1", "aa"), ("y", "c1", "bb")], schema)
     kept = clean(rows.withColumnRenamed("state", "customer_state"), CUSTOMERS)
     assert kept.columns == ["customer_id", "customer_state", "note.1"]
     assert_rows(kept, [("c1", "AA", "x")])
@@ -61,6 +62,14 @@ def test_order_partitioning_and_repeats_do_not_matter(spark, table):
     assert_rows(clean(shaken, table), clean(raw(spark, table, rows), table).collect())
 
 
+@pytest.mark.parametrize("table", SOURCE_TABLES, ids=raw_name)
+def test_cleaning_one_column_gives_the_same_values_as_cleaning_all(spark, table):
+    rows = raw(spark, table, odd_tables(seed=3)[raw_name(table)])
+    whole = clean(rows, table).collect()
+    for column in table.columns:
+        assert_rows(clean_columns(rows, table, [column]), [(row[column],) for row in whole])
+
+
 def test_the_quarantine_holds_the_raw_dropped_rows_and_is_replaced(spark, tmp_path):
     quarantine, kept = str(tmp_path / "quarantine"), (" r1", "o1", "5")
     silver_rejects(spark, write_export(tmp_path / "old", raw_order_reviews=[("old", None)]), quarantine)

@@ -17,6 +17,8 @@ from tillhouse.tables import SOURCE_TABLES, file_name
 
 MONDAY, TUESDAY = datetime(2022, 1, 3), datetime(2022, 1, 4)
 NOON = "2021-05-06 12:00:00"
+
+# A shop that passes every check, made up for the tests.
 SOUND_RECORDS = {
     "customers": ["c1,u1,00123, old  port ,aa", "c2,u2,00124,old port,aa"],
     "orders": [f"o1,c1,Delivered,{NOON}", f"o2,c2,shipped,{NOON}"],
@@ -37,8 +39,8 @@ def deliver(folder, **changed):
     return str(folder)
 
 
-def run_command(name, **options):
-    return main([name, *(f"--{option.replace('_', '-')}={value}" for option, value in options.items())])
+def run_command(command, **options):
+    return main([command, *(f"--{option.replace('_', '-')}={value}" for option, value in options.items())])
 
 
 @pytest.fixture
@@ -53,8 +55,11 @@ def warehouse(spark, place):
 
 def test_two_days_keep_history_and_report_failed_checks(spark, tmp_path, place, warehouse):
     assert run_command("daily", source=deliver(tmp_path / "monday"), run_time=MONDAY, **place) == SUCCESS
-    assert run_command("query", name="revenue_by_category", data=place["warehouse"], output=tmp_path / "report") == SUCCESS
-    assert_rows(spark.read.parquet(f"{tmp_path}/report"), [("tools", 2021, 2, 2, Decimal("15.01"), Decimal(2))])
+    report, sliced = str(tmp_path / "report"), str(tmp_path / "sliced")
+    assert run_command("query", name="revenue_by_category", data=place["warehouse"], output=report) == SUCCESS
+    assert_rows(spark.read.parquet(report), [("tools", 2021, 2, 2, Decimal("15.01"), Decimal(2))])
+    assert run_command("sales", by="customer_city", data=place["warehouse"], output=sliced) == SUCCESS
+    assert_rows(spark.read.parquet(sliced), [("old port", 2, Decimal("15.01"), Decimal(2))])
 
     tuesday = deliver(tmp_path / "tuesday", customers=["c1,u1,00123,new town,bb"], order_reviews=[])
     assert run_command("daily", source=tuesday, run_time=TUESDAY, **place) == CHECKS_FAILED
@@ -66,7 +71,9 @@ def test_two_days_keep_history_and_report_failed_checks(spark, tmp_path, place,
     written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
     failed = DailyRun(warehouse, tuesday, TUESDAY).run().where("NOT passed").drop("passed")
     assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == written
-    assert_rows(failed, [("stg_orders", "customer_id", "relationships", 1), ("fct_order_items", "customer_key", "not_null", 1)])
+    assert_rows(
+        failed, [("stg_orders", "customer_id", "relationships", 1), ("fct_order_items", "customer_key", "not_null", 1)]
+    )
     with pytest.raises(RefusedExtract):
         DailyRun(warehouse, tuesday, datetime(2022, 1, 1)).run()
 
@@ -113,6 +120,19 @@ def test_an_empty_source_stops_the_run_before_cleaning(tmp_path, warehouse):
     assert not (tmp_path / "ware house/silver").exists()
 
 
+def test_a_stopped_run_cannot_resume_once_a_later_one_has_begun(tmp_path, warehouse, monkeypatch):
+    def clean(_):
+        raise OSError("The disk is gone.")
+
+    monkeypatch.setattr(DailyRun, "clean", clean)
+    source = deliver(tmp_path / "source")
+    for run_ts in (MONDAY, TUESDAY):
+        with pytest.raises(OSError):
+            DailyRun(warehouse, source, run_ts, retries=0).run()
+    with pytest.raises(RefusedExtract, match="already begun"):
+        DailyRun(warehouse, source, MONDAY).run()
+
+
 def test_a_stage_is_retried_twice_and_finished_stages_are_not_redone(spark, warehouse, monkeypatch):
     calls, failures = [], {"load": 2, "build": 4}
 

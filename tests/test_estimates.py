@@ -31,7 +31,8 @@ def test_column_profile(spark, export):
 
 def test_distinct_buyers(spark, export):
     exact = """
-        SELECT product_category_name_english, time_level, period_start::DATE, count(*), count(DISTINCT customer_unique_id)
+        SELECT product_category_name_english, time_level, period_start::DATE, count(*),
+               count(DISTINCT customer_unique_id)
         FROM sold_items, LATERAL (VALUES
             ('month', date_trunc('month', purchase_date)), ('year', date_trunc('year', purchase_date)), ('all', NULL)
         ) AS periods(time_level, period_start)
@@ -61,7 +62,7 @@ def test_delivery_quantiles(spark, export):
     """
     durations = dict(ask(export, listed))
     rows = approx_delivery_quantiles(spark, export).collect()
-    assert {row.customer_state: row.orders for row in rows} == {state: len(all) for state, all in durations.items()}
+    assert {row.customer_state: row.orders for row in rows} == {state: len(own) for state, own in durations.items()}
     for state, orders, *estimates in rows:
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             assert estimate in durations[state]

@@ -1,22 +1,105 @@
-"""Every query that SQL can state must agree with its statement, in names, types and rows."""
+"""Every query must return the columns it promises, and where SQL can state its rows, exactly those."""
 
 import pytest
 
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import assert_matches_sql, executed_plan, write_export
 from tillhouse.expected import expected_sql, has_expected_sql
+from tillhouse.plans.marts import build_from_export
 from tillhouse.queries import find_queries
+from tillhouse.sources.shop import Export
+from tillhouse.tables import REVIEWS
 
 QUERIES = find_queries()
-SAME_AS = {
-    "overwritten_payments": "silver_order_payments",
+
+SAME_ROWS_AS = {
+    "payments_as_parquet": "silver_order_payments",
     "orders_through_view": "silver_orders",
-    "replaced_product_table": "dim_products",
+    "model_as_table": "dim_products",
 }
+STATED_IN_SQL = [name for name in QUERIES if has_expected_sql(SAME_ROWS_AS.get(name, name))]
 
+# The rows of these are tested in other modules, against brute force, exact counts or held-out orders.
+COLUMNS_WITHOUT_SQL = {
+    "csv_scan": f"source_dir string, {REVIEWS.text_schema}",
+    "csv_scan_multiline": f"source_dir string, {REVIEWS.text_schema}",
+    "normalize_headers": "source_dir string, table_name string, column_name string, position int, status string",
+    "refresh_silver_mixed_files": "table_name string, raw_rows bigint, clean_rows bigint, null_values bigint",
+    "typed_tables": "table_name string, column_name string, data_type string, position int, longest_value int",
+    "approx_column_profile": (
+        "table_name string, column_name string, row_count bigint, null_count bigint, blank_count bigint, "
+        "max_length int, approx_distinct bigint"
+    ),
+    "approx_delivery_quantiles": (
+        "customer_state string, orders bigint, p50_seconds bigint, p90_seconds bigint, p99_seconds bigint"
+    ),
+    "approx_distinct_buyers": (
+        "product_category_name_english string, time_level string, period_start date, items bigint, approx_buyers bigint"
+    ),
+    "approx_hot_keys": "column_name string, key_value string, approx_rows bigint, total_rows bigint",
+    "customer_segments": "customer_unique_id string, recency_days int, orders bigint, spend decimal(23,2), segment int",
+    "delivery_time_model": "order_id string, actual_days double, predicted_days double",
+    "low_review_classifier": "review_id string, order_id string, is_low boolean, low_probability double",
+    "product_recommendations": "customer_unique_id string, position int, product_id string",
+}
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(SAME_AS.get(name, name))])
-def test_query_agrees_with_its_sql(spark, any_export, name):
-    result = QUERIES[name](spark, any_export)
-    assert_matches_sql(result, any_export, expected_sql(SAME_AS.get(name, name)))
+# Queries that store tables, fetch totals or iterate on the way, which is where having no rows can go wrong.
+WITH_EAGER_STEPS = [
+    "bronze_land",
+    "build_marts",
+    "customer_identity_clusters",
+    "customer_rfm_scores",
+    "customers_snapshot",
+    "fct_order_items_incremental",
+    "product_abc_classes",
+    "product_copurchase_rank",
+    "products_bought_together",
+    "purchase_calendar",
+    "quality_facts",
+    "silver_rejects",
+]
+
+READING_A_WAREHOUSE = ["customer_moves", "order_summary", "quality_advisories", "sales_by_attributes"]
+
+
+def assert_no_costly_steps(result):
     plan = executed_plan(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+
+
+@pytest.fixture(scope="module")
+def empty_export(tmp_path_factory):
+    return write_export(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def odd_warehouse(spark, odd_export):
+    return build_from_export(Export(spark, odd_export)).root
+
+
+def test_every_query_is_covered():
+    assert sorted(QUERIES) == sorted([*STATED_IN_SQL, *COLUMNS_WITHOUT_SQL])
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_agrees_with_its_sql(spark, any_export, name):
+    result = QUERIES[name](spark, any_export)
+    assert_matches_sql(result, any_export, expected_sql(SAME_ROWS_AS.get(name, name)))
+    assert_no_costly_steps(result)
+
+
+@pytest.mark.parametrize("name", WITH_EAGER_STEPS)
+def test_query_agrees_with_its_sql_on_an_empty_export(spark, empty_export, name):
+    assert_matches_sql(QUERIES[name](spark, empty_export), empty_export, expected_sql(name))
+
+
+@pytest.mark.parametrize("name", COLUMNS_WITHOUT_SQL)
+def test_query_without_sql_has_its_columns_even_on_an_empty_export(spark, empty_export, name):
+    result = QUERIES[name](spark, empty_export)
+    result.collect()
+    assert ", ".join(f"{column} {sql_type}" for column, sql_type in result.dtypes) == COLUMNS_WITHOUT_SQL[name]
+    assert_no_costly_steps(result)
+
+
+@pytest.mark.parametrize("name", READING_A_WAREHOUSE)
+def test_a_warehouse_answers_like_the_export_it_was_built_from(spark, odd_export, odd_warehouse, name):
+    assert_matches_sql(QUERIES[name](spark, odd_warehouse), odd_export, expected_sql(name))

@@ -1,36 +1,59 @@
 """Column expressions on their edge cases."""
 
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from hashlib import md5
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import calendar_attributes, seconds_between, whole_seconds_text
 from tillhouse.functions.conversions import to_decimal, to_int, to_time
-from tillhouse.functions.keys import attribute_hash_sql, date_key, surrogate_key
+from tillhouse.functions.keys import attribute_hash, date_key, surrogate_key
 from tillhouse.functions.text import collapse_whitespace, has_text
 from tillhouse.operators.days import date_spine
 from tillhouse.plans.star import Models
 from tillhouse.runtime import local_table
 from tillhouse.sources.shop import Export
 
+CENT = Decimal("0.01")
+
+# The unreadable texts below are made up for the tests.
 INTEGERS = {
-    **{"3.0": 3, "3.7": 3, "-3.7": -3, " 7 ": 7, "\t+07\n": 7, "-.4": 0, "5.": 5, "3." + "9" * 40: 3},
-    **{"-2147483648": -2147483648},
-    **dict.fromkeys(["1e2", "abc", "", ".", "2147483648", "1 2", "٣", "\x013", None]),
-}
+    "3.0": 3,
+    "3.7": 3,
+    "-3.7": -3,
+    " 7 ": 7,
+    "\t+07\n": 7,
+    "-.4": 0,
+    "5.": 5,
+    "3." + "9" * 40: 3,
+    "-2147483648": -2147483648,
+} | dict.fromkeys(["1e2", "abc", "", ".", "2147483648", "1 2", "٣", "\x013", None])
+
 AMOUNTS = {
-    **{"10.005": "10.01", "-10.005": "-10.01", "-0.004": "0", "1e2": "100", ".5": "0.5", "1e-99999999": "0"},
-    **{"0e99": "0", "9999999999.99": "9999999999.99"},
-    **dict.fromkeys(["1,5", "10000000000", "9999999999.995", "1e999", "NaN", "$1", "1d", "٣", None]),
-}
+    "10.005": "10.01",
+    "-10.005": "-10.01",
+    "-0.004": "0",
+    "1e2": "100",
+    ".5": "0.5",
+    "1e-99999999": "0",
+    "0e99": "0",
+    "9999999999.99": "9999999999.99",
+} | dict.fromkeys(["1,5", "10000000000", "9999999999.995", "1e999", "NaN", "$1", "1d", "٣", None])
+
 TIMES = {
     "2018-01-02 03:04:05": datetime(2018, 1, 2, 3, 4, 5),
     "2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30),
-    **dict.fromkeys(["2018-01-02", "2018-1-2 3:4:5", "2018-02-30 00:00:00", "2018-01-02 24:00:00"]),
-    **dict.fromkeys(["0000-01-01 00:00:00", "2018-01-02 03:04:60", "2018-01-02 03:04:05\n", "2018-01-02 03:04:05Z"]),
+    "2018-01-02": None,
+    "2018-1-2 3:4:5": None,
+    "2018-02-30 00:00:00": None,
+    "2018-01-02 24:00:00": None,
+    "0000-01-01 00:00:00": None,
+    "2018-01-02 03:04:60": None,
+    "2018-01-02 03:04:05\n": None,
+    "2018-01-02 03:04:05Z": None,
 }
 
 
@@ -46,13 +69,30 @@ def test_conversions_give_null_for_anything_unreadable(spark, configure, ansi):
     assert applied(spark, to_time, TIMES) == TIMES
 
 
+def test_every_short_text_converts_as_python_reads_it(spark):
+    texts = ["".join(characters) for length in range(6) for characters in product("059.-+e ", repeat=length)]
+
+    def number(text):
+        try:
+            return Decimal(text)
+        except InvalidOperation:
+            return None
+
+    numbers = {text: value for text in texts if (value := number(text)) is not None}
+    integers = {text: int(value) for text, value in numbers.items() if "e" not in text}
+    amounts = {text: value.quantize(CENT, ROUND_HALF_UP) for text, value in numbers.items() if abs(value) < 10**10}
+    assert applied(spark, to_int, texts) == dict.fromkeys(texts) | integers
+    assert applied(spark, to_decimal, texts) == dict.fromkeys(texts) | amounts
+
+
 def test_times_can_follow_another_pattern(spark):
     expected = {"14/03/2021 02:30": datetime(2021, 3, 14, 2, 30), "31/02/2021 00:00": None, "soon": None}
     assert applied(spark, lambda text: to_time(text, "dd/MM/yyyy HH:mm"), expected) == expected
 
 
 def test_only_ascii_white_space_collapses(spark):
-    expected = {"a \t\n b": "a b", "\ta\t": " a ", "a\N{NO-BREAK SPACE}\N{NO-BREAK SPACE}b": "a\N{NO-BREAK SPACE}\N{NO-BREAK SPACE}b"}
+    no_break = "a\N{NO-BREAK SPACE}\N{NO-BREAK SPACE}b"
+    expected = {"a \t\n b": "a b", "\ta\t": " a ", "a\vb\fc\rd e": "a b c d e", no_break: no_break}
     assert applied(spark, collapse_whitespace, expected) == expected
 
 
@@ -64,7 +104,7 @@ def test_a_lone_space_is_text(spark):
 def test_keys_spell_nulls_and_times_the_same_everywhere(spark):
     row = local_table(spark, [("o1", None, datetime(2021, 3, 14, 2, 30, 0, 7))], "a string, b string, t timestamp_ntz")
     keys = row.select(
-        surrogate_key("a", "b"), surrogate_key("a", whole_seconds_text("t")), F.expr(attribute_hash_sql("b", "a", "b"))
+        surrogate_key("a", "b"), surrogate_key("a", whole_seconds_text("t")), attribute_hash("b", "a", "b")
     )
     hashed = [md5(text).hexdigest() for text in (b"o1-2021-03-14 02:30:00", b"|o1|")]
     assert list(keys.first()) == ["7e4018e939159a50148519fa0b18a3a8", *hashed]
@@ -72,7 +112,8 @@ def test_keys_spell_nulls_and_times_the_same_everywhere(spark):
 
 
 def test_durations_ignore_daylight_saving_time(spark):
-    night = local_table(spark, [(datetime(2021, 3, 14, 1), datetime(2021, 3, 14, 4))], "a timestamp_ntz, b timestamp_ntz")
+    before_and_after = (datetime(2021, 3, 14, 1), datetime(2021, 3, 14, 4))
+    night = local_table(spark, [before_and_after], "a timestamp_ntz, b timestamp_ntz")
     assert night.select(seconds_between("a", "b")).first()[0] == 3 * 3600
 
 

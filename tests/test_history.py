@@ -69,7 +69,8 @@ def test_unsound_extracts_are_refused(spark, store, keys, run):
 
 def test_a_failed_write_leaves_the_previous_history(spark, store):
     store.apply(extract(spark, "", a="x"), day(1))
-    failing = spark.range(9).selectExpr("string(id) AS id", "if(id = 8, raise_error('lost'), 'y') AS city", "'' AS note")
+    city = "if(id = 8, raise_error('lost'), 'y') AS city"
+    failing = spark.range(9).selectExpr("string(id) AS id", city, "'' AS note")
     with pytest.raises(PySparkException):
         store.apply(failing, day(2))
     assert store.last_run() == day(1)
@@ -96,7 +97,12 @@ def test_many_runs_at_once_equal_one_run_at_a_time(spark, store, tmp_path):
 
 
 def test_the_version_at_a_time_includes_its_start_but_not_its_end(spark):
-    periods = [("a", "x", day(2), day(4)), ("a", "y", day(4), day(5)), ("a", "z", day(7), None), ("b", "x", day(2), day(3))]
+    periods = [
+        ("a", "x", day(2), day(4)),
+        ("a", "y", day(4), day(5)),
+        ("a", "z", day(7), None),
+        ("b", "x", day(2), day(3)),
+    ]
     versions = local_table(spark, periods, "id string, city string, valid_from timestamp_ntz, valid_to timestamp_ntz")
     expected = [
         ("a", day(1), None, "z", "before_history"),

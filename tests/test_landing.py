@@ -6,14 +6,15 @@ from urllib.parse import unquote, unquote_plus
 
 import pytest
 
-from tests.support import assert_rows, delivered_texts
-from tillhouse.cli import FAILURE, main
+from tests.support import assert_rows, delivered_texts, write_rows
+from tillhouse.cli import FAILURE, SUCCESS, main
 from tillhouse.plans.deliveries import bronze_land
 from tillhouse.sources.csv_files import read_csv_folder
 from tillhouse.sources.landing import land_files
 from tillhouse.tables import CUSTOMERS, ORDERS, SELLERS, SOURCE_TABLES, file_name
 
-AWKWARD = b"\xef\xbb\xbfA, b \r\n\n  \n" + b"".join(b"%d,\xff\xfe x \r\n" % number for number in range(40)) + b"last,line"
+UNDECODABLE_LINES = b"".join(b"%d,\xff\xfe x \r\n" % number for number in range(40))
+AWKWARD = b"\xef\xbb\xbfA, b \r\n\n  \n" + UNDECODABLE_LINES + b"last,line"
 
 
 def joined(folder: Path) -> bytes:
@@ -69,8 +70,18 @@ def test_lines_land_as_their_files_however_often(spark, odd_export, tmp_path, co
         bronze_land(spark, odd_export, str(tmp_path))
     landed = {}
     for folder in tmp_path.glob("*/delivery=*"):
-        delivery = unquote_plus(unquote(folder.name.removeprefix("delivery=").replace("__HIVE_DEFAULT_PARTITION__", "")))
+        encoded = folder.name.removeprefix("delivery=").replace("__HIVE_DEFAULT_PARTITION__", "")
+        delivery = unquote_plus(unquote(encoded))
         landed[delivery, f"{folder.parent.name}.csv"] = joined(folder).decode()
     expected_names = set(map(file_name, SOURCE_TABLES))
     texts = delivered_texts(odd_export).items()
     assert landed == {file: text for file, text in texts if file[1] in expected_names and text.strip("\n")}
+
+
+@pytest.mark.parametrize("last_line, status", [("a", SUCCESS), ("", FAILURE)])
+def test_the_exit_status_tells_whether_every_file_of_lines_was_usable(spark, tmp_path, last_line, status):
+    texts = ["a"] * 7 + [last_line]
+    lines = [("d", file_name(table), 1, text) for table, text in zip(SOURCE_TABLES, texts, strict=True)]
+    write_rows(tmp_path / "lines/0.parquet", "source_lines", lines)
+    assert main(["land-lines", f"--table={tmp_path}/lines", f"--bronze={tmp_path}/bronze"]) == status
+    assert joined(tmp_path / "bronze/customers") == b"a\n"

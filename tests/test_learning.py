@@ -33,7 +33,8 @@ def grouped(pairs):
 
 def test_the_review_model_beats_the_rate_per_delivery_outcome(spark):
     export = sample_dir("sf0.01")
-    training, held_out = split(export, "SELECT review_id, delivery_outcome, review_score < 3 FROM delivery_outcomes WHERE true")
+    reviews = "SELECT review_id, delivery_outcome, review_score < 3 FROM delivery_outcomes WHERE true"
+    training, held_out = split(export, reviews)
     rates = {outcome: mean(lows) for outcome, lows in grouped(row[1:] for row in training).items()}
     scored = low_review_classifier(spark, export).collect()
     assert sorted((row.review_id, row.is_low) for row in scored) == sorted((name, low) for name, _, low in held_out)
@@ -56,9 +57,13 @@ def test_held_out_scores_do_not_move_the_review_model(spark, odd_export, tmp_pat
 
 def test_the_delivery_model_beats_the_median_per_state(spark):
     export = sample_dir("sf0.01")
-    orders = f"SELECT order_id, customer_state, {DELIVERY_DAYS} AS days FROM silver_orders"
-    training, held_out = split(export, f"{orders} LEFT JOIN silver_customers USING (customer_id) WHERE days BETWEEN 0 AND 365")
-    medians = {state: median(days) for state, days in grouped(row[1:] for row in training if row[1] is not None).items()}
+    orders = f"""
+        SELECT order_id, customer_state, {DELIVERY_DAYS} AS days
+        FROM silver_orders LEFT JOIN silver_customers USING (customer_id) WHERE days BETWEEN 0 AND 365
+    """
+    training, held_out = split(export, orders)
+    by_state = grouped((state, days) for _, state, days in training if state is not None)
+    medians = {state: median(days) for state, days in by_state.items()}
     overall = median(days for _, _, days in training)
     scored = delivery_time_model(spark, export)
     assert_rows(scored.drop("predicted_days"), [(name, days) for name, _, days in held_out])
@@ -102,7 +107,11 @@ def test_recommendations_beat_the_best_sellers(spark):
     training, held_out = map(set, split(export, purchases))
     buyers, owned = Counter(product for _, product in training), grouped(training)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = {(person, product) for person in owned for product in [p for p in popular if p not in owned[person]][:10]}
+    baseline = {
+        (person, product)
+        for person, products in owned.items()
+        for product in [candidate for candidate in popular if candidate not in products][:10]
+    }
     offered = {(row.customer_unique_id, row.product_id) for row in product_recommendations(spark, export).collect()}
     assert len(offered) == len(baseline) and not offered & training
     assert len(grouped(offered & held_out)) > 1.5 * len(grouped(baseline & held_out))
@@ -125,10 +134,11 @@ def test_pruned_candidates_give_the_same_lists_as_scoring_everything(spark):
 
 
 def test_a_single_order_with_nothing_to_learn_from_is_still_scored(spark, tmp_path):
+    purchased, delivered, promised = "2021-08-01 00:00:00", "2021-08-03 00:00:00", "2021-08-05 00:00:00"
     export = write_export(
         tmp_path,
         raw_customers=[("c1", "u1")],
-        raw_orders=[("o1", "c1", None, "2021-08-01 00:00:00", None, None, "2021-08-03 00:00:00", "2021-08-05 00:00:00")],
+        raw_orders=[("o1", "c1", None, purchased, None, None, delivered, promised)],
         raw_order_items=[("o1", "1", "p1", "s1", None, "1", "1")],
         raw_order_reviews=[("r1", "o1", "1")],
     )

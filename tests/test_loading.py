@@ -2,8 +2,10 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from tests.support import ask, assert_rows, write_export
+from tillhouse.cli import FAILURE, SUCCESS, main
 from tillhouse.plans.loading import MissingColumns, export_typed_tables, load_typed_tables, typed_tables
 from tillhouse.runtime import run_together
 from tillhouse.sources.database import Database
@@ -56,6 +58,28 @@ def test_values_reach_the_database_unchanged(spark, warehouse):
         database.reload("absent_table", spark.range(1))
 
 
+def test_the_export_command_fails_on_a_database_error(spark, warehouse):
+    database = Database.embedded(spark)
+    assert main(["export", f"--warehouse={warehouse.root}", f"--url={database.url}"]) == SUCCESS
+    assert database.fetch_row("SELECT COUNT(*) AS sellers FROM stg_sellers_raw")[0] == 2
+    absent = Database.embedded(spark).url.removesuffix(";create=true")
+    assert main(["export", f"--warehouse={warehouse.root}", f"--url={absent}"]) == FAILURE
+
+
+def test_rows_that_a_repeated_task_inserted_twice_are_loaded_again(spark, warehouse, monkeypatch):
+    database, sellers = Database.embedded(spark), spark.table(warehouse.typed_table(SELLERS))
+    insert, repeats = DataFrameWriter.jdbc, iter([2, 1])
+
+    def insert_repeatedly(*arguments, **options):
+        for _ in range(next(repeats)):
+            insert(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_repeatedly)
+    database.create_table("sellers", SELLERS)
+    database.reload("sellers", sellers)
+    assert_rows(database.read("SELECT * FROM sellers"), sellers.collect())
+
+
 def test_the_catalog_holds_the_declared_types(spark, odd_export):
     columns = {(row.table_name, row.column_name): row for row in typed_tables(spark, odd_export).collect()}
     assert len(columns) == 63

@@ -2,7 +2,8 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate, pairwise, permutations
+from datetime import date, timedelta
+from itertools import accumulate, pairwise, permutations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import component_roots
+from tillhouse.operators.days import Span, daily_levels
 from tillhouse.operators.quality import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, ModelColumn, evaluate
 from tillhouse.operators.ranking import number_values, running_totals
 from tillhouse.plans.constraints import ALL_CHECKS
@@ -21,7 +23,8 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def test_running_totals_carry_over_between_ranges(spark, configure):
     configure(MANY_PARTITIONS)
     dice = random.Random(1)
-    groups = {group: [dice.choice([1, 5, None]) for _ in range(size)] for group, size in (("a", 3), ("b", 200), (None, 50))}
+    sizes = {"a": 3, "b": 200, None: 50}
+    groups = {group: [dice.choice([1, 5, None]) for _ in range(size)] for group, size in sizes.items()}
     expected = [
         (group, -place, value, total, sum(filter(None, values)))
         for group, values in groups.items()
@@ -90,7 +93,10 @@ def test_page_rank_equals_the_walk_over_listed_links(spark, contents):
 
 def test_each_kind_of_check_counts_its_own_failures(spark):
     staff = [("a", None), ("a", "a"), ("a", "x"), ("", "x"), ("", ""), (None, "A"), (None, "b"), ("b", None)]
-    models = {"staff": local_table(spark, staff, "id string, boss string"), "nobody": local_table(spark, [], "id string")}
+    models = {
+        "staff": local_table(spark, staff, "id string, boss string"),
+        "nobody": local_table(spark, [], "id string"),
+    }
     failures = {
         Check("staff", "id", NOT_NULL): 2,
         Check("staff", "id", UNIQUE): 2,
@@ -105,6 +111,24 @@ def test_each_kind_of_check_counts_its_own_failures(spark):
     assert_rows(verdicts, [(check.model, check.column, check.kind, n, n == 0) for check, n in failures.items()])
 
 
+@pytest.mark.parametrize("kind, parent", [("positive", None), (RELATIONSHIPS, None), (UNIQUE, ModelColumn("m", "c"))])
+def test_a_check_that_makes_no_sense_is_refused(kind, parent):
+    with pytest.raises(ValueError):
+        Check("staff", "id", kind, parent)
+
+
+def test_daily_levels_equal_a_count_for_each_day(spark):
+    days = [None, *(date(2020, 2, 26) + timedelta(offset) for offset in range(8))]
+    spans = [(first, end, 2**number) for number, (first, end) in enumerate(product(days[:6], days))]
+    expected = [
+        (day, sum(weight for first, end, weight in spans if first and first <= day < (end or date.max)))
+        for day in days[3:7]
+    ]
+    rows = local_table(spark, spans, "first date, end date, weight bigint")
+    level = Span(F.col("first"), F.col("end"), F.col("weight"))
+    assert_rows(daily_levels(rows, {"level": level}, calendar=(days[3], days[7])), expected)
+
+
 def test_the_warehouse_declares_112_checks():
     assert len(set(ALL_CHECKS)) == 112
     assert Counter(check.kind for check in ALL_CHECKS) == {NOT_NULL: 65, UNIQUE: 22, RELATIONSHIPS: 25}

@@ -1,24 +1,35 @@
 """Properties of the plans that matter only once the data is large."""
 
+import random
 import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, sample_dir
+from tests.support import assert_matches_sql, executed_plan, sample_dir, write_export
+from tillhouse.expected import expected_sql
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.dedup import first_rows, keep_least
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import orphans
-from tillhouse.plans.silver import silver_order_items
+from tillhouse.plans.deliveries import csv_scan
+from tillhouse.plans.silver import silver_order_items, silver_orders, silver_products
+from tillhouse.plans.star import Models
 from tillhouse.reports.delivery import delivery_vs_reviews
+from tillhouse.reports.source_audit import cast_failure_report
 from tillhouse.runtime import scratch_folder
+from tillhouse.sources.shop import Export
 
+# The JVM only interprets a method with more bytes than this, which is several times slower.
+LARGEST_COMPILED_METHOD = 8000
+
+# Settings under which a few thousand rows are planned as a large table would be.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.shuffle.partitions": "32",
 }
@@ -47,7 +58,32 @@ def test_a_hot_key_is_split_when_looking_for_orphans(hot_rows):
 
 
 def test_top_rows_are_limited_before_the_shuffle(hot_rows):
-    assert re.search(r"Exchange.*WindowGroupLimit.*Partial", executed_plan(first_rows(hot_rows[0], ["key"], ["own"], 10)), re.S)
+    rows, _ = hot_rows
+    plan = executed_plan(first_rows(rows, ["key"], ["own"], 10))
+    assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
+
+
+@pytest.mark.parametrize("model, hot_joins", [("fct_order_items", 4), ("int_order_items_enriched", 3)])
+def test_a_hot_order_product_seller_and_customer_are_each_split(spark, configure, tmp_path, model, hot_joins):
+    dice = random.Random(1)
+    ids = [f"{dice.getrandbits(64):x}" for _ in range(6000)]
+
+    def often_the_first():
+        return ids[0] if dice.random() < 1 / 3 else dice.choice(ids)
+
+    export = write_export(
+        tmp_path,
+        raw_order_items=[(often_the_first(), str(n), often_the_first(), often_the_first()) for n in range(12_000)],
+        raw_orders=[(order, often_the_first()) for order in ids],
+        raw_customers=[(customer, "person") for customer in ids],
+        raw_products=[(product,) for product in ids],
+        raw_sellers=[(seller,) for seller in ids],
+    )
+    configure(AS_IF_LARGE)
+    rows = Models(Export(spark, export))[model]
+    assert_matches_sql(rows, export, expected_sql(model))
+    split_keys = re.findall(r"Join\(skew=true\) \[(\w+_id)#", executed_plan(rows))
+    assert len(set(split_keys)) == hot_joins
 
 
 def test_a_basket_of_the_whole_catalogue_costs_no_pairs(spark):
@@ -64,6 +100,14 @@ def test_cleaning_is_one_scan_and_one_shuffle(spark):
     assert "partial_min" in plan
 
 
+@pytest.mark.parametrize("query", [silver_order_items, silver_orders, silver_products, csv_scan, cast_failure_report])
+def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, configure, capsys, query):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    query(spark, sample_dir("sf0.001")).explain("codegen")
+    method_sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert 0 < max(method_sizes) < LARGEST_COMPILED_METHOD
+
+
 def test_reports_do_not_read_review_comments(spark):
     assert "review_comment" not in executed_plan(delivery_vs_reviews(spark, sample_dir("sf0.001")))
 

@@ -5,10 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, write_export
 from tillhouse.cli import main
+from tillhouse.plans.models import dim_sellers
 from tillhouse.runtime import local_table
-from tillhouse.sources.versioned import VersionedTable
+from tillhouse.sources.versioned import CommitLog, VersionedTable
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.steps import storing
 from tillhouse.streaming.merge_table import MergeTable
 
 
@@ -16,6 +19,13 @@ def rows(spark, **values):
     return local_table(spark, values.items(), "key string, value bigint")
 
 
+def test_the_newest_record_of_a_log_is_found_at_any_length(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for length in range(20):
+        assert log.last_number() == length
+        log.add(length + 1, {})
+
+
 def test_a_commit_replaces_only_the_named_parts(spark, tmp_path, capsys):
     table = VersionedTable(spark, str(tmp_path))
     first = table.commit(None, rows(spark, a=1, b=1, c=1), F.col("key"))
@@ -49,8 +59,26 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path):
 
 
 def test_batches_count_once_and_parts_stay_few(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), lambda all: all.groupBy("key").agg(F.sum("value").alias("value")), fan_in=2)
+    def summed(counts):
+        return counts.groupBy("key").agg(F.sum("value").alias("value"))
+
+    table = MergeTable(spark, str(tmp_path), summed, fan_in=2)
     for batch_id in (0, 1, 1, 2, 3, 4, 4, 5):
         table.upsert(rows(spark, each=1, **{f"only_{batch_id}": 1}), batch_id)
     assert_rows(table.read(), [("each", 6), *((f"only_{batch_id}", 1) for batch_id in range(6))])
     assert sorted(table.table.current().parts) == ["1-5", "2-3"]
+
+
+def test_storing_again_replaces_a_folder_a_table_and_the_rows_of_a_view(spark, tmp_path):
+    warehouse, folder = Warehouse.scratch(spark), str(tmp_path / "payments")
+    for names in (["a", "b"], ["c"]):
+        keyed = [(name, "1") for name in names]
+        export = write_export(
+            tmp_path / names[0], raw_order_payments=keyed, raw_orders=keyed, raw_products=keyed, raw_sellers=keyed
+        )
+        expected = [(name,) for name in names]
+        assert_rows(storing.payments_as_parquet(spark, export, folder).select("order_id"), expected)
+        assert_rows(storing.orders_through_view(spark, export, warehouse).select("order_id"), expected)
+        assert_rows(storing.model_as_table(spark, export, warehouse).select("product_id"), expected)
+        dim_sellers(spark, export, warehouse)
+        assert_rows(warehouse.model("dim_sellers").select("seller_id"), expected)

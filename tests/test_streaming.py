@@ -56,7 +56,8 @@ def change(number, order, status, changed_at, loaded_at, customer="c1", delivere
 
 def test_silver_items(spark, odd_export, feed, tmp_path):
     result = feed(SilverItems(spark, f"{tmp_path}/job"), raw_order_items=thirds(ODD["raw_order_items"]))
-    assert_rows(result, ask(odd_export, "SELECT * EXCLUDE (ingestion_timestamp, source_file_name) FROM silver_order_items"))
+    expected = "SELECT * EXCLUDE (ingestion_timestamp, source_file_name) FROM silver_order_items"
+    assert_rows(result, ask(odd_export, expected))
 
 
 def test_daily_revenue(spark, odd_export, feed, tmp_path):
@@ -82,9 +83,10 @@ def test_customer_history(spark, odd_export, feed, tmp_path):
 
 def test_order_status(spark, feed, tmp_path):
     shipped = change(2, "o1", " Shipped", january(3), january(4), delivered="2022-01-03 00:00:00")
+    without_customer = change(9, "o2", "lost", january(9), january(9), customer=None)
     waves = [
         [shipped, shipped, change(7, "o2", "created", january(1), january(2))],
-        [shipped, change(3, " o1", None, january(3), january(4)), change(9, "o2", "lost", january(9), january(9), None)],
+        [shipped, change(3, " o1", None, january(3), january(4)), without_customer],
         [shipped, change(4, "o1", "created", january(1), january(9))],
     ]
     assert_rows(
@@ -106,7 +108,11 @@ def test_order_activity(spark, feed, tmp_path):
     ]
     assert_rows(
         feed(OrderActivity(spark, f"{tmp_path}/job"), order_changes=waves),
-        [(january(1), "created", 2, january(1, 9)), (january(20), "created", 1, january(20)), (far_ahead, None, 1, far_ahead)],
+        [
+            (january(1), "created", 2, january(1, 9)),
+            (january(20), "created", 1, january(20)),
+            (far_ahead, None, 1, far_ahead),
+        ],
     )
 
 
@@ -129,11 +135,12 @@ def test_late_delivery_alerts(spark, feed, tmp_path):
         return name, order_name, score, None, None, None, str(answered)
 
     last_moment = january(3) + timedelta(hours=720)
+    too_late = last_moment + timedelta(seconds=1)
     orders = [[order("on day", january(1))], [order("late", january(3))], [order("late", january(2, 1))] * 2]
     reviews = [
         [review("before its order", "late", "1", january(3)), review("punctual", "on day", "1", january(3))],
         [review("just in time", "late", "2.5", last_moment), review("content", "late", "3", january(3))],
-        [review("before its order", "late", "1", january(4)), review("past", "late", "1", last_moment + timedelta(0, 1))],
+        [review("before its order", "late", "1", january(4)), review("past", "late", "1", too_late)],
     ]
     assert_rows(
         feed(LateDeliveryAlerts(spark, f"{tmp_path}/job"), raw_orders=orders, raw_order_reviews=reviews),

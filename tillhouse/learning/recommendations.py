@@ -45,12 +45,12 @@ def recommend(purchases: DataFrame, count: int, prior: float = PRIOR_PURCHASES)
     """
     purchases = materialize(purchases, "purchases")
     shelved = purchases.select(PERSON, "product_id", F.explode(_shelves()).alias("shelf"))
-    offers = lookup(_wanted_ranks(shelved, count), _ranked_stock(shelved), ["shelf", "rank"], "inner")
+    offers = lookup(_wanted_ranks(shelved, count), materialize(_ranked_stock(shelved), "stock"), ["shelf", "rank"])
 
     # A new product that only the shop's shelf offers either has no taste term or trails ``count`` of its category.
     taste = F.when(F.col("shelf.is_category"), F.col("owned") / F.col("whole_shelf.sold")).otherwise(0)
     score = F.col("buyers") * (taste + prior / max(purchases.count(), 1))
-    scores = offers.groupBy(PERSON, "product_id").agg(F.max(score).alias("score"))
+    scores = offers.groupBy(PERSON, "product_id").agg(F.max(score).alias("score")).dropna(subset="score")
     new_products = scores.join(purchases, [PERSON, "product_id"], "left_anti")
     best = first_rows(new_products, [PERSON], [F.desc("score"), "product_id"], count)
     return best.select(PERSON, "position", "product_id")

@@ -23,7 +23,8 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5, see
         return buyers.withColumn("segment", F.lit(0))
 
     points = _with_standardized_logs(buyers)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3).fit(points)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, solver="row").fit(points)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][MEASURES.index("spend")])
     segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1

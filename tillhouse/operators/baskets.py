@@ -150,12 +150,14 @@ class Baskets:
     def _meet(self, members: DataFrame, partners: DataFrame) -> DataFrame:
         """Join members to the partners in their basket, one hashed block of partners at a time.
 
-        The join yields many more rows than it reads, so its tasks are set here and not sized by their input.
+        Spark cannot foresee how much the blocks and the join multiply rows. So the tasks are set here and not sized
+        by their input, and a broadcast is ruled out.
         """
         block_count, block_key = F.ceil(F.col("size") / self.block_size), ["basket_no", "block"]
         in_every_block = members.withColumn("block", F.explode(F.sequence(F.lit(0), block_count - 1)))
         in_one_block = partners.withColumn("block", F.pmod(F.xxhash64("partner_no"), block_count)).drop("size")
-        return in_every_block.repartition(task_count(members.sparkSession), *block_key).join(in_one_block, block_key)
+        spread = in_every_block.repartition(task_count(members.sparkSession), *block_key)
+        return spread.join(in_one_block.hint("merge"), block_key)
 
 
 def _numbered(rows: DataFrame, number: str) -> DataFrame:

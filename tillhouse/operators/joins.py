@@ -23,7 +23,8 @@ def forget_partitioning(rows: DataFrame, key: Sequence[str], columns: Sequence[s
 
     def passed_on(name: str) -> str:
         column = quoted(name)
-        return f"CASE WHEN {column} IS NOT NULL THEN {column} END AS {column}" if name in key else column
+        # The greater of a value and itself is that value, but the optimizer does not know.
+        return f"greatest({column}, {column}) AS {column}" if name in key else column
 
     return rows.selectExpr(*map(passed_on, columns or rows.columns))
 

@@ -116,15 +116,17 @@ class SalesFactStore:
         """
         stored, current_orders = self.table.current(), orders.table.current()
         seen, present = stored.notes["orders_seen"], current_orders.parts
-        unseen_months = {month for month in {*seen, *present} if seen.get(month) != present.get(month)}
-        if not unseen_months:
+        if seen == present:
             return []
+        settled_months = {month for month, folder in present.items() if seen.get(month) == folder}
 
         statuses = status_dimension(orders.table.read(current_orders))
-        changed = orders.table.read(current_orders, unseen_months).where(F.col("change_id").isNotNull())
+        unseen_orders = orders.table.read(current_orders, present.keys() - settled_months)
+        changed = unseen_orders.where(F.col("change_id").isNotNull())
         fresh_keys = materialize(order_keys(changed, customers, statuses), "fresh-keys")
         # An item lies in the month that its order had before, or under "unknown" if the order was missing.
-        months = _months_with_stale_keys(self.table.read(stored, {*unseen_months, UNKNOWN_MONTH}), fresh_keys)
+        suspect_months = (stored.parts.keys() - settled_months) | {UNKNOWN_MONTH}
+        months = _months_with_stale_keys(self.table.read(stored, suspect_months), fresh_keys)
 
         renumbering = _renumbering(self.statuses(), statuses)
         if not renumbering.isEmpty():

@@ -39,7 +39,7 @@ def rebuild_marts(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> None:
     models = Models(Loaded(warehouse), calendar)
 
     def store(name: str) -> None:
-        models[name] = overwrite_parquet(models[name], f"{warehouse.analytics_root}/{folder}/{name}")
+        models[name] = overwrite_parquet(models.for_storage(name), f"{warehouse.analytics_root}/{folder}/{name}")
 
     run_together(warehouse.spark, store, DIMENSIONS)
     models.share(ORDER_KEYS)

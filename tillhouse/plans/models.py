@@ -25,7 +25,8 @@ def _model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None) -> DataFrame:
-    return (warehouse or Warehouse.scratch(spark)).store_table(name, _model(spark, data_dir, name))
+    rows = Models(open_shop(spark, data_dir)).for_storage(name)
+    return (warehouse or Warehouse.scratch(spark)).store_table(name, rows)
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:

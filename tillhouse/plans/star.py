@@ -42,6 +42,14 @@ class Models:
         for name in names:
             self[name] = materialize(self[name], name)
 
+    def for_storage(self, name: str) -> DataFrame:
+        """A model's rows in the order in which they are best stored.
+
+        Sorting each file of a fact by purchase date needs no shuffle, compresses better, and lets a query on a
+        period skip most Parquet pages.
+        """
+        return self[name].sortWithinPartitions("purchase_date_key", "order_id") if name in FACTS else self[name]
+
     def _define(self, name: str) -> DataFrame:
         match name:
             case "dim_customers":

@@ -16,6 +16,9 @@ INSTALLMENT_PLANS = {SINGLE_PAYMENT: 1, "2-3": 3, "4-6": 6, "7-12": 12}
 # Standard deviations on either side of a 95% confidence interval.
 Z_95 = 1.959964
 
+# A fitted value this close to zero depends on the order of summation, and is reported as zero.
+ROUNDING_NOISE = 1e-9
+
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, their value, its share of all value, and mean installments per payment type."""
@@ -54,11 +57,19 @@ def installment_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
     paid = _paid_orders(shop).where(x.isNotNull() & (F.col("paid") > 0))
     orders = paid.join(shop.silver(ORDERS, "order_id", "customer_id"), "order_id", "left")
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    fits = {"slope": F.regr_slope, "intercept": F.regr_intercept, "r_squared": F.regr_r2}
+
+    def reported(estimate: Column) -> Column:
+        return F.when(varies, F.when(F.abs(estimate) > ROUNDING_NOISE, estimate).otherwise(0.0))
+
     return (
         shop.with_customer(orders, "customer_state")
         .groupBy("customer_state")
-        .agg(F.count("*").alias("orders"), *(F.when(varies, fit(y, x)).alias(name) for name, fit in fits.items()))
+        .agg(
+            F.count("*").alias("orders"),
+            reported(F.regr_slope(y, x)).alias("slope"),
+            reported(F.regr_intercept(y, x)).alias("intercept"),
+            reported(F.regr_r2(y, x)).alias("r_squared"),
+        )
     )
 
 
@@ -82,10 +93,14 @@ def installment_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame
         )
         .withColumn("own", _rate_with_margins(F.col("converted"), F.col("checkouts")))
     )
+    # This window sees one row per plan.
     single = F.max(F.when(F.col("installment_plan") == SINGLE_PAYMENT, F.col("own"))).over(Window.partitionBy())
     uplift = F.when(F.col("installment_plan") != SINGLE_PAYMENT, F.col("own.rate") - F.col("single.rate"))
     return plans.withColumn("single", single).select(
-        *("installment_plan", "checkouts", "converted", F.col("own.rate").alias("conversion_rate")),
+        "installment_plan",
+        "checkouts",
+        "converted",
+        F.col("own.rate").alias("conversion_rate"),
         uplift.alias("uplift"),
         (uplift - F.hypot("own.below", "single.above")).alias("uplift_low"),
         (uplift + F.hypot("own.above", "single.below")).alias("uplift_high"),

@@ -66,7 +66,7 @@ def file_headers(records: DataFrame) -> DataFrame:
     )
 
     def name(field: Column) -> Column:
-        return F.lower(F.regexp_replace(_unquoted(field), r"(?U)^\s+|\s+\z", ""))
+        return F.lower(F.regexp_replace(field, r"(?U)^\s+|\s+\z", ""))
 
     names = F.transform(_fields(_without_mark(F.col("header.text"))), name)
     return first_records.select(*FILE, F.col("header.place").alias("header_place"), names.alias("names"))
@@ -83,19 +83,15 @@ def read_records(records: DataFrame, columns: Sequence[str], headers: DataFrame
     positions = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns))
     layouts = headers.select(*FILE, "header_place", positions.alias("positions"))
     body = lookup(records, layouts, FILE).where(F.col("place") > F.col("header_place"))
-
-    def value(index: int) -> Column:
-        field = F.get("fields", F.col("positions")[index])
-        return F.when(~field.isin("", '"', '""'), _unquoted(field))
-
-    split = select_once(body, *FILE, "positions", _fields(F.col("text")).alias("fields"))
-    return split.select(*FILE, *(value(index).alias(name) for index, name in enumerate(columns)))
+    split = body.withColumn("fields", _fields(F.col("text")))
+    values = {name: F.get("fields", F.col("positions")[index]) for index, name in enumerate(columns)}
+    return split.select(*FILE, *(F.nullif(value, F.lit("")).alias(name) for name, value in values.items()))
 
 
 def _fields(record: Column) -> Column:
-    """Split a record at the commas outside quotes. The fields keep their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    """Split a record at the commas outside quotes and unquote the fields. Most records need no pattern for that."""
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:
@@ -122,7 +118,9 @@ def _blocks(lines: DataFrame, block_lines: int) -> DataFrame:
     """Join each run of ``block_lines`` lines into one ``text``, numbered in ``block``."""
     line = F.when(F.col("line_no") == 1, _without_mark(F.col("line_text"))).otherwise(F.col("line_text"))
     block = F.expr(f"line_no div {block_lines}").alias("block")
-    return lines.groupBy(*FILE, block).agg(_joined_lines(_with_line_feeds(line), order="line_no"))
+    # The optimizer would add this filter to only one of the two readers of the blocks, and then shuffle for each.
+    named = lines.where(F.col("source_dir").isNotNull() & F.col("file_name").isNotNull())
+    return named.groupBy(*FILE, block).agg(_joined_lines(_with_line_feeds(line), order="line_no"))
 
 
 def _continuing_blocks(blocks: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ A write that stops half way is never listed. Each table has one writer at a time
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -21,16 +22,25 @@ _PART = "part"
 
 
 class CommitLog:
-    """A folder of JSON records numbered from 1, each created whole or not at all."""
+    """A folder of JSON records numbered from 1, each created whole or not at all and never removed."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def last_number(self) -> int:
-        """The newest record's number, or 0 if there is none."""
-        names = files.child_names(self.spark, self.folder)
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """The newest record's number, or 0 if there is none.
+
+        Numbers have no gaps, so a few probes find it, and a stream's long log never has to be listed.
+        """
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._file(number))
+
+        absent = 1
+        while not is_absent(absent):
+            absent *= 2
+        return bisect_left(range(1, absent), True, lo=absent // 2, key=is_absent)
 
     def read(self, number: int) -> dict[str, Any]:
         """Read one record."""

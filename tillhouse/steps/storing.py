@@ -1,33 +1,32 @@
-"""One way of keeping a result at a time. Each replaces an earlier state and returns what a reader then sees."""
+"""One way of keeping a result at a time. Each replaces any earlier state and returns what a reader then sees."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.star import Models
 from tillhouse.plans.views import publish_views
 from tillhouse.runtime import overwrite_parquet, scratch_folder
-from tillhouse.sources.shop import Export
+from tillhouse.sources.shop import Export, open_shop
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import ORDERS, PAYMENTS, SOURCE_TABLES
 
 
-def overwritten_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw payments as Parquet, then overwrite them with the cleaned ones."""
-    export, folder = Export(spark, data_dir), scratch_folder(spark, "payments")
-    overwrite_parquet(export.raw(PAYMENTS), folder)
-    return overwrite_parquet(export.silver(PAYMENTS), folder)
+def payments_as_parquet(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Overwrite a Parquet folder with the cleaned payments."""
+    return overwrite_parquet(Export(spark, data_dir).silver(PAYMENTS), folder or scratch_folder(spark, "payments"))
 
 
-def orders_through_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the views while the orders table is empty, fill it, and read the orders through their view."""
-    warehouse = Warehouse.scratch(spark)
+def orders_through_view(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the views, reload the orders table under them, and read the orders through their view."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.create_typed_tables(SOURCE_TABLES, limit_widths=False)
     publish_views(warehouse)
-    Export(spark, data_dir).silver(ORDERS).write.insertInto(warehouse.typed_table(ORDERS))
+    Export(spark, data_dir).silver(ORDERS).write.insertInto(warehouse.typed_table(ORDERS), overwrite=True)
     return warehouse.model("int_orders_enriched")
 
 
-def replaced_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the staged products as a catalog table, then replace it with the product dimension."""
-    warehouse, models = Warehouse.scratch(spark), Models(Export(spark, data_dir))
-    warehouse.store_table("dim_products", models["stg_products"])
-    return warehouse.store_table("dim_products", models["dim_products"])
+def model_as_table(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, model: str = "dim_products"
+) -> DataFrame:
+    """Store any model, even a view, as the catalog table ``<model>_copy``, which later builds leave as it is."""
+    rows = Models(open_shop(spark, data_dir))[model]
+    return (warehouse or Warehouse.scratch(spark)).store_table(f"{model}_copy", rows)
