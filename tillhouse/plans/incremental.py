@@ -16,7 +16,7 @@ from tillhouse.operators.cleaning import candidates
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.joins import lookup, matching
 from tillhouse.plans.dimensions import status_dimension
-from tillhouse.plans.facts import order_keys
+from tillhouse.plans.facts import ORDER_DATE_KEYS, order_keys
 from tillhouse.plans.marts import restore_catalog
 from tillhouse.plans.star import ORDER_KEYS, Models
 from tillhouse.runtime import materialize, run_steps_together, scratch_folder
@@ -33,6 +33,9 @@ RECENCY = ("changed_at", "change_id")
 
 _STORED_ORDER_COLUMNS = [*ORDERS.columns, "change_id", "changed_at"]
 
+# The columns of the fact that come from the order, and so the only ones that an order change can alter.
+_ORDER_KEY_COLUMNS = ["customer_key", "order_status_key", *ORDER_DATE_KEYS]
+
 
 class OrderStore:
     """Cleaned orders, each with the ``change_id`` and ``changed_at`` of the last change applied to it."""
@@ -122,13 +125,14 @@ class SalesFactStore:
 
         statuses = status_dimension(orders.table.read(current_orders))
         unseen_orders = orders.table.read(current_orders, present.keys() - settled_months)
-        changed = unseen_orders.where(F.col("change_id").isNotNull())
-        fresh_keys = materialize(order_keys(changed, customers, statuses), "fresh-keys")
+        changed = order_keys(unseen_orders.where(F.col("change_id").isNotNull()), customers, statuses)
+        fresh_keys = materialize(changed.select("order_id", F.struct(*_ORDER_KEY_COLUMNS).alias("fresh")), "fresh-keys")
         # An item lies in the month that its order had before, or under "unknown" if the order was missing.
         suspect_months = (stored.parts.keys() - settled_months) | {UNKNOWN_MONTH}
         months = _months_with_stale_keys(self.table.read(stored, suspect_months), fresh_keys)
 
-        renumbering = _renumbering(self.statuses(), statuses)
+        # Stored, its size is known before the join, so the fact is not shuffled by its handful of statuses.
+        renumbering = materialize(_renumbering(self.statuses(), statuses), "renumbering")
         if not renumbering.isEmpty():
             renumbered = matching(self.table.read(stored), renumbering, ["order_status_key"])
             months |= _months_in(renumbered, _fact_month())
@@ -204,26 +208,17 @@ def _renumbering(old_statuses: DataFrame, new_statuses: DataFrame) -> DataFrame:
     return both.where(F.col("order_status_key") != F.col("new_key")).drop("order_status")
 
 
-def _key_columns(fresh_keys: DataFrame) -> list[str]:
-    return [name for name in fresh_keys.columns if name != "order_id"]
-
-
-def _beside_fresh_keys(fact: DataFrame, fresh_keys: DataFrame, how: str) -> DataFrame:
-    """Add the struct ``fresh``: the keys that a row's order has now, or null if the order did not change."""
-    packed = fresh_keys.select("order_id", F.struct(*_key_columns(fresh_keys)).alias("fresh"))
-    return lookup(fact, packed, "order_id", how)
-
-
 def _months_with_stale_keys(fact: DataFrame, fresh_keys: DataFrame) -> set[str]:
     """The months that hold a row whose order has other keys now, and the months that those rows move to."""
-    stale = _beside_fresh_keys(fact, fresh_keys, "inner").where(F.struct(*_key_columns(fresh_keys)) != F.col("fresh"))
-    return _months_in(stale, _fact_month(), _month_label(F.col("fresh.purchase_date_key")))
+    stored_keys = fact.select("order_id", F.struct(*_ORDER_KEY_COLUMNS).alias("stored")).distinct()
+    stale = stored_keys.join(fresh_keys, "order_id").where(F.col("stored") != F.col("fresh"))
+    return _months_in(stale, *(_month_label(F.col(keys)["purchase_date_key"]) for keys in ("stored", "fresh")))
 
 
 def _with_fresh_keys(fact: DataFrame, fresh_keys: DataFrame) -> DataFrame:
     fresh = F.col("fresh")
-    keys = {name: F.when(fresh.isNull(), F.col(name)).otherwise(fresh[name]) for name in _key_columns(fresh_keys)}
-    return _beside_fresh_keys(fact, fresh_keys, "left").withColumns(keys).drop("fresh")
+    keys = {name: F.when(fresh.isNull(), F.col(name)).otherwise(fresh[name]) for name in _ORDER_KEY_COLUMNS}
+    return lookup(fact, fresh_keys, "order_id").withColumns(keys).drop("fresh")
 
 
 def _month_label(day_key: Column) -> Column:

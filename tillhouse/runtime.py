@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -22,8 +21,17 @@ Result = TypeVar("Result")
 # How many Spark jobs one step submits at a time. A step has about one job per source table.
 CONCURRENT_JOBS = 8
 
-SESSION_SETTINGS = {
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One daily run generates several hundred classes, and the default cache of 100 would compile many twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -34,36 +42,34 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One daily run generates several hundred classes, and the default cache of 100 would compile many twice.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression doubles the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# No other process can have made a folder of this name, so removing it can harm nobody.
+_OWN_SCRATCH = f"tillhouse-{uuid.uuid4().hex}"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session with the settings that suit these jobs. Without ``master``, ``spark-submit`` decides.
 
     The settings only affect speed. Every job gives the same result in a session that was opened elsewhere.
     """
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SESSION_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tillhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if not chosen.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach and that lasts until the application ends."""
-    return f"{_session_folder(spark, _checkpoint_folder(spark))}/{label}-{uuid.uuid4().hex}"
-
-
-@cache
-def _session_folder(spark: SparkSession, checkpoint_folder: str) -> str:
-    """Create a uniquely named folder for this session's scratch, which Hadoop removes when the JVM exits."""
-    file_system, path = files.resolve(spark, f"{checkpoint_folder}/tillhouse-{uuid.uuid4().hex}")
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    file_system, own_folder = files.resolve(spark, f"{_checkpoint_folder(spark)}/{_OWN_SCRATCH}")
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return f"{file_system.makeQualified(own_folder)}/{label}-{uuid.uuid4().hex}"
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
