@@ -96,9 +96,10 @@ def test_order_status(spark, feed, tmp_path):
 
 
 def test_order_activity(spark, feed, tmp_path):
-    far_ahead, first = datetime(2099, 1, 1), change(1, "o1", "Created", january(1, 5), january(2))
+    long_ago, far_ahead = datetime(1969, 1, 1), datetime(2099, 1, 1)
+    first = change(1, "o1", "Created", january(1, 5), january(2))
     waves = [
-        [first, change(2, "o2", None, far_ahead, january(2))],
+        [change(0, "o0", "created", long_ago, long_ago), first, change(2, "o2", None, far_ahead, january(2))],
         [first, change(3, "o3", "created", january(1, 9), january(4, 9))],
         [
             change(4, "o4", "created", january(1, 9), january(4, 9) + timedelta(seconds=1)),
@@ -109,6 +110,7 @@ def test_order_activity(spark, feed, tmp_path):
     assert_rows(
         feed(OrderActivity(spark, f"{tmp_path}/job"), order_changes=waves),
         [
+            (long_ago, "created", 1, long_ago),
             (january(1), "created", 2, january(1, 9)),
             (january(20), "created", 1, january(20)),
             (far_ahead, None, 1, far_ahead),

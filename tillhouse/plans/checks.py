@@ -64,6 +64,7 @@ def quality_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for gaps that pass the daily checks but distort reports, such as sales without a product key."""
     models = built_models(open_shop(spark, data_dir))
+    models.share("dim_customers", "dim_products", "dim_sellers")
     models["current_customers"] = models["dim_customers"].where(F.col("is_current"))
     return check_models(models, constraints.ADVISORY_CHECKS)
 

@@ -28,19 +28,23 @@ class Models:
         self.shop = shop
         self.calendar = calendar
         self._defined: dict[str, DataFrame] = {}
+        self._assigned: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._assigned:
+            return self._assigned[name]
         if name not in self._defined:
             self._defined[name] = self._define(name)
         return self._defined[name]
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
-        self._defined[name] = rows
+        self._assigned[name] = rows
 
     def share(self, *names: str) -> None:
-        """Compute these models, in order, into scratch space, because several others are about to read them."""
+        """Compute these models into scratch space, unless they have a copy, because several others will read them."""
         for name in names:
-            self[name] = materialize(self[name], name)
+            if name not in self._assigned:
+                self[name] = materialize(self[name], name)
 
     def for_storage(self, name: str) -> DataFrame:
         """A model's rows in the order in which they are best stored.
@@ -78,10 +82,11 @@ class Models:
 
     def _view(self, name: str) -> DataFrame:
         if name in STAGING:
-            # The other views join these in plain SQL, which must be as free to split a hot key as ``lookup`` is.
-            return forget_partitioning(self.shop.silver(STAGING[name]), STAGING[name].key)
+            return self.shop.silver(STAGING[name])
         view = INTERMEDIATE[name]
-        return self.shop.spark.sql(view.query, **{model: self[model] for model in view.reads})
+        # A view joins these on their first column in plain SQL, which must be as free to split a hot key as a lookup.
+        inputs = {model: forget_partitioning(self[model], self[model].columns[:1]) for model in view.reads}
+        return self.shop.spark.sql(view.query, **inputs)
 
     def _without_lineage(self, table: TableSpec) -> DataFrame:
         return self.shop.silver(table, *table.columns)

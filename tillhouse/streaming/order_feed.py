@@ -64,8 +64,8 @@ class OrderActivity(StreamJob):
     def transform(self, *streams: DataFrame) -> DataFrame:
         (raw_changes,) = streams
         timely = _cleaned(raw_changes.where(~_is_late()), "order_status", RUN_TIME)
-        # A watermark needs a time with a zone. Going through seconds keeps the session's zone out of it.
-        loaded_at = F.timestamp_seconds(epoch_seconds(RUN_TIME)).alias("loaded_at")
+        # A watermark needs a time with a zone, after the start of 1970. Seconds keep the session's zone out of it.
+        loaded_at = F.timestamp_seconds(F.greatest(epoch_seconds(RUN_TIME), F.lit(1))).alias("loaded_at")
         changes = timely.select("change_id", "changed_at", "order_status", loaded_at)
         return first_arrivals(changes.withWatermark("loaded_at", ALLOWED_LATENESS)).select(
             day_of("changed_at").cast("timestamp_ntz").alias("window_start"),
