@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -60,6 +61,7 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open DuckDB with an export's tables as views."""
     connection = duckdb.connect()

@@ -11,6 +11,7 @@ from tests.support import assert_rows, write_rows
 from tillhouse.cli import CHECKS_FAILED, FAILURE, SUCCESS, main
 from tillhouse.plans import marts
 from tillhouse.plans.daily import DailyRun, IncompleteDelivery
+from tillhouse.plans.incremental import SalesFactStore
 from tillhouse.sources.history_store import RefusedExtract
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import SOURCE_TABLES, file_name
@@ -93,6 +94,10 @@ def test_the_stages_run_as_separate_commands(spark, tmp_path, place, warehouse,
     change = (1, "o2", "c2", "approved", NOON, None, None, None, None, TUESDAY, TUESDAY)
     write_rows(tmp_path / "changes/0.parquet", "order_changes", [change])
     assert run_command("merge-changes", table=tmp_path / "changes", **place) == SUCCESS
+    live_sales = SalesFactStore(spark, f"{warehouse.live_root}/sales").read()
+    assert_rows(live_sales.select("order_id", "order_status_key"), [("o1", 2), ("o2", 1)])
+    assert run_command("snapshot", warehouse=root, run_time=TUESDAY) == SUCCESS
+    assert run_command("merge-changes", table=tmp_path / "changes", **place) == FAILURE
 
     def fail_on_facts(rows, folder, write=marts.overwrite_parquet):
         if "fct_" in folder:

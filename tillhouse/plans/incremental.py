@@ -17,7 +17,7 @@ from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.joins import lookup, matching
 from tillhouse.plans.dimensions import status_dimension
 from tillhouse.plans.facts import ORDER_DATE_KEYS, order_keys
-from tillhouse.plans.marts import restore_catalog
+from tillhouse.plans.marts import latest_build, restore_catalog
 from tillhouse.plans.star import ORDER_KEYS, Models
 from tillhouse.runtime import materialize, run_steps_together, scratch_folder
 from tillhouse.sources.shop import Export
@@ -158,14 +158,16 @@ class SalesFactStore:
 
 def apply_order_changes(warehouse: Warehouse, raw_changes: DataFrame) -> tuple[OrderStore, SalesFactStore]:
     """Apply changes to a warehouse's live orders and live sales fact, which start over after every daily run."""
+    build = latest_build(warehouse)
+    if build is None or build.run_ts != warehouse.history.last_run():
+        raise RuntimeError("The latest run has not been built yet. Finish it before merging changes.")
+    restore_catalog(warehouse)
     orders = OrderStore(warehouse.spark, f"{warehouse.live_root}/orders")
     sales = SalesFactStore(warehouse.spark, f"{warehouse.live_root}/sales")
-    restore_catalog(warehouse)
-    last_run = warehouse.history.last_run()
-    if orders.exported_at() != last_run:
+    if orders.exported_at() != build.run_ts:
         # The orders go last, because their export time is what marks the reset as done.
         sales.reset(warehouse.model("fct_order_items"), warehouse.model("dim_order_status"))
-        orders.reset(warehouse.model("stg_orders"), last_run)
+        orders.reset(warehouse.model("stg_orders"), build.run_ts)
     orders.merge(raw_changes)
     sales.update(orders, warehouse.model("dim_customers"))
     return orders, sales

@@ -1,5 +1,8 @@
 """Store the whole star schema in a warehouse as one build."""
 
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +28,15 @@ MAIN_MEASURES = {
 _BUILD_FOLDERS = ("build-even", "build-odd")
 
 
+@dataclass(frozen=True)
+class Build:
+    """A finished build: its folder, the last run in the history that it read, and the schemas of its tables."""
+
+    folder: str
+    run_ts: datetime
+    schemas: dict[str, StructType]
+
+
 def rebuild_marts(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> None:
     """Publish the views, and replace all dimensions and facts from the typed tables and the stored history.
 
@@ -46,7 +58,7 @@ def rebuild_marts(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> None:
     run_together(warehouse.spark, store, FACTS)
 
     schemas = {name: models[name].schema.jsonValue() for name in DIMENSIONS + FACTS}
-    builds.add(number, {"folder": folder, "schemas": schemas})
+    builds.add(number, {"folder": folder, "run_ts": warehouse.history.last_run().isoformat(), "schemas": schemas})
     _publish_latest_build(warehouse)
 
 
@@ -57,12 +69,26 @@ def restore_catalog(warehouse: Warehouse) -> None:
     _publish_latest_build(warehouse)
 
 
+def latest_build(warehouse: Warehouse) -> Build | None:
+    """The latest finished build, or None before the first."""
+    builds = _build_log(warehouse)
+    number = builds.last_number()
+    if not number:
+        return None
+    record = builds.read(number)
+    return Build(
+        folder=f"{warehouse.analytics_root}/{record['folder']}",
+        run_ts=datetime.fromisoformat(record["run_ts"]),
+        schemas={name: StructType.fromJson(schema) for name, schema in record["schemas"].items()},
+    )
+
+
 def built_models(shop: Shop) -> Models:
     """A shop's models, in which dimensions and facts are read from its warehouse's latest build if there is one."""
     models = Models(shop)
-    if isinstance(shop, Loaded):
-        for name, (folder, schema) in _latest_build(shop.warehouse).items():
-            models[name] = shop.spark.read.schema(schema).parquet(folder)
+    if isinstance(shop, Loaded) and (build := latest_build(shop.warehouse)):
+        for name, schema in build.schemas.items():
+            models[name] = shop.spark.read.schema(schema).parquet(f"{build.folder}/{name}")
     return models
 
 
@@ -117,19 +143,7 @@ def _build_log(warehouse: Warehouse) -> CommitLog:
     return CommitLog(warehouse.spark, f"{warehouse.analytics_root}/builds")
 
 
-def _latest_build(warehouse: Warehouse) -> dict[str, tuple[str, StructType]]:
-    """The folder and schema of each table of the latest finished build. Empty before the first."""
-    builds = _build_log(warehouse)
-    number = builds.last_number()
-    if not number:
-        return {}
-    build = builds.read(number)
-    return {
-        name: (f"{warehouse.analytics_root}/{build['folder']}/{name}", StructType.fromJson(schema))
-        for name, schema in build["schemas"].items()
-    }
-
-
 def _publish_latest_build(warehouse: Warehouse) -> None:
-    for name, (folder, schema) in _latest_build(warehouse).items():
-        warehouse.publish_table(name, folder, schema)
+    if build := latest_build(warehouse):
+        for name, schema in build.schemas.items():
+            warehouse.publish_table(name, f"{build.folder}/{name}", schema)
