@@ -12,6 +12,8 @@ from tillhouse.cli import CHECKS_FAILED, FAILURE, SUCCESS, main
 from tillhouse.plans import marts
 from tillhouse.plans.daily import DailyRun, IncompleteDelivery
 from tillhouse.plans.incremental import SalesFactStore
+from tillhouse.plans.models import dim_customers
+from tillhouse.reports.source_audit import check_unique
 from tillhouse.sources.history_store import RefusedExtract
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import SOURCE_TABLES, file_name
@@ -68,6 +70,9 @@ def test_two_days_keep_history_and_report_failed_checks(spark, tmp_path, place,
         warehouse.model("dim_customers").select("customer_id", "customer_city", "effective_date", "end_date"),
         [("c1", "old port", MONDAY, TUESDAY), ("c1", "new town", TUESDAY, None), ("c2", "old port", MONDAY, TUESDAY)],
     )
+    assert_rows(spark.table(f"{warehouse.snapshots}.customers_snapshot"), warehouse.history.read().collect())
+    loaded = DailyRun(warehouse, tuesday, TUESDAY).reports()["load"]["tables"]
+    assert loaded[0] == {"table_name": "stg_customers_raw", "loaded_rows": 1, "rejected_rows": 0}
 
     written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
     failed = DailyRun(warehouse, tuesday, TUESDAY).run().where("NOT passed").drop("passed")
@@ -110,6 +115,13 @@ def test_the_stages_run_as_separate_commands(spark, tmp_path, place, warehouse,
     assert_rows(warehouse.model("dim_order_status"), [(1, "delivered"), (2, "shipped")])
 
 
+def test_queries_run_on_source_files_once_they_are_stored_as_parquet(spark, tmp_path):
+    source, export = deliver(tmp_path / "source", sellers=["s1", " s1 ,x"]), str(tmp_path / "export")
+    assert run_command("to-parquet", source=source, output=export) == SUCCESS
+    assert_rows(check_unique(spark, export), [("raw_sellers", "seller_id", "s1", 2, 2)])
+    assert_rows(dim_customers(spark, export).select("customer_id", "is_current"), [("c1", True), ("c2", True)])
+
+
 def test_cleaning_stops_at_the_first_failing_table(spark, tmp_path):
     (tmp_path / "bronze/customers").mkdir(parents=True)
     (tmp_path / "bronze/customers/0.csv").write_text("customer_id\nc1\n")
@@ -158,3 +170,4 @@ def test_a_stage_is_retried_twice_and_finished_stages_are_not_redone(spark, ware
     assert calls == ["land", "clean", *["load"] * 3, "snapshot", *["build"] * 3]
     replace(run, warehouse=Warehouse.scratch(spark, warehouse.root)).run()
     assert calls[9:] == ["build", "build", "check", "verdicts"]
+    assert [report["attempts"] for report in run.reports().values()] == [1, 1, 3, 1, 2, 1]

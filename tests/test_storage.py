@@ -55,7 +55,8 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.commit(None, rows(spark))
-    assert (table.read().columns, table.read().count()) == (["key", "value"], 0)
+    for empty in (table.read(), spark.sql(table.query())):
+        assert (empty.dtypes, empty.count()) == ([("key", "string"), ("value", "bigint")], 0)
 
 
 def test_batches_count_once_and_parts_stay_few(spark, tmp_path):

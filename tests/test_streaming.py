@@ -15,6 +15,7 @@ from tillhouse.streaming.alerts import LateDeliveryAlerts
 from tillhouse.streaming.customers import CustomerHistory
 from tillhouse.streaming.items import DailyRevenue, SilverItems
 from tillhouse.streaming.order_feed import FeedMonitor, OrderActivity, OrderStatus
+from tillhouse.tables import ITEMS
 
 ODD = odd_tables(seed=1)
 
@@ -60,6 +61,17 @@ def test_silver_items(spark, odd_export, feed, tmp_path):
     assert_rows(result, ask(odd_export, expected))
 
 
+def test_csv_files_are_read_by_their_declared_header_and_no_other(spark, tmp_path):
+    job, inbox = SilverItems(spark, f"{tmp_path}/job"), tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "0.csv").write_text(",".join(ITEMS.columns) + '\n"o ""1""",1,p,s,,2.50\n')
+    job.start(str(inbox), file_format="csv").awaitTermination()
+    (inbox / "1.csv").write_text(",".join(reversed(ITEMS.columns)) + "\n1,1,,s,p,1,o2\n")
+    with pytest.raises(StreamingQueryException, match="CSV header does not conform"):
+        job.start(str(inbox), file_format="csv").awaitTermination()
+    assert_rows(job.result(), [('o "1"', 1, "p", "s", None, Decimal("2.5"), None)])
+
+
 def test_daily_revenue(spark, odd_export, feed, tmp_path):
     job = DailyRevenue(spark, f"{tmp_path}/job", Export(spark, odd_export))
     totals = "SELECT purchase_date, product_category_name_english, count(*), sum(price), sum(freight_value)"

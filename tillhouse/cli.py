@@ -21,12 +21,13 @@ from tillhouse.reports.star_sales import sales_by_attributes
 from tillhouse.runtime import build_session, materialize
 from tillhouse.sources import landing
 from tillhouse.sources.database import Database
-from tillhouse.sources.shop import Loaded, open_shop
+from tillhouse.sources.shop import Loaded, export_from_csv, open_shop
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.alerts import LateDeliveryAlerts
 from tillhouse.streaming.customers import CustomerHistory
 from tillhouse.streaming.items import DailyRevenue, SilverItems
+from tillhouse.streaming.jobs import FILE_FORMATS
 from tillhouse.streaming.order_feed import FeedMonitor, OrderActivity, OrderStatus
 from tillhouse.tables import CALENDAR, CUSTOMER_EXTRACTS_SCHEMA, CUSTOMERS, ORDER_CHANGES_SCHEMA, SOURCE_LINES_SCHEMA
 
@@ -75,7 +76,8 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> int:
         retry_delay=timedelta(seconds=args.retry_seconds),
     )
     verdicts = run.run()
-    _show(run.summary())
+    if args.summary:
+        _show(run.summary())
     return _report_checks(verdicts)
 
 
@@ -103,20 +105,24 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the customer history from a Parquet table of earlier extracts."""
     extracts = spark.read.schema(CUSTOMER_EXTRACTS_SCHEMA).parquet(args.table)
-    customer_history.backfill(_warehouse(spark, args).history, extracts)
+    warehouse = _warehouse(spark, args)
+    customer_history.backfill(warehouse.history, extracts)
+    warehouse.publish_history()
 
 
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the loaded customers into the history."""
     warehouse = _warehouse(spark, args)
     warehouse.history.apply(Loaded(warehouse).silver(CUSTOMERS), args.run_time)
+    warehouse.publish_history()
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the views and replace the dimensions and facts."""
     warehouse = _warehouse(spark, args)
     rebuild_marts(warehouse, tuple(args.calendar))
-    _show(summarize_marts(warehouse))
+    if args.summary:
+        _show(summarize_marts(warehouse))
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -138,6 +144,11 @@ def merge_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     apply_order_changes(_warehouse(spark, args), spark.read.schema(ORDER_CHANGES_SCHEMA).parquet(args.table))
 
 
+def to_parquet(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the source CSV files as raw Parquet tables, for the queries that read raw rows."""
+    export_from_csv(spark, args.source, args.output, args.multi_line)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, model or other query, and show its first rows or store all of them."""
     _deliver(find_queries()[args.name](spark, args.data), args.output)
@@ -149,14 +160,15 @@ def sales(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job on the Parquet files arriving in its inboxes, resuming from its saved progress."""
+    """Run a streaming job on the files arriving in its inboxes, resuming from its saved progress."""
     if args.job in STREAMS:
         job = STREAMS[args.job](spark, args.root)
     elif args.data:
         job = STREAMS_WITH_SHOP[args.job](spark, args.root, open_shop(spark, args.data))
     else:
         raise ValueError(f"{args.job} looks rows up in a shop's tables, so it needs --data.")
-    job.start(*args.inbox, every=args.every, files_per_batch=args.files_per_batch).awaitTermination()
+    running = job.start(*args.inbox, file_format=args.format, every=args.every, files_per_batch=args.files_per_batch)
+    running.awaitTermination()
     _show(job.result())
 
 
@@ -184,13 +196,14 @@ def build_parser() -> argparse.ArgumentParser:
     output = _option("--output", help="new Parquet folder for the result")
     run_time = _option("--run-time", required=True, type=_run_time, help="such as 2022-01-01T00:00:00")
     multi_line = _option("--multi-line", action="store_true", help="let quoted fields hold line breaks")
+    summary = _option("--summary", action="store_true", help="scan the built tables and show their counts")
     calendar = _option(
         "--calendar", type=date.fromisoformat, nargs=2, default=CALENDAR, help="first day, and day after the last"
     )
     warehouse = _option("--warehouse", required=True, help="root folder of the warehouse")
     warehouse.add_argument("--prefix", default="", help="put before the catalog namespaces 'staging' and 'analytics'")
 
-    own = add(daily, source, warehouse, run_time, calendar, multi_line)
+    own = add(daily, source, warehouse, run_time, calendar, multi_line, summary)
     own.add_argument("--retry-seconds", type=int, default=300, help="wait before retrying a failed stage")
 
     own = add(land, source, bronze)
@@ -205,7 +218,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(load, warehouse)
     add(backfill, warehouse, table)
     add(snapshot, warehouse, run_time)
-    add(build, warehouse, calendar)
+    add(build, warehouse, calendar, summary)
     add(check, warehouse)
 
     own = add(export, warehouse)
@@ -215,6 +228,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(merge_changes, warehouse, table)
 
+    own = add(to_parquet, source, multi_line)
+    own.add_argument("--output", required=True, help="new folder for the raw tables")
+
     own = add(query, data, output)
     own.add_argument("--name", required=True, choices=list(find_queries()), metavar="NAME", help="one of: %(choices)s")
 
@@ -224,6 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
     own = add(stream)
     own.add_argument("--job", required=True, choices=[*STREAMS, *STREAMS_WITH_SHOP])
     own.add_argument("--inbox", required=True, nargs="+", help="one folder per input of the job")
+    own.add_argument("--format", default="parquet", choices=list(FILE_FORMATS), help="of the arriving files")
     own.add_argument("--root", required=True, help="folder for the job's result and saved progress")
     own.add_argument("--data", help="a warehouse root or a folder of raw Parquet tables to look rows up in")
     own.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")

@@ -1,12 +1,14 @@
 """The daily job: from a folder of CSV files to a checked star schema with customer history."""
 
+import json
 import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import time_label
@@ -25,6 +27,9 @@ from tillhouse.tables import CALENDAR, CUSTOMERS
 
 logger = logging.getLogger(__name__)
 
+# A stage may return counts, one row per source table, which are kept with the run.
+Stage = Callable[[], DataFrame | None]
+
 
 class IncompleteDelivery(RuntimeError):
     """A source file is missing or has no bytes. Going on would empty its table, or close every customer."""
@@ -34,8 +39,8 @@ class IncompleteDelivery(RuntimeError):
 class DailyRun:
     """One run of the job, identified by its time.
 
-    Each finished stage leaves a marker in storage. Starting the same run again, from any process, resumes at
-    the first stage without one, and a finished run changes nothing.
+    Each finished stage leaves a small report in storage. Starting the same run again, from any process, resumes
+    at the first stage without one, and a finished run changes nothing.
     """
 
     warehouse: Warehouse
@@ -52,37 +57,33 @@ class DailyRun:
         A stage that still fails after its retries raises, and no later stage starts. Failed checks do not
         raise: the build stands, and the caller decides what they mean.
         """
-        finished = set(files.child_names(self.warehouse.spark, self._folder))
-        stages = (self.land, self.clean, self.load, self.snapshot, self.build, self.check)
-        pending = [stage for stage in stages if f"{stage.__name__}.done" not in finished]
+        finished = self.reports()
+        pending = [stage for stage in self._stages if stage.__name__ not in finished]
         if pending:
             self._require_latest_run()
         if self.build not in pending:
             restore_catalog(self.warehouse)
         for stage in pending:
-            self._with_retries(stage)
-            files.publish_text(self.warehouse.spark, f"{self._folder}/{stage.__name__}.done", "")
+            report = self._with_retries(stage)
+            files.publish_text(self._spark, self._report_file(stage), json.dumps(report, indent=2))
         return self.verdicts()
 
-    def land(self) -> None:
+    def land(self) -> DataFrame:
         """Copy the source files into bronze, as a delivery named after the run."""
-        piece_bytes = None if self.multi_line else PIECE_BYTES
-        landed = land_files(
-            self.warehouse.spark, self.source_dir, self.warehouse.bronze_root, self._label, piece_bytes=piece_bytes
-        )
-        if faults := [f"{row.table_name} is {row.status}" for row in landed.collect() if row.status != LANDED]:
+        bronze_root, piece_bytes = self.warehouse.bronze_root, None if self.multi_line else PIECE_BYTES
+        statuses = land_files(self._spark, self.source_dir, bronze_root, self._label, piece_bytes=piece_bytes)
+        if faults := [f"{row.table_name} is {row.status}" for row in statuses.collect() if row.status != LANDED]:
             raise IncompleteDelivery(f"In {self.source_dir}, {' and '.join(faults)}.")
+        return statuses
 
-    def clean(self) -> None:
+    def clean(self) -> DataFrame:
         """Replace the silver tables from this run's delivery."""
-        warehouse = self.warehouse
-        refresh_silver(
-            warehouse.spark, warehouse.bronze_root, warehouse.silver_root, self.run_ts, self._label, self.multi_line
-        )
+        bronze_root, silver_root = self.warehouse.bronze_root, self.warehouse.silver_root
+        return refresh_silver(self._spark, bronze_root, silver_root, self.run_ts, self._label, self.multi_line)
 
-    def load(self) -> None:
+    def load(self) -> DataFrame:
         """Reload the typed tables."""
-        load_typed_tables(self.warehouse)
+        return load_typed_tables(self.warehouse)
 
     def snapshot(self) -> None:
         """Merge the loaded customers into the history."""
@@ -96,9 +97,17 @@ class DailyRun:
         """Evaluate all checks and keep their verdicts with the run."""
         overwrite_parquet(check_warehouse(self.warehouse), f"{self._folder}/checks")
 
+    def reports(self) -> dict[str, dict[str, Any]]:
+        """For each finished stage, its ``attempts``, the ``seconds`` of the last one, and its counts of ``tables``."""
+        return {
+            stage.__name__: json.loads(files.read_text(self._spark, self._report_file(stage)))
+            for stage in self._stages
+            if files.exists(self._spark, self._report_file(stage))
+        }
+
     def verdicts(self) -> DataFrame:
         """The stored verdicts of a finished run."""
-        return self.warehouse.spark.read.parquet(f"{self._folder}/checks")
+        return self._spark.read.parquet(f"{self._folder}/checks")
 
     def summary(self) -> DataFrame:
         """Summarize the stored dimensions and facts, each with the number of its checks that failed."""
@@ -106,6 +115,14 @@ class DailyRun:
         failures = self.verdicts().groupBy(F.col("model").alias("table_name")).agg(failed)
         return summarize_marts(self.warehouse).join(failures, "table_name", "left")
 
+    @property
+    def _stages(self) -> tuple[Stage, ...]:
+        return self.land, self.clean, self.load, self.snapshot, self.build, self.check
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.warehouse.spark
+
     @property
     def _label(self) -> str:
         return time_label(self.run_ts)
@@ -114,23 +131,29 @@ class DailyRun:
     def _folder(self) -> str:
         return f"{self.warehouse.runs_root}/{self._label}"
 
+    def _report_file(self, stage: Stage) -> str:
+        return f"{self._folder}/{stage.__name__}.json"
+
     def _require_latest_run(self) -> None:
         """Refuse to go on once a later run has begun, since silver and the typed tables may hold its rows."""
-        begun = files.child_names(self.warehouse.spark, self.warehouse.runs_root)
+        begun = files.child_names(self._spark, self.warehouse.runs_root)
         if last_snapshot := self.warehouse.history.last_run():
             begun.append(time_label(last_snapshot))
         if later := [label for label in begun if label > self._label]:
             raise RefusedExtract(f"The warehouse has already begun the run {max(later)}; {self._label} is older.")
 
-    def _with_retries(self, stage: Callable[[], None]) -> None:
-        attempts = self.retries + 1
-        for attempt in range(1, attempts + 1):
-            logger.info("Run %s: %s, attempt %d of %d", self._label, stage.__name__, attempt, attempts)
+    def _with_retries(self, stage: Stage) -> dict[str, Any]:
+        for attempt in range(1, self.retries + 1):
             try:
-                stage()
-                return
+                return self._attempt(stage, attempt)
             except Exception:
-                if attempt == attempts:
-                    raise
                 logger.warning("%s failed; trying again in %s", stage.__name__, self.retry_delay, exc_info=True)
                 time.sleep(self.retry_delay.total_seconds())
+        return self._attempt(stage, self.retries + 1)
+
+    def _attempt(self, stage: Stage, attempt: int) -> dict[str, Any]:
+        logger.info("Run %s: %s, attempt %d of %d", self._label, stage.__name__, attempt, self.retries + 1)
+        started = time.monotonic()
+        counts = stage()
+        tables = [] if counts is None else [row.asDict() for row in counts.collect()]
+        return {"attempts": attempt, "seconds": round(time.monotonic() - started, 1), "tables": tables}

@@ -63,9 +63,10 @@ def rebuild_marts(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> None:
 
 
 def restore_catalog(warehouse: Warehouse) -> None:
-    """Register the typed tables, the views and the latest build in this session's catalog, from storage alone."""
+    """Register the typed tables, the views, the history and the latest build in the catalog, from storage alone."""
     warehouse.create_typed_tables(SOURCE_TABLES)
     publish_views(warehouse)
+    warehouse.publish_history()
     _publish_latest_build(warehouse)
 
 

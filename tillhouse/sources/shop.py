@@ -12,8 +12,9 @@ from tillhouse.operators.dedup import keep_least
 from tillhouse.operators.history import RUN, number_runs, versions_over_runs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.specs import RUN_TIME, SOURCE_FILE, TableSpec
-from tillhouse.runtime import local_table
+from tillhouse.runtime import local_table, run_together
 from tillhouse.sources import files
+from tillhouse.sources.csv_files import read_csv_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     CATEGORY,
@@ -24,7 +25,9 @@ from tillhouse.tables import (
     ORDER_CHANGES_SCHEMA,
     PRODUCTS,
     SOURCE_LINES_SCHEMA,
+    SOURCE_TABLES,
     TRANSLATIONS,
+    file_name,
     raw_name,
 )
 
@@ -128,6 +131,21 @@ def open_shop(spark: SparkSession, data_dir: str) -> Shop:
     return Loaded(warehouse) if files.exists(spark, warehouse.staging_root) else Export(spark, data_dir)
 
 
+def export_from_csv(spark: SparkSession, source_dir: str, data_dir: str, multi_line: bool = False) -> Export:
+    """Store a folder of source CSV files, values unchanged, as the raw tables of a new export without earlier runs.
+
+    The text is parsed once, and every audit or trial build after that reads only the columns it needs.
+    """
+
+    def store(table: TableSpec) -> None:
+        rows = read_csv_folder(spark, f"{source_dir}/{file_name(table)}", multi_line, columns_if_empty=table.columns)
+        rows.drop(SOURCE_FILE).write.parquet(f"{data_dir}/{raw_name(table)}.parquet")
+
+    run_together(spark, store, SOURCE_TABLES)
+    local_table(spark, [], CUSTOMER_EXTRACTS_SCHEMA).write.parquet(f"{data_dir}/customer_extracts.parquet")
+    return Export(spark, data_dir)
+
+
 def clean_extracts(extracts: DataFrame) -> DataFrame:
     """Clean raw customer extracts run by run, and name each row's run in ``run_ts``."""
     rows = keep_least(candidates(extracts, CUSTOMERS), [*CUSTOMERS.key, RUN_TIME])

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.names import quoted
 from tillhouse.sources import files
 
 _PART = "part"
@@ -94,6 +95,16 @@ class VersionedTable:
         folders = [f"{self.root}/{folder}" for name, folder in version.parts.items() if parts is None or name in parts]
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
 
+    def query(self) -> str:
+        """SQL that reads the current version, for a catalog view. It does not follow later commits."""
+        version = self.current()
+        if version.parts:
+            folders = self.root + "/{" + ",".join(version.parts.values()) + "}"
+            return f"SELECT * FROM parquet.{quoted(folders)}"
+        fields = StructType.fromJson(version.schema)
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in fields)
+        return f"SELECT {nulls} LIMIT 0"
+
     def commit(
         self,
         base: Version | None,

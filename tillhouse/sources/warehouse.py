@@ -15,10 +15,11 @@ from tillhouse.tables import CUSTOMER_HISTORY, typed_name
 
 
 class Warehouse:
-    """A root folder and two catalog namespaces: ``staging`` for typed tables, ``analytics`` for models.
+    """A root folder and its catalog namespaces.
 
-    Every table is external and lies under the root, so storage alone is enough to restore the catalog.
-    ``prefix`` goes before both namespace names and lets several warehouses share one catalog.
+    ``staging`` holds the typed tables, ``snapshots`` the customer history, and ``analytics`` the models. Every
+    table is external and lies under the root, so storage alone is enough to restore the catalog.
+    ``prefix`` goes before the namespace names and lets several warehouses share one catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -33,6 +34,7 @@ class Warehouse:
         self.live_root = f"{self.root}/live"
         self.history = HistoryStore(spark, f"{self.root}/history/customers", CUSTOMER_HISTORY)
         self.staging = quoted(f"{prefix}staging")
+        self.snapshots = quoted(f"{prefix}snapshots")
         self.analytics = quoted(f"{prefix}analytics")
 
     @classmethod
@@ -41,9 +43,9 @@ class Warehouse:
         return cls(spark, root or scratch_folder(spark, "warehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def create_namespaces(self) -> None:
-        """Create both namespaces if they are absent."""
-        for namespace, folder in ((self.staging, self.staging_root), (self.analytics, self.analytics_root)):
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {sql_text(folder)}")
+        """Create the staging and analytics namespaces if they are absent."""
+        self._create_namespace(self.staging, self.staging_root)
+        self._create_namespace(self.analytics, self.analytics_root)
 
     def create_typed_tables(self, tables: Iterable[TableSpec], limit_widths: bool = True) -> None:
         """Create the namespaces and the typed tables if they are absent."""
@@ -73,6 +75,14 @@ class Warehouse:
         """Define a model as a view, which stores no rows and always shows its sources' current ones."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.model_name(model)} AS {query}")
 
+    def publish_history(self) -> None:
+        """Show the history as it now stands, if there is one, in the view ``snapshots.customers_snapshot``."""
+        if self.history.last_run():
+            # The namespace gets a folder of its own, because dropping a namespace deletes its folder.
+            self._create_namespace(self.snapshots, f"{self.root}/snapshots")
+            view = f"{self.snapshots}.customers_snapshot"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self.history.table.query()}")
+
     def publish_table(self, model: str, folder: str, schema: StructType) -> None:
         """Point a model's name at a finished Parquet folder."""
         name = self.model_name(model)
@@ -90,6 +100,9 @@ class Warehouse:
         self.publish_table(model, folder, overwrite_parquet(rows, folder).schema)
         return self.model(model)
 
+    def _create_namespace(self, name: str, folder: str) -> None:
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {sql_text(folder)}")
+
     def _create_table(self, name: str, columns: str, folder: str) -> None:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {sql_text(folder)}")
 

@@ -11,13 +11,19 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # By default Spark skips a file that was last modified a week before the newest one, which would lose late files.
 _ANY_FILE_AGE = "36500d"
 
+# A stream has one schema, so a CSV file with another header stops the query in place of shifting its values.
+FILE_FORMATS = {"parquet": {}, "csv": {"header": True, "escape": '"', "enforceSchema": False}}
 
-def arriving(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that appear in or under a folder, with a declared schema."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+
+def arriving(
+    spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the files that appear in or under a folder, with a declared schema."""
+    reader = spark.readStream.format(file_format).schema(schema)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, **FILE_FORMATS[file_format])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.load(folder)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -65,6 +71,7 @@ class StreamJob(ABC):
     def start(
         self,
         *folders: str,
+        file_format: str = "parquet",
         every: str | None = None,
         files_per_batch: int | None = None,
         partitions: int | None = None,
@@ -75,7 +82,7 @@ class StreamJob(ABC):
         number at the first start, so choose it for the state that the job will grow to.
         """
         inputs = zip(folders, self.input_schemas, strict=True)
-        streams = [arriving(self.spark, folder, schema, files_per_batch) for folder, schema in inputs]
+        streams = [arriving(self.spark, folder, schema, file_format, files_per_batch) for folder, schema in inputs]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(*streams)
