@@ -60,14 +60,22 @@ def scd2_apply_changes(spark: SparkSession, data_dir: str, run_ts: datetime = EX
 
 
 def scd2_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each time an account vanished from an extract, with its person and when it came back."""
+    """List each time an account vanished from an extract, with its person and when it came back.
+
+    ``deleted_at`` is the first run without the account and ``runs_absent`` the number of runs that it missed. An
+    account whose rows were all dropped by cleaning counts as absent, as it does for the history.
+    """
     extracts, runs = _cleaned_runs(Export(spark, data_dir), ["customer_id", "customer_unique_id"])
     gaps = absences(extracts, runs, CUSTOMER_HISTORY)
     return gaps.select("customer_id", "deleted_at", "customer_unique_id", "returned_at", "runs_absent")
 
 
 def scd2_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what each run did to the accounts. A jump in deletions usually means a truncated extract."""
+    """Count what each run did to the accounts. A jump in deletions usually means a truncated extract.
+
+    Each account in a run is new, has returned after an absence, has changed or is unchanged, and together they are
+    the run's ``open_versions``. ``deleted`` counts those of the run before that it lacks.
+    """
     extracts, runs = _cleaned_runs(Export(spark, data_dir), CUSTOMERS.columns)
     event = F.col("event")
     counted = {
@@ -81,7 +89,11 @@ def scd2_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each order the customer version valid at its purchase, beside the current one that facts point at."""
+    """Give each order the customer version valid at its purchase, beside the current one that facts point at.
+
+    ``match_status`` is 'matched', or says why there is no such version: 'unknown_customer', 'no_purchase_time',
+    'before_history' for a purchase before the first extract that has the account, or 'deleted'.
+    """
     shop = open_shop(spark, data_dir)
     shown = HistorySpec(
         key="customer_id",
@@ -121,7 +133,8 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts that were ever tied to one person, directly or through a chain of relinks of any length.
 
     Most accounts only ever had one person. So each account is anchored to its least person, and the iterative
-    search runs only on the persons that some relinked account connects.
+    search runs only on the persons that some relinked account connects. A blank person ties nothing. A cluster is
+    named after its least account.
     """
     person = F.nullif("customer_unique_id", F.lit("")).alias("person")
     ties = open_shop(spark, data_dir).customer_versions().select("customer_id", person).distinct()

@@ -22,7 +22,11 @@ def source_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_land(spark: SparkSession, data_dir: str, bronze_root: str | None = None) -> DataFrame:
-    """Copy each delivery's usable files unchanged into the bronze folders, and report on all expected files."""
+    """Copy each delivery's usable files unchanged into the bronze folders, and report on all expected files.
+
+    Each expected file is 'landed', with the size of its copy, or 'missing' or 'empty'. A bad file does not stop the
+    others, files with other names are ignored, and landing again replaces the copies.
+    """
     return land_lines(Export(spark, data_dir).source_lines(), bronze_root or scratch_folder(spark, "bronze"))
 
 

@@ -174,7 +174,11 @@ def apply_order_changes(warehouse: Warehouse, raw_changes: DataFrame) -> tuple[O
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, run_ts: datetime = EXPORT_TIME) -> DataFrame:
-    """Store an export's cleaned orders, merge the change feed into them, and return them as stored."""
+    """Store an export's cleaned orders, merge the change feed into them, and return them as stored.
+
+    A new order is inserted and none is deleted. A change from before the export is already reflected in it and is
+    ignored. ``change_id`` and ``changed_at`` are null for orders that no change has touched.
+    """
     export, orders = Export(spark, data_dir, run_ts), OrderStore(spark, scratch_folder(spark, "orders"))
     orders.reset(export.silver(ORDERS, *ORDERS.columns), run_ts)
     orders.merge(export.order_changes())
@@ -182,7 +186,11 @@ def orders_upsert(spark: SparkSession, data_dir: str, run_ts: datetime = EXPORT_
 
 
 def fct_order_items_incremental(spark: SparkSession, data_dir: str, run_ts: datetime = EXPORT_TIME) -> DataFrame:
-    """Store an export's sales fact by month, update it for the change feed, and return it as stored."""
+    """Store an export's sales fact by month, update it for the change feed, and return it as stored.
+
+    The result equals a full rebuild on the changed orders: items move with their order's purchase month, gain keys
+    when a missing order arrives, and follow the new numbering if the set of statuses changes.
+    """
     export = Export(spark, data_dir, run_ts)
     models = Models(export)
     orders = OrderStore(spark, scratch_folder(spark, "orders"))

@@ -70,7 +70,11 @@ def stg_product_category_translation(spark: SparkSession, data_dir: str) -> Data
 
 
 def int_customers_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per account and retained extract, preferring resent rows, with a fingerprint of its attributes."""
+    """One row per account and retained extract, preferring resent rows, with a fingerprint of its attributes.
+
+    Resent rows come in a file whose name sorts later, so the greatest file name wins, and an unknown one before all
+    others. Remaining ties go to the least row.
+    """
     export = Export(spark, data_dir)
     models = Models(export)
     models["stg_customers"] = candidates(export.customer_extracts(), CUSTOMERS)

@@ -36,7 +36,8 @@ def write_silver(raw: DataFrame, table: TableSpec, silver_root: str, run_ts: dat
     """Clean a table and replace its Parquet folder in one pass. Returns the rows read and the stored table."""
     counter = Observation()
     stored = overwrite_parquet(add_lineage(clean(raw, table, counter), run_ts), f"{silver_root}/{table.name}")
-    return counter.get.get("raw_rows") or 0, stored
+    # Spark observes nothing when it finds the input empty, and then counting costs nothing.
+    return counter.get.get("raw_rows") or raw.count(), stored
 
 
 def refresh_silver(
@@ -88,7 +89,10 @@ def silver_order_reviews(spark: SparkSession, data_dir: str, run_ts: datetime =
 
 
 def silver_products(spark: SparkSession, data_dir: str, run_ts: datetime = EXPORT_TIME) -> DataFrame:
-    """One row per product, unless the row chosen for it has a negative measure."""
+    """One row per product, unless the row chosen for it has a negative measure.
+
+    Unlike in the other tables, limits apply after the choice, so a product disappears even if it had a valid row.
+    """
     return Export(spark, data_dir, run_ts).silver(PRODUCTS)
 
 

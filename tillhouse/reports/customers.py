@@ -22,7 +22,11 @@ SKETCH_BITS = 14
 
 
 def customer_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's orders with items, their spend including freight, and their first and last purchase."""
+    """Each person's orders with items, their spend including freight, and their first and last purchase.
+
+    Orders of every status count, over all of a person's current accounts. Items of an unknown order or of a deleted
+    account belong to nobody and are left out. A repeat buyer has more than one order.
+    """
     return _buyers(open_shop(spark, data_dir)).withColumn("is_repeat_buyer", F.col("orders") > 1)
 
 
@@ -53,7 +57,11 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, today: date = EXPORT
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the persons who first bought in each month, the share who ordered in each month since."""
+    """For the persons who first bought in each month, the share who ordered in each month since.
+
+    Months are calendar months, and an order counts with or without items. Everybody is active in their first month,
+    so a cohort's largest count is its size. Orders are reduced to one row per person and month before any window.
+    """
     shop = open_shop(spark, data_dir)
     orders = shop.silver(ORDERS, "customer_id", PURCHASED).dropna()
     active_months = (
@@ -95,7 +103,11 @@ def buyers_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, sketch_folder: str | None = None) -> DataFrame:
-    """Store the monthly buyer sketches, and estimate each category's distinct buyers per period from them."""
+    """Store the monthly buyer sketches, and estimate each category's distinct buyers per period from them.
+
+    Distinct counts do not add up across months, but sketches merge. A person who buys in several months counts once
+    in their year, and estimates are within a few percent. ``items`` is exact.
+    """
     sketches = monthly_buyer_sketches(open_shop(spark, data_dir))
     return buyers_by_period(overwrite_parquet(sketches, sketch_folder or scratch_folder(spark, "buyer-sketches")))
 

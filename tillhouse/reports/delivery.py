@@ -26,7 +26,11 @@ def delivery_outcome() -> Column:
 
 
 def delivery_vs_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews, their mean score and the share of bad ones, by how their order's delivery went."""
+    """Reviews, their mean score and the share of bad ones, by how their order's delivery went.
+
+    The outcomes are 'early', 'on_day' and 'late', or 'undelivered', 'no_estimate' and 'unknown_order' where the two
+    days cannot be compared. A bad review scores 1 or 2. Every review counts once.
+    """
     shop, score = open_shop(spark, data_dir), F.col("review_score")
     orders = shop.silver(ORDERS, "order_id", DELIVERED, ESTIMATED).withColumn("outcome", delivery_outcome())
     return (
@@ -75,7 +79,11 @@ def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each customer state's median and tail delivery times in seconds, from summaries of bounded size."""
+    """Estimate each customer state's median and tail delivery times in seconds, from summaries of bounded size.
+
+    A delivery time runs from purchase to delivery; orders delivered before their purchase are left out. Each
+    estimate is a time that occurs in the state, and ``orders`` is exact.
+    """
     percents = (50, 90, 99)
     seconds = seconds_between(PURCHASED, DELIVERED)
     quantiles = F.percentile_approx(seconds, [percent / 100 for percent in percents], QUANTILE_ACCURACY)

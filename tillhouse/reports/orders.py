@@ -27,7 +27,11 @@ from tillhouse.tables import (
 
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order with the totals of its items, payments and reviews, and how many days late it came."""
+    """One row per order with the totals of its items, payments and reviews, and how many days late it came.
+
+    An order without items, payments or reviews has zero counts and null amounts. ``days_late`` is in calendar days
+    and negative for an early delivery. Rows of unknown orders are left out.
+    """
     shop = open_shop(spark, data_dir)
     items = shop.silver(ITEMS, "order_id", "seller_id", "price", "freight_value").groupBy("order_id")
     payments = shop.silver(PAYMENTS, "order_id", "payment_value").groupBy("order_id")
@@ -89,7 +93,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each order once for every step that its status implies but it lacks, or that precedes the step before."""
+    """List each order once for every step that its status implies but it lacks, or that precedes the step before.
+
+    The steps are purchase, approval, handover to the carrier and delivery. An unreadable time counts as missing.
+    For steps in the wrong order, ``gap_seconds`` says by how much.
+    """
     status = F.col("order_status")
     has_left = status.isin("shipped", "delivered")
 
@@ -117,7 +125,11 @@ def order_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Count the orders that were open, with the carrier, and past their estimate at the end of each day."""
+    """Count the orders that were open, with the carrier, and past their estimate at the end of each day.
+
+    An order is open from the day of its purchase until the day before its delivery, and for good if it has none.
+    Canceled and unavailable orders never count. Every day of the calendar gets a row.
+    """
     orders = open_shop(spark, data_dir).silver(ORDERS, "order_status", PURCHASED, HANDED_OVER, DELIVERED, ESTIMATED)
     abandoned = F.col("order_status").isin(*ABANDONED_STATUSES).eqNullSafe(True)
     purchased, delivered = day_of(PURCHASED), day_of(DELIVERED)

@@ -21,7 +21,10 @@ ROUNDING_NOISE = 1e-9
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments, their value, its share of all value, and mean installments per payment type."""
+    """Payments, their value, its share of all value, and mean installments per payment type.
+
+    Payments of unknown orders count, and a missing type is a type of its own, so the shares add up to one.
+    """
     payments = open_shop(spark, data_dir).silver(PAYMENTS, "payment_type", "payment_installments", "payment_value")
     types = payments.groupBy("payment_type").agg(
         F.count("*").alias("payments"),

@@ -11,7 +11,11 @@ from tillhouse.tables import CATEGORY, ENGLISH_CATEGORY, ITEMS, PRODUCTS, TRANSL
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share at least two orders. Their lift is how many times more than chance that is."""
+    """Pairs of products that share at least two orders. Their lift is how many times more than chance that is.
+
+    Several units of a product in one order count once, and every order counts however large it is. ``orders_a`` and
+    ``orders_b`` are all the orders that hold each product.
+    """
     baskets = _baskets(spark, data_dir)
     pairs = baskets.repeated_pairs().toDF("product_a", "product_b", "orders_both")
     for side in "ab":

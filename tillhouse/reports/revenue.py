@@ -44,7 +44,11 @@ def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Each category's best-selling products, with their share of the whole category's revenue."""
+    """Each category's best-selling products, with their share of the whole category's revenue.
+
+    Products are ranked by revenue, and equal revenue by identifier. Those without an English category are ranked
+    together under null.
+    """
     shop = open_shop(spark, data_dir)
     products = _product_revenue(shop).dropna().join(shop.product_categories(), "product_id", "left")
     # As a struct, the null category also matches itself in the join.
@@ -56,7 +60,11 @@ def top_products_per_category(spark: SparkSession, data_dir: str, count: int = 1
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the products that earned anything by revenue, and class them by the share that those before them hold."""
+    """Rank the products that earned anything by revenue, and class them by the share that those before them hold.
+
+    Class A makes up the first 80% of revenue, B the next 15% and C the rest; a product that crosses a bound stays
+    in the better class. The bounds are compared in exact decimals.
+    """
     revenue = F.col("revenue")
     products = _product_revenue(open_shop(spark, data_dir)).where(revenue > 0).drop("items")
     totals = {"position": F.lit(1), "cumulative_revenue": revenue}

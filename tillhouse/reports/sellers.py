@@ -13,7 +13,11 @@ from tillhouse.tables import HANDED_OVER, ITEMS, ORDERS, PURCHASED, REVIEWS, SEL
 
 
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's sales, and the share of their items that reached the carrier after the shipping limit's day."""
+    """Each seller's sales, and the share of their items that reached the carrier after the shipping limit's day.
+
+    ``handed_items`` counts the items whose limit and handover are both known, and the share is taken among those.
+    Sellers that the seller table lacks are reported too, without a state.
+    """
     shop = open_shop(spark, data_dir)
     items = shop.silver(ITEMS, "order_id", "seller_id", "shipping_limit_date", "price")
     days_over = days_between("shipping_limit_date", HANDED_OVER)
