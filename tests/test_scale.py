@@ -19,6 +19,7 @@ from tillhouse.plans.star import Models
 from tillhouse.reports.delivery import delivery_vs_reviews
 from tillhouse.reports.source_audit import cast_failure_report
 from tillhouse.runtime import scratch_folder
+from tillhouse.sources.database import Database
 from tillhouse.sources.shop import Export
 
 # The JVM only interprets a method with more bytes than this, which is several times slower.
@@ -117,7 +118,10 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()) in folder
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder_and_a_real_database(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "test")
+    with pytest.raises(RuntimeError, match="embedded database"):
+        Database.embedded(cluster)

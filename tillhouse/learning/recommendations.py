@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.learning.features import TRAINING_END, in_training
@@ -41,17 +41,30 @@ def recommend(purchases: DataFrame, count: int, prior: float = PRIOR_PURCHASES)
     by the person's purchases there, and the whole shop, weighted by ``prior``.
 
     Persons are not scored against the catalogue. On any shelf the best new products are among the first
-    ``count`` plus as many as the person already has from it, and those candidates give the exact top.
+    ``count`` plus as many as the person already has from it. The last of those sets a *bar* that ``count`` new
+    products are sure to reach, so whatever scores below a person's highest bar is dropped before it is shuffled.
+    The remaining candidates give the exact top.
     """
     purchases = materialize(purchases, "purchases")
     shelved = purchases.select(PERSON, "product_id", F.explode(_shelves()).alias("shelf"))
-    offers = lookup(_wanted_ranks(shelved, count), materialize(_ranked_stock(shelved), "stock"), ["shelf", "rank"])
+    stock = materialize(_ranked_stock(shelved), "stock")
 
     # A new product that only the shop's shelf offers either has no taste term or trails ``count`` of its category.
     taste = F.when(F.col("shelf.is_category"), F.col("owned") / F.col("whole_shelf.sold")).otherwise(0)
     score = F.col("buyers") * (taste + prior / max(purchases.count(), 1))
-    scores = offers.groupBy(PERSON, "product_id").agg(F.max(score).alias("score")).dropna(subset="score")
-    new_products = scores.join(purchases, [PERSON, "product_id"], "left_anti")
+
+    visited = shelved.groupBy(PERSON, "shelf").agg(F.count("*").alias("owned"))
+    deepest = lookup(visited.withColumn("rank", F.col("owned") + count), stock, ["shelf", "rank"])
+    bar = F.max(score).over(Window.partitionBy(PERSON)).alias("bar")
+    wanted = _with_every_rank(deepest.select(PERSON, "shelf", "owned", F.col("rank").alias("depth"), bar))
+    new_products = (
+        lookup(wanted, stock, ["shelf", "rank"])
+        .where(F.coalesce(score >= F.col("bar"), F.lit(True)))
+        .groupBy(PERSON, "product_id")
+        .agg(F.max(score).alias("score"))
+        .dropna(subset="score")
+        .join(purchases, [PERSON, "product_id"], "left_anti")
+    )
     best = first_rows(new_products, [PERSON], [F.desc("score"), "product_id"], count)
     return best.select(PERSON, "position", "product_id")
 
@@ -70,13 +83,8 @@ def _ranked_stock(shelved: DataFrame) -> DataFrame:
     return running_totals(stock, [F.desc("buyers"), "product_id"], totals, within=["shelf"], final_as="whole_shelf")
 
 
-def _wanted_ranks(shelved: DataFrame, count: int) -> DataFrame:
-    """For each person and shelf, the products ``owned`` from it and every ``rank`` that may hold a best new one."""
-    depth, first = F.col("owned") + count, F.col("first_rank")
-    return (
-        shelved.groupBy(PERSON, "shelf")
-        .agg(F.count("*").alias("owned"))
-        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))))
-        .drop("first_rank")
-    )
+def _with_every_rank(shelves: DataFrame) -> DataFrame:
+    """Repeat each row for every ``rank`` from 1 to its ``depth``."""
+    first, depth = F.col("first_rank"), F.col("depth")
+    runs = shelves.withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
+    return runs.withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))))

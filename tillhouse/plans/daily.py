@@ -136,7 +136,7 @@ class DailyRun:
 
     def _require_latest_run(self) -> None:
         """Refuse to go on once a later run has begun, since silver and the typed tables may hold its rows."""
-        begun = files.child_names(self._spark, self.warehouse.runs_root)
+        begun = [name for name in files.child_names(self._spark, self.warehouse.runs_root) if name[0].isdigit()]
         if last_snapshot := self.warehouse.history.last_run():
             begun.append(time_label(last_snapshot))
         if later := [label for label in begun if label > self._label]:
