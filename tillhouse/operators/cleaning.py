@@ -13,7 +13,7 @@ from tillhouse.functions.names import normalize_name, quoted
 from tillhouse.operators.columns import select_once
 from tillhouse.operators.dedup import keep_least
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.specs import RUN_TIME, SOURCE_FILE, TableSpec
+from tillhouse.operators.specs import RUN_TIME, SOURCE_FILE, Field, TableSpec
 from tillhouse.runtime import materialize
 
 # What cleaning can do with a raw row.
@@ -21,7 +21,6 @@ MISSING_REQUIRED = "missing_required"
 OUT_OF_RANGE = "out_of_range"
 DUPLICATE = "duplicate"
 KEPT = "kept"
-OUTCOMES = (MISSING_REQUIRED, OUT_OF_RANGE, DUPLICATE, KEPT)
 
 
 def normalize_names(rows: DataFrame) -> DataFrame:
@@ -115,26 +114,39 @@ def clean_columns(raw: DataFrame, spec: TableSpec, wanted: Sequence[str]) -> Dat
     return _apply_last_limits(rows, spec).select(*wanted)
 
 
-def with_outcome(raw: DataFrame, spec: TableSpec, row_id: Column) -> DataFrame:
-    """Give every raw row its ``outcome`` under :func:`clean`, one of :data:`OUTCOMES`.
-
-    ``row_id`` must tell equal rows apart and be the same on every read. Only the keys with several candidates
-    are stored and joined back. When they prove few Spark broadcasts them, and the raw rows are never shuffled.
-    """
-    cleaned = [field.cleaned().alias(field.name) for field in spec.fields]
-    keyed = select_once(raw, *cleaned, row_id.alias("_kept_row")).where(is_candidate(spec))
-    contested = keep_least(keyed, spec.key, count_as="_candidates").where(F.col("_candidates") > 1)
-    contested = materialize(contested.select(*spec.key, "_kept_row"), "contested-keys")
-
-    rows = select_once(raw, *cleaned, row_id.alias("_row"), F.struct(*map(quoted, raw.columns)).alias("_raw"))
+def dropped_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """List the raw rows that :func:`clean` drops, unchanged, each with the reason as its ``outcome``."""
+    # Equal rows are told apart by a number, which is stored because a recomputation could assign another.
+    suspects = materialize(_suspects(raw, spec).withColumn("_row", F.monotonically_increasing_id()), "suspects")
+    rows = _converted_beside_raw(suspects, spec.fields, raw.columns, F.col("_row"))
+    kept = keep_least(rows.drop("_raw").where(is_candidate(spec)), spec.key)
     outcome = (
         F.when(~is_complete(spec), MISSING_REQUIRED)
         .when(~is_candidate(spec), OUT_OF_RANGE)
         .when(F.col("_row") != F.col("_kept_row"), DUPLICATE)
         .when(~is_plausible(spec), OUT_OF_RANGE)
-        .otherwise(KEPT)
     )
-    return lookup(rows, contested, spec.key).select("_raw.*", outcome.alias("outcome"))
+    compared = lookup(rows, kept.select(*spec.key, F.col("_row").alias("_kept_row")), spec.key)
+    return compared.select("_raw.*", outcome.alias("outcome")).dropna(subset="outcome")
+
+
+def _suspects(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """The raw rows that break a rule or whose key may repeat, which are usually a small share of the table.
+
+    Repeats are found by counting hashes of the key, so that shuffle carries no text, and a collision only
+    adds a harmless suspect. If the repeated hashes prove few, Spark broadcasts them and no whole row is shuffled.
+    """
+    key_hash = F.xxhash64(*(field.cleaned() for field in spec.fields if field.name in spec.key)).alias("_key_hash")
+    repeated = materialize(raw.groupBy(key_hash).count().where(F.col("count") > 1), "repeated-keys")
+    with_rules = [field for field in spec.fields if field.required or field.limit]
+    rows = lookup(_converted_beside_raw(raw, with_rules, raw.columns, key_hash), repeated, "_key_hash")
+    return rows.where(F.col("count").isNotNull() | ~is_complete(spec) | ~is_plausible(spec)).select("_raw.*")
+
+
+def _converted_beside_raw(rows: DataFrame, fields: Sequence[Field], raw: Sequence[str], last: Column) -> DataFrame:
+    """The converted ``fields``, then the ``raw`` columns as they were in the struct ``_raw``, then ``last``."""
+    converted = [field.cleaned().alias(field.name) for field in fields]
+    return select_once(rows, *converted, F.struct(*map(quoted, raw)).alias("_raw"), last)
 
 
 def _apply_last_limits(rows: DataFrame, spec: TableSpec) -> DataFrame:

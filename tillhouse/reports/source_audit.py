@@ -1,24 +1,16 @@
 """What is wrong with an export, and what cleaning does about it. These read the raw tables."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum, or_zero
-from tillhouse.operators.cleaning import (
-    KEPT,
-    OUTCOMES,
-    convert,
-    is_candidate,
-    is_complete,
-    trim_strings,
-    with_outcome,
-)
+from tillhouse.operators.cleaning import KEPT, convert, dropped_rows, is_candidate, is_complete, trim_strings
 from tillhouse.operators.columns import select_once
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.profile import labelled, per_column
 from tillhouse.operators.quality import repeated_values
 from tillhouse.operators.specs import Field, TableSpec
-from tillhouse.runtime import local_table, run_together, scratch_folder
+from tillhouse.runtime import local_table, overwrite_parquet, run_together, scratch_folder
 from tillhouse.sources.shop import Export
 from tillhouse.tables import ITEMS, ORDERS, PAYMENTS, SOURCE_TABLES, raw_name
 
@@ -48,14 +40,13 @@ def silver_rejects(spark: SparkSession, data_dir: str, quarantine_root: str | No
     """
     export = Export(spark, data_dir)
     quarantine_root = quarantine_root or scratch_folder(spark, "quarantine")
-    outcome = F.col("outcome")
 
     def quarantine(table: TableSpec) -> list[tuple[str, str, int]]:
-        counter = Observation()
-        rows = with_outcome(export.raw(table), table, row_id=F.struct("_metadata.file_path", "_metadata.row_index"))
-        rows = rows.observe(counter, *(F.count_if(outcome == name).alias(name) for name in OUTCOMES))
-        rows.where(outcome != KEPT).write.mode("overwrite").parquet(f"{quarantine_root}/{raw_name(table)}")
-        return [(raw_name(table), name, count) for name, count in counter.get.items() if count]
+        raw = export.raw(table)
+        quarantined = overwrite_parquet(dropped_rows(raw, table), f"{quarantine_root}/{raw_name(table)}")
+        by_outcome = dict(quarantined.groupBy("outcome").count().collect())
+        by_outcome[KEPT] = raw.count() - sum(by_outcome.values())
+        return [(raw_name(table), outcome, count) for outcome, count in by_outcome.items() if count]
 
     counts = [row for rows in run_together(spark, quarantine, SOURCE_TABLES) for row in rows]
     return local_table(spark, counts, "table_name string, outcome string, row_count bigint")
