@@ -1,5 +1,7 @@
 """Typed tables, their widths, and their copies in a database."""
 
+import uuid
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
@@ -10,7 +12,7 @@ from tillhouse.plans.loading import MissingColumns, export_typed_tables, load_ty
 from tillhouse.runtime import run_together
 from tillhouse.sources.database import Database
 from tillhouse.sources.shop import Export
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import ForeignTable, Warehouse
 from tillhouse.tables import ITEMS, SELLERS, SOURCE_TABLES, typed_name
 
 WIDEST_STATE = "😀" * 5
@@ -45,6 +47,15 @@ def test_a_missing_column_stops_the_load_before_any_change(spark, warehouse):
     assert spark.table(warehouse.typed_table(SELLERS)).count() == 2
 
 
+def test_a_warehouse_cannot_take_over_the_tables_of_another(spark, tmp_path):
+    prefix = f"shared_{uuid.uuid4().hex}_"
+    first, second = (Warehouse(spark, str(tmp_path / root), prefix) for root in ("first é 100%", "second"))
+    for _ in range(2):
+        first.create_typed_tables([SELLERS])
+    with pytest.raises(ForeignTable, match="prefix of its own"):
+        second.create_typed_tables([SELLERS])
+
+
 def test_values_reach_the_database_unchanged(spark, warehouse):
     # The credentials are made up for the test.
     database = Database(spark, Database.embedded(spark).url, "loader", "not-a-secret")

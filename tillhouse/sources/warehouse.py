@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,10 @@ from tillhouse.sources.history_store import HistoryStore
 from tillhouse.tables import CUSTOMER_HISTORY, typed_name
 
 
+class ForeignTable(RuntimeError):
+    """The catalog already has a table of this name, and it belongs to something else."""
+
+
 class Warehouse:
     """A root folder and its catalog namespaces.
 
@@ -48,12 +53,18 @@ class Warehouse:
         self._create_namespace(self.analytics, self.analytics_root)
 
     def create_typed_tables(self, tables: Iterable[TableSpec], limit_widths: bool = True) -> None:
-        """Create the namespaces and the typed tables if they are absent."""
+        """Create the namespaces and the typed tables if they are absent.
+
+        A table of the same name that lies elsewhere is refused, since the next load would overwrite its rows.
+        """
         self.create_namespaces()
         for table in tables:
+            name, folder = self.typed_table(table), self.typed_folder(table)
+            if self.spark.catalog.tableExists(name) and not self._lies_in(name, folder):
+                raise ForeignTable(f"{name} does not lie in {folder}. Give this warehouse a prefix of its own.")
             columns = ", ".join(f"{field.name} {_column_type(field, limit_widths)}" for field in table.stored_fields)
-            files.make_folder(self.spark, self.typed_folder(table))
-            self._create_table(self.typed_table(table), columns, self.typed_folder(table))
+            files.make_folder(self.spark, folder)
+            self._create_table(name, columns, folder)
 
     def typed_table(self, table: TableSpec) -> str:
         """The catalog name of a typed table."""
@@ -100,6 +111,11 @@ class Warehouse:
         self.publish_table(model, folder, overwrite_parquet(rows, folder).schema)
         return self.model(model)
 
+    def _lies_in(self, table: str, folder: str) -> bool:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+        location = next(row.data_type for row in details if row.col_name == "Location")
+        return folder in (files.absolute(self.spark, spelling) for spelling in (location, unquote(location)))
+
     def _create_namespace(self, name: str, folder: str) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {sql_text(folder)}")
 
