@@ -91,13 +91,15 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 
     The copy survives lost executors, cuts the lineage, and tells the optimizer its true size, so Spark
-    broadcasts it only if it really is small.
+    broadcasts it only if it really is small. A filter on ``partition_by`` skips the other values' files.
     """
-    return overwrite_parquet(rows, scratch_folder(rows.sparkSession, label))
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, partitionBy=partition_by, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.without_wildcards(folder))
 
 
 def overwrite_parquet(rows: DataFrame, folder: str) -> DataFrame:

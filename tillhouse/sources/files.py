@@ -62,12 +62,17 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small UTF-8 file, as ``publish_bytes`` does."""
+    publish_bytes(spark, location, text.encode())
+
+
+def publish_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. An existing file is never replaced."""
     file_system, target = resolve(spark, location)
     _, draft = resolve(spark, f"{location.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
