@@ -30,7 +30,7 @@ PRIOR_DOCUMENTS = 10
 LEAST_RATIO, LEAST_G = 0.5, 10.83
 # A feature is the root of its n-gram's occurrences per 1000 characters. The padding tempers very short texts, and the
 # floor keeps an insult from fading away in a very long one.
-LENGTH_PADDING, LEAST_DENSITY = 200, 0.125
+LENGTH_PADDING, LEAST_DENSITY = 200, 0.25
 
 
 @dataclass(frozen=True)
