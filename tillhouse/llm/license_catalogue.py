@@ -38,7 +38,8 @@ def _grant(name: str) -> str:
     subject = r"(?:(?:this|the|all) (?:\w+ ){0,3}|(?:text|content|code) )(?:is|are)"
     verb = "(?:licen[sc]ed|released|distributed|published|(?:made )?available)"
     opening = f"(?:{subject} )?{verb} under (?:the terms of )?(?:the |an? )?|(?:spdx )?licen[sc]e (?:identifier )?"
-    return f"(?:{opening})(?:{name})(?: licen[sc]e)?(?: the license(?: you may not use ... with the license)?)?"
+    # The word "license" on a new line may open the next sentence, so here only a true space comes before it.
+    return rf"(?:{opening})(?:{name})(?:\x20licen[sc]e)?(?: the license(?: you may not use ... with the license)?)?"
 
 
 def _version(major: int, minor: int = 0) -> str:
