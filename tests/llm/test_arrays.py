@@ -21,7 +21,8 @@ def test_words_are_those_of_a_pattern_however_the_texts_are_cut_into_blocks(text
     found = []
     for words in map(Words, blocks(pa.array(texts), block_bytes)):
         distinct, positions = words.distinct()
-        found += [[word.decode() for word in distinct.take(some).to_pylist()] for some in np.split(positions, words.bounds[1:-1])]
+        for of_text in np.split(positions, words.bounds[1:-1]):
+            found.append([word.decode() for word in distinct.take(of_text).to_pylist()])
     assert found == [words_of(text) for text in texts]
 
 
@@ -45,7 +46,8 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
 
 def test_a_sample_counts_copies_once_and_ignores_nulls(spark):
     documents = documents_of(spark, [(1, "a"), (2, "a"), (3, None), (4, "b"), (5, "c"), (None, "d")])
-    labels = local_table(spark, [(1, 0), (2, 1), (3, 0), (3, 0), (4, None), (None, 1), (9, 1)], "doc_id long, label int")
+    marked = [(1, 0), (2, 1), (3, 0), (3, 0), (4, None), (None, 1), (9, 1)]
+    labels = local_table(spark, marked, "doc_id long, label int")
     assert_rows(labelled_sample(documents, labels, SampleBound()), [("a", 1), ("", 0)])
 
 

@@ -49,7 +49,7 @@ CASES = [
     ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
     ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 License", ["CC-BY-SA-3.0"], "copyleft"),
     ("// SPDX-License-Identifier: GPL-2.0-or-later\ncode", ["GPL-2.0"], "copyleft"),
-    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If", ["MPL-2.0"], "copyleft"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("\N{COPYRIGHT SIGN} 2021 Example Ltd, all rights reserved", ["All-Rights-Reserved"], "proprietary"),
     ("License: CC0\nLicense: MIT\nLicense: CC0", ["CC0-1.0", "MIT"], "permissive"),
     ("Released under the MIT License. Prose. All rights reserved.", ["MIT", "All-Rights-Reserved"], "proprietary"),
@@ -82,8 +82,9 @@ def test_the_scan_lists_its_sentences_and_needs_neither_python_nor_a_shuffle(spa
 def test_the_first_rule_that_fits_wins(spark):
     rules = [LicenseRule("Paid", RESTRICTED, "USE OTHER FEE"), LicenseRule("Free", PERMISSIVE, "USE")]
     catalogue = Catalogue({"USE": "you may use ... freely", "FEE": "you owe a fee"}, rules, cues=["you"])
-    rows = [(1, "You may use it freely. Well. Almost. You owe a fee."), (2, "You owe a fee. You may use it all freely.")]
-    assert_rows(scan_licenses(documents_of(spark, rows), catalogue).select("doc_id", "licenses"), [(1, ["Paid"]), (2, ["Free"])])
+    texts = ["You may use it freely. Well. Almost. You owe a fee.", "You owe a fee. You may use it all freely."]
+    found = scan_licenses(documents_of(spark, enumerate(texts, 1)), catalogue)
+    assert_rows(found.select("doc_id", "licenses"), [(1, ["Paid"]), (2, ["Free"])])
 
 
 def test_the_catalogue_is_consistent():

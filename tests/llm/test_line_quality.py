@@ -49,7 +49,7 @@ def test_lines_are_described_one_by_one():
     first = dict(zip(FEATURE_NAMES, lines.features[0]))
     assert (lines.bounds.tolist(), lines.numbers.tolist()) == ([0, 0, 3, 4], [0, 2, 3, 0])
     assert lines.lengths.tolist() == [15, 4, 4, 4]
-    assert [first[name] for name in ("repeated_words", "stuttered_words", "ends_a_sentence")] == pytest.approx([0.4, 0.4, 1])
+    assert (first["repeated_words"], first["stuttered_words"], first["ends_a_sentence"]) == pytest.approx((0.4, 0.4, 1))
     assert lines.features[:, FEATURE_NAMES.index("repeated_line")].tolist() == [0, 1, 1, 0]
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents_of, odd_documents, prose
+from tests.support import assert_rows
 from tillhouse.llm.merkle import HASH_BYTES, compare_trees, fingerprint_documents, merkle_tree
 from tillhouse.runtime import local_table
 
@@ -17,10 +18,10 @@ def compared(spark, pairs: list[tuple[str, str]]) -> list:
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     rows = [*odd_documents(), *enumerate(["a", "a\n", "a\n\n", "\na", "a ", "a\nb", "b\na", "a\n\nb", "A"], 100)]
-    texts = [text or "" for _, text in rows]
-    roots = [row.fingerprint for row in fingerprint_documents(local_table(spark, rows, "doc_id long, text string")).collect()]
-    assert len(set(roots)) == len(set(texts)) == len(set(zip(roots, texts, strict=True)))
-    assert sorted(roots) == sorted(row.fingerprint for row in fingerprint_documents(documents_of(spark, rows)).collect())
+    found = documents_of(spark, rows).select("doc_id", F.coalesce("text", F.lit("")), merkle_tree()["root"]).collect()
+    doc_ids, texts, roots = zip(*found)
+    assert len(found) == len(rows) and len(set(roots)) == len(set(texts)) == len(set(zip(roots, texts)))
+    assert_rows(fingerprint_documents(documents_of(spark, rows)).drop("tree"), zip(doc_ids, roots))
     assert fingerprint_documents(documents_of(spark, [])).isEmpty()
 
 

@@ -1,7 +1,6 @@
 """Token ids against the ``tokenizers`` library, and packing as an exact round trip."""
 
 import os
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa

@@ -32,13 +32,17 @@ def test_url_rules_agree_with_their_sql_and_all_other_urls_are_judged(spark):
 
 def test_every_stated_licence_is_found(spark):
     data_dir = sample_dir("sf0.01")
-    stated = "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)(licensed|released) under|all rights reserved')"
-    assert_rows(queries.license_findings(spark, data_dir).where(F.size("licenses") > 0).select("doc_id"), ask(data_dir, stated))
+    pattern = "(?i)(licensed|released) under|all rights reserved"
+    found = queries.license_findings(spark, data_dir).where(F.size("licenses") > 0).select("doc_id")
+    assert_rows(found, ask(data_dir, f"SELECT doc_id FROM documents WHERE regexp_matches(text, '{pattern}')"))
 
 
 @pytest.mark.parametrize(
     "query, label, fold",
-    [(queries.toxicity_scores, "toxic", queries.TOXICITY_FOLD), (queries.quality_scores, "quality", queries.QUALITY_FOLD)],
+    [
+        (queries.toxicity_scores, "toxic", queries.TOXICITY_FOLD),
+        (queries.quality_scores, "quality", queries.QUALITY_FOLD),
+    ],
 )
 def test_classifiers_are_accurate_on_their_held_out_fold(spark, query, label, fold):
     data_dir = sample_dir("sf0.1")

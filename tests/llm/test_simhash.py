@@ -85,7 +85,8 @@ def expected(rows) -> list[tuple[int | None, int, int | None]]:
     groups = components(values, near_pairs(values, 4))
 
     def least_id(value: int) -> int | None:
-        return min((doc_id for doc_id, other in fingerprints if other in groups[value] and doc_id is not None), default=None)
+        doc_ids = {doc_id for doc_id, other in fingerprints if other in groups[value]}
+        return min(doc_ids - {None}, default=None)
 
     return [(doc_id, value, least_id(value)) for doc_id, value in fingerprints]
 
@@ -99,7 +100,8 @@ def test_one_document_of_each_group_stays(spark, rows, expected):
     documents = documents_of(spark, rows)
     kept = drop_near_duplicates(documents, 4, Ring(4))
     assert kept.columns == documents.columns
-    assert_rows(kept.select("doc_id", "text"), {row for row, (doc_id, _, least) in zip(rows, expected) if doc_id == least})
+    survivors = {row for row, (doc_id, _, least) in zip(rows, expected) if doc_id == least}
+    assert_rows(kept.select("doc_id", "text"), survivors)
 
 
 def test_an_empty_table_has_no_groups(spark):

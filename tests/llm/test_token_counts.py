@@ -16,8 +16,8 @@ VERSIONS = {"v1": Vocabulary(BYTES, {}), "v2": Vocabulary(BYTES | {b"ta": 256},
 
 
 def counts(spark, *rows: tuple):
-    schema = "source string, lang string, n_tokens int"
-    return local_table(spark, rows, schema).selectExpr("*", "'v1' AS tokenizer_version", "1 AS n_documents", "0 AS n_bytes")
+    table = local_table(spark, rows, "source string, lang string, n_tokens int")
+    return table.selectExpr("*", "'v1' AS tokenizer_version", "1 AS n_documents", "0 AS n_bytes")
 
 
 def test_every_odd_row_is_counted_under_every_version(spark):
@@ -33,11 +33,13 @@ def test_every_odd_row_is_counted_under_every_version(spark):
 def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     rollup = TokenRollup(spark, str(tmp_path))
     assert rollup.totals().isEmpty()
-    rollup.commit("crawl", inserts(counts(spark, ("web", "en", 5), ("web", "en", 5), ("web", "de", 7), (None, None, None))))
+    crawled = counts(spark, ("web", "en", 5), ("web", "en", 5), ("web", "de", 7), (None, None, None))
+    rollup.commit("crawl", inserts(crawled))
     rollup.commit("empty", inserts(count_tokens(documents_of(spark, [], SCHEMA), VERSIONS)))
     rollup.commit("revise", revisions(counts(spark, ("web", "en", 5)), counts(spark, ("web", "fr", 9))))
     rollup.commit("delete", deletes(counts(spark, ("web", "de", 7))))
-    assert_rows(rollup.totals(), [("web", "en", "v1", 1, 5, 0), ("web", "fr", "v1", 1, 9, 0), (None, None, "v1", 1, 0, 0)])
+    expected = [("web", "en", "v1", 1, 5, 0), ("web", "fr", "v1", 1, 9, 0), (None, None, "v1", 1, 0, 0)]
+    assert_rows(rollup.totals(), expected)
     assert_rows(rollup.totals(by=["source"]), [("web", "v1", 2, 14, 0), (None, "v1", 1, 0, 0)])
 
 

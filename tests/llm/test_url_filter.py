@@ -48,7 +48,8 @@ def test_log_ratios_equal_those_of_plain_witten_bell_models(spark):
 
     def events(spelling: str) -> list[tuple[list[str], str]]:
         padded = " " * order + spelling + " "
-        return [([padded[at - depth : at] for depth in range(order + 1)], padded[at]) for at in range(order, len(padded))]
+        places = range(order, len(padded))
+        return [([padded[at - depth : at] for depth in range(order + 1)], padded[at]) for at in places]
 
     followers = defaultdict(Counter)
     for spelling, good in examples:
@@ -59,7 +60,8 @@ def test_log_ratios_equal_those_of_plain_witten_bell_models(spark):
     def probability(good: bool, contexts: list[str], character: str) -> float:
         estimate = 1 / ALPHABET_SIZE
         for context in contexts:
-            if (seen := followers[good, context]) and seen.total() + followers[not good, context].total() >= least_count:
+            seen = followers[good, context]
+            if seen and seen.total() + followers[not good, context].total() >= least_count:
                 estimate = (seen[character] + len(seen) * estimate) / (seen.total() + len(seen))
         return estimate
 

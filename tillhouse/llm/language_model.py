@@ -61,7 +61,7 @@ class LanguageModel:
     maxent: MaxEnt
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Give every document its ``n_tokens``, the ``n_known`` that were seen in training, and two log10 probabilities.
+        """Give every document its ``n_tokens``, the ``n_known`` seen in training, and two log10 probabilities.
 
         ``score`` is the model's, and ``base_score`` that of add-one smoothed unigrams, against which it can be
         judged. A null or empty text is the end token alone.
@@ -70,20 +70,23 @@ class LanguageModel:
         stored = materialize(read.withColumn("row", F.monotonically_increasing_id()), "scored")
         rare = stored.select("row", F.explode("rare").alias("token"))
         known = lookup(rare, self.counts.select("token", "count"), "token", "inner")
-        rest = known.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
+        log_count = F.log10(F.col("count") + 1)
+        rest = known.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(log_count).alias("log_rare"))
 
         log_counts = F.col("log_counts") + or_zero(F.col("log_rare"))
+        log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
         return lookup(stored.drop("rare"), rest, "row").select(
             "doc_id",
             "n_tokens",
             (F.col("n_frequent") + or_zero(F.col("n_rare"))).alias("n_known"),
-            (log_counts - F.col("n_tokens") * math.log10(self.train_tokens + self.distinct_tokens + 1)).alias("base_score"),
+            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
             (log_counts + F.col("log_per_count")).alias("score"),
         )
 
     def _read_texts(self) -> Column:
         """All of a text's score that needs no join, and its ``rare`` tokens, whose counts are still to be added."""
-        shared = self.counts.sparkSession.sparkContext.broadcast((self.lexicon, np.log10(self.masses.clip(1)), self.maxent))
+        context = self.counts.sparkSession.sparkContext
+        shared = context.broadcast((self.lexicon, np.log10(self.masses.clip(1)), self.maxent))
 
         def read(texts: pa.Array) -> pa.Array:
             lexicon, log_masses, maxent = shared.value

@@ -87,7 +87,8 @@ _NAMED += [
     (
         f"CC-{short}-{major}.0",
         family,
-        f"(?:cc {short.lower().replace('-', ' ')}|creative commons {full}){_version(major)}(?: international| unported)?",
+        f"(?:cc {short.lower().replace('-', ' ')}|creative commons {full}){_version(major)}"
+        "(?: international| unported)?",
     )
     for short, family, full in _COMMONS
     for major in (3, 4)

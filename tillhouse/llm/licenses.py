@@ -35,7 +35,8 @@ def scan_licenses(documents: DataFrame, catalogue: Catalogue = COMMON_LICENSES)
     )
     without_license = F.when(F.size("sentences") > 0, "unclear").otherwise("none")
     family = F.coalesce(F.get(F.lit(list(FAMILIES)), F.array_max("rules.restriction")), without_license)
-    return matched.select("doc_id", F.array_distinct("rules.license").alias("licenses"), family.alias("family"), "sentences")
+    licenses = F.array_distinct("rules.license")
+    return matched.select("doc_id", licenses.alias("licenses"), family.alias("family"), "sentences")
 
 
 def _normalize(text: Column) -> Column:

@@ -77,8 +77,8 @@ def fit_line_quality(
 
     lines = map_texts("text", described, "struct<features: binary, numbers: array<int>>")
     sample = labelled_sample(documents, labels, bound).withColumn("lines", lines)
-    columns = [F.xxhash64("text").alias("order"), "lines.features", F.transform("lines.numbers", line_label).alias("good")]
-    table = sample.select(columns).toArrow().sort_by("order")
+    line_labels = F.transform("lines.numbers", line_label).alias("good")
+    table = sample.select(F.xxhash64("text").alias("order"), "lines.features", line_labels).toArrow().sort_by("order")
 
     values, value_bounds = unpack(table["features"].combine_chunks(), "f4")
     features, bounds = values.reshape(-1, len(FEATURE_NAMES)).astype(np.float64), value_bounds // len(FEATURE_NAMES)

@@ -23,7 +23,7 @@ HASH_BYTES = 16
 MEAN_SECTION_PARAGRAPHS = 8
 
 _PARAGRAPH = re.compile(r"[^\n]*\n(?:[ \t\r\n]*\n)?")
-_TREE_TYPE = "struct<root: string, sections: binary, section_sizes: array<int>, paragraphs: binary, lengths: array<int>>"
+_TREE_TYPE = "root string, sections binary, section_sizes array<int>, paragraphs binary, lengths array<int>"
 _EDIT_TYPE = "struct<old_start: int, old_end: int, new_start: int, new_end: int>"
 
 
@@ -93,9 +93,10 @@ def _compare(old: Tree, new: Tree) -> tuple[float, list[tuple[int, int, int, int
     old_leaf, new_leaf, old_character, new_character = (
         list(accumulate(sizes, initial=0)) for sizes in (old.section_sizes, new.section_sizes, old.lengths, new.lengths)
     )
-    edits = []
-    for gone, come in _differences(old.sections, range(len(old.section_sizes)), new.sections, range(len(new.section_sizes))):
-        for removed, added in _differences(old.paragraphs, _below(gone, old_leaf), new.paragraphs, _below(come, new_leaf)):
+    old_sections, new_sections, edits = range(len(old.section_sizes)), range(len(new.section_sizes)), []
+    for gone, come in _differences(old.sections, old_sections, new.sections, new_sections):
+        old_leaves, new_leaves = _below(gone, old_leaf), _below(come, new_leaf)
+        for removed, added in _differences(old.paragraphs, old_leaves, new.paragraphs, new_leaves):
             before, after = _below(removed, old_character), _below(added, new_character)
             edits.append((before.start, before.stop, after.start, after.stop))
     changed = sum(old_end - old_start + new_end - new_start for old_start, old_end, new_start, new_end in edits)

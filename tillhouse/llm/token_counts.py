@@ -38,9 +38,8 @@ def count_tokens(documents: DataFrame, vocabularies: Mapping[str, Vocabulary]) -
         return lists(counts.ravel(), np.arange(len(texts) + 1) * counts.shape[1])
 
     by_version = F.map_from_arrays(F.lit(list(vocabularies)), map_texts("text", lengths, "array<long>"))
-    counted = documents.select(
-        "doc_id", "source", "lang", F.octet_length(whole_text()).cast("long").alias("n_bytes"), by_version.alias("counts")
-    )
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    counted = documents.select("doc_id", "source", "lang", n_bytes.alias("n_bytes"), by_version.alias("counts"))
     rows = counted.select("*", F.explode_outer("counts").alias("tokenizer_version", "n_tokens"))
     return rows.withColumn("n_documents", F.lit(1).cast("long")).select("doc_id", *GROUPS, *MEASURES)
 

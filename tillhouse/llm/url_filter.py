@@ -40,7 +40,7 @@ class UrlModel:
 
 
 def apply_rules(pages: DataFrame, rules: Iterable[UrlRule]) -> DataFrame:
-    """Give each page (``page_id``, ``url``) its ``host`` and ``path``, and the ``rule`` and ``verdict`` that fit, if any.
+    """Give each page (``page_id``, ``url``) its ``host`` and ``path``, and any ``rule`` and ``verdict`` that fit.
 
     The host follows the first ``://`` and has A to Z in lower case. Without ``://``, or for a null URL, host and path
     are empty. The longest rule wins, then the one with the longer host, and then the one that blocks. Rules become

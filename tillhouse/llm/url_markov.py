@@ -31,10 +31,14 @@ def count_contexts(examples: DataFrame, order: int, least_count: int) -> DataFra
     longest = grams.groupBy("gram").agg(
         F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
     )
-    pairs = _with_contexts(longest, order).groupBy("context", "next").agg(*(F.sum(name).alias(name) for name in CLASSES))
+    pairs = _with_contexts(longest, order).groupBy("context", "next").sum(*CLASSES).toDF("context", "next", *CLASSES)
+
+    def summary(name: str) -> Column:
+        return F.struct(F.sum(name).alias("total"), F.count_if(F.col(name) > 0).alias("kinds")).alias(name)
+
     contexts = pairs.groupBy("context").agg(
         F.map_from_entries(F.collect_list(F.struct("next", F.struct(*CLASSES)))).alias("followers"),
-        *(F.struct(F.sum(name).alias("total"), F.count_if(F.col(name) > 0).alias("kinds")).alias(name) for name in CLASSES),
+        *map(summary, CLASSES),
     )
     return contexts.where(F.col("accepted.total") + F.col("rejected.total") >= least_count)
 
@@ -59,7 +63,7 @@ def _grams(order: int) -> Column:
 
 
 def _with_contexts(grams: DataFrame, order: int) -> DataFrame:
-    """One row per gram and ``depth``, with its last character, ``next``, and the ``context`` of that depth before it."""
+    """One row per gram and ``depth``, with its last character, ``next``, and the ``context`` before that."""
     contexts = F.array(*(F.substring("gram", order + 1 - depth, depth) for depth in range(order + 1)))
     return grams.select("*", F.substring("gram", -1, 1).alias("next"), F.posexplode(contexts).alias("depth", "context"))
 
@@ -78,4 +82,5 @@ def _gram_ratios(grams: DataFrame, contexts: DataFrame, order: int) -> DataFrame
 
         return F.aggregate("levels", F.lit(1 / ALPHABET_SIZE), refine)
 
-    return levels.select("gram", F.log(probability("accepted") / probability("rejected")).cast("decimal(8,5)").alias("ratio"))
+    ratio = F.log(probability("accepted") / probability("rejected"))
+    return levels.select("gram", ratio.cast("decimal(8,5)").alias("ratio"))
