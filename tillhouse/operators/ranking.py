@@ -1,18 +1,17 @@
 """Positions, ranks and running totals over more rows than one task should sort."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.functions.measures import or_zero
 from tillhouse.operators.dedup import distinct_values
 from tillhouse.runtime import materialize
 
-# The most distinct values that are fetched and numbered in memory.
-FEW_VALUES = 10_000
+# monotonically_increasing_id holds a row's place in its partition in this many bits, and the partition above them.
+_PLACE_BITS = 33
 
 
 def running_totals(
@@ -27,13 +26,11 @@ def running_totals(
     ``final_as`` names an extra struct column that holds the sums over the whole group.
 
     A plain window would sort a whole group in one task. Here the rows are cut into ranges of the sort order,
-    each range is summed on its own, and only one subtotal per range and group meets the others. The ranges
-    are stored first, because the sample that sets their bounds could differ between two evaluations.
+    each range is summed on its own, and only one subtotal per range and group meets the others.
     """
-    ranges = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     # As a struct, the key also matches in a join when a group's value is null.
     slice_key = F.struct(*within, "_range").alias("_slice")
-    ranges = materialize(ranges, "ranges").select("*", slice_key)
+    ranges = _stored_ranges(rows, [*within, *order]).select("*", slice_key)
 
     whole_group = Window.partitionBy(*within)
     earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,15 +58,37 @@ def rows_ahead(rows: DataFrame, value: str, descending: bool = False, within: Se
     return counted.withColumn("ahead", F.col("ahead") - F.col("tied"))
 
 
-def number_values(rows: DataFrame, column: str, number: str, few: int = FEW_VALUES) -> DataFrame:
+def with_previous(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the row before in the ``within`` group as a struct, null for the first. No two rows may tie.
+
+    As in ``running_totals``, a large group is cut into ranges, and only each range's last row meets the others.
+    """
+    row = F.struct(*dict.fromkeys([*within, *order, *rows.columns]))
+    ranges = _stored_ranges(rows, [*within, *order])
+    lasts = ranges.groupBy("_range").agg(F.max(row).alias("_last"))
+    borders = lasts.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_border"))
+
+    in_range = F.lag(row).over(Window.partitionBy("_range", *within).orderBy(*order))
+    same_group = F.struct(*(F.col("_border")[name].alias(name) for name in within)) == F.struct(*within)
+    previous = F.coalesce(in_range, F.when(same_group, F.col("_border")))
+    return ranges.join(borders, "_range").select(*rows.columns, previous.alias("previous"))
+
+
+def number_values(rows: DataFrame, column: str, number: str) -> DataFrame:
     """Number the distinct non-null values of a column 1, 2, 3 and so on, in ascending order.
 
-    Up to ``few`` values become a constant table that later joins broadcast for free. If there prove to be more,
-    they stay distributed and are numbered range by range.
+    The values are stored in sorted ranges with their places, and only the size of each range is fetched. Reading
+    the result takes no shuffle, and the optimizer knows how small it is.
     """
-    values = distinct_values(rows, column)
-    first = values.orderBy(column).limit(few + 1).toArrow()
-    if first.num_rows > few:
-        return running_totals(values, [column], {number: F.lit(1)}).select(number, column)
-    numbered = first.add_column(0, number, pa.array(range(1, first.num_rows + 1), pa.int64()))
-    return rows.sparkSession.createDataFrame(numbered, StructType([StructField(number, LongType()), *values.schema]))
+    ranges = distinct_values(rows, column).repartitionByRange(column).sortWithinPartitions(column)
+    stored = materialize(ranges.withColumn("_id", F.monotonically_increasing_id()), "values")
+    own_range = F.shiftright("_id", _PLACE_BITS).cast("int")
+    sizes = dict(stored.groupBy(own_range).count().collect())
+    firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1)
+    first = F.expr(f"array({', '.join(f'{value}L' for value in firsts)})")[own_range]
+    return stored.select((first + F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)).alias(number), column)
+
+
+def _stored_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Give each row its ``_range``. They are stored, because the sample that sets their bounds could change."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
