@@ -9,7 +9,7 @@ import pytest
 from tests.support import ask, assert_rows, delivered_texts, write_export
 from tillhouse.plans import deliveries
 from tillhouse.runtime import local_table
-from tillhouse.sources.csv_files import read_csv_folder
+from tillhouse.sources.csv_files import CsvFolders, read_csv_folder
 from tillhouse.sources.csv_lines import line_records, multi_line_records, read_records
 from tillhouse.tables import REVIEWS, SOURCE_LINES_SCHEMA, SOURCE_TABLES, file_name, raw_name
 
@@ -80,10 +80,12 @@ def test_quoted_line_breaks_survive_any_block_border(spark, block_lines):
     assert_rows(read_records(multi_line_records(as_lines(spark, RANDOM_FILES), block_lines), list("abc")), expected)
 
 
-def test_a_quote_that_never_closes_spoils_only_its_block(spark):
-    text = 'a\n"open\n' + "".join(f"{number}\n" for number in range(3, 40))
-    records = read_records(multi_line_records(as_lines(spark, {"f": text}), block_lines=4), ["a"])
-    assert_rows(records.select("a"), [("open\n3",), *((str(number),) for number in range(4, 40))])
+@pytest.mark.parametrize("block_lines", [1, 4, 8192])
+def test_a_quote_that_never_closes_ends_with_its_own_line(spark, block_lines):
+    text = 'a,b\n"x\ny\nz","open ""1""\n' + "".join(f'{number},""\n' for number in range(30))
+    records = read_records(multi_line_records(as_lines(spark, {"f": text, "g": 'a\n"\n'}), block_lines), ["a", "b"])
+    expected = [("x\ny\nz", 'open "1"'), (None, None), *((str(number), None) for number in range(30))]
+    assert_rows(records.select("a", "b"), expected)
 
 
 def test_a_very_long_field_stays_whole(spark):
@@ -154,3 +156,21 @@ def test_files_in_a_folder_follow_their_own_headers(spark, tmp_path):
 def test_files_can_keep_quoted_line_breaks(spark, tmp_path):
     (tmp_path / "f.csv").write_text('a,b\n"one\n\ntwo",z\n')
     assert_rows(read_csv_folder(spark, str(tmp_path), multi_line=True).select("a", "b"), [("one\n\ntwo", "z")])
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_files_that_are_merely_named_like_pieces_keep_their_own_headers(spark, tmp_path, multi_line):
+    (tmp_path / "part-00000.txt").write_text("a,b\n1,2\n")
+    (tmp_path / "part-00001.txt").write_text("b,a\n4,3\n")
+    assert_rows(read_csv_folder(spark, str(tmp_path), multi_line).select("a", "b"), [("1", "2"), ("3", "4")])
+
+
+def test_a_broken_file_fails_only_its_own_folder(spark, tmp_path):
+    (tmp_path / "sound.csv").write_text("a\n1\n")
+    # Not compressed at all, on purpose.
+    (tmp_path / "broken.csv.gz").write_text("a\n1\n")
+    sound, broken = f"{tmp_path}/sound.csv", f"{tmp_path}/broken.csv.gz"
+    folders = CsvFolders(spark, [sound, broken])
+    assert folders.read(sound).count() == 1
+    with pytest.raises(OSError, match="broken.csv.gz"):
+        folders.read(broken)

@@ -9,9 +9,10 @@ import pytest
 from tests.support import assert_rows, delivered_texts, write_rows
 from tillhouse.cli import FAILURE, SUCCESS, main
 from tillhouse.plans.deliveries import bronze_land
+from tillhouse.runtime import local_table
 from tillhouse.sources.csv_files import read_csv_folder
-from tillhouse.sources.landing import land_files
-from tillhouse.tables import CUSTOMERS, ORDERS, SELLERS, SOURCE_TABLES, file_name
+from tillhouse.sources.landing import land_files, land_lines
+from tillhouse.tables import CUSTOMERS, ORDERS, SELLERS, SOURCE_LINES_SCHEMA, SOURCE_TABLES, file_name
 
 UNDECODABLE_LINES = b"".join(b"%d,\xff\xfe x \r\n" % number for number in range(40))
 AWKWARD = b"\xef\xbb\xbfA, b \r\n\n  \n" + UNDECODABLE_LINES + b"last,line"
@@ -32,6 +33,23 @@ def test_a_file_lands_unchanged_and_reads_alike_in_any_number_of_pieces(spark, t
     assert_rows(first_fields, [("last",), *((str(number),) for number in range(40))])
 
 
+def test_quoted_line_breaks_survive_pieces_and_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "70"})
+    rows = [(str(number), "one\n\ntwo,\nthree") for number in range(20)]
+    (tmp_path / "orders.csv").write_text("a,b\n" + "".join(f'{a},"{b}"\r\n' for a, b in rows), newline="")
+    land_files(spark, str(tmp_path), f"{tmp_path}/bronze", "monday", [ORDERS], piece_bytes=150)
+    assert len(list(tmp_path.rglob("part-*.txt"))) > 2
+    assert_rows(read_csv_folder(spark, f"{tmp_path}/bronze/orders", multi_line=True).select("a", "b"), rows)
+
+
+def test_pieces_landed_from_lines_are_read_as_one_file(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = [("d", "orders.csv", number, str(number) if number > 1 else "a") for number in range(1, 30)]
+    land_lines(local_table(spark, lines, SOURCE_LINES_SCHEMA), str(tmp_path), [ORDERS])
+    assert len(list(tmp_path.rglob("part-*.txt"))) > 2
+    assert_rows(read_csv_folder(spark, f"{tmp_path}/orders").select("a"), [line[3:] for line in lines[1:]])
+
+
 def test_compressed_files_in_a_folder_stay_whole(spark, tmp_path):
     packed = gzip.compress(AWKWARD)
     (tmp_path / "orders.csv").mkdir()

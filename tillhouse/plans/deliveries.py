@@ -77,7 +77,7 @@ def refresh_silver_mixed_files(
     def refresh(table: TableSpec) -> tuple[str, DataFrame]:
         records = read_records(line_records(_lines(spark, data_dir, table)), table.columns, headers)
         raw = records.select(*table.columns, F.concat_ws("/", *FILE).alias(SOURCE_FILE))
-        raw_rows, stored = write_silver(raw, table, silver_root, run_ts)
+        stored, raw_rows, _ = write_silver(raw, table, silver_root, run_ts)
         return table.name, stored.agg(
             F.lit(raw_rows).cast("long").alias("raw_rows"),
             F.count("*").alias("clean_rows"),

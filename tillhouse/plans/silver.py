@@ -7,13 +7,15 @@ The rules of each table are declared in :mod:`tillhouse.tables`.
 
 import logging
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import add_lineage, clean
 from tillhouse.operators.specs import TableSpec
 from tillhouse.runtime import local_table, overwrite_parquet
-from tillhouse.sources.csv_files import read_csv_folder
+from tillhouse.sources.csv_files import CsvFolders
 from tillhouse.sources.landing import delivery_folder
 from tillhouse.sources.shop import Export
 from tillhouse.tables import (
@@ -32,12 +34,21 @@ from tillhouse.tables import (
 logger = logging.getLogger(__name__)
 
 
-def write_silver(raw: DataFrame, table: TableSpec, silver_root: str, run_ts: datetime) -> tuple[int, DataFrame]:
-    """Clean a table and replace its Parquet folder in one pass. Returns the rows read and the stored table."""
-    counter = Observation()
-    stored = overwrite_parquet(add_lineage(clean(raw, table, counter), run_ts), f"{silver_root}/{table.name}")
+class WrittenTable(NamedTuple):
+    """A stored silver table, with the number of records that were read for it and of rows that were kept."""
+
+    stored: DataFrame
+    raw_rows: int
+    clean_rows: int
+
+
+def write_silver(raw: DataFrame, table: TableSpec, silver_root: str, run_ts: datetime) -> WrittenTable:
+    """Clean a table, replace its Parquet folder and count its rows, all in one pass."""
+    read, kept = Observation(), Observation()
+    cleaned = add_lineage(clean(raw, table, read), run_ts).observe(kept, F.count("*").alias("clean_rows"))
+    stored = overwrite_parquet(cleaned, f"{silver_root}/{table.name}")
     # Spark observes nothing when it finds the input empty, and then counting costs nothing.
-    return counter.get.get("raw_rows") or raw.count(), stored
+    return WrittenTable(stored, read.get.get("raw_rows") or raw.count(), kept.get.get("clean_rows") or stored.count())
 
 
 def refresh_silver(
@@ -53,12 +64,14 @@ def refresh_silver(
     All deliveries are read together unless ``delivery`` names one. Tables are taken in turn: the first failure
     is raised, and the tables before it stay written.
     """
-    counts = []
-    for table in SOURCE_TABLES:
-        folder = delivery_folder(bronze_root, table, delivery) if delivery else f"{bronze_root}/{table.name}"
-        raw = read_csv_folder(spark, folder, multi_line, columns_if_empty=table.columns)
-        raw_rows, stored = write_silver(raw, table, silver_root, run_ts)
-        counts.append((table.name, raw_rows, stored.count()))
+    folders = [
+        delivery_folder(bronze_root, table, delivery) if delivery else f"{bronze_root}/{table.name}"
+        for table in SOURCE_TABLES
+    ]
+    bronze, counts = CsvFolders(spark, folders, multi_line), []
+    for table, folder in zip(SOURCE_TABLES, folders):
+        written = write_silver(bronze.read(folder, columns_if_empty=table.columns), table, silver_root, run_ts)
+        counts.append((table.name, written.raw_rows, written.clean_rows))
         logger.info("%s: %d records read, %d rows kept", *counts[-1])
     return local_table(spark, counts, "table_name string, raw_rows bigint, clean_rows bigint")
 

@@ -21,10 +21,10 @@ _SKIPPED_BY_CSV_READER = "".join(map(chr, range(ord(" ") + 1)))
 
 
 def read_header_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each ``path``, give the first line that is not blank, without reading the rest of the file."""
+    """For each ``path``, give the first ``line`` that is not blank or else the ``error``, reading no further."""
+    schema = pa.schema(dict.fromkeys(("path", "line", "error"), pa.string()))
     for batch in batches:
-        headers = [_header_line(path) for path in batch["path"].to_pylist()]
-        yield pa.record_batch({"path": batch["path"], "header": pa.array(headers, pa.string())})
+        yield pa.RecordBatch.from_pylist([_peek(path) for path in batch["path"].to_pylist()], schema)
 
 
 def copy_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,6 +41,13 @@ def _locate(location: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
 
 
+def _peek(location: str) -> dict[str, str | None]:
+    try:
+        return {"path": location, "line": _header_line(location)}
+    except OSError as error:
+        return {"path": location, "error": repr(error)}
+
+
 def _header_line(location: str) -> str | None:
     file_system, path = _locate(location)
     with io.TextIOWrapper(file_system.open_input_stream(path), encoding="utf-8-sig", errors="replace") as lines:

@@ -1,29 +1,32 @@
-"""Read a folder of CSV files as text columns, each file by its own header.
+"""Read folders of CSV files as text columns, each file by its own header.
 
 Spark's reader names all files' columns after the first file's header, which silently shifts values when
 deliveries differ. Here tasks peek at each header first, and the files that share one share a scan. The usual
-folder has a single header and so a single scan; no file is read twice. Only one line per file is collected,
-which is about as much as the listing that Spark holds for any scan.
+folder has a single header and so a single scan. Only the distinct headers and the paths are fetched, which is
+about as much as the listing that Spark holds for any scan.
 """
 
 import csv
-import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import normalize_name, quoted
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.specs import SOURCE_FILE
-from tillhouse.runtime import local_table
+from tillhouse.runtime import local_table, materialize
 from tillhouse.sources import files
 from tillhouse.sources.byte_tasks import read_header_lines
+from tillhouse.sources.csv_lines import BLOCK_LINES, file_headers, read_records, records_of_blocks
 
-# A large file is landed as a folder of numbered pieces, of which only the first has the header.
-_PIECE = re.compile(r"(?P<file>.*)/part-(?P<number>\d+)[^/]*\.txt")
+# Landing stores a large file as numbered pieces in a folder ``pieces_of=<name>``. Only the first has the header.
+PIECES_OF = "pieces_of"
+_PIECE = rf"^(.*/{PIECES_OF}=[^/]+)/part-(\d+)[^/]*$"
 
 
 class _Layout(NamedTuple):
@@ -33,44 +36,88 @@ class _Layout(NamedTuple):
     starts_with_header: bool
 
 
+class CsvFolders:
+    """Folders of CSV files whose headers are all found by one job. A fault is raised when its folder is read.
+
+    Quotes are escaped by doubling. Empty fields are null, short rows are padded and long ones cut. A column that
+    only some files have is null in the others, and of repeated names the first counts. ``multi_line`` lets quoted
+    fields hold line breaks, at the price of a shuffle. Either way, a large file is read by many tasks.
+    """
+
+    def __init__(self, spark: SparkSession, folders: Sequence[str], multi_line: bool = False):
+        self.spark = spark
+        self.folders = folders
+        self.multi_line = multi_line
+
+    def read(self, folder: str, columns_if_empty: Sequence[str] = ()) -> DataFrame:
+        """Read every file under one of the folders, with stripped, lower-case column names and ``source_file_name``."""
+        if not files.exists(self.spark, folder):
+            raise FileNotFoundError(f"{folder} does not exist.")
+        rows = self._read_by_blocks(folder) if self.multi_line else self._read_by_lines(folder)
+        if rows is None:
+            return local_table(self.spark, [], ", ".join(f"{name} string" for name in (*columns_if_empty, SOURCE_FILE)))
+        return rows
+
+    def _read_by_lines(self, folder: str) -> DataFrame | None:
+        layouts, inside = defaultdict(list), files.absolute(self.spark, folder).rstrip("/") + "/"
+        for group in self._files_by_header:
+            if paths := [path for path in group.paths if f"{path}/".startswith(inside)]:
+                if group.error:
+                    raise OSError(f"Cannot read the header of {paths[0]}: {group.error}")
+                names = tuple(map(normalize_name, next(csv.reader([group.header]))))
+                layouts[_Layout(names, group.starts_with_header)] += paths
+        scans = [self._scan(paths, layout) for layout, paths in layouts.items()]
+        return union_all(scans, fill_missing=True) if scans else None
+
+    @cached_property
+    def _files_by_header(self) -> list[Row]:
+        listing = files.list_files(self.spark, [folder for folder in self.folders if files.exists(self.spark, folder)])
+        peeked = listing.mapInArrow(read_header_lines, "path string, line string, error string")
+        file, piece = _file_and_piece(F.col("path"))
+        pieces = Window.partitionBy(file).orderBy(piece)
+        headed = peeked.dropna("all", subset=["line", "error"]).withColumns(
+            {"header": F.first("line").over(pieces), "starts_with_header": F.row_number().over(pieces) == 1}
+        )
+        paths = F.sort_array(F.collect_list("path")).alias("paths")
+        groups = headed.groupBy("header", "starts_with_header", "error").agg(paths)
+        return sorted(groups.collect(), key=lambda group: group.paths)
+
+    def _scan(self, paths: list[str], layout: _Layout) -> DataFrame:
+        wanted = {layout.names.index(name): quoted(name) for name in layout.names if name}
+        schema = ", ".join(f"{wanted.get(place, f'_unused_{place}')} string" for place in range(len(layout.names)))
+        reader = self.spark.read.schema(schema).options(header=layout.starts_with_header, escape='"')
+        rows = reader.csv([files.without_wildcards(path) for path in paths])
+        return rows.select(*wanted.values()).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+    def _read_by_blocks(self, folder: str) -> DataFrame | None:
+        """Number the lines within each split of a file, and let blocks of them find the records."""
+        text = self.spark.read.text(files.without_wildcards(folder), recursiveFileLookup=True)
+        file, piece = _file_and_piece(F.col("_metadata.file_path"))
+        lines = text.select(
+            F.lit("").alias("source_dir"),
+            file.alias("file_name"),
+            F.struct(piece, "_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.col("value").alias("line_text"),
+        )
+        records = records_of_blocks(lines.withColumn("block", F.struct("split", F.expr(f"line_no div {BLOCK_LINES}"))))
+        headers = materialize(file_headers(records), "headers")
+        distinct_headers = sorted(row.names for row in headers.select("names").distinct().collect())
+        names = [name for name in dict.fromkeys(chain(*distinct_headers)) if name not in ("", SOURCE_FILE)]
+        if not names:
+            return None
+        rows = read_records(records, names, headers).toDF("_source_dir", SOURCE_FILE, *names)
+        return rows.select(*map(quoted, names), SOURCE_FILE)
+
+
 def read_csv_folder(
     spark: SparkSession, folder: str, multi_line: bool = False, columns_if_empty: Sequence[str] = ()
 ) -> DataFrame:
-    """Read every file under ``folder``, with stripped, lower-case column names and ``source_file_name``.
+    """Read a single folder as ``CsvFolders`` does."""
+    return CsvFolders(spark, [folder], multi_line).read(folder, columns_if_empty)
 
-    Quotes are escaped by doubling. Empty fields are null, short rows are padded and long ones cut. A column
-    that only some files have is null in the others, and of repeated names the first counts. ``multi_line``
-    lets quoted fields hold line breaks, at the price of one task per file.
-    """
-    headers = files.list_files(spark, [folder]).mapInArrow(read_header_lines, "path string, header string")
-    layouts = _group_by_layout(headers.collect())
-    if multi_line and not all(layout.starts_with_header for layout in layouts):
-        raise ValueError(f"Records in {folder} may span pieces. Land files with line breaks in their fields whole.")
-    if not layouts:
-        return local_table(spark, [], ", ".join(f"{name} string" for name in (*columns_if_empty, SOURCE_FILE)))
-    return union_all((_scan(spark, paths, layout, multi_line) for layout, paths in layouts.items()), fill_missing=True)
-
-
-def _group_by_layout(first_lines: Iterable[tuple[str, str | None]]) -> dict[_Layout, list[str]]:
-    pieces_by_file = defaultdict(list)
-    for path, line in first_lines:
-        if line is not None:
-            piece = _PIECE.fullmatch(path)
-            file, number = (piece["file"], int(piece["number"])) if piece else (path, 0)
-            pieces_by_file[file].append((number, path, line))
-
-    layouts = defaultdict(list)
-    for _, pieces in sorted(pieces_by_file.items()):
-        _, first_path, header = min(pieces)
-        names = tuple(map(normalize_name, next(csv.reader([header]))))
-        for _, path, _ in pieces:
-            layouts[_Layout(names, path == first_path)].append(path)
-    return layouts
-
-
-def _scan(spark: SparkSession, paths: list[str], layout: _Layout, multi_line: bool) -> DataFrame:
-    wanted = {layout.names.index(name): quoted(name) for name in layout.names if name}
-    schema = ", ".join(f"{wanted.get(place, f'_unused_{place}')} string" for place in range(len(layout.names)))
-    reader = spark.read.schema(schema).options(header=layout.starts_with_header, escape='"', multiLine=multi_line)
-    rows = reader.csv([files.without_wildcards(path) for path in paths])
-    return rows.select(*wanted.values()).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+def _file_and_piece(path: Column) -> tuple[Column, Column]:
+    """The file that a path is part of, and its number among the pieces, which is 0 for a whole file."""
+    number = F.regexp_extract(path, _PIECE, 2).try_cast("long")
+    return F.regexp_replace(path, _PIECE, "$1"), F.coalesce(number, F.lit(0))

@@ -30,6 +30,8 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
 _ALL_QUOTES_CLOSED = rf"^{_CLOSED_FIELD}(?:[,\n]{_CLOSED_FIELD})*+\z"
+# The last quote that is not one of a pair, and the rest of its line.
+_UNCLOSED_LINE = rf'(?<!")(?:"")*+"(?:[^"\n]++|"")*+(?={_QUOTED_TEXT}\z)'
 
 _LAST_IN_BLOCK = -1
 
@@ -44,12 +46,24 @@ def line_records(lines: DataFrame) -> DataFrame:
 def multi_line_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Make records in which a quoted field runs on over line ends, each kept as one line feed.
 
-    Whether a line starts inside quotes depends on all lines before it. So files are cut into blocks, each
-    block works out how it would end for either way of starting, and only those few bits per block are chained
-    along the file. Blocks then split themselves, and only the records that may cross a border are shuffled again.
+    A quote that never closes ends with its own line. The size of the blocks has no effect on the records.
     """
-    blocks = _blocks(lines, block_lines)
-    pieces = _split_blocks(blocks.join(_continuing_blocks(blocks), [*FILE, "block"], "left"))
+    line = F.when(F.col("line_no") == 1, _without_mark(F.col("line_text"))).otherwise(F.col("line_text"))
+    block = F.expr(f"line_no div {block_lines}")
+    return records_of_blocks(lines.withColumns({"line_text": _with_line_feeds(line), "block": block}))
+
+
+def records_of_blocks(lines: DataFrame) -> DataFrame:
+    """Like ``multi_line_records``, for lines that already name their ``block`` by any value that ascends in the file.
+
+    Whether a line starts inside quotes depends on all lines before it. So each block works out how it would end
+    for either way of starting, and only those few bits per block are chained along the file. Blocks then split
+    themselves, and only the records that may cross a border are shuffled again.
+    """
+    # The optimizer would add this filter to only one of the two readers of the blocks, and then shuffle for each.
+    named = lines.where(F.col("source_dir").isNotNull() & F.col("file_name").isNotNull())
+    blocks = named.groupBy(*FILE, "block").agg(_joined_lines(F.col("line_text"), order="line_no"))
+    pieces = _split_blocks(blocks.join(_blocks_inside_quotes(blocks), [*FILE, "block"], "left"))
     pieces = materialize(pieces, "record-pieces")
 
     at_border = F.col("place.index") == _LAST_IN_BLOCK
@@ -114,17 +128,8 @@ def _joined_lines(text: Column, order: str) -> Column:
     return F.array_join(in_order["text"], "\n").alias("text")
 
 
-def _blocks(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Join each run of ``block_lines`` lines into one ``text``, numbered in ``block``."""
-    line = F.when(F.col("line_no") == 1, _without_mark(F.col("line_text"))).otherwise(F.col("line_text"))
-    block = F.expr(f"line_no div {block_lines}").alias("block")
-    # The optimizer would add this filter to only one of the two readers of the blocks, and then shuffle for each.
-    named = lines.where(F.col("source_dir").isNotNull() & F.col("file_name").isNotNull())
-    return named.groupBy(*FILE, block).agg(_joined_lines(_with_line_feeds(line), order="line_no"))
-
-
-def _continuing_blocks(blocks: DataFrame) -> DataFrame:
-    """List the blocks that start inside quotes, with the block that their first record was ``begun_in``."""
+def _blocks_inside_quotes(blocks: DataFrame) -> DataFrame:
+    """List the blocks that continue a record ``begun_in`` another, and those with a quote that ``never_closes``."""
     # Behind an opening quote, a block reads as it would if it started inside one.
     reopened = F.concat(F.lit('"'), F.col("text"))
     summaries = blocks.select(
@@ -133,6 +138,7 @@ def _continuing_blocks(blocks: DataFrame) -> DataFrame:
         (~F.col("text").rlike(_ALL_QUOTES_CLOSED)).alias("opens"),
         (~reopened.rlike(_ALL_QUOTES_CLOSED)).alias("stays_open"),
         reopened.rlike(rf"^{_RECORD}\n").alias("starts_another"),
+        (~F.col("text").rlike(rf"^{_QUOTED_TEXT}\z")).alias("has_lone_quote"),
     )
     along_file = Window.partitionBy(*FILE).orderBy("block")
     so_far = along_file.rowsBetween(Window.unboundedPreceding, 0)
@@ -143,17 +149,20 @@ def _continuing_blocks(blocks: DataFrame) -> DataFrame:
     flip, resets = F.col("opens").cast("long"), F.col("opens") == F.col("stays_open")
     flips_since_reset = F.col("flips") - or_zero(F.max(F.when(resets, F.col("flips") - flip)).over(so_far))
     begins_record = ~F.col("starts_open") | F.col("starts_another")
-    ends_record = begins_record | ~F.col("ends_open")
+    # If a file ends inside quotes, they were opened by its last quote that is not one of a pair.
+    last_lone_quote = F.max(F.when(F.col("has_lone_quote"), F.col("block"))).over(whole_file)
     chained = (
         summaries.withColumn("flips", F.sum(flip).over(so_far))
         .withColumn("ends_open", flips_since_reset.bitwiseAND(1) == 1)
         .withColumn("starts_open", F.lag("ends_open", default=False).over(along_file))
         .withColumn("begun_in", F.max(F.when(begins_record, F.col("block"))).over(before))
-        .withColumn("last_end", F.max(F.when(ends_record, F.col("block"))).over(whole_file))
+        .withColumn("unclosed_in", F.when(F.last("ends_open").over(whole_file), last_lone_quote))
+    )
+    continues = F.col("starts_open") & (F.col("block") <= F.coalesce("unclosed_in", "block"))
+    never_closes = F.col("block") == F.col("unclosed_in")
+    return chained.where(continues | never_closes).select(
+        *FILE, "block", F.when(continues, F.col("begun_in")).alias("begun_in"), never_closes.alias("never_closes")
     )
-    # A quote that never closes must not turn the rest of a file into one record, so it ends with its block.
-    continues = F.col("starts_open") & (F.col("block") <= F.col("last_end"))
-    return chained.where(continues).select(*FILE, "block", "begun_in")
 
 
 def _split_blocks(blocks: DataFrame) -> DataFrame:
@@ -162,7 +171,8 @@ def _split_blocks(blocks: DataFrame) -> DataFrame:
     Records are counted back from their block's end, so a continuation knows its record: the last one there.
     """
     continues = F.col("begun_in").isNotNull()
-    text = F.concat(F.when(continues, '\n"').otherwise("\n"), F.col("text"))
+    closed = F.when(F.col("never_closes"), F.regexp_replace("text", _UNCLOSED_LINE, '$0"')).otherwise(F.col("text"))
+    text = F.concat(F.when(continues, '\n"').otherwise("\n"), closed)
     texts = F.regexp_extract_all(text, F.lit(rf"\n({_RECORD})")).alias("texts")
     split = select_once(blocks, *FILE, "block", "begun_in", texts).withColumn("count", F.size("texts"))
     pieces = split.select(*FILE, "block", "begun_in", "count", F.posexplode("texts").alias("index", "text"))

@@ -1,9 +1,9 @@
 """Check deliveries for their expected files and copy the usable ones, byte for byte, into bronze folders.
 
 A copy lies under ``<bronze root>/<table>/delivery=<name>``, and landing a delivery again replaces it. A large
-file is stored as numbered pieces that end at line feeds, so no task has to carry all of it; joined in order,
-the pieces are the file. Both ways of landing return a row per delivery and table whose ``status`` is 'landed',
-'missing' or 'empty', with the size of the copy.
+file is stored in a folder ``pieces_of=<name>`` as numbered pieces that end at line feeds, so no task has to carry all
+of it; joined in order, the pieces are the file. Both ways of landing return a row per delivery and table whose
+``status`` is 'landed', 'missing' or 'empty', with the size of the copy.
 """
 
 import re
@@ -18,6 +18,7 @@ from tillhouse.operators.specs import TableSpec
 from tillhouse.runtime import local_table, materialize, run_together, task_count
 from tillhouse.sources import files
 from tillhouse.sources.byte_tasks import copy_ranges
+from tillhouse.sources.csv_files import PIECES_OF
 from tillhouse.sources.csv_lines import FILE
 from tillhouse.tables import SOURCE_TABLES, file_name
 
@@ -26,7 +27,7 @@ PIECE_BYTES = 1 << 30
 
 _STATUS_SCHEMA = "source_dir string, table_name string, status string, size_bytes bigint"
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9_.-]+")
-_LANDED_PIECE = r"/([^/]+)/delivery=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/[^/]+$"
+_LANDED_PIECE = rf"/([^/]+)/delivery=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/{PIECES_OF}=[^/]+/[^/]+$"
 
 
 def delivery_folder(bronze_root: str, table: TableSpec, delivery: str) -> str:
@@ -93,14 +94,15 @@ def _byte_ranges(
     step = F.least(length, F.when(path.endswith(".csv"), F.lit(piece_bytes).cast("long")))
     starts = F.sequence(F.lit(0).cast("long"), length - 1, step)
     relative_path = F.substr(path, F.lit(len(source_root.rstrip("/")) + 1))
-    piece_name = F.when(step < length, F.format_string("/part-%05d.txt", (start / step).cast("long"))).otherwise("")
+    piece_folder = F.regexp_replace(relative_path, "[^/]+$", f"{PIECES_OF}=$0")
+    piece_path = F.format_string("%s/part-%05d.txt", piece_folder, (start / step).cast("long"))
     listing = files.list_files(spark, [f"{source_root}/{file_name(table)}"])
     return listing.withColumn("start", F.explode(starts)).select(
         F.lit(table.name).alias("table_name"),
         path.alias("source"),
         start,
         (start + step).alias("end"),
-        F.concat(F.lit(folder), relative_path, piece_name).alias("target"),
+        F.concat(F.lit(folder), F.when(step < length, piece_path).otherwise(relative_path)).alias("target"),
     )
 
 
@@ -135,10 +137,11 @@ def land_lines(lines: DataFrame, bronze_root: str, tables: Sequence[TableSpec] =
     def write(table: TableSpec) -> str:
         folder = f"{bronze_root}/{table.name}"
         own = lookup(lines.where(F.col("file_name") == file_name(table)), usable, FILE, "inner")
-        pieces = own.select(F.url_encode("source_dir").alias("delivery"), "line_no", "line_text")
-        in_order = pieces.repartitionByRange("delivery", "line_no").sortWithinPartitions("delivery", "line_no")
+        place = ("delivery", PIECES_OF, "line_no")
+        pieces = own.select(F.url_encode("source_dir"), "file_name", "line_no", "line_text").toDF(*place, "line_text")
+        in_order = pieces.repartitionByRange(*place).sortWithinPartitions(*place)
         writer = in_order.drop("line_no").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("delivery").text(folder, compression="none")
+        writer.partitionBy("delivery", PIECES_OF).text(folder, compression="none")
         return folder
 
     stored = files.list_files(spark, run_together(spark, write, tables), "*.txt")
