@@ -95,6 +95,12 @@ def test_a_basket_of_the_whole_catalogue_costs_no_pairs(spark):
     assert baskets.neighbour_counts().groupBy("neighbours").count().collect() == [(199_999, 200_000)]
 
 
+def test_huge_baskets_that_overlap_cost_no_pairs(spark):
+    baskets = spark.range(600_000).selectExpr("id div 200000 AS basket", "id - id div 200000 * 100000 AS item")
+    counts = Baskets(baskets, "basket", "item").neighbour_counts().groupBy("neighbours").count()
+    assert sorted(counts.collect()) == [(199_999, 200_000), (299_999, 200_000)]
+
+
 def test_cleaning_is_one_scan_and_one_shuffle(spark):
     plan = executed_plan(silver_order_items(spark, sample_dir("sf0.001")))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)

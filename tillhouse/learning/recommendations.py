@@ -10,7 +10,7 @@ from tillhouse.operators.dedup import first_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.reports.customers import PERSON
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, task_count
 from tillhouse.sources.shop import open_shop
 from tillhouse.tables import CATEGORY, ITEMS, ORDERS, PRODUCTS, PURCHASED
 
@@ -84,7 +84,8 @@ def _ranked_stock(shelved: DataFrame) -> DataFrame:
 
 
 def _with_every_rank(shelves: DataFrame) -> DataFrame:
-    """Repeat each row for every ``rank`` from 1 to its ``depth``."""
+    """Repeat each row for every ``rank`` from 1 to its ``depth``. A heavy buyer's ranks are made by many tasks."""
     first, depth = F.col("first_rank"), F.col("depth")
     runs = shelves.withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-    return runs.withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))))
+    spread = runs.repartition(task_count(shelves.sparkSession), PERSON, "shelf", "first_rank")
+    return spread.withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, matching
 from tillhouse.runtime import materialize, task_count
 
 # A basket with more items than this is large, and is cut into blocks of about this many.
@@ -71,20 +71,25 @@ class Baskets:
         )
 
     def neighbour_counts(self) -> DataFrame:
-        """Count each ``item``'s ``neighbours``: the other items with which it shares any basket."""
-        partners = self._members.select("basket_no", "size", F.col("item_no").alias("partner_no"))
-        in_anchor = self._large_baskets().withColumnRenamed("item_no", "partner_no")
-        beyond_anchor = (
-            self._meet(self._outside_anchor(), partners)
-            .where(F.col("item_no") != F.col("partner_no"))
-            .select("item_no", "anchor.basket_no", "partner_no")
-            .distinct()
-            .join(in_anchor, ["basket_no", "partner_no"], "left_anti")
-            .groupBy("item_no")
-            .agg(F.count("*").alias("beyond_anchor"))
-        )
-        neighbours = or_zero(F.col("anchor.size") - 1) + or_zero("beyond_anchor")
-        return self.items.join(beyond_anchor, "item_no", "left").select("item", neighbours.alias("neighbours"))
+        """Count each ``item``'s ``neighbours``: the other items with which it shares any basket.
+
+        Items that lie in exactly the same large baskets are *twins* and have the same neighbours there, so one of
+        them stands for all. Items themselves are paired only in small baskets.
+        """
+        twins = materialize(self._twins(), "twins")
+        twin_pairs = materialize(self._twins_beyond_anchor(twins), "twin-pairs")
+        through_large = twin_pairs.groupBy("twin_no").agg(F.sum("twins").alias("through_large"))
+
+        small = self._members.where(F.col("size") <= self.block_size)
+        pairs = self._beyond_anchor(small, small).where(F.col("item_no") != F.col("partner_no"))
+        pairs = lookup(pairs, twins.select("item_no", "twin_no"), "item_no")
+        pairs = lookup(pairs, twins.select("item_no", "twin_no").toDF("partner_no", "partner_twin_no"), "partner_no")
+        new_pairs = pairs.join(twin_pairs, ["twin_no", "partner_twin_no"], "left_anti")
+        through_small = new_pairs.groupBy("item_no").agg(F.count("*").alias("through_small"))
+
+        items = lookup(lookup(self.items, twins, "item_no"), through_large, "twin_no")
+        neighbours = or_zero(F.col("anchor.size") - 1) + or_zero("through_large") + or_zero("through_small")
+        return lookup(items, through_small, "item_no").select("item", neighbours.alias("neighbours"))
 
     def page_rank(self, steps: int = 10, damping: float = 0.85) -> DataFrame:
         """Give each ``item`` its PageRank ``score``, with links weighted by the number of shared baskets.
@@ -125,6 +130,32 @@ class Baskets:
         )
         return shared.unionByName(private)
 
+    def _twins(self) -> DataFrame:
+        """For each item of a large basket: its least twin ``twin_no``, and the number of ``twins``, itself included.
+
+        A set of baskets is known by two sums of 64-bit hashes, so that no task gathers a popular item's baskets.
+        """
+        hashes = (F.sum(F.xxhash64(F.lit(seed), "basket_no").cast("decimal(19,0)")) for seed in range(2))
+        items = self._large_baskets().groupBy("item_no").agg(F.struct(*hashes).alias("baskets"))
+        groups = items.groupBy("baskets").agg(F.min("item_no").alias("twin_no"), F.count("*").alias("twins"))
+        return lookup(items, groups, "baskets").drop("baskets")
+
+    def _twins_beyond_anchor(self, twins: DataFrame) -> DataFrame:
+        """Pair each ``twin_no`` with every ``partner_twin_no`` that it meets only in its other large baskets."""
+        least_twins = twins.where(F.col("item_no") == F.col("twin_no"))
+        members = matching(self._members.where(F.col("size") > self.block_size), least_twins, ["item_no"]).drop("size")
+        members = lookup(members, members.groupBy("basket_no").agg(F.count("*").alias("size")), "basket_no")
+        pairs = self._beyond_anchor(members.where(F.col("basket_no") != F.col("anchor.basket_no")), members)
+        sized = lookup(pairs, least_twins.select(F.col("item_no").alias("partner_no"), "twins"), "partner_no")
+        return sized.withColumnsRenamed({"item_no": "twin_no", "partner_no": "partner_twin_no"})
+
+    def _beyond_anchor(self, members: DataFrame, others: DataFrame) -> DataFrame:
+        """The distinct pairs of a member's ``item_no`` and a ``partner_no`` in its basket but not in its anchor."""
+        partners = others.select("basket_no", "size", F.col("item_no").alias("partner_no"))
+        pairs = self._meet(members, partners).select("item_no", "anchor.basket_no", "partner_no").distinct()
+        in_anchor = self._large_baskets().withColumnRenamed("item_no", "partner_no")
+        return pairs.join(in_anchor, ["basket_no", "partner_no"], "left_anti").drop("basket_no")
+
     def _add_shared_anchor(self, pairs: DataFrame) -> DataFrame:
         """Add one to ``together`` if an anchor holds both items of the pair.
 
@@ -151,13 +182,14 @@ class Baskets:
         """Join members to the partners in their basket, one hashed block of partners at a time.
 
         Spark cannot foresee how much the blocks and the join multiply rows. So the tasks are set here and not sized
-        by their input, and a broadcast is ruled out.
+        by their input, a basket's members are spread before they multiply, and a broadcast is ruled out.
         """
+        tasks = task_count(members.sparkSession)
         block_count, block_key = F.ceil(F.col("size") / self.block_size), ["basket_no", "block"]
-        in_every_block = members.withColumn("block", F.explode(F.sequence(F.lit(0), block_count - 1)))
+        every_block = F.explode(F.sequence(F.lit(0), block_count - 1))
+        in_every_block = members.repartition(tasks, "basket_no", "item_no").withColumn("block", every_block)
         in_one_block = partners.withColumn("block", F.pmod(F.xxhash64("partner_no"), block_count)).drop("size")
-        spread = in_every_block.repartition(task_count(members.sparkSession), *block_key)
-        return spread.join(in_one_block.hint("merge"), block_key)
+        return in_every_block.repartition(tasks, *block_key).join(in_one_block.hint("merge"), block_key)
 
 
 def _numbered(rows: DataFrame, number: str) -> DataFrame:
