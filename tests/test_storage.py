@@ -12,7 +12,7 @@ from tillhouse.runtime import local_table
 from tillhouse.sources.versioned import CommitLog, VersionedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.steps import storing
-from tillhouse.streaming.merge_table import MergeTable
+from tillhouse.streaming.merge_table import KeyedMergeTable, MergeTable
 
 
 def rows(spark, **values):
@@ -70,6 +70,15 @@ def test_batches_count_once_and_parts_stay_few(spark, tmp_path):
     assert sorted(table.table.current().parts) == ["1-5", "2-3"]
 
 
+@pytest.mark.parametrize("stored_rows", [500, 5000])
+def test_a_lookup_reads_no_more_rows_when_the_table_is_ten_times_as_large(spark, tmp_path, stored_rows):
+    table = KeyedMergeTable(spark, str(tmp_path), lambda stored: stored.distinct(), ["id"], bucket_rows=100)
+    table.upsert(spark.range(stored_rows), batch_id=0)
+    found = table.read_matching(spark.range(-1, 2))
+    assert_rows(found, [(0,), (1,)])
+    assert spark.read.parquet(*found.inputFiles()).count() < 400
+
+
 def test_storing_again_replaces_a_folder_a_table_and_the_rows_of_a_view(spark, tmp_path):
     warehouse, folder = Warehouse.scratch(spark), str(tmp_path / "payments")
     for names in (["a", "b"], ["c"]):

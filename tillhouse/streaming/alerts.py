@@ -7,7 +7,7 @@ from tillhouse.functions.calendar import SECONDS_PER_HOUR, days_between, epoch_s
 from tillhouse.operators.cleaning import candidates
 from tillhouse.runtime import persisted
 from tillhouse.streaming.jobs import StreamJob
-from tillhouse.streaming.merge_table import MergeTable
+from tillhouse.streaming.merge_table import KeyedMergeTable, MergeTable
 from tillhouse.tables import DELIVERED, ESTIMATED, LOW_SCORE, ORDERS, REVIEWS
 
 # A review is taken to be about the delivery if it is answered within this time after it.
@@ -28,7 +28,7 @@ class LateDeliveryAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.evidence = MergeTable(spark, f"{root}/evidence", lambda rows: rows.distinct())
+        self.evidence = KeyedMergeTable(spark, f"{root}/evidence", lambda rows: rows.distinct(), ["order_id"])
         self.alerts = MergeTable(spark, f"{root}/alerts")
 
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ class LateDeliveryAlerts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with persisted(batch.distinct()) as arrived:
             # The alerts go first, as they need the evidence as it was. A replay skips whichever was done.
-            self.alerts.upsert(_new_alerts(self.evidence.read_matching(arrived, ["order_id"]), arrived), batch_id)
+            self.alerts.upsert(_new_alerts(self.evidence.read_matching(arrived), arrived), batch_id)
             self.evidence.upsert(arrived, batch_id)
 
     def result(self) -> DataFrame:

@@ -1,26 +1,36 @@
 """Keep the customer history current as complete extracts arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import time_literal
+from tillhouse.operators.specs import RUN_TIME
 from tillhouse.plans.customer_history import backfill
 from tillhouse.sources.history_store import HistoryStore
 from tillhouse.streaming.jobs import StreamJob
+from tillhouse.streaming.merge_table import MergeTable
 from tillhouse.tables import CUSTOMER_EXTRACTS_SCHEMA, CUSTOMER_HISTORY
 
+logger = logging.getLogger(__name__)
+
 
 class CustomerHistory(StreamJob):
     """Apply each batch's runs to the stored history in one commit.
 
-    Runs must arrive in time order and whole, since a customer who is absent from a run counts as deleted: move
-    a run's folder into place only when it is complete, and do not limit the files per batch. The history knows
-    the last run it took, so a replayed batch changes nothing.
+    Runs must arrive in time order and whole, since a customer who is absent from a run counts as deleted. So move
+    a run's folder into place only when it is complete; a limit on the files per batch is refused. Rows that come
+    after their run was applied are quarantined and logged as an error. A replayed batch changes nothing.
     """
 
     input_schemas = (CUSTOMER_EXTRACTS_SCHEMA,)
+    allows_partial_batches = False
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.history = HistoryStore(spark, f"{root}/history", CUSTOMER_HISTORY)
+        self.quarantine = MergeTable(spark, f"{root}/quarantine")
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         # Cleaning waits for the sink, which must also see the runs that have no usable row.
@@ -28,7 +38,17 @@ class CustomerHistory(StreamJob):
         return extracts
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        # The quarantine goes first, as it needs the history as it was. A replay skips whichever was done.
+        if not self.quarantine.has_taken(batch_id):
+            last_run = self.history.last_run()
+            too_late = batch.where(F.col(RUN_TIME) <= time_literal(last_run) if last_run else F.lit(False))
+            if count := too_late.count():
+                logger.error("Quarantining %d rows of runs up to %s, which were already applied", count, last_run)
+            self.quarantine.upsert(too_late, batch_id)
         backfill(self.history, batch)
 
     def result(self) -> DataFrame:
         return self.history.read()
+
+    def quarantined(self) -> DataFrame:
+        return self.quarantine.read()

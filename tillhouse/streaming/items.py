@@ -11,7 +11,7 @@ from tillhouse.operators.joins import lookup, matching
 from tillhouse.runtime import materialize, persisted
 from tillhouse.sources.shop import Shop
 from tillhouse.streaming.jobs import StreamJob
-from tillhouse.streaming.merge_table import MergeTable
+from tillhouse.streaming.merge_table import KeyedMergeTable, MergeTable
 from tillhouse.tables import ENGLISH_CATEGORY, ITEMS, ORDERS, PURCHASED
 
 _DAY_AND_CATEGORY = ("purchase_date", ENGLISH_CATEGORY)
@@ -46,6 +46,7 @@ class DailyRevenue(SilverItems):
 
     def __init__(self, spark: SparkSession, root: str, shop: Shop):
         super().__init__(spark, root)
+        self.items = KeyedMergeTable(spark, f"{root}/items", _least_items, ITEMS.key)
         self.totals = MergeTable(spark, f"{root}/totals", _summed_totals)
         days = shop.silver(ORDERS, "order_id", PURCHASED).select("order_id", day_of(PURCHASED).alias("purchase_date"))
         self._purchase_days = materialize(days, "purchase-days")
@@ -67,7 +68,7 @@ class DailyRevenue(SilverItems):
 
     def _changes_to_totals(self, arrived: DataFrame) -> DataFrame:
         values, old = nulls_last_struct([name for name in ITEMS.columns if name not in ITEMS.key]), F.col("old")
-        stored = self.items.read_matching(arrived, ITEMS.key).select(*ITEMS.key, values.alias("old"))
+        stored = self.items.read_matching(arrived).select(*ITEMS.key, values.alias("old"))
         winners = arrived.join(stored, list(ITEMS.key), "left").where(old.isNull() | (values < old))
         winners = lookup(winners, matching(self._purchase_days, arrived, ["order_id"]), "order_id")
         winners = lookup(winners, matching(self._categories, arrived, ["product_id"]), "product_id")

@@ -26,20 +26,21 @@ def arriving(
     return reader.load(folder)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Pass on each distinct row once, in the batch that first brings it. The query must run in update mode.
+def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
+    """Pass on each key's row once, in the batch that first brings it. The query must run in update mode.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them in each task first,
-    and since the clock stands still within a batch, a row is new while its first and last sighting agree. A
-    watermark on one of the stream's columns lets Spark forget old rows.
+    Rows with the same key must be copies. ``dropDuplicates`` would send them all to one task. An aggregation merges
+    them in each task first, and since the clock stands still within a batch, a key is new while its first and last
+    sighting agree. A watermark on one of the key's columns lets Spark forget old keys.
     """
     batch_time = F.col("_batch_time")
+    values = [F.first(name).alias(name) for name in stream.columns if name not in key]
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
+        .groupBy(*key)
+        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"), *values)
         .where(F.col("_is_new"))
-        .drop("_is_new")
+        .select(*stream.columns)
     )
 
 
@@ -51,6 +52,8 @@ class StreamJob(ABC):
     """
 
     input_schemas: tuple[str, ...]
+    # Whether files that arrive together may be spread over several batches.
+    allows_partial_batches = True
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -68,6 +71,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def quarantined(self) -> DataFrame | None:
+        """The rows that the job could not apply and has set aside, if it is a job that does so."""
+        return None
+
     def start(
         self,
         *folders: str,
@@ -81,6 +88,8 @@ class StreamJob(ABC):
         ``partitions`` replaces the session's number of shuffle partitions for this query. Spark fixes that
         number at the first start, so choose it for the state that the job will grow to.
         """
+        if files_per_batch and not self.allows_partial_batches:
+            raise ValueError(f"{type(self).__name__} must see all files that have arrived, and takes no limit on them.")
         inputs = zip(folders, self.input_schemas, strict=True)
         streams = [arriving(self.spark, folder, schema, file_format, files_per_batch) for folder, schema in inputs]
         trigger = {"processingTime": every} if every else {"availableNow": True}

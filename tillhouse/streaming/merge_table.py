@@ -1,31 +1,29 @@
-"""A stored table that takes each micro-batch exactly once, at a cost that follows the batch and not the table."""
+"""Stored tables that take each micro-batch exactly once, and write in proportion to the batch and not the table."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import matching
 from tillhouse.sources.versioned import Version, VersionedTable
 
 FAN_IN = 8
+BUCKET_ROWS = 250_000
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 class MergeTable:
-    """Rows are upserted by storing each batch as a part of its own and applying ``merge`` when reading.
+    """Rows are upserted by storing each batch as a segment of its own and applying ``merge`` when reading.
 
     ``merge`` reduces rows to one per key, and must give the same result however often and in whatever groups it
-    is applied. Without it, batches are simply appended. Whenever ``fan_in`` parts of one tier have gathered they
-    are compacted into one of the next, so the number of parts, and of times that a row is rewritten, grows only
+    is applied. Without it, batches are simply appended. Whenever ``fan_in`` segments of one tier have gathered they
+    are compacted into one of the next, so the number of segments, and of times that a row is rewritten, grows only
     with the logarithm of the batches.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        fan_in: int = FAN_IN,
-    ):
+    def __init__(self, spark: SparkSession, root: str, merge: Merge = lambda rows: rows, fan_in: int = FAN_IN):
         self.table = VersionedTable(spark, root)
         self.merge = merge
         self.fan_in = fan_in
@@ -36,33 +34,67 @@ class MergeTable:
         rows = self.table.read(version)
         return self.merge(rows) if len(version.parts) > 1 else rows
 
-    def read_matching(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that share these key columns with a row of ``batch``, which has the table's columns."""
-        version = self.table.latest()
-        if version is None:
-            return batch.limit(0)
-        return self.merge(matching(self.table.read(version), batch, on))
+    def has_taken(self, batch_id: int) -> bool:
+        """Tell whether this batch is already stored."""
+        stored = self.table.latest()
+        return stored is not None and stored.notes["batch_id"] >= batch_id
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch in, all at once or not at all. A batch that is replayed after a stop changes nothing."""
-        stored = self.table.latest()
-        if stored and stored.notes["batch_id"] >= batch_id:
+        if self.has_taken(batch_id):
             # Stateful steps before the sink save their state only while their output is read.
             rows.write.format("noop").mode("append").save()
             return
+        stored = self.table.latest()
         tier, compacted = self._next_tier(stored)
         if compacted:
             rows = self.table.read(stored, compacted).unionByName(rows)
-        part = f"{tier}-{batch_id}"
-        self.table.commit(stored, self.merge(rows), part, replacing=compacted, notes={"batch_id": batch_id})
+        part = self._part(f"{tier}-{batch_id}", rows)
+        notes = {"batch_id": batch_id}
+        self.table.commit(stored, self.merge(rows), part, compacted, notes, gather_parts=isinstance(part, Column))
+
+    def _part(self, segment: str, rows: DataFrame) -> Column | str:
+        """The part for each row of a new segment. Its name is the segment's, up to a dot."""
+        return segment
 
     def _next_tier(self, stored: Version | None) -> tuple[int, list[str]]:
-        """The lowest tier with room for another part, and the parts of the full tiers below it."""
+        """The lowest tier with room for another segment, and the parts of the full tiers below it."""
         tier, compacted = 0, []
         while stored:
             peers = [part for part in stored.parts if part.startswith(f"{tier}-")]
-            if len(peers) + 1 < self.fan_in:
+            if len({part.partition(".")[0] for part in peers}) + 1 < self.fan_in:
                 break
             compacted += peers
             tier += 1
         return tier, compacted
+
+
+class KeyedMergeTable(MergeTable):
+    """A merge table whose segments are cut by the hash of ``key`` into buckets of about ``bucket_rows`` rows.
+
+    A lookup opens only the buckets of its batch's keys: per key and segment one, however large the table has grown.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, merge: Merge, key: Sequence[str], bucket_rows: int = BUCKET_ROWS
+    ):
+        super().__init__(spark, root, merge)
+        self.key = key
+        self.bucket_rows = bucket_rows
+
+    def read_matching(self, batch: DataFrame) -> DataFrame:
+        """The current rows that share their key with a row of ``batch``, which has the table's columns."""
+        version = self.table.latest()
+        if not (version and version.parts):
+            return batch.limit(0)
+        bucket_counts = {int(part.rpartition("-of-")[2]) for part in version.parts}
+        buckets = batch.select(F.explode(F.array(*map(self._bucket, bucket_counts)))).distinct()
+        wanted = {bucket for (bucket,) in buckets.collect()}
+        stored = self.table.read(version, {part for part in version.parts if part.partition(".")[2] in wanted})
+        return self.merge(matching(stored, batch, self.key))
+
+    def _part(self, segment: str, rows: DataFrame) -> Column:
+        return F.concat(F.lit(f"{segment}."), self._bucket(rows.count() // self.bucket_rows + 1))
+
+    def _bucket(self, count: int) -> Column:
+        return F.concat(F.pmod(F.xxhash64(*self.key), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))

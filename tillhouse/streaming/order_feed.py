@@ -11,9 +11,9 @@ from tillhouse.functions.calendar import day_of, epoch_seconds
 from tillhouse.functions.measures import or_zero
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.cleaning import candidates, is_complete
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, matching
 from tillhouse.operators.specs import RUN_TIME, TIME
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, persisted
 from tillhouse.sources.shop import Shop
 from tillhouse.streaming.jobs import StreamJob, first_arrivals
 from tillhouse.streaming.merge_table import MergeTable
@@ -37,7 +37,7 @@ class OrderStatus(StreamJob):
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         (raw_changes,) = streams
-        changes = first_arrivals(_cleaned(raw_changes, *_ORDER_STATE))
+        changes = first_arrivals(_cleaned(raw_changes, *_ORDER_STATE), "change_id")
         return changes.withColumns({"changes": F.lit(1), "first_changed_at": F.col("changed_at")})
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +67,7 @@ class OrderActivity(StreamJob):
         # A watermark needs a time with a zone, after the start of 1970. Seconds keep the session's zone out of it.
         loaded_at = F.timestamp_seconds(F.greatest(epoch_seconds(RUN_TIME), F.lit(1))).alias("loaded_at")
         changes = timely.select("change_id", "changed_at", "order_status", loaded_at)
-        return first_arrivals(changes.withWatermark("loaded_at", ALLOWED_LATENESS)).select(
+        return first_arrivals(changes.withWatermark("loaded_at", ALLOWED_LATENESS), "change_id", "loaded_at").select(
             day_of("changed_at").cast("timestamp_ntz").alias("window_start"),
             "order_status",
             F.lit(1).alias("changes"),
@@ -105,18 +105,21 @@ class FeedMonitor(StreamJob):
             _has_unreadable_time().cast("int").alias("unreadable_times"),
             _is_late().cast("int").alias("late"),
         )
-        distinct_changes = first_arrivals(changes).drop("change_id").withColumn("changes", F.lit(1))
+        distinct_changes = first_arrivals(changes, "change_id").drop("change_id").withColumn("changes", F.lit(1))
         all_rows = raw_changes.select(RUN_TIME, F.lit(1).alias("received"))
         return distinct_changes.unionByName(all_rows, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Summing per customer first leaves no hot key for the join.
         sums = [F.sum(name).alias(name) for name in _LOAD_COUNTS if name in batch.columns]
-        per_customer = batch.groupBy(RUN_TIME, "customer_id").agg(*sums)
-        looked_up = lookup(per_customer, self._customers.withColumn("is_known", F.lit(True)), "customer_id")
-        is_unknown = F.col("customer_id").isNotNull() & F.col("is_known").isNull()
-        counts = looked_up.withColumn("unknown_customers", F.when(is_unknown, F.col("changes")))
-        self.loads.upsert(counts.select(RUN_TIME, *_LOAD_COUNTS), batch_id)
+        with persisted(batch.groupBy(RUN_TIME, "customer_id").agg(*sums)) as per_customer:
+            # Once the cache is filled, Spark knows the batch's size and need not shuffle the customers for it.
+            per_customer.count()
+            known = matching(self._customers, per_customer, ["customer_id"]).withColumn("is_known", F.lit(True))
+            is_unknown = F.col("customer_id").isNotNull() & F.col("is_known").isNull()
+            looked_up = lookup(per_customer, known, "customer_id")
+            counts = looked_up.withColumn("unknown_customers", F.when(is_unknown, F.col("changes")))
+            self.loads.upsert(counts.select(RUN_TIME, *_LOAD_COUNTS), batch_id)
 
     def result(self) -> DataFrame:
         return self.loads.read()
