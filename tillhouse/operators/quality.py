@@ -3,12 +3,13 @@
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tillhouse.functions.measures import or_zero
 from tillhouse.functions.names import quoted
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.joins import forget_partitioning
@@ -18,6 +19,9 @@ NOT_NULL = "not_null"
 UNIQUE = "unique"
 RELATIONSHIPS = "relationships"
 
+# Every counted value carries a counter for each check of its pool, so pools are kept this small.
+_CHECKS_PER_POOL = 7
+
 # Given a model's name and the columns that are needed from it, returns its rows.
 ModelReader = Callable[[str, list[str]], DataFrame]
 
@@ -45,13 +49,16 @@ class Check:
             raise ValueError("Relationships, and only they, have a parent.")
 
 
-class _Input(NamedTuple):
-    """A column that a check reads: its own, or its parent's."""
+class _Pool(NamedTuple):
+    """Checks that are decided by counting the same values, which are the pool's own.
 
-    check_no: int
-    kind: str
-    column: str
-    is_parent: bool
+    Those are the values of a unique or parent ``column`` of a ``model``. Without a column they are, for the rows
+    that fail one of the model's not-null checks, a number with a bit set for each failure.
+    """
+
+    model: str
+    column: str | None
+    checks: tuple[Check, ...]
 
 
 def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -77,57 +84,71 @@ def orphans(children: DataFrame, column: str, parent: DataFrame, parent_column:
 def evaluate(spark: SparkSession, checks: Sequence[Check], read_model: ModelReader) -> DataFrame:
     """Give every check its ``failures`` and whether it ``passed``, with one scan per model and one large shuffle.
 
-    Failures are null rows, values that repeat, or child rows without a parent. Each model's rows are unpivoted
-    into the values that its checks look at, and those are counted per check and value, a parent's together with
-    its child's. Tasks count before the shuffle, so a frequent value costs no more than a rare one, and no join is
-    needed. Values are compared as text, so a child should have its parent's type.
+    Failures are null rows, values that repeat, or child rows without a parent. A parent's values are counted
+    together with those of all its children, so they cross the shuffle once and no join is needed. Tasks count
+    before the shuffle, so a frequent value costs no more than a rare one. A child should have its parent's type.
     """
-    values = union_all(
-        _checked_values(read_model(model, sorted({entry.column for entry in inputs})), inputs)
-        for model, inputs in _inputs_by_model(checks).items()
-    )
-    own_rows, is_parent = F.col("own_rows"), F.col("is_parent")
+    pools = _pools(checks)
+    columns = defaultdict(set)
+    for check in checks:
+        columns[check.model].add(check.column)
+        if check.parent:
+            columns[check.parent.model].add(check.parent.column)
+    values = union_all(_pooled_values(model, read_model(model, sorted(columns[model])), pools) for model in columns)
+
+    # Role 0 is that of a pool's own values, and the checks have the roles from 1.
+    per_role = F.array(*(F.count_if(F.col("role") == role) for role in range(_CHECKS_PER_POOL + 1)))
+    counted = values.groupBy("pool", "text", "number").agg(per_role.alias("per_role"))
+    own = F.col("per_role")[0]
+    null_pools = [number for number, pool in enumerate(pools) if pool.column is None]
     findings = (
-        values.groupBy("check_no", "value")
-        .agg(F.count_if(~is_parent).alias("own_rows"), F.bool_or(is_parent).alias("has_parent"))
-        .groupBy("check_no")
+        counted.where((own != 1) | F.col("pool").isin(null_pools))
+        .select("*", F.posexplode("per_role").alias("role", "rows"))
+        .groupBy("pool", "role")
         .agg(
-            F.sum(own_rows).alias("rows"),
-            F.count_if(own_rows > 1).alias("repeated_values"),
-            F.sum(F.when(~F.col("has_parent"), own_rows)).alias("rows_without_parent"),
+            F.sum(own * F.getbit("number", "role")).alias(NOT_NULL),
+            F.count_if(own > 1).alias(UNIQUE),
+            F.sum(F.when(own == 0, F.col("rows"))).alias(RELATIONSHIPS),
         )
     )
-    declared = local_table(
-        spark,
-        [(number, check.model, check.column, check.kind) for number, check in enumerate(checks)],
-        "check_no int, model string, column_name string, check_name string",
-    )
-    failures = or_zero(
-        F.when(F.col("check_name") == NOT_NULL, F.col("rows"))
-        .when(F.col("check_name") == UNIQUE, F.col("repeated_values"))
-        .otherwise(F.col("rows_without_parent"))
-    )
-    return declared.join(findings, "check_no", "left").select(
-        "model", "column_name", "check_name", failures.alias("failures"), (failures == 0).alias("passed")
+    declared = [
+        (number, role, check.model, check.column, check.kind)
+        for number, pool in enumerate(pools)
+        for role, check in enumerate(pool.checks, 1)
+    ]
+    kinds = (NOT_NULL, UNIQUE, RELATIONSHIPS)
+    failures = F.coalesce(*(F.when(F.col("check_name") == kind, F.col(kind)) for kind in kinds), F.lit(0))
+    return (
+        local_table(spark, declared, "pool int, role int, model string, column_name string, check_name string")
+        .join(findings, ["pool", "role"], "left")
+        .select("model", "column_name", "check_name", failures.alias("failures"), (failures == 0).alias("passed"))
     )
 
 
-def _inputs_by_model(checks: Sequence[Check]) -> dict[str, list[_Input]]:
-    inputs = defaultdict(list)
-    for number, check in enumerate(checks):
-        inputs[check.model].append(_Input(number, check.kind, check.column, is_parent=False))
-        if check.parent:
-            inputs[check.parent.model].append(_Input(number, check.kind, check.parent.column, is_parent=True))
-    return inputs
+def _pools(checks: Sequence[Check]) -> list[_Pool]:
+    by_owner = defaultdict(list)
+    for check in checks:
+        by_owner[check.parent or (check.model, check.column if check.kind == UNIQUE else None)].append(check)
+    return [_Pool(*owner, some) for owner, owned in by_owner.items() for some in batched(owned, _CHECKS_PER_POOL)]
+
 
+def _pooled_values(model: str, rows: DataFrame, pools: Sequence[_Pool]) -> DataFrame:
+    """Unpivot a model into what it adds to each pool. Integers go into ``number`` and all else into ``text``."""
 
-def _checked_values(rows: DataFrame, inputs: Sequence[_Input]) -> DataFrame:
-    """Unpivot a model. A not-null check sees only the null cells, as ''; the other kinds see only the rest."""
+    def value(column: str) -> str:
+        name = quoted(column)
+        is_integer = isinstance(rows.schema[column].dataType, IntegralType)
+        return f"string(NULL), bigint({name})" if is_integer else f"string({name}), bigint(NULL)"
 
-    def cell(entry: _Input) -> str:
-        column = quoted(entry.column)
-        value = f"if({column} IS NULL, '', NULL)" if entry.kind == NOT_NULL else f"CAST({column} AS STRING)"
-        return f"{entry.check_no}, {entry.is_parent}, {value}"
+    def null_bits(checks: Sequence[Check]) -> str:
+        bits = (f"if({quoted(check.column)} IS NULL, {1 << role}L, 0L)" for role, check in enumerate(checks, 1))
+        return f"string(NULL), nullif({' + '.join(bits)}, 0L)"
 
-    cells = ", ".join(map(cell, inputs))
-    return rows.selectExpr(f"stack({len(inputs)}, {cells}) AS (check_no, is_parent, value)").dropna(subset="value")
+    cells = []
+    for number, pool in enumerate(pools):
+        if pool.model == model:
+            cells.append(f"{number}, 0, {null_bits(pool.checks) if pool.column is None else value(pool.column)}")
+        children = [(role, check) for role, check in enumerate(pool.checks, 1) if check.parent and check.model == model]
+        cells += [f"{number}, {role}, {value(check.column)}" for role, check in children]
+    stacked = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (pool, role, text, number)")
+    return stacked.dropna("all", subset=["text", "number"])
