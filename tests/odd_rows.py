@@ -83,6 +83,10 @@ class Dice(random.Random):
         loaded_at = changed_at.replace(hour=0) + timedelta(days=self.randint(1, 5))
         return number, *self.order(self.randrange(60, 100), [*STATUSES, "approved"]), changed_at, loaded_at
 
+    def visit(self, number: int) -> tuple:
+        offered = self.choices([None, -2, 0, 1, 3, 12], k=self.randrange(4))
+        return number, self.choice([None, offered, offered]), self.choice([None, self.identifier("o", 100)])
+
     def with_copies(self, rows: list[tuple]) -> list[tuple]:
         rows = rows + self.choices(rows, k=len(rows) // 5)
         self.shuffle(rows)
@@ -94,7 +98,7 @@ def purchase_time(order: int) -> datetime:
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
-    """The rows of all eleven tables."""
+    """The rows of all twelve tables."""
     dice = Dice(seed)
     customers = [dice.customer(number) for number in range(30)]
     extracts = [(None, "u1", None, None, None, datetime(2021, 4, 1), "nobody.csv")] * (seed & 1)
@@ -116,7 +120,12 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "order_changes": [dice.change(number) for number in range(120)],
     }
     tables = {name: dice.with_copies(rows) for name, rows in tables.items()}
-    return {**tables, "customer_extracts": extracts, "source_lines": _deliveries(dice, list(tables.values()))}
+    return {
+        **tables,
+        "customer_extracts": extracts,
+        "source_lines": _deliveries(dice, list(tables.values())),
+        "checkout_visits": dice.with_copies([dice.visit(number) for number in range(200)]),
+    }
 
 
 def _deliveries(dice: Dice, raw_tables: list[list[tuple]]) -> list[tuple]:

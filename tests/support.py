@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.expected import complete
 from tillhouse.tables import (
+    CHECKOUT_VISITS_SCHEMA,
     CUSTOMER_EXTRACTS_SCHEMA,
     ORDER_CHANGES_SCHEMA,
     SOURCE_LINES_SCHEMA,
@@ -25,8 +26,14 @@ SCHEMAS = {
     "customer_extracts": CUSTOMER_EXTRACTS_SCHEMA,
     "order_changes": ORDER_CHANGES_SCHEMA,
     "source_lines": SOURCE_LINES_SCHEMA,
+    "checkout_visits": CHECKOUT_VISITS_SCHEMA,
+}
+ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<int>": pa.list_(pa.int32()),
 }
-ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

@@ -2,20 +2,24 @@
 
 import uuid
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from tests.support import assert_rows, write_rows
 from tillhouse.cli import CHECKS_FAILED, FAILURE, SUCCESS, main
-from tillhouse.plans import marts
-from tillhouse.plans.daily import DailyRun, IncompleteDelivery
+from tillhouse.plans.daily import DailyRun, IncompleteDelivery, RefusedRerun
 from tillhouse.plans.incremental import SalesFactStore
-from tillhouse.plans.models import dim_customers
+from tillhouse.plans.loading import MissingColumns
+from tillhouse.plans.models import dim_customers, dim_order_status, int_customers_deduped
+from tillhouse.reports.orders import open_order_backlog, order_summary
+from tillhouse.reports.revenue import daily_revenue_trend, revenue_by_category
 from tillhouse.reports.source_audit import check_unique
+from tillhouse.reports.star_sales import sales_by_attributes
+from tillhouse.sources.builds import Builds
 from tillhouse.sources.history_store import RefusedExtract
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import OwnedByBuild, Warehouse
 from tillhouse.tables import SOURCE_TABLES, file_name
 
 MONDAY, TUESDAY = datetime(2022, 1, 3), datetime(2022, 1, 4)
@@ -101,20 +105,69 @@ def test_the_stages_run_as_separate_commands(spark, tmp_path, place, warehouse,
     assert run_command("merge-changes", table=tmp_path / "changes", **place) == SUCCESS
     live_sales = SalesFactStore(spark, f"{warehouse.live_root}/sales").read()
     assert_rows(live_sales.select("order_id", "order_status_key"), [("o1", 2), ("o2", 1)])
+    for folder, status in ((root, "shipped"), (f"{root}/live", "approved")):
+        orders, sales = order_summary(spark, folder), sales_by_attributes(spark, folder, ["order_status"])
+        assert_rows(orders.select("order_id", "order_status"), [("o1", "delivered"), ("o2", status)])
+        assert_rows(sales.select("order_status"), [("delivered",), (status,)])
+    statuses = warehouse.model("live_dim_order_status")
+    published = warehouse.model("live_fct_order_items").join(statuses, "order_status_key")
+    assert_rows(published.select("order_id", "order_status"), [("o1", "delivered"), ("o2", "approved")])
+    assert int_customers_deduped(spark, root).count() == 2
     assert run_command("snapshot", warehouse=root, run_time=TUESDAY) == SUCCESS
     assert run_command("merge-changes", table=tmp_path / "changes", **place) == FAILURE
 
-    def fail_on_facts(rows, folder, write=marts.overwrite_parquet):
-        if "fct_" in folder:
+    def fail_on_facts(builds, number, name, *rest, write=Builds.write_table):
+        if "fct_" in name:
             raise OSError("The disk is gone.")
-        return write(rows, folder)
+        return write(builds, number, name, *rest)
 
     spark.sql(f"INSERT INTO {warehouse.staging}.stg_orders_raw (order_id, order_status) VALUES ('o3', 'approved')")
-    monkeypatch.setattr(marts, "overwrite_parquet", fail_on_facts)
+    monkeypatch.setattr(Builds, "write_table", fail_on_facts)
     assert run_command("build", **place) == FAILURE
+    assert run_command("rebuild", model="stg_orders", **place) == FAILURE
     assert_rows(warehouse.model("dim_order_status"), [(1, "delivered"), (2, "shipped")])
 
 
+def test_a_corrected_source_calendar_and_model_all_reach_the_reports(spark, tmp_path, place, warehouse):
+    root, calendar = place["warehouse"], (date(2020, 1, 1), date(2026, 1, 1))
+    orders = ["o1,c1,delivered,2024-05-06 12:00:00", "o2,c2,shipped,2024-06-01 12:00:00"]
+    run = DailyRun(warehouse, deliver(tmp_path / "faulty"), MONDAY, retries=0)
+    (tmp_path / "faulty/order_payments.csv").write_text("order_id,payment_sequential\no1,1\n")
+    with pytest.raises(MissingColumns):
+        run.run()
+    with pytest.raises(RefusedRerun, match="load is unfinished"):
+        run.run(from_stage="build")
+    corrected = {"source": deliver(tmp_path / "corrected", orders=orders), "run_time": MONDAY, **place}
+    assert run_command("daily", from_stage="land", **corrected) == CHECKS_FAILED
+    assert replace(run, calendar=calendar).run(from_stage="build").where("NOT passed").isEmpty()
+    written = set(tmp_path.rglob("*"))
+    assert run_command("daily", from_stage="snapshot", **corrected) == FAILURE
+    assert set(tmp_path.rglob("*")) == written
+
+    assert_rows(revenue_by_category(spark, root).select("purchase_year", "revenue"), [(2024, Decimal("15.01"))])
+    assert_rows(daily_revenue_trend(spark, root).selectExpr("count(*)", "sum(revenue)"), [(2192, Decimal("15.01"))])
+    assert_rows(open_order_backlog(spark, root).selectExpr("min(full_date)", "max(open_orders)"), [(calendar[0], 2)])
+    june = sales_by_attributes(spark, root, ["year_number"], months=["202406"])
+    assert_rows(june.select("year_number", "revenue"), [(2024, Decimal(5))])
+    assert [path.split("/")[-2] for path in june.inputFiles() if "fct_" in path] == ["purchase_month=202406"]
+
+    spark.sql(f"INSERT INTO {warehouse.staging}.stg_orders_raw (order_id, order_status) VALUES ('o3', 'approved')")
+    with pytest.raises(OwnedByBuild):
+        dim_order_status(spark, root, warehouse)
+    assert run_command("rebuild", model="dim_order_state", **place) == FAILURE
+    before = warehouse.builds.current()
+    assert run_command("rebuild", model="dim_order_status", **place) == SUCCESS
+    replaced = {name for name, table in warehouse.builds.current().tables.items() if table != before.tables[name]}
+    assert replaced == {"dim_order_status", "fct_order_items", "fct_order_payments", "fct_order_reviews"}
+    labelled = warehouse.model("fct_order_items").join(warehouse.model("dim_order_status"), "order_status_key")
+    expected = [("o1", "delivered", 2), ("o2", "shipped", 3)]
+    assert_rows(labelled.select("order_id", "order_status", "order_status_key"), expected)
+
+    assert run_command("diff", output=tmp_path / "diff", **place) == SUCCESS
+    differences = spark.read.parquet(f"{tmp_path}/diff").groupBy("difference", "changed_columns").count()
+    assert_rows(differences, [("added", None, 1), ("changed", "order_status", 2), ("changed", "order_status_key", 4)])
+
+
 def test_queries_run_on_source_files_once_they_are_stored_as_parquet(spark, tmp_path):
     source, export = deliver(tmp_path / "source", sellers=["s1", " s1 ,x"]), str(tmp_path / "export")
     assert run_command("to-parquet", source=source, output=export) == SUCCESS

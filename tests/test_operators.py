@@ -12,8 +12,9 @@ from tests.support import assert_rows
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.days import Span, daily_levels
+from tillhouse.operators.diff import diff_tables
 from tillhouse.operators.quality import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, ModelColumn, evaluate
-from tillhouse.operators.ranking import number_values, running_totals
+from tillhouse.operators.ranking import number_values, running_totals, with_previous
 from tillhouse.plans.constraints import ALL_CHECKS
 from tillhouse.runtime import local_table
 
@@ -35,11 +36,10 @@ def test_running_totals_carry_over_between_ranges(spark, configure):
     assert_rows(totals.withColumn("all", F.col("all.total")), expected)
 
 
-@pytest.mark.parametrize("few", [3, 100])
-def test_values_are_numbered_alike_whether_few_or_many(spark, configure, few):
+def test_values_are_numbered_across_ranges(spark, configure):
     configure(MANY_PARTITIONS)
     values = ["b", "", None, "a", "B", "b", "😀", "￮", "é"]
-    numbered = number_values(local_table(spark, [(value,) for value in values], "v string"), "v", "n", few)
+    numbered = number_values(local_table(spark, [(value,) for value in values], "v string"), "v", "n")
     assert numbered.dtypes == [("n", "bigint"), ("v", "string")]
     assert_rows(numbered, enumerate(sorted(set(values) - {None}), 1))
 
@@ -132,3 +132,26 @@ def test_daily_levels_equal_a_count_for_each_day(spark):
 def test_the_warehouse_declares_112_checks():
     assert len(set(ALL_CHECKS)) == 112
     assert Counter(check.kind for check in ALL_CHECKS) == {NOT_NULL: 65, UNIQUE: 22, RELATIONSHIPS: 25}
+
+
+def test_the_previous_row_is_found_across_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(group, step) for group, size in ((None, 9), ("a", 1), ("hot", 60), ("z", 2)) for step in range(size)]
+    found = with_previous(local_table(spark, rows, "g string, step int").repartition(3), ["g"], ["step"])
+    assert_rows(found.select("g", "step", "previous.step"), [(*row, row[1] - 1 if row[1] else None) for row in rows])
+
+
+def test_tables_differ_by_the_multisets_of_their_columns(spark):
+    same = [(1, "x", None), (1, "x", None)]
+    old = [*same, (2, "a", 1), (2, "b", 2), (3, None, 1), (4, "x", 1), (5, "x", 1), (None, "x", 1)]
+    new = [*same, (2, "a", 2), (2, "b", 1), (3, "", 1), (4, "x", 1), (4, "x", 1), (6, "x", 1), (None, "y", 2)]
+    assert_rows(
+        diff_tables(*(local_table(spark, rows, "k int, s string, n int") for rows in (old, new)), "k"),
+        [
+            ("3", "changed", 1, 1, "s"),
+            ("4", "changed", 1, 2, "k,s,n"),
+            ("5", "removed", 1, 0, None),
+            ("6", "added", 0, 1, None),
+            (None, "changed", 1, 1, "s,n"),
+        ],
+    )

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.odd_rows import odd_tables
 from tests.support import ask, assert_rows, write_export, write_rows
-from tillhouse.cli import SUCCESS, main
+from tillhouse.cli import CHECKS_FAILED, FAILURE, SUCCESS, main
 from tillhouse.sources.shop import Export
 from tillhouse.sources.versioned import CommitLog
 from tillhouse.streaming.alerts import LateDeliveryAlerts
@@ -89,8 +89,26 @@ def test_customer_history(spark, odd_export, feed, tmp_path):
     runs = sorted({row[5] for row in ODD["customer_extracts"]})
     groups = (runs[:1], runs[1:4], runs[2:4], runs[4:])
     waves = [[row for row in ODD["customer_extracts"] if row[5] in group] for group in groups]
-    result = feed(CustomerHistory(spark, f"{tmp_path}/job"), customer_extracts=waves)
-    assert_rows(result, ask(odd_export, "SELECT * FROM scd2_backfill"))
+    job = CustomerHistory(spark, f"{tmp_path}/job")
+    assert_rows(feed(job, customer_extracts=waves), ask(odd_export, "SELECT * FROM scd2_backfill"))
+    assert_rows(job.quarantined(), waves[2])
+
+
+def test_a_run_in_several_files_is_applied_whole_or_refused_loudly(spark, tmp_path):
+    def send(customer):
+        row = (customer, "u", "", "", "", january(1))
+        write_rows(tmp_path / f"inbox/{customer}.parquet", "customer_extracts", [row])
+
+    command = ["stream", "--job=customer-history", f"--inbox={tmp_path}/inbox", f"--root={tmp_path}/job"]
+    send("c1")
+    send("c2")
+    assert main([*command, "--files-per-batch=1"]) == FAILURE
+    assert main(command) == SUCCESS
+    send("c3")
+    assert main(command) == CHECKS_FAILED
+    job = CustomerHistory(spark, f"{tmp_path}/job")
+    assert_rows(job.result().select("customer_id"), [("c1",), ("c2",)])
+    assert_rows(job.quarantined().select("customer_id"), [("c3",)])
 
 
 def test_order_status(spark, feed, tmp_path):

@@ -1,4 +1,4 @@
-"""Build and query a shop's warehouse. The exit status is 0 on success, 1 on failure and 3 if data checks failed."""
+"""Build and query a shop's warehouse. The exit status is 0 on success, 1 on failure and 3 if the data has faults."""
 
 import argparse
 import logging
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans import customer_history
 from tillhouse.plans.checks import check_warehouse
-from tillhouse.plans.daily import DailyRun
+from tillhouse.plans.daily import STAGES, DailyRun
 from tillhouse.plans.incremental import apply_order_changes
 from tillhouse.plans.loading import export_typed_tables, exported_totals, load_typed_tables
-from tillhouse.plans.marts import rebuild_marts, restore_catalog, summarize_marts
+from tillhouse.plans.marts import diff_builds, rebuild_dependents, rebuild_marts, restore_catalog, summarize_marts
 from tillhouse.plans.silver import refresh_silver
 from tillhouse.queries import find_queries
 from tillhouse.reports.star_sales import sales_by_attributes
@@ -29,7 +29,7 @@ from tillhouse.streaming.customers import CustomerHistory
 from tillhouse.streaming.items import DailyRevenue, SilverItems
 from tillhouse.streaming.jobs import FILE_FORMATS
 from tillhouse.streaming.order_feed import FeedMonitor, OrderActivity, OrderStatus
-from tillhouse.tables import CALENDAR, CUSTOMER_EXTRACTS_SCHEMA, CUSTOMERS, ORDER_CHANGES_SCHEMA, SOURCE_LINES_SCHEMA
+from tillhouse.tables import CUSTOMER_EXTRACTS_SCHEMA, CUSTOMERS, ORDER_CHANGES_SCHEMA, SOURCE_LINES_SCHEMA
 
 logger = logging.getLogger(__name__)
 
@@ -66,16 +66,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def daily(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run, or resume, the whole job from CSV files to a checked star schema."""
+    """Run, resume or partly repeat the whole job from CSV files to a checked star schema."""
     run = DailyRun(
         warehouse=_warehouse(spark, args),
         source_dir=args.source,
         run_ts=args.run_time,
-        calendar=tuple(args.calendar),
+        calendar=args.calendar and tuple(args.calendar),
         multi_line=args.multi_line,
         retry_delay=timedelta(seconds=args.retry_seconds),
     )
-    verdicts = run.run()
+    verdicts = run.run(args.from_stage)
     if args.summary:
         _show(run.summary())
     return _report_checks(verdicts)
@@ -120,11 +120,28 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the views and replace the dimensions and facts."""
     warehouse = _warehouse(spark, args)
-    rebuild_marts(warehouse, tuple(args.calendar))
+    rebuild_marts(warehouse, args.calendar and tuple(args.calendar))
     if args.summary:
         _show(summarize_marts(warehouse))
 
 
+def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild one model and the tables that depend on it, leaving all others as they are."""
+    logger.info("Replaced: %s", ", ".join(rebuild_dependents(_warehouse(spark, args), args.model)) or "no table")
+
+
+def diff(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the keys that differ between two builds, by default the latest and the one before it."""
+    builds = _warehouse(spark, args).builds
+    new = builds.numbered(args.new) if args.new else builds.current()
+    if args.old_warehouse:
+        old_builds = Warehouse(spark, args.old_warehouse).builds
+        old = old_builds.numbered(args.old) if args.old else old_builds.current()
+    else:
+        old = builds.numbered(args.old or new.number - 1)
+    _deliver(diff_builds(spark, old, new), args.output)
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Evaluate all declared checks on the latest build, and list those that fail."""
     warehouse = _warehouse(spark, args)
@@ -156,10 +173,10 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sales(spark: SparkSession, args: argparse.Namespace) -> None:
     """Total the sales fact by any attributes of its dimensions."""
-    _deliver(sales_by_attributes(spark, args.data, args.by), args.output)
+    _deliver(sales_by_attributes(spark, args.data, args.by, args.months), args.output)
 
 
-def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a streaming job on the files arriving in its inboxes, resuming from its saved progress."""
     if args.job in STREAMS:
         job = STREAMS[args.job](spark, args.root)
@@ -170,11 +187,18 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     running = job.start(*args.inbox, file_format=args.format, every=args.every, files_per_batch=args.files_per_batch)
     running.awaitTermination()
     _show(job.result())
+    quarantined = job.quarantined()
+    if quarantined is None or quarantined.isEmpty():
+        return SUCCESS
+    logger.error("The job has quarantined these rows:")
+    _show(quarantined)
+    return CHECKS_FAILED
 
 
 def obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that a versioned table no longer uses. Nothing is removed."""
-    for folder in VersionedTable(spark, args.table).obsolete_folders():
+    """List the folders that a versioned table, or a warehouse's latest build, no longer uses. Nothing is removed."""
+    store = VersionedTable(spark, args.table) if args.table else Warehouse(spark, args.warehouse).builds
+    for folder in store.obsolete_folders():
         print(folder)
 
 
@@ -192,19 +216,20 @@ def build_parser() -> argparse.ArgumentParser:
     source = _option("--source", required=True, help="folder with the eight source CSV files")
     bronze = _option("--bronze", required=True, help="root of the bronze folders")
     table = _option("--table", required=True, help="folder of the table")
-    data = _option("--data", required=True, help="a warehouse root or a folder of raw Parquet tables")
+    data = _option("--data", required=True, help="a warehouse root, its folder 'live', or a folder of raw tables")
     output = _option("--output", help="new Parquet folder for the result")
     run_time = _option("--run-time", required=True, type=_run_time, help="such as 2022-01-01T00:00:00")
     multi_line = _option("--multi-line", action="store_true", help="let quoted fields hold line breaks")
     summary = _option("--summary", action="store_true", help="scan the built tables and show their counts")
     calendar = _option(
-        "--calendar", type=date.fromisoformat, nargs=2, default=CALENDAR, help="first day, and day after the last"
+        "--calendar", type=date.fromisoformat, nargs=2, help="first day and day after the last; later builds keep it"
     )
     warehouse = _option("--warehouse", required=True, help="root folder of the warehouse")
     warehouse.add_argument("--prefix", default="", help="put before the catalog namespaces 'staging' and 'analytics'")
 
     own = add(daily, source, warehouse, run_time, calendar, multi_line, summary)
     own.add_argument("--retry-seconds", type=int, default=300, help="wait before retrying a failed stage")
+    own.add_argument("--from-stage", choices=STAGES, help="run this stage and all later ones again")
 
     own = add(land, source, bronze)
     own.add_argument("--delivery", required=True, help="name of this delivery in the bronze folders")
@@ -221,6 +246,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(build, warehouse, calendar, summary)
     add(check, warehouse)
 
+    own = add(rebuild, warehouse)
+    own.add_argument("--model", required=True, help="a view, dimension or fact, such as stg_orders")
+
+    own = add(diff, warehouse, output)
+    own.add_argument("--old", type=int, help="number of the old build")
+    own.add_argument("--new", type=int, help="number of the new build")
+    own.add_argument("--old-warehouse", help="root of another warehouse, which holds the old build")
+
     own = add(export, warehouse)
     own.add_argument("--url", required=True, help="JDBC address of the database")
     own.add_argument("--user", help=f"database user, whose password is read from {PASSWORD_VARIABLE}")
@@ -236,6 +269,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     own = add(sales, data, output)
     own.add_argument("--by", required=True, nargs="+", help="attributes such as year_number or customer_state")
+    own.add_argument("--months", nargs="+", help="only these purchase months, such as 202111")
 
     own = add(stream)
     own.add_argument("--job", required=True, choices=[*STREAMS, *STREAMS_WITH_SHOP])
@@ -246,7 +280,9 @@ def build_parser() -> argparse.ArgumentParser:
     own.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
     own.add_argument("--files-per-batch", type=int, help="the most files in one batch")
 
-    add(obsolete, table)
+    own = add(obsolete).add_mutually_exclusive_group(required=True)
+    own.add_argument("--table", help="folder of a versioned table")
+    own.add_argument("--warehouse", help="root folder of a warehouse")
     return parser
 
 

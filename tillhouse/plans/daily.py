@@ -1,9 +1,7 @@
 """The daily job: from a folder of CSV files to a checked star schema with customer history."""
 
-import json
 import logging
 import time
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Any
@@ -22,13 +20,18 @@ from tillhouse.sources import files
 from tillhouse.sources.history_store import RefusedExtract
 from tillhouse.sources.landing import LANDED, PIECE_BYTES, land_files
 from tillhouse.sources.shop import Loaded
+from tillhouse.sources.versioned import CommitLog
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import CALENDAR, CUSTOMERS
+from tillhouse.tables import CUSTOMERS
 
 logger = logging.getLogger(__name__)
 
-# A stage may return counts, one row per source table, which are kept with the run.
-Stage = Callable[[], DataFrame | None]
+# Each stage is a method of the run. It may return counts, one row per source table, which are kept in its report.
+STAGES = ("land", "clean", "load", "snapshot", "build", "check")
+
+
+class RefusedRerun(ValueError):
+    """Stages cannot be run again as asked. Nothing has been changed."""
 
 
 class IncompleteDelivery(RuntimeError):
@@ -46,32 +49,39 @@ class DailyRun:
     warehouse: Warehouse
     source_dir: str
     run_ts: datetime
-    calendar: Calendar = CALENDAR
+    calendar: Calendar | None = None
     multi_line: bool = False
     retries: int = 2
     retry_delay: timedelta = timedelta(0)
+    piece_bytes: int = PIECE_BYTES
 
-    def run(self) -> DataFrame:
+    def run(self, from_stage: str | None = None) -> DataFrame:
         """Do the unfinished stages in order, and return the verdicts of the checks.
 
+        With ``from_stage``, that stage and all later ones are done again, as after a source or the calendar was
+        corrected. That is refused if an earlier stage is unfinished, and up to ``snapshot`` also once the history has
+        taken this run, since it would no longer match the tables.
+
         A stage that still fails after its retries raises, and no later stage starts. Failed checks do not
         raise: the build stands, and the caller decides what they mean.
         """
-        finished = self.reports()
-        pending = [stage for stage in self._stages if stage.__name__ not in finished]
+        reports = self._reports_before(from_stage) if from_stage else self.reports()
+        pending = [stage for stage in STAGES if stage not in reports]
         if pending:
             self._require_latest_run()
-        if self.build not in pending:
+        if from_stage:
+            self._record(reports)
+        if "build" not in pending:
             restore_catalog(self.warehouse)
         for stage in pending:
-            report = self._with_retries(stage)
-            files.publish_text(self._spark, self._report_file(stage), json.dumps(report, indent=2))
+            reports[stage] = self._with_retries(stage)
+            self._record(reports)
         return self.verdicts()
 
     def land(self) -> DataFrame:
         """Copy the source files into bronze, as a delivery named after the run."""
-        bronze_root, piece_bytes = self.warehouse.bronze_root, None if self.multi_line else PIECE_BYTES
-        statuses = land_files(self._spark, self.source_dir, bronze_root, self._label, piece_bytes=piece_bytes)
+        bronze_root = self.warehouse.bronze_root
+        statuses = land_files(self._spark, self.source_dir, bronze_root, self._label, piece_bytes=self.piece_bytes)
         if faults := [f"{row.table_name} is {row.status}" for row in statuses.collect() if row.status != LANDED]:
             raise IncompleteDelivery(f"In {self.source_dir}, {' and '.join(faults)}.")
         return statuses
@@ -99,11 +109,8 @@ class DailyRun:
 
     def reports(self) -> dict[str, dict[str, Any]]:
         """For each finished stage, its ``attempts``, the ``seconds`` of the last one, and its counts of ``tables``."""
-        return {
-            stage.__name__: json.loads(files.read_text(self._spark, self._report_file(stage)))
-            for stage in self._stages
-            if files.exists(self._spark, self._report_file(stage))
-        }
+        number = self._log.last_number()
+        return self._log.read(number) if number else {}
 
     def verdicts(self) -> DataFrame:
         """The stored verdicts of a finished run."""
@@ -115,10 +122,6 @@ class DailyRun:
         failures = self.verdicts().groupBy(F.col("model").alias("table_name")).agg(failed)
         return summarize_marts(self.warehouse).join(failures, "table_name", "left")
 
-    @property
-    def _stages(self) -> tuple[Stage, ...]:
-        return self.land, self.clean, self.load, self.snapshot, self.build, self.check
-
     @property
     def _spark(self) -> SparkSession:
         return self.warehouse.spark
@@ -131,8 +134,23 @@ class DailyRun:
     def _folder(self) -> str:
         return f"{self.warehouse.runs_root}/{self._label}"
 
-    def _report_file(self, stage: Stage) -> str:
-        return f"{self._folder}/{stage.__name__}.json"
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self._spark, f"{self._folder}/reports")
+
+    def _record(self, reports: dict[str, dict[str, Any]]) -> None:
+        self._log.add(self._log.last_number() + 1, reports)
+
+    def _reports_before(self, stage: str) -> dict[str, dict[str, Any]]:
+        """The reports that stand if the run is repeated from a stage."""
+        if stage not in STAGES:
+            raise RefusedRerun(f"There is no stage {stage!r}. The stages are {', '.join(STAGES)}.")
+        earlier, reports = STAGES[: STAGES.index(stage)], self.reports()
+        if unfinished := [name for name in earlier if name not in reports]:
+            raise RefusedRerun(f"The run cannot go on from {stage} while {unfinished[0]} is unfinished.")
+        if "snapshot" not in earlier and self.warehouse.history.last_run() == self.run_ts:
+            raise RefusedRerun(f"The history has already taken the run {self._label}. Load corrections as a later run.")
+        return {name: reports[name] for name in earlier}
 
     def _require_latest_run(self) -> None:
         """Refuse to go on once a later run has begun, since silver and the typed tables may hold its rows."""
@@ -142,18 +160,18 @@ class DailyRun:
         if later := [label for label in begun if label > self._label]:
             raise RefusedExtract(f"The warehouse has already begun the run {max(later)}; {self._label} is older.")
 
-    def _with_retries(self, stage: Stage) -> dict[str, Any]:
+    def _with_retries(self, stage: str) -> dict[str, Any]:
         for attempt in range(1, self.retries + 1):
             try:
                 return self._attempt(stage, attempt)
             except Exception:
-                logger.warning("%s failed; trying again in %s", stage.__name__, self.retry_delay, exc_info=True)
+                logger.warning("%s failed; trying again in %s", stage, self.retry_delay, exc_info=True)
                 time.sleep(self.retry_delay.total_seconds())
         return self._attempt(stage, self.retries + 1)
 
-    def _attempt(self, stage: Stage, attempt: int) -> dict[str, Any]:
-        logger.info("Run %s: %s, attempt %d of %d", self._label, stage.__name__, attempt, self.retries + 1)
+    def _attempt(self, stage: str, attempt: int) -> dict[str, Any]:
+        logger.info("Run %s: %s, attempt %d of %d", self._label, stage, attempt, self.retries + 1)
         started = time.monotonic()
-        counts = stage()
+        counts = getattr(self, stage)()
         tables = [] if counts is None else [row.asDict() for row in counts.collect()]
         return {"attempts": attempt, "seconds": round(time.monotonic() - started, 1), "tables": tables}

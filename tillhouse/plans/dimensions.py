@@ -21,10 +21,14 @@ def customer_dimension(versions: DataFrame) -> DataFrame:
     )
 
 
+def with_product_key(products: DataFrame) -> DataFrame:
+    """Put each product's surrogate key before its columns."""
+    return products.select(surrogate_key("product_id").alias("product_key"), "*")
+
+
 def product_dimension(translated_products: DataFrame) -> DataFrame:
     """One row per product, with both names of its category."""
-    key = surrogate_key("product_id").alias("product_key")
-    return translated_products.select(key, "product_id", CATEGORY, ENGLISH_CATEGORY, *PRODUCT_MEASURES)
+    return with_product_key(translated_products.select("product_id", CATEGORY, ENGLISH_CATEGORY, *PRODUCT_MEASURES))
 
 
 def seller_dimension(sellers: DataFrame) -> DataFrame:

@@ -17,17 +17,16 @@ from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.joins import lookup, matching
 from tillhouse.plans.dimensions import status_dimension
 from tillhouse.plans.facts import ORDER_DATE_KEYS, order_keys
-from tillhouse.plans.marts import latest_build, restore_catalog
+from tillhouse.plans.marts import publish_live_tables, restore_catalog
 from tillhouse.plans.star import ORDER_KEYS, Models
 from tillhouse.runtime import materialize, run_steps_together, scratch_folder
-from tillhouse.sources.shop import Export
+from tillhouse.sources.builds import UNKNOWN_MONTH, month_label
+from tillhouse.sources.live import LiveSales
+from tillhouse.sources.shop import Export, Live
 from tillhouse.sources.versioned import Version, VersionedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import EXPORT_TIME, ORDERS, PURCHASED
 
-# Months are labelled yyyymm; rows without a purchase time go under this label.
-UNKNOWN_MONTH = "unknown"
-
 # Of two changes to an order, the one with the greater values in these columns is the newer.
 RECENCY = ("changed_at", "change_id")
 
@@ -52,11 +51,11 @@ class OrderStore:
         stored = self.table.latest()
         return datetime.fromisoformat(stored.notes["exported_at"]) if stored else None
 
-    def reset(self, orders: DataFrame, exported_at: datetime) -> None:
-        """Start over from a full export."""
+    def reset(self, orders: DataFrame, exported_at: datetime, build: int | None = None) -> None:
+        """Start over from a full export, noting the number of the warehouse ``build`` that was made from it."""
         untouched = {"change_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp_ntz")}
         rows = orders.withColumns(untouched).select(*_STORED_ORDER_COLUMNS)
-        notes = {"exported_at": exported_at.isoformat()}
+        notes = {"exported_at": exported_at.isoformat(), "build": build}
         self.table.commit(self.table.latest(), rows, _order_month(), notes=notes, gather_parts=True)
 
     def merge(self, raw_changes: DataFrame) -> list[str]:
@@ -90,21 +89,8 @@ class OrderStore:
         return materialize(changes.join(before, "order_id", "left").where(wins).drop("applied"), "winners")
 
 
-class SalesFactStore:
-    """The sales fact, together with the status numbering that its keys follow."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, f"{root}/rows")
-        self._numberings = VersionedTable(spark, f"{root}/statuses")
-
-    def read(self) -> DataFrame:
-        """The fact as it is now."""
-        return self.table.read()
-
-    def statuses(self) -> DataFrame:
-        """The status dimension that belongs to the fact as it is now."""
-        numbering = self._numberings.version(self.table.current().notes["statuses"])
-        return self._numberings.read(numbering)
+class SalesFactStore(LiveSales):
+    """Keeps the live sales fact in step with the stored orders."""
 
     def reset(self, fact: DataFrame, statuses: DataFrame) -> None:
         """Start over from a full build."""
@@ -151,25 +137,26 @@ class SalesFactStore:
         orders_seen: Mapping[str, str],
     ) -> None:
         # The fact's commit names its numbering, so the two change together.
-        numbering = self._numberings.commit(self._numberings.latest(), statuses)
+        numbering = self.numberings.commit(self.numberings.latest(), statuses)
         notes = {"statuses": numbering.number, "orders_seen": orders_seen}
         self.table.commit(base, rows, _fact_month(), replacing=months, notes=notes, gather_parts=True)
 
 
 def apply_order_changes(warehouse: Warehouse, raw_changes: DataFrame) -> tuple[OrderStore, SalesFactStore]:
-    """Apply changes to a warehouse's live orders and live sales fact, which start over after every daily run."""
-    build = latest_build(warehouse)
+    """Apply changes to a warehouse's live orders and live sales fact, which start over after every build."""
+    build = warehouse.builds.latest()
     if build is None or build.run_ts != warehouse.history.last_run():
         raise RuntimeError("The latest run has not been built yet. Finish it before merging changes.")
     restore_catalog(warehouse)
-    orders = OrderStore(warehouse.spark, f"{warehouse.live_root}/orders")
-    sales = SalesFactStore(warehouse.spark, f"{warehouse.live_root}/sales")
-    if orders.exported_at() != build.run_ts:
-        # The orders go last, because their export time is what marks the reset as done.
+    orders = OrderStore(warehouse.spark, warehouse.live_orders_root)
+    sales = SalesFactStore(warehouse.spark, warehouse.live_sales_root)
+    if not Live(warehouse).is_current():
+        # The orders go last, because their build number is what marks the reset as done.
         sales.reset(warehouse.model("fct_order_items"), warehouse.model("dim_order_status"))
-        orders.reset(warehouse.model("stg_orders"), build.run_ts)
+        orders.reset(warehouse.model("stg_orders"), build.run_ts, build.number)
     orders.merge(raw_changes)
     sales.update(orders, warehouse.model("dim_customers"))
+    publish_live_tables(warehouse)
     return orders, sales
 
 
@@ -222,7 +209,7 @@ def _months_with_stale_keys(fact: DataFrame, fresh_keys: DataFrame) -> set[str]:
     """The months that hold a row whose order has other keys now, and the months that those rows move to."""
     stored_keys = fact.select("order_id", F.struct(*_ORDER_KEY_COLUMNS).alias("stored")).distinct()
     stale = stored_keys.join(fresh_keys, "order_id").where(F.col("stored") != F.col("fresh"))
-    return _months_in(stale, *(_month_label(F.col(keys)["purchase_date_key"]) for keys in ("stored", "fresh")))
+    return _months_in(stale, *(month_label(F.col(keys)["purchase_date_key"]) for keys in ("stored", "fresh")))
 
 
 def _with_fresh_keys(fact: DataFrame, fresh_keys: DataFrame) -> DataFrame:
@@ -231,16 +218,12 @@ def _with_fresh_keys(fact: DataFrame, fresh_keys: DataFrame) -> DataFrame:
     return lookup(fact, fresh_keys, "order_id").withColumns(keys).drop("fresh")
 
 
-def _month_label(day_key: Column) -> Column:
-    return F.coalesce(F.floor(day_key / 100).cast("string"), F.lit(UNKNOWN_MONTH))
-
-
 def _order_month() -> Column:
-    return _month_label(date_key(PURCHASED))
+    return month_label(date_key(PURCHASED))
 
 
 def _fact_month() -> Column:
-    return _month_label(F.col("purchase_date_key"))
+    return month_label(F.col("purchase_date_key"))
 
 
 def _months_in(rows: DataFrame, *labels: Column) -> set[str]:

@@ -1,22 +1,22 @@
-"""Store the whole star schema in a warehouse as one build."""
+"""Store the star schema in a warehouse, wholly or in part, and compare its builds."""
 
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.measures import WIDE_MONEY_TOTAL, money_sum
 from tillhouse.operators.days import Calendar
+from tillhouse.operators.diff import diff_tables
 from tillhouse.operators.profile import labelled, nulls_in_row
-from tillhouse.plans.star import DIMENSIONS, FACTS, ORDER_KEYS, Models
+from tillhouse.plans.star import DIMENSIONS, FACTS, ORDER_KEYS, Models, with_dependents
 from tillhouse.plans.views import fill_typed_tables, publish_views
-from tillhouse.runtime import local_table, overwrite_parquet, run_steps_together, run_together
-from tillhouse.sources.shop import Export, Loaded, Shop, clean_extracts
-from tillhouse.sources.versioned import CommitLog
+from tillhouse.runtime import local_table, run_steps_together, run_together
+from tillhouse.sources.builds import Build
+from tillhouse.sources.shop import Export, Live, Loaded, Shop, clean_extracts
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import CALENDAR, SOURCE_TABLES
+from tillhouse.tables import ORDERS, SOURCE_TABLES
 
 # The column of each fact whose total goes into the summary of a build.
 MAIN_MEASURES = {
@@ -25,74 +25,72 @@ MAIN_MEASURES = {
     "fct_order_reviews": "review_score",
 }
 
-_BUILD_FOLDERS = ("build-even", "build-odd")
 
-
-@dataclass(frozen=True)
-class Build:
-    """A finished build: its folder, the last run in the history that it read, and the schemas of its tables."""
-
-    folder: str
-    run_ts: datetime
-    schemas: dict[str, StructType]
-
-
-def rebuild_marts(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> None:
+def rebuild_marts(warehouse: Warehouse, calendar: Calendar | None = None) -> None:
     """Publish the views, and replace all dimensions and facts from the typed tables and the stored history.
 
     Status and payment type numbers can shift between builds, so facts and dimensions must come from the same
-    one. Builds therefore take turns between two folders, and a build is recorded and published only once all
-    nine tables are written. One that stops earlier leaves the previous build in place.
+    one. A build is therefore recorded and published only once all its tables are written, and one that stops earlier
+    leaves the previous build in place. Without a ``calendar``, that of the previous build is kept.
     """
-    restore_catalog(warehouse)
-    builds = _build_log(warehouse)
-    number = builds.last_number() + 1
-    folder = _BUILD_FOLDERS[number & 1]
-    models = Models(Loaded(warehouse), calendar)
+    number, run_ts = warehouse.builds.log.last_number() + 1, warehouse.history.last_run()
+    _complete(warehouse, Build(number, run_ts, calendar or Loaded(warehouse).calendar(), {}), DIMENSIONS + FACTS)
 
-    def store(name: str) -> None:
-        models[name] = overwrite_parquet(models.for_storage(name), f"{warehouse.analytics_root}/{folder}/{name}")
 
-    run_together(warehouse.spark, store, DIMENSIONS)
-    models.share(ORDER_KEYS)
-    run_together(warehouse.spark, store, FACTS)
+def rebuild_dependents(warehouse: Warehouse, model: str) -> list[str]:
+    """Replace the stored tables among a model and its dependents, all or none of them, and return their names.
 
-    schemas = {name: models[name].schema.jsonValue() for name in DIMENSIONS + FACTS}
-    builds.add(number, {"folder": folder, "run_ts": warehouse.history.last_run().isoformat(), "schemas": schemas})
-    _publish_latest_build(warehouse)
+    The new build shares the other tables' folders with the previous one, and the history is left alone.
+    """
+    names = [name for name in with_dependents(model) if name in DIMENSIONS + FACTS]
+    previous = warehouse.builds.current()
+    if names:
+        _complete(warehouse, replace(previous, number=previous.number + 1), names)
+    else:
+        restore_catalog(warehouse)
+    return names
 
 
 def restore_catalog(warehouse: Warehouse) -> None:
-    """Register the typed tables, the views, the history and the latest build in the catalog, from storage alone."""
+    """Register the typed tables, views, history, latest build and live tables in the catalog, from storage alone."""
     warehouse.create_typed_tables(SOURCE_TABLES)
     publish_views(warehouse)
     warehouse.publish_history()
     _publish_latest_build(warehouse)
 
 
-def latest_build(warehouse: Warehouse) -> Build | None:
-    """The latest finished build, or None before the first."""
-    builds = _build_log(warehouse)
-    number = builds.last_number()
-    if not number:
-        return None
-    record = builds.read(number)
-    return Build(
-        folder=f"{warehouse.analytics_root}/{record['folder']}",
-        run_ts=datetime.fromisoformat(record["run_ts"]),
-        schemas={name: StructType.fromJson(schema) for name, schema in record["schemas"].items()},
-    )
+def publish_live_tables(warehouse: Warehouse) -> None:
+    """Once changes have been merged, keep three ``live_*`` views on the newest orders, sales and statuses."""
+    live = Live(warehouse)
+    if live.is_current():
+        warehouse.publish_view("live_orders", f"SELECT * EXCEPT (change_id, changed_at) FROM ({live.orders.query()})")
+        warehouse.publish_view("live_fct_order_items", live.sales.table.query())
+        warehouse.publish_view("live_dim_order_status", live.sales.numberings.query(live.sales.numbering()))
+    elif live.orders.latest():
+        staged_orders = warehouse.typed_table(ORDERS)
+        warehouse.publish_view("live_orders", f"SELECT {', '.join(ORDERS.columns)} FROM {staged_orders}")
+        for name in ("fct_order_items", "dim_order_status"):
+            warehouse.publish_view(f"live_{name}", f"SELECT * FROM {warehouse.model_name(name)}")
 
 
 def built_models(shop: Shop) -> Models:
-    """A shop's models, in which dimensions and facts are read from its warehouse's latest build if there is one."""
+    """A shop's models, in which the dimensions and facts that it has stored are read and not computed."""
     models = Models(shop)
-    if isinstance(shop, Loaded) and (build := latest_build(shop.warehouse)):
-        for name, schema in build.schemas.items():
-            models[name] = shop.spark.read.schema(schema).parquet(f"{build.folder}/{name}")
+    for name in DIMENSIONS + FACTS:
+        if (rows := shop.stored_model(name)) is not None:
+            models[name] = rows
     return models
 
 
+def diff_builds(spark: SparkSession, old: Build, new: Build) -> DataFrame:
+    """List every key that differs between two builds, of one warehouse or of two. A table's key is its first column."""
+
+    def diff(name: str) -> DataFrame:
+        return diff_tables(old.tables[name].read(spark), new.tables[name].read(spark), new.tables[name].schema.names[0])
+
+    return labelled({name: diff(name) for name in DIMENSIONS + FACTS})
+
+
 def summarize_marts(warehouse: Warehouse) -> DataFrame:
     """Give each stored table's rows, distinct keys and null cells, and each fact's main total.
 
@@ -140,11 +138,29 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_marts(build_from_export(Export(spark, data_dir)))
 
 
-def _build_log(warehouse: Warehouse) -> CommitLog:
-    return CommitLog(warehouse.spark, f"{warehouse.analytics_root}/builds")
+def _complete(warehouse: Warehouse, build: Build, names: Collection[str]) -> None:
+    """Write the named tables of a build, which has all others already, and then record and publish it."""
+    spark, tables = warehouse.spark, dict(build.tables)
+    models = Models(Loaded(warehouse), build.calendar)
+    for name in tables.keys() - names:
+        models[name] = tables[name].read(spark)
+
+    def store(name: str) -> None:
+        day_key = "purchase_date_key" if name in FACTS else None
+        tables[name] = warehouse.builds.write_table(build.number, name, models[name], day_key)
+        models[name] = tables[name].read(spark)
+
+    restore_catalog(warehouse)
+    run_together(spark, store, [name for name in DIMENSIONS if name in names])
+    if facts := [name for name in FACTS if name in names]:
+        models.share(ORDER_KEYS)
+        run_together(spark, store, facts)
+    warehouse.builds.add(replace(build, tables=tables))
+    _publish_latest_build(warehouse)
 
 
 def _publish_latest_build(warehouse: Warehouse) -> None:
-    if build := latest_build(warehouse):
-        for name, schema in build.schemas.items():
-            warehouse.publish_table(name, f"{build.folder}/{name}", schema)
+    if build := warehouse.builds.latest():
+        for name, table in build.tables.items():
+            warehouse.publish_table(name, table.folder, table.schema)
+        publish_live_tables(warehouse)

@@ -2,6 +2,7 @@
 
 ``data_dir`` is a folder of raw tables or a warehouse root. Dimensions and facts are stored as tables in
 ``warehouse``, by default a scratch one, replacing the previous table of that name, and are read back from there.
+Once a warehouse has been built, its tables change only through :func:`tillhouse.plans.marts.rebuild_dependents`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tillhouse.plans.dimensions import date_dimension
 from tillhouse.plans.star import Models
 from tillhouse.sources.shop import Export, open_shop
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import CALENDAR, CUSTOMERS, ITEMS, ORDERS, REVIEWS
+from tillhouse.tables import CUSTOMERS, ITEMS, ORDERS, REVIEWS
 
 
 def _model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,11 +74,12 @@ def int_customers_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per account and retained extract, preferring resent rows, with a fingerprint of its attributes.
 
     Resent rows come in a file whose name sorts later, so the greatest file name wins, and an unknown one before all
-    others. Remaining ties go to the least row.
+    others. Remaining ties go to the least row. A warehouse retains only the extract that it has staged.
     """
-    export = Export(spark, data_dir)
-    models = Models(export)
-    models["stg_customers"] = candidates(export.customer_extracts(), CUSTOMERS)
+    shop = open_shop(spark, data_dir)
+    models = Models(shop)
+    if isinstance(shop, Export):
+        models["stg_customers"] = candidates(shop.customer_extracts(), CUSTOMERS)
     return models["int_customers_deduped"]
 
 
@@ -124,7 +126,7 @@ def dim_payment_type(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def dim_date_extended(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a date dimension that has the calendar and every other day that a fact refers to.
 
-    The fixed calendar ends with the export's year, so deliveries and reviews after it, and placeholder dates,
+    The default calendar ends with the export's year, so deliveries and reviews after it, and placeholder dates,
     would otherwise drop out of any report that joins the dimension.
     """
     shop = open_shop(spark, data_dir)
@@ -133,7 +135,7 @@ def dim_date_extended(spark: SparkSession, data_dir: str, warehouse: Warehouse |
         times = [field.name for field in table.fields if field.kind is TIME]
         return shop.silver(table, *times).select(F.explode(F.array(*map(day_of, times))).alias(DAY))
 
-    days = union_all([date_spine(spark, *CALENDAR), *map(days_used, (ORDERS, ITEMS, REVIEWS))])
+    days = union_all([date_spine(spark, *shop.calendar()), *map(days_used, (ORDERS, ITEMS, REVIEWS))])
     dimension = date_dimension(distinct_values(days, DAY))
     return (warehouse or Warehouse.scratch(spark)).store_table("dim_date_extended", dimension)
 

@@ -9,7 +9,7 @@ from tillhouse.plans import dimensions, facts
 from tillhouse.plans.views import INTERMEDIATE, STAGING
 from tillhouse.runtime import materialize
 from tillhouse.sources.shop import Shop
-from tillhouse.tables import CALENDAR, ITEMS, ORDERS, PAYMENTS, REVIEWS, SELLERS
+from tillhouse.tables import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
 
 DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers", "dim_order_status", "dim_payment_type", "dim_date")
 FACTS = ("fct_order_items", "fct_order_payments", "fct_order_reviews")
@@ -17,6 +17,33 @@ FACTS = ("fct_order_items", "fct_order_payments", "fct_order_reviews")
 # The keys of each order, which all three facts share. It is a step of the build and is never published.
 ORDER_KEYS = "order_keys"
 
+_KEYED_ORDERS = ("int_orders_enriched", "dim_customers", "dim_order_status")
+# Every model with those whose rows it depends on, which come before it.
+READS = {
+    **dict.fromkeys(STAGING, ()),
+    **{name: view.reads for name, view in INTERMEDIATE.items()},
+    "dim_customers": ("stg_customers",),
+    "dim_products": ("int_products_enriched",),
+    "dim_sellers": ("stg_sellers",),
+    "dim_order_status": ("stg_orders",),
+    "dim_payment_type": ("stg_order_payments",),
+    "dim_date": (),
+    "fct_order_items": ("int_order_items_enriched", "dim_products", "dim_sellers", *_KEYED_ORDERS),
+    "fct_order_payments": ("stg_order_payments", "dim_payment_type", *_KEYED_ORDERS),
+    "fct_order_reviews": ("stg_order_reviews", *_KEYED_ORDERS),
+}
+
+
+def with_dependents(model: str) -> list[str]:
+    """A model and all that read it, directly or not, in the order in which they are built."""
+    if model not in READS:
+        raise ValueError(f"There is no model {model!r}. The models are {', '.join(READS)}.")
+    affected = [model]
+    for name, inputs in READS.items():
+        if not set(inputs).isdisjoint(affected):
+            affected.append(name)
+    return affected
+
 
 class Models:
     """A shop's models by name, as lazy DataFrames.
@@ -24,9 +51,9 @@ class Models:
     Assign a stored copy to a name, and the models asked for after that read the copy in place of computing it.
     """
 
-    def __init__(self, shop: Shop, calendar: Calendar = CALENDAR):
+    def __init__(self, shop: Shop, calendar: Calendar | None = None):
         self.shop = shop
-        self.calendar = calendar
+        self.calendar = calendar or shop.calendar()
         self._defined: dict[str, DataFrame] = {}
         self._assigned: dict[str, DataFrame] = {}
 
@@ -72,7 +99,7 @@ class Models:
                 return facts.order_keys(self._without_lineage(ORDERS), self["dim_customers"], self["dim_order_status"])
             case "fct_order_items":
                 items = self._without_lineage(ITEMS)
-                return facts.item_fact(items, self[ORDER_KEYS], self["dim_products"], self["dim_sellers"])
+                return facts.item_fact(items, self[ORDER_KEYS], self._product_keys(), self["dim_sellers"])
             case "fct_order_payments":
                 return facts.payment_fact(self._without_lineage(PAYMENTS), self[ORDER_KEYS], self["dim_payment_type"])
             case "fct_order_reviews":
@@ -80,6 +107,12 @@ class Models:
             case _:
                 return self._view(name)
 
+    def _product_keys(self) -> DataFrame:
+        """The product dimension if it has a copy, and otherwise only its keys, which need no translations."""
+        if "dim_products" in self._assigned:
+            return self["dim_products"]
+        return dimensions.with_product_key(self.shop.silver(PRODUCTS, "product_id"))
+
     def _view(self, name: str) -> DataFrame:
         if name in STAGING:
             return self.shop.silver(STAGING[name])

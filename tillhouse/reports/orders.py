@@ -3,18 +3,18 @@
 Items, payments and reviews are each reduced to their order before they meet, so none multiplies another.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import SECONDS_PER_HOUR, day_of, days_between, seconds_between
 from tillhouse.functions.measures import WIDE_MONEY_TOTAL, item_total, money_sum
 from tillhouse.operators.cleaning import candidates
 from tillhouse.operators.days import Calendar, Span, daily_levels
+from tillhouse.operators.ranking import with_previous
 from tillhouse.sources.shop import Export, open_shop
 from tillhouse.tables import (
     ABANDONED_STATUSES,
     APPROVED,
-    CALENDAR,
     DELIVERED,
     ESTIMATED,
     HANDED_OVER,
@@ -124,13 +124,14 @@ def order_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.select("order_id", F.inline(rules)).where(F.col("rule").isNotNull())
 
 
-def open_order_backlog(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def open_order_backlog(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Count the orders that were open, with the carrier, and past their estimate at the end of each day.
 
     An order is open from the day of its purchase until the day before its delivery, and for good if it has none.
-    Canceled and unavailable orders never count. Every day of the calendar gets a row.
+    Canceled and unavailable orders never count. Every day of the calendar, by default the shop's own, gets a row.
     """
-    orders = open_shop(spark, data_dir).silver(ORDERS, "order_status", PURCHASED, HANDED_OVER, DELIVERED, ESTIMATED)
+    shop = open_shop(spark, data_dir)
+    orders = shop.silver(ORDERS, "order_status", PURCHASED, HANDED_OVER, DELIVERED, ESTIMATED)
     abandoned = F.col("order_status").isin(*ABANDONED_STATUSES).eqNullSafe(True)
     purchased, delivered = day_of(PURCHASED), day_of(DELIVERED)
 
@@ -142,26 +143,27 @@ def open_order_backlog(spark: SparkSession, data_dir: str, calendar: Calendar =
         "in_transit": open_from(day_of(HANDED_OVER)),
         "overdue": open_from(F.date_add(day_of(ESTIMATED), 1)),
     }
-    return daily_levels(orders.where(purchased.isNotNull() & ~abandoned), spans, calendar)
+    return daily_levels(orders.where(purchased.isNotNull() & ~abandoned), spans, calendar or shop.calendar())
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how orders in the change feed went from one status to the next, and how many hours that took.
 
-    Only the first time that an order reaches a status counts. So repeated and corrected changes add nothing, and
-    the window sees one row per status however often an order changed.
+    Copies of a change count once, and changes without a status or with the order's current one are passed over. The
+    hours run from when the order entered the status that it leaves. An order may make the same transition again.
     """
     feed = Export(spark, data_dir).order_changes()
     changes = candidates(feed.select("order_id", "customer_id", "order_status", "changed_at", "change_id"), ORDERS)
-    timeline = Window.partitionBy("order_id").orderBy("first_change")
-    hours = seconds_between("previous_at", "first_change.changed_at") / SECONDS_PER_HOUR
+
+    def in_sequence(rows: DataFrame) -> DataFrame:
+        return with_previous(rows, within=["order_id"], order=["changed_at", "change_id"])
+
+    steps = in_sequence(changes.drop("customer_id").dropna(subset="order_status").distinct())
+    arrivals = steps.where(~F.col("order_status").eqNullSafe(F.col("previous.order_status"))).drop("previous")
+    hours = seconds_between("previous.changed_at", "changed_at") / SECONDS_PER_HOUR
     return (
-        changes.dropna(subset="order_status")
-        .groupBy("order_id", F.col("order_status").alias("to_status"))
-        .agg(F.min(F.struct("changed_at", "change_id")).alias("first_change"))
-        .withColumn("from_status", F.lag("to_status").over(timeline))
-        .withColumn("previous_at", F.lag("first_change.changed_at").over(timeline))
-        .dropna(subset="from_status")
-        .groupBy("from_status", "to_status")
-        .agg(F.count("*").alias("orders"), F.avg(hours).alias("mean_hours"), F.max(hours).alias("max_hours"))
+        in_sequence(arrivals)
+        .where(F.col("previous").isNotNull())
+        .groupBy(F.col("previous.order_status").alias("from_status"), F.col("order_status").alias("to_status"))
+        .agg(F.count("*").alias("transitions"), F.avg(hours).alias("mean_hours"), F.max(hours).alias("max_hours"))
     )

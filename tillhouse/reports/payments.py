@@ -3,18 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money_sum, ratio
+from tillhouse.functions.measures import money_sum, or_zero, ratio
+from tillhouse.operators.allocation import allocate
 from tillhouse.runtime import materialize
-from tillhouse.sources.shop import Shop, open_shop
-from tillhouse.tables import ABANDONED_STATUSES, ORDERS, PAYMENTS
+from tillhouse.sources.shop import Export, Shop, open_shop
+from tillhouse.tables import ITEMS, ORDERS, PAYMENTS
 
-SINGLE_PAYMENT = "single"
-
-# Each plan with the most installments that it covers; anything longer is "13+".
-INSTALLMENT_PLANS = {SINGLE_PAYMENT: 1, "2-3": 3, "4-6": 6, "7-12": 12}
-
-# Standard deviations on either side of a 95% confidence interval.
-Z_95 = 1.959964
+# A visit at which nothing but paying at once was offered counts as offering a plan of this length.
+NO_PLAN = 1
 
 # A fitted value this close to zero depends on the order of summation, and is reported as zero.
 ROUNDING_NOISE = 1e-9
@@ -76,46 +72,67 @@ def installment_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def installment_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how often checkouts end in a standing order, between installment plans and single payments.
+def installment_conversion_rate(spark: SparkSession, data_dir: str, visits: DataFrame | None = None) -> DataFrame:
+    """Compare the share of checkout visits that end in an order, by the longest installment plan that was offered.
 
-    The export records no visits, so the funnel starts at the checkout: an order with a payment plan. It
-    converts unless it ends canceled or unavailable. ``uplift`` is a plan's rate minus that of single payments,
-    with Newcombe's 95% interval. Buyers choose their plan, so this is an association and not an experiment.
+    ``longest_plan`` is 1 if no plan was offered, and null if the offer was not logged. A visit is ``converted`` if it
+    names a known order, whatever became of it, and counts in ``unknown_orders`` if it names another. Converted visits
+    are also counted by whether their order has ``no_payment`` or was ``paid_in_installments``. ``rate_difference``
+    is a plan's rate less that without a plan. ``visits`` replaces the folder's table ``checkout_visits``.
     """
     shop = open_shop(spark, data_dir)
-    installments = F.col("max_installments")
-    plan = F.coalesce(*(F.when(installments <= most, name) for name, most in INSTALLMENT_PLANS.items()), F.lit("13+"))
-    checkouts = _paid_orders(shop).where(installments.isNotNull())
-    plans = (
-        checkouts.join(shop.silver(ORDERS, "order_id", "order_status").dropna(), "order_id")
-        .groupBy(plan.alias("installment_plan"))
-        .agg(
-            F.count("*").alias("checkouts"),
-            F.count_if(~F.col("order_status").isin(*ABANDONED_STATUSES)).alias("converted"),
+    offered, plan = F.col("offered_installments"), F.col("longest_plan")
+    distinct_visits = (
+        (Export(spark, data_dir).checkout_visits() if visits is None else visits)
+        .select(
+            "visit_id",
+            F.when(offered.isNotNull(), F.greatest(F.array_max(offered), F.lit(NO_PLAN))).alias("longest_plan"),
+            F.nullif(F.trim("order_id"), F.lit("")).alias("order_id"),
         )
-        .withColumn("own", _rate_with_margins(F.col("converted"), F.col("checkouts")))
+        .distinct()
     )
-    # This window sees one row per plan.
-    single = F.max(F.when(F.col("installment_plan") == SINGLE_PAYMENT, F.col("own"))).over(Window.partitionBy())
-    uplift = F.when(F.col("installment_plan") != SINGLE_PAYMENT, F.col("own.rate") - F.col("single.rate"))
-    return plans.withColumn("single", single).select(
-        "installment_plan",
-        "checkouts",
-        "converted",
-        F.col("own.rate").alias("conversion_rate"),
-        uplift.alias("uplift"),
-        (uplift - F.hypot("own.below", "single.above")).alias("uplift_low"),
-        (uplift + F.hypot("own.above", "single.below")).alias("uplift_high"),
+    # Counting first leaves one row per order and plan, also for the many visits without an order.
+    outcomes = (
+        distinct_visits.groupBy("order_id", plan)
+        .count()
+        .join(shop.silver(ORDERS, "order_id").withColumn("is_known", F.lit(True)), "order_id", "left")
+        .join(_paid_orders(shop).withColumn("is_paid", F.lit(True)), "order_id", "left")
     )
-
-
-def _rate_with_margins(successes: Column, trials: Column) -> Column:
-    """A rate, and how far Wilson's 95% interval reaches below and above it."""
-    rate, z_squared = successes / trials, Z_95**2
-    centre = (successes + z_squared / 2) / (trials + z_squared)
-    reach = Z_95 * F.sqrt(successes * (1 - rate) + z_squared / 4) / (trials + z_squared)
-    return F.struct(rate.alias("rate"), (rate - centre + reach).alias("below"), (centre + reach - rate).alias("above"))
+    conditions = {
+        "visits": F.lit(True),
+        "converted": F.col("is_known"),
+        "unknown_orders": F.col("order_id").isNotNull() & F.col("is_known").isNull(),
+        "no_payment": F.col("is_known") & F.col("is_paid").isNull(),
+        "paid_in_installments": F.col("is_known") & (F.col("max_installments") > 1),
+    }
+    counts = [or_zero(F.sum(F.when(holds, F.col("count")))).alias(name) for name, holds in conditions.items()]
+    rate = F.col("converted") / F.col("visits")
+    variance = rate * (1 - rate) / F.col("visits")
+
+    def without_plan(value: Column) -> Column:
+        # This window sees one row per plan.
+        return F.max(F.when(plan == NO_PLAN, value)).over(Window.partitionBy())
+
+    comparisons = {
+        "conversion_rate": rate,
+        "rate_difference": F.when(plan > NO_PLAN, rate - without_plan(rate)),
+        "standard_error": F.when(plan > NO_PLAN, F.sqrt(variance + without_plan(variance))),
+    }
+    return outcomes.groupBy(plan).agg(*counts).withColumns(comparisons)
+
+
+def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split what was paid for each order with each payment type over the order's items, to the cent.
+
+    Items weigh their price plus freight, in which an unknown amount is 0. Money for an order without items stays on
+    one row with null item columns, so ``allocated_value`` always adds up to all known payment values.
+    """
+    shop = open_shop(spark, data_dir)
+    payments = shop.silver(PAYMENTS, "order_id", "payment_type", "payment_value").dropna(subset="payment_value")
+    paid = payments.groupBy("order_id", "payment_type").agg(money_sum("payment_value").alias("amount"))
+    items = shop.silver(ITEMS, *ITEMS.key, "price", "freight_value")
+    weighted = items.select(*ITEMS.key, (or_zero("price") + or_zero("freight_value")).alias("weight"))
+    return allocate(paid, weighted, on="order_id").withColumnRenamed("share", "allocated_value")
 
 
 def _paid_orders(shop: Shop) -> DataFrame:

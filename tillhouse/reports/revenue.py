@@ -1,6 +1,7 @@
 """What sold: revenue by category, product, period and region.
 
-Every item counts, whatever its order's status. Revenue is the sum of prices, without freight.
+Every item counts, whatever its order's status. Revenue is the sum of prices, without freight. Unless a calendar is
+given, reports follow the one that the shop's warehouse was built with.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.runtime import materialize
 from tillhouse.sources.shop import Shop, open_shop
-from tillhouse.tables import CALENDAR, ENGLISH_CATEGORY, ITEMS, ORDERS, PURCHASED
+from tillhouse.tables import ENGLISH_CATEGORY, ITEMS, ORDERS, PURCHASED
 
 # A product is in a class while the products before it hold less than this percentage of all revenue.
 ABC_PERCENTAGES = {"A": 80, "B": 95}
@@ -22,14 +23,14 @@ ABC_PERCENTAGES = {"A": 80, "B": 95}
 _SALES = ("items", "orders", "revenue", "freight")
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def revenue_by_category(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Items, orders, revenue and freight per English category and purchase year.
 
     Untranslated categories form a null group, as do purchases on unknown days or outside the calendar.
     """
     shop = open_shop(spark, data_dir)
-    year = F.when(in_calendar(day_of(PURCHASED), calendar), F.year(PURCHASED)).alias("purchase_year")
-    orders = shop.silver(ORDERS, "order_id", PURCHASED).select("order_id", year)
+    year = F.when(in_calendar(day_of(PURCHASED), calendar or shop.calendar()), F.year(PURCHASED))
+    orders = shop.silver(ORDERS, "order_id", PURCHASED).select("order_id", year.alias("purchase_year"))
     per_order = _categorized_items(shop).groupBy("order_id", ENGLISH_CATEGORY).agg(*_sales_of_an_order())
     return lookup(per_order, orders, "order_id").groupBy(ENGLISH_CATEGORY, "purchase_year").agg(*_summed_sales())
 
@@ -113,13 +114,14 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("time_level", "by_category", "by_state", year, month, "category", state, *_SALES)
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, data_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Every calendar day's orders and revenue, the revenue of its week and year so far, and its 28-day buyers.
 
     A purchase makes its buyer count for 28 days or until their next purchase. Those spans never overlap, so
     adding them up gives the exact number of distinct buyers without repeating anyone for every day.
     """
     shop, day = open_shop(spark, data_dir), F.col("day")
+    calendar = calendar or shop.calendar()
     sold = shop.silver(ITEMS, "order_id", "price").groupBy("order_id").agg(F.sum("price").alias("revenue"))
     orders = shop.silver(ORDERS, "order_id", "customer_id", PURCHASED).withColumn("day", day_of(PURCHASED))
     sales = sold.join(orders.where(in_calendar(day, calendar)), "order_id")

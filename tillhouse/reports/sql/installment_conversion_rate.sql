@@ -1,14 +1,17 @@
-WITH plans AS (
-    SELECT CASE WHEN max_installments < 2 THEN 'single' WHEN max_installments < 4 THEN '2-3'
-                WHEN max_installments < 7 THEN '4-6' WHEN max_installments < 13 THEN '7-12' ELSE '13+' END AS name,
-           count(*) AS n, count(*) FILTER (order_status NOT IN ('canceled', 'unavailable')) AS converted,
-           converted / n AS p, 1.959964 ** 2 / n AS k,
-           (p + k / 2 - sqrt(k * p * (1 - p) + k * k / 4)) / (1 + k) AS low,
-           (p + k / 2 + sqrt(k * p * (1 - p) + k * k / 4)) / (1 + k) AS high
-    FROM paid_orders JOIN silver_orders USING (order_id)
-    WHERE max_installments IS NOT NULL AND order_status IS NOT NULL GROUP BY name
+WITH visits AS (
+    SELECT DISTINCT visit_id, nullif(trim(order_id, ' '), '') AS named,
+           if(offered_installments IS NULL, NULL, greatest(list_max(offered_installments), 1)) AS longest_plan
+    FROM checkout_visits
+), plans AS (
+    SELECT longest_plan, count(*) AS visits, count(o.order_id) AS converted,
+           count(named) - count(o.order_id) AS unknown_orders, count(o.order_id) - count(p.order_id) AS no_payment,
+           count(*) FILTER (max_installments > 1) AS paid_in_installments, converted / count(*) AS conversion_rate
+    FROM visits
+    LEFT JOIN silver_orders AS o ON o.order_id = named
+    LEFT JOIN paid_orders AS p ON p.order_id = o.order_id
+    GROUP BY longest_plan
 )
-SELECT a.name AS installment_plan, a.n AS checkouts, a.converted, a.p AS conversion_rate, a.p - b.p AS uplift,
-       uplift - sqrt((a.p - a.low) ** 2 + (b.high - b.p) ** 2) AS uplift_low,
-       uplift + sqrt((a.high - a.p) ** 2 + (b.p - b.low) ** 2) AS uplift_high
-FROM plans AS a LEFT JOIN plans AS b ON b.name = 'single' AND a.name <> 'single'
+SELECT a.*, a.conversion_rate - b.conversion_rate AS rate_difference,
+       sqrt(a.conversion_rate * (1 - a.conversion_rate) / a.visits
+            + b.conversion_rate * (1 - b.conversion_rate) / b.visits) AS standard_error
+FROM plans AS a LEFT JOIN plans AS b ON b.longest_plan = 1 AND a.longest_plan > 1

@@ -10,6 +10,7 @@ from tillhouse.functions.measures import money_sum
 from tillhouse.operators.days import DAY
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.marts import built_models
+from tillhouse.sources.builds import month_label
 from tillhouse.sources.shop import open_shop
 from tillhouse.tables import CUSTOMERS, ENGLISH_CATEGORY, PRODUCTS, SELLERS
 
@@ -47,17 +48,23 @@ _LINKS = (
 )
 
 
-def sales_by_attributes(spark: SparkSession, data_dir: str, by: Sequence[str] = DEFAULT_ATTRIBUTES) -> DataFrame:
+def sales_by_attributes(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = DEFAULT_ATTRIBUTES, months: Sequence[str] | None = None
+) -> DataFrame:
     """Items, revenue and freight for each combination of the dimension attributes ``by``.
 
     Only the dimensions that hold one of them are joined. Dates are those of the purchase. An item without a
-    member in a dimension has null attributes there, so the totals are always those of the whole fact.
+    member in a dimension has null attributes there, so the totals are always those of the whole fact, or of its
+    purchase ``months`` (yyyymm) if any are given. A warehouse then opens no file of the other months.
     """
     if unknown := set(by).difference(*(link.attributes for link in _LINKS)):
         raise ValueError(f"No dimension of the sales fact has {', '.join(sorted(unknown))}.")
 
     models = built_models(open_shop(spark, data_dir))
-    sales = models["fct_order_items"]
+    sales = models.shop.stored_model("fct_order_items", months)
+    if sales is None:
+        in_months = F.lit(True) if months is None else month_label(F.col("purchase_date_key")).isin(list(months))
+        sales = models["fct_order_items"].where(in_months)
     for link in _LINKS:
         if wanted := [name for name in by if name in link.attributes]:
             members = models[link.dimension]

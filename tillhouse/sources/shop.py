@@ -1,28 +1,37 @@
 """A shop's cleaned tables, whether they are cleaned on the fly from an export or read from a warehouse."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import time_literal
 from tillhouse.operators.cleaning import add_lineage, candidates, clean, clean_columns
+from tillhouse.operators.days import Calendar
 from tillhouse.operators.dedup import keep_least
 from tillhouse.operators.history import RUN, number_runs, versions_over_runs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.specs import RUN_TIME, SOURCE_FILE, TableSpec
 from tillhouse.runtime import local_table, run_together
 from tillhouse.sources import files
+from tillhouse.sources.builds import Build
 from tillhouse.sources.csv_files import read_csv_folder
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.live import LiveSales
+from tillhouse.sources.versioned import VersionedTable
+from tillhouse.sources.warehouse import LIVE_FOLDER, Warehouse
 from tillhouse.tables import (
+    CALENDAR,
     CATEGORY,
+    CHECKOUT_VISITS_SCHEMA,
     CUSTOMER_EXTRACTS_SCHEMA,
     CUSTOMER_HISTORY,
     CUSTOMERS,
     EXPORT_TIME,
     ORDER_CHANGES_SCHEMA,
+    ORDERS,
     PRODUCTS,
     SOURCE_LINES_SCHEMA,
     SOURCE_TABLES,
@@ -45,6 +54,14 @@ class Shop(ABC):
     def customer_versions(self) -> DataFrame:
         """Every version of every customer with its validity, without lineage."""
 
+    def calendar(self) -> Calendar:
+        """The days of the shop's date dimension."""
+        return CALENDAR
+
+    def stored_model(self, name: str, months: Collection[str] | None = None) -> DataFrame | None:
+        """A dimension or fact if it is stored and up to date, a fact only for the given purchase ``months`` if any."""
+        return None
+
     def product_categories(self) -> DataFrame:
         """Each product's id and English category, which is null if it has no translation."""
         products = self.silver(PRODUCTS, "product_id", CATEGORY)
@@ -79,6 +96,10 @@ class Export(Shop):
         """The feed of order changes."""
         return self._read("order_changes", ORDER_CHANGES_SCHEMA)
 
+    def checkout_visits(self) -> DataFrame:
+        """The visits to the checkout page, with the plans offered and the order that followed."""
+        return self._read("checkout_visits", CHECKOUT_VISITS_SCHEMA)
+
     def source_lines(self) -> DataFrame:
         """Delivered CSV files, one row per line."""
         return self._read("source_lines", SOURCE_LINES_SCHEMA)
@@ -111,7 +132,7 @@ class Export(Shop):
 
 
 class Loaded(Shop):
-    """The typed tables and stored history of a warehouse. Nothing is cleaned again."""
+    """The typed tables, stored history and latest build of a warehouse. Nothing is cleaned again."""
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
@@ -124,11 +145,59 @@ class Loaded(Shop):
     def customer_versions(self) -> DataFrame:
         return self.warehouse.history.read().drop(RUN_TIME, SOURCE_FILE)
 
+    def calendar(self) -> Calendar:
+        return self._build.calendar if self._build else CALENDAR
+
+    def stored_model(self, name: str, months: Collection[str] | None = None) -> DataFrame | None:
+        return self._build.tables[name].read(self.spark, months) if self._build else None
+
+    @cached_property
+    def _build(self) -> Build | None:
+        return self.warehouse.builds.latest()
+
+
+class Live(Loaded):
+    """A warehouse whose orders and sales fact have the change feed applied."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.orders = VersionedTable(self.spark, warehouse.live_orders_root)
+        self.sales = LiveSales(self.spark, warehouse.live_sales_root)
+
+    def is_current(self) -> bool:
+        """Tell whether changes have been merged since the latest build."""
+        merged = self.orders.latest()
+        return bool(merged and self._build and merged.notes["build"] == self._build.number)
+
+    def silver(self, table: TableSpec, *columns: str) -> DataFrame:
+        if table is not ORDERS:
+            return super().silver(table, *columns)
+        as_of = F.coalesce("changed_at", time_literal(self._build.run_ts))
+        orders = self.orders.read().withColumns({RUN_TIME: as_of, SOURCE_FILE: F.lit(None).cast("string")})
+        return orders.select(*(columns or table.stored_columns))
+
+    def stored_model(self, name: str, months: Collection[str] | None = None) -> DataFrame | None:
+        match name:
+            case "fct_order_items":
+                return self.sales.table.read(parts=months)
+            case "dim_order_status":
+                return self.sales.statuses()
+            case "fct_order_payments" | "fct_order_reviews":
+                return None
+            case _:
+                return super().stored_model(name)
+
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:
-    """Open a warehouse root if ``data_dir`` is one, and otherwise a folder of raw tables."""
+    """Open a warehouse root, its folder ``live`` to include the merged changes, or else a folder of raw tables."""
     warehouse = Warehouse(spark, str(data_dir))
-    return Loaded(warehouse) if files.exists(spark, warehouse.staging_root) else Export(spark, data_dir)
+    if files.exists(spark, warehouse.staging_root):
+        return Loaded(warehouse)
+    parent = Warehouse(spark, warehouse.root.removesuffix(f"/{LIVE_FOLDER}"))
+    if files.exists(spark, parent.staging_root):
+        live = Live(parent)
+        return live if live.is_current() else Loaded(parent)
+    return Export(spark, data_dir)
 
 
 def export_from_csv(spark: SparkSession, source_dir: str, data_dir: str, multi_line: bool = False) -> Export:

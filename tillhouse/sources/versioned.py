@@ -95,9 +95,9 @@ class VersionedTable:
         folders = [f"{self.root}/{folder}" for name, folder in version.parts.items() if parts is None or name in parts]
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
 
-    def query(self) -> str:
-        """SQL that reads the current version, for a catalog view. It does not follow later commits."""
-        version = self.current()
+    def query(self, version: Version | None = None) -> str:
+        """SQL for a catalog view of a version, by default the current one. It does not follow later commits."""
+        version = version or self.current()
         if version.parts:
             folders = self.root + "/{" + ",".join(version.parts.values()) + "}"
             return f"SELECT * FROM parquet.{quoted(folders)}"

@@ -11,9 +11,16 @@ from tillhouse.functions.names import quoted, sql_text
 from tillhouse.operators.specs import Field, TableSpec
 from tillhouse.runtime import overwrite_parquet, scratch_folder
 from tillhouse.sources import files
+from tillhouse.sources.builds import Builds
 from tillhouse.sources.history_store import HistoryStore
 from tillhouse.tables import CUSTOMER_HISTORY, typed_name
 
+LIVE_FOLDER = "live"
+
+
+class OwnedByBuild(RuntimeError):
+    """A table that a build has stored may change only together with those that depend on it."""
+
 
 class ForeignTable(RuntimeError):
     """The catalog already has a table of this name, and it belongs to something else."""
@@ -36,7 +43,10 @@ class Warehouse:
         self.analytics_root = f"{self.root}/analytics"
         self.load_errors_root = f"{self.root}/load_errors"
         self.runs_root = f"{self.root}/runs"
-        self.live_root = f"{self.root}/live"
+        self.live_root = f"{self.root}/{LIVE_FOLDER}"
+        self.live_orders_root = f"{self.live_root}/orders"
+        self.live_sales_root = f"{self.live_root}/sales"
+        self.builds = Builds(spark, self.analytics_root)
         self.history = HistoryStore(spark, f"{self.root}/history/customers", CUSTOMER_HISTORY)
         self.staging = quoted(f"{prefix}staging")
         self.snapshots = quoted(f"{prefix}snapshots")
@@ -102,10 +112,13 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
                 return
             self.spark.sql(f"DROP TABLE {name}")
-        self._create_table(name, schema.toNullable().toDDL(), folder)
+        # The months of a fact are folders but not a column.
+        self._create_table(name, schema.toNullable().toDDL(), folder, "OPTIONS (recursiveFileLookup true)")
 
     def store_table(self, model: str, rows: DataFrame) -> DataFrame:
-        """Store one model as a table, replacing the previous one, and read it back."""
+        """Store one model as a table, replacing the previous one, and read it back. A build's tables are refused."""
+        if (build := self.builds.latest()) and model in build.tables:
+            raise OwnedByBuild(f"{model} belongs to build {build.number}. Rebuild it together with its dependents.")
         folder = f"{self.analytics_root}/{model}"
         self.create_namespaces()
         self.publish_table(model, folder, overwrite_parquet(rows, folder).schema)
@@ -119,8 +132,9 @@ class Warehouse:
     def _create_namespace(self, name: str, folder: str) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {sql_text(folder)}")
 
-    def _create_table(self, name: str, columns: str, folder: str) -> None:
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {sql_text(folder)}")
+    def _create_table(self, name: str, columns: str, folder: str, options: str = "") -> None:
+        source = f"USING parquet {options} LOCATION {sql_text(folder)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {source}")
 
 
 def _column_type(field: Field, limit_widths: bool) -> str:

@@ -145,12 +145,13 @@ CUSTOMER_HISTORY = HistorySpec(
     key="customer_id", tracked=tuple(CUSTOMERS.columns[1:]), valid_from="dbt_valid_from", valid_to="dbt_valid_to"
 )
 
-# Feeds that come beside the export: earlier customer extracts, order changes, and deliveries as lines of text.
+# Feeds beside the export: earlier customer extracts, order changes, deliveries as lines of text, and visits.
 CUSTOMER_EXTRACTS_SCHEMA = f"{CUSTOMERS.text_schema}, ingestion_timestamp timestamp_ntz, source_file_name string"
 ORDER_CHANGES_SCHEMA = (
     f"change_id bigint, {ORDERS.text_schema}, changed_at timestamp_ntz, ingestion_timestamp timestamp_ntz"
 )
 SOURCE_LINES_SCHEMA = "source_dir string, file_name string, line_no bigint, line_text string"
+CHECKOUT_VISITS_SCHEMA = "visit_id bigint, offered_installments array<int>, order_id string"
 
 
 def file_name(table: TableSpec) -> str:
