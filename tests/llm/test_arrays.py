@@ -1,4 +1,7 @@
-"""Words as flat arrays, the optimizer, and the labelled sample."""
+"""Words as flat arrays, the optimizer, the labelled sample, and the archive for executors."""
+
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +13,7 @@ from tests.support import assert_rows
 from tillhouse.llm.arrays import Words, blocks, pack, sums, unpack
 from tillhouse.llm.documents import SampleBound, labelled_sample, whole_text
 from tillhouse.llm.optimize import minimize
+from tillhouse.llm.tasks import zipped_library
 from tillhouse.runtime import local_table
 
 TEXTS = st.lists(st.text("aBÉ \n\t\0.\N{NO-BREAK SPACE}", max_size=12), min_size=1, max_size=8)
@@ -52,7 +56,13 @@ def test_a_sample_counts_copies_once_and_ignores_nulls(spark):
 
 
 def test_a_sample_keeps_to_both_bounds(spark):
-    documents = documents_of(spark, [(0, "x" * 500), *((number, f"{number:010d}") for number in range(1, 50))])
+    documents = documents_of(spark, [(0, "x" * 500), *((number, f"{number:010d}") for number in range(1, 900))])
     labels = documents.selectExpr("doc_id", "1 AS label")
     assert labelled_sample(documents, labels, SampleBound(documents=7)).count() == 7
     assert labelled_sample(documents, labels, SampleBound(text_bytes=205)).count() == 20
+
+
+def test_the_archive_alone_is_enough_to_import_the_operators(tmp_path):
+    (tmp_path / "library.zip").write_bytes(zipped_library())
+    program = "import sys; sys.path.insert(0, 'library.zip'); import tillhouse.llm.queries as m; print(m.__file__)"
+    assert b"library.zip" in subprocess.check_output([sys.executable, "-c", program], cwd=tmp_path)

@@ -41,7 +41,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     Only ids are shuffled to make it; the texts are picked up where they lie.
     """
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = matching(known, documents, ["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(bound.documents)
+    drawn = _least_by_hash(materialize(matching(known, documents, ["doc_id"]), "labelled"), bound.documents)
     texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
     sample = materialize(distinct.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")}), "sample")
@@ -53,3 +53,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
             fitting.append((draw,))
     chosen = local_table(documents.sparkSession, fitting, "draw long")
     return sample.join(F.broadcast(chosen), "draw", "left_semi").select("text", "label")
+
+
+def _least_by_hash(rows: DataFrame, count: int) -> DataFrame:
+    """The rows whose ids have the least hashes. Those far above the expected cut never reach the task that sorts."""
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return rows.where(draw < (2 * count + 100) / max(rows.count(), 1)).orderBy(draw, "doc_id").limit(count)

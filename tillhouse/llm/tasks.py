@@ -1,6 +1,8 @@
 """Run numpy code on blocks of texts inside Spark's tasks."""
 
 import io
+import os
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -14,12 +16,15 @@ from pyspark.sql.types import DataType
 
 from tillhouse.llm.arrays import BLOCK_BYTES, blocks
 from tillhouse.llm.documents import whole_text
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import runs_in_one_process, scratch_folder
 from tillhouse.sources import files
 
 # Spark's default lets a batch of texts reach 64 MB, of which the JVM and the Python worker each hold copies.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+_PACKAGE = Path(__file__).resolve().parent.parent
 _ARCHIVE = "tillhouse-tasks.zip"
+_PREPARING = threading.Lock()
 
 
 def map_texts(
@@ -52,19 +57,24 @@ def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iter
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Send this library to the executors once, and keep Arrow batches small unless the user has chosen a size."""
+    """Let tasks import this library, and keep Arrow batches small unless the user has chosen a size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        location = f"{scratch_folder(spark, 'library')}/{_ARCHIVE}"
-        files.publish_bytes(spark, location, _zipped_library())
-        spark.sparkContext.addPyFile(location)
-
-
-def _zipped_library() -> bytes:
-    package = Path(__file__).parent.parent
+    context = spark.sparkContext
+    with _PREPARING:
+        if runs_in_one_process(spark):
+            folders = [str(_PACKAGE.parent), *context.environment.get("PYTHONPATH", "").split(os.pathsep)]
+            context.environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+        elif not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            location = f"{scratch_folder(spark, 'library')}/{_ARCHIVE}"
+            files.publish_bytes(spark, location, zipped_library())
+            context.addPyFile(location)
+
+
+def zipped_library() -> bytes:
+    """The library's modules as an archive that Python can import from."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        for module in _PACKAGE.rglob("*.py"):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
     return content.getvalue()
