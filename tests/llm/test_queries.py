@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, sample_dir
 from tillhouse.expected import expected_sql
 from tillhouse.llm import queries
+from tillhouse.llm.__main__ import main
 
 
 def ask(data_dir: str, statement: str) -> list[tuple]:
@@ -30,10 +31,11 @@ def test_url_rules_agree_with_their_sql_and_all_other_urls_are_judged(spark):
     assert_rows(ruled, ask(data_dir, expected_sql("ruled_urls")))
 
 
-def test_every_stated_licence_is_found(spark):
+def test_the_command_line_finds_every_stated_licence(spark, tmp_path):
     data_dir = sample_dir("sf0.01")
+    main(["licenses", f"--data={data_dir}", f"--output={tmp_path}/found"])
     pattern = "(?i)(licensed|released) under|all rights reserved"
-    found = queries.license_findings(spark, data_dir).where(F.size("licenses") > 0).select("doc_id")
+    found = spark.read.parquet(f"{tmp_path}/found").where(F.size("licenses") > 0).select("doc_id")
     assert_rows(found, ask(data_dir, f"SELECT doc_id FROM documents WHERE regexp_matches(text, '{pattern}')"))
 
 

@@ -2,7 +2,8 @@
 
 Documents are DataFrames with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
-- A null text is an empty text, and every text is processed whole. A task's memory follows its longest text.
+- A null text is an empty text, and every text is processed whole. Tasks work on blocks of a few megabytes, and
+  need about forty bytes per character of a text that is longer than that.
 - Every input row gets its own result, even if its id is null or repeated, and an empty table gives an empty result.
 - Other columns are ignored, whatever their names. Filters return the input's columns unchanged.
 

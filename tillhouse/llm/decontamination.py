@@ -41,7 +41,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Matchin
     The result has ``doc_id``, ``n_words``, ``n_hit`` (the words inside a shared window), ``item_ids`` (distinct and
     ascending) and ``spans``, the longest stretches of hit words as ``start`` and exclusive ``end`` from 0. The case of
     A to Z and all ASCII punctuation are ignored. Null and empty texts share nothing. An item with a null id hits
-    words like any other, but is not listed.
+    words like any other, but is not listed, and a repeated item counts once. Every document row gets its own result
+    from its whole text, even if its id is null or repeated. Other columns are ignored, and either table may be empty.
     """
     scanned, hits = _scan(documents, benchmark, rule)
     covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("width") - 1)))
@@ -59,7 +60,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Matchin
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Matching = Matching()) -> DataFrame:
-    """Keep the documents in which ``find_contamination`` finds nothing."""
+    """Keep the rows in which ``find_contamination`` finds nothing, with all their columns and repeats."""
     _, hits = _scan(documents, benchmark, rule)
     return filter_by_keys(documents, materialize(hits.select("key").distinct(), "contaminated"), keep=False)
 

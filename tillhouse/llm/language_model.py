@@ -64,7 +64,8 @@ class LanguageModel:
         """Give every document its ``n_tokens``, the ``n_known`` seen in training, and two log10 probabilities.
 
         ``score`` is the model's, and ``base_score`` that of add-one smoothed unigrams, against which it can be
-        judged. A null or empty text is the end token alone.
+        judged. Texts are scored whole, and a null or empty one is the end token alone. Every row gets its own
+        result, even if its id is null or repeated. Other columns are ignored, and an empty table has no scores.
         """
         read = documents.select("doc_id", self._read_texts().alias("read")).select("doc_id", "read.*")
         stored = materialize(read.withColumn("row", F.monotonically_increasing_id()), "scored")

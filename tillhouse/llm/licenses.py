@@ -22,7 +22,9 @@ def scan_licenses(documents: DataFrame, catalogue: Catalogue = COMMON_LICENSES)
     """Give every document its ``licenses``, in order of first appearance, and the ``sentences`` that it was judged by.
 
     ``family`` is the most restrictive one among the licences. Without any, it is ``unclear`` if the text has known
-    sentences that no rule accounts for, and otherwise ``none``, as for a null or empty text.
+    sentences that no rule accounts for, and otherwise ``none``, as for a null or empty text. A notice is found anywhere
+    in a text of any length. Every row gets its own result, even if its id is null or repeated. Other columns are
+    ignored, and an empty table has no findings.
     """
     lowered = documents.select("doc_id", F.lower(whole_text()).alias("text"))
     has_cue = reduce(Column.__or__, (F.col("text").contains(cue) for cue in catalogue.cues))

@@ -32,7 +32,10 @@ class LineQualityModel:
     stickiness: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """The length-weighted mean of the lines' probabilities of being good. A null or blank text scores 0."""
+        """The length-weighted mean of all lines' probabilities of being good, however many lines there are.
+
+        A null or blank text scores 0. No other row or column has any effect.
+        """
 
         def weighted_means(texts: pa.Array) -> np.ndarray:
             lines = describe_lines(texts)
@@ -62,8 +65,8 @@ def fit_line_quality(
     """Learn from a bounded sample of the documents in ``labels`` (``doc_id``, ``label``), where 1 is good and 0 bad.
 
     A label is either an array with an entry for every line, blank ones included, or one number that all lines of
-    the document inherit. Lines that an array leaves out or null count as good. Without any labelled line, every
-    text that is not blank scores 0.5.
+    the document inherit. Lines that an array leaves out or null count as good. Null labels are ignored and copies of
+    a text count once. Without any labelled line, as for an empty table, every text that is not blank scores 0.5.
     """
 
     def described(texts: pa.Array) -> pa.Array:
@@ -91,7 +94,7 @@ def fit_line_quality(
 
 
 def drop_low_quality(documents: DataFrame, model: LineQualityModel, threshold: float) -> DataFrame:
-    """Keep the documents that score at least ``threshold``, without a shuffle."""
+    """Keep the rows that score at least ``threshold``, with all their columns and repeats, without a shuffle."""
     return documents.where(model.score() >= threshold)
 
 

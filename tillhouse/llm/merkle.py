@@ -43,7 +43,11 @@ def merkle_tree(text: Column | str = "text") -> Column:
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """Give every document its ``fingerprint``, which is the root, and its whole ``tree``, without a shuffle."""
+    """Give every document its ``fingerprint``, which is the root, and its whole ``tree``, without a shuffle.
+
+    The tree covers a text of any length, and a null text has that of the empty one. Every row gets its own result,
+    even if its id is null or repeated. Other columns are ignored, and an empty table has no fingerprints.
+    """
     trees = documents.select("doc_id", merkle_tree().alias("tree"))
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
 

@@ -27,8 +27,10 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, sequence_length
     """Cut the documents' ids, each followed by ``end_id``, into pieces that fill sequences without gaps.
 
     A piece has its ``doc_id`` and ``doc_tokens``, its ``start`` in the document, its ``length`` and ``ids``, and its
-    ``sequence_id`` and ``offset`` there. A null or empty text is the end id alone, and repeated rows are packed
-    again. Documents keep the order in which they are read, so shuffle them first if sequences should mix sources.
+    ``sequence_id`` and ``offset`` there. A null or empty text is the end id alone, and a long one spans as many
+    sequences as it needs. Every row is packed, even if it is repeated or its id is null. Other columns are ignored,
+    and an empty table has no pieces. Documents keep the order in which they are read, so shuffle them first if
+    sequences should mix sources.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")

@@ -35,7 +35,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int, ring: Ring)
     """Give every document its ``fingerprint`` and its ``component_id``, the least ``doc_id`` that it is connected to.
 
     Two documents are linked if their fingerprints differ in at most ``ring.max_distance`` bits. Texts without words
-    are linked like any others. ``component_id`` is null only if all ids of the group are.
+    are linked like any others, and long ones are hashed whole. Every row gets a result, even if its id is null or
+    repeated; ``component_id`` is null only if all ids of the group are. Other columns are ignored, and an empty table
+    has no groups.
     """
     rooted = _with_roots(_stored_fingerprints(documents, shingle_words), ring).withColumn("doc_id", F.col("key.doc_id"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -45,7 +47,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int, ring: Ring)
 def drop_near_duplicates(documents: DataFrame, shingle_words: int, ring: Ring) -> DataFrame:
     """Keep one document of each group of ``near_duplicate_groups``: the one with the least id, nulls last.
 
-    Between equal ids the hash of the text decides, and of rows that are equal in id and text, one stays.
+    Between equal ids the hash of the text decides, and of rows that are equal in id and text, one stays. The
+    columns are those of the input.
     """
     fingerprints = _stored_fingerprints(documents, shingle_words)
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]

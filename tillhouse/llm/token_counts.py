@@ -28,8 +28,9 @@ _TOTALS_SCHEMA = ", ".join([*(f"{name} string" for name in GROUPS), *(f"{name} l
 def count_tokens(documents: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> DataFrame:
     """Count each document under each named tokenizer version: ``doc_id``, the ``GROUPS`` and the ``MEASURES``.
 
-    A null or empty text is one document of no tokens. Keep the result to delete or revise documents later on without
-    their old texts.
+    Texts are counted whole, and a null or empty one is a document of no tokens. Every row counts, repeats included, and
+    a null id, source or language stays null. Other columns are ignored, and an empty table has no counts. Keep the
+    result to delete or revise documents later on without their old texts.
     """
     shared = documents.sparkSession.sparkContext.broadcast(list(vocabularies.values()))
 

@@ -82,7 +82,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is toxic. A null or empty text scores like one without any telling n-gram."""
+        """The probability that a text is toxic, judged on all of it however long it is.
+
+        A null or empty text scores like one without any telling n-gram. No other row or column has any effect.
+        """
         model = SparkSession.active().sparkContext.broadcast(self)
         return map_texts(text, lambda texts: model.value.probabilities(texts), "double")
 
@@ -98,7 +101,8 @@ def fit_toxicity(
     """Learn from a bounded sample of the documents that ``labels`` (``doc_id``, ``label``) marks 1 (toxic) or 0.
 
     Tasks count the n-grams and extract the features. Only the sample's sparse matrix is fetched, to fit weights
-    under an L2 ``penalty``. Without a toxic example, every text scores 0.
+    under an L2 ``penalty``. Null labels are ignored and copies of a text count once. Without a toxic example, as
+    for an empty table, every text scores 0.
     """
     sample = labelled_sample(documents, labels.select("doc_id", F.col("label").cast("int")), bound)
     counts = map_batches(sample, _count_grams, "bucket int, toxic int, clean int")
@@ -119,7 +123,7 @@ def fit_toxicity(
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """Keep the documents that score below ``threshold``, without a shuffle."""
+    """Keep the rows that score below ``threshold``, with all their columns and repeats, without a shuffle."""
     return documents.where(model.score() < threshold)
 
 

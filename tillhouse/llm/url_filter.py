@@ -76,7 +76,9 @@ def fit_url_model(examples: DataFrame, order: int = 4, least_count: int = 5) ->
 def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
     """Like ``apply_rules``, but where no rule fits, allow a URL if its ``accept_probability`` reaches ``threshold``.
 
-    Every URL gets that probability and the ``log_ratio`` behind it. A null URL is judged as an empty one.
+    Every URL, however long, gets that probability and the ``log_ratio`` behind it. A null URL is judged as an empty
+    one. Every row gets its own result, even if its id is null or repeated. Other columns are ignored, and an empty
+    table has no verdicts.
     """
     ruled = apply_rules(pages, rules)
     scored = log_ratios(ruled.withColumn("spelling", spelling(F.col("url"))), model.contexts, model.order)
