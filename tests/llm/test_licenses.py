@@ -46,7 +46,7 @@ def comment(*sentences: str) -> str:
 CASES = [
     ("Some prose.\nReleased under the MIT License.\nMore prose.", ["MIT"], "permissive"),
     ("home | about |\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
-    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
+    ("This work is licensed under the GNU General Public License, version\n3. More.", ["GPL-3.0"], "copyleft"),
     ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 License", ["CC-BY-SA-3.0"], "copyleft"),
     ("// SPDX-License-Identifier: GPL-2.0-or-later\ncode", ["GPL-2.0"], "copyleft"),
     ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "copyleft"),

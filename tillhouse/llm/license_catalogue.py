@@ -26,20 +26,26 @@ class Catalogue:
 
     A sentence is a regular expression over lower-case letters, digits and single spaces, in which `` ... `` stands
     for any words in between. Each must contain one of the ``cues``, because texts without a cue are not looked into.
+    ``openings`` are expressions with which several sentences begin, and which are then tried only once for all.
     """
 
     sentences: Mapping[str, str]
     rules: Sequence[LicenseRule]
     cues: Sequence[str]
+    openings: Sequence[str] = ()
+
+
+# The usual ways to begin a sentence that puts a work under a licence.
+_SUBJECT = r"(?:(?:this|the|all) (?:\w++ ){0,3}|(?:text|content|code) )(?:is|are)"
+_VERB = "(?:licen[sc]ed|released|distributed|published|(?:made )?available)"
+_GRANT = f"(?:(?:{_SUBJECT} )?{_VERB} under (?:the terms of )?(?:the |an? )?|(?:spdx )?licen[sc]e (?:identifier )?)"
+# The sentences of the GNU notices begin with the name of the work.
+_WORK_IS = r"(?:\w++ ){1,4}is "
 
 
 def _grant(name: str) -> str:
-    """The usual ways to put a work under a licence in one sentence."""
-    subject = r"(?:(?:this|the|all) (?:\w+ ){0,3}|(?:text|content|code) )(?:is|are)"
-    verb = "(?:licen[sc]ed|released|distributed|published|(?:made )?available)"
-    opening = f"(?:{subject} )?{verb} under (?:the terms of )?(?:the |an? )?|(?:spdx )?licen[sc]e (?:identifier )?"
     # The word "license" on a new line may open the next sentence, so here only a true space comes before it.
-    return rf"(?:{opening})(?:{name})(?:\x20licen[sc]e)?(?: the license(?: you may not use ... with the license)?)?"
+    return rf"{_GRANT}(?:{name})(?:\x20licen[sc]e)?(?: the license(?: you may not use ... with the license)?)?"
 
 
 def _version(major: int, minor: int = 0) -> str:
@@ -52,7 +58,7 @@ def _gnu(kind: str, abbreviation: str, major: int, minor: int = 0) -> str:
 
 def _gnu_notice(kind: str, major: int, minor: int = 0) -> str:
     return (
-        r"(?:\w+ ){1,4}is free software you can redistribute it and or modify it under the terms of the gnu "
+        f"{_WORK_IS}free software you can redistribute it and or modify it under the terms of the gnu "
         f"{kind}general public license as published by the free software foundation(?: either)?{_version(major, minor)}"
         "(?: of the license)?(?: or at your option any later version)?"
     )
@@ -117,7 +123,7 @@ _NOTICE_SENTENCES = {
     "LGPL2_FREE": _gnu_notice("lesser ", 2, 1),
     "LGPL3_FREE": _gnu_notice("lesser ", 3),
     "AGPL3_FREE": _gnu_notice("affero ", 3),
-    "GNU_AS_IS": r"(?:\w+ ){1,4}is distributed in the hope ... without any warranty ... for a particular purpose",
+    "GNU_AS_IS": f"{_WORK_IS}distributed in the hope ... without any warranty ... for a particular purpose",
     "UNENCUMBERED": "this is free and unencumbered software released into the public domain",
 }
 
@@ -145,4 +151,5 @@ COMMON_LICENSES = Catalogue(
         LicenseRule("All-Rights-Reserved", PROPRIETARY, "ALL_RIGHTS"),
     ],
     cues=["licen", "under", "right", "permission", "redistribution", "warrant", "liable", "unencumbered"],
+    openings=[_WORK_IS, _GRANT],
 )

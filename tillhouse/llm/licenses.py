@@ -6,6 +6,7 @@ sentences are incomplete or out of order. The scan is one pass without a shuffle
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
 
@@ -44,27 +45,31 @@ def scan_licenses(documents: DataFrame, catalogue: Catalogue = COMMON_LICENSES)
 def _normalize(text: Column) -> Column:
     """Leave only words, with a line feed wherever a sentence may end and one space elsewhere."""
     ended = F.regexp_replace(text, r"[.!?:][\"')]?\s", "\n")
-    spaced = F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", " ")
+    spaced = F.regexp_replace(ended, r" ?[^a-z\p{L}\p{N} \n][^\p{L}\p{N}\n]*|  [^\p{L}\p{N}\n]*", " ")
     return F.btrim(F.regexp_replace(spaced, r" ?\n\s*", "\n"), F.lit(" \n"))
 
 
 def _identify_sentences(text: Column, catalogue: Catalogue) -> Column:
-    """The identifier of each sentence, leaving out the numbers of listed clauses.
+    """The identifier of each sentence. The number of a listed clause that follows a known one is passed over.
 
     Notices are often wrapped and hold abbreviations, so a known sentence may run over several possible ends.
     """
-    patterns = {
-        identifier: "(?s:" + sentence.replace(" ... ", " .{0,600}?").replace(" ", r"\s") + ")"
-        for identifier, sentence in catalogue.sentences.items()
-    }
-    any_known = "|".join(patterns.values())
-    sentences = F.regexp_extract_all(_normalize(text), F.lit(rf"(?:{any_known})(?![^\n])|[^\n]+"), 0)
-
-    def identify(sentence: Column) -> Column:
-        known = _first_fit(sentence, ((pattern, F.lit(identifier)) for identifier, pattern in patterns.items()))
-        return F.when(_fits(sentence, any_known), known).otherwise(UNKNOWN_SENTENCE)
-
-    return F.transform(F.filter(sentences, lambda sentence: ~_fits(sentence, r"\d+")), identify)
+    endings = defaultdict(list)
+    for sentence in catalogue.sentences.values():
+        opening = next(filter(sentence.startswith, catalogue.openings), "")
+        endings[opening].append(sentence.removeprefix(opening))
+    any_known = _sentence_pattern("|".join(f"{opening}(?:{'|'.join(rest)})" for opening, rest in endings.items()))
+    any_sentence = rf"({any_known})(?:\z|\n(?:\d+\n)?)|[^\n]+\n?"
+    known_or_empty = F.regexp_extract_all(_normalize(text), F.lit(any_sentence), 1)
+
+    identifiers = [(_sentence_pattern(sentence), F.lit(name)) for name, sentence in catalogue.sentences.items()]
+    return F.transform(
+        known_or_empty, lambda found: F.when(found == "", UNKNOWN_SENTENCE).otherwise(_first_fit(found, identifiers))
+    )
+
+
+def _sentence_pattern(sentence: str) -> str:
+    return "(?s:" + sentence.replace(" ... ", " .{0,600}?").replace(" ", r"\s") + ")"
 
 
 def _match_rules(identifiers: Column, catalogue: Catalogue) -> Column:
