@@ -10,7 +10,8 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import article, documents_of, odd_documents, prose, words_of
 from tests.support import assert_rows
-from tillhouse.llm.pigeonring import Ring, spanning_links
+from tillhouse.llm import pigeonring
+from tillhouse.llm.pigeonring import Ring, connected_fingerprints
 from tillhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tillhouse.runtime import local_table
 
@@ -59,14 +60,23 @@ def test_links_connect_exactly_what_all_pairs_would(spark, configure, ring):
     centres = [0, 2**64 - 1, rng.getrandbits(64)]
     flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 7))) for _ in range(450)]
     values = [signed(rng.choice(centres) ^ flipped) for flipped in flips]
-    links = spanning_links(local_table(spark, zip(values), "fingerprint long"), ring).collect()
+    links = connected_fingerprints(local_table(spark, zip(values), "fingerprint long"), ring).collect()
     assert components(values, links) == components(values, near_pairs(values, ring.max_distance))
 
 
-def test_a_dense_cluster_gives_far_fewer_rows_than_it_has_links(spark):
+def test_a_dense_cluster_costs_rows_in_proportion_to_its_members(spark, monkeypatch):
+    searched = []
+
+    def counting(tiles, ring, search=pigeonring._search):
+        links = search(tiles, ring).cache()
+        searched.append((tiles.count(), links.count()))
+        return links
+
+    monkeypatch.setattr(pigeonring, "_search", counting)
     # All 4096 values of twelve bits have 1.6 million links.
-    links = spanning_links(spark.range(4096).toDF("fingerprint"), Ring(4)).collect()
-    assert len(links) < 100_000 and len(components(range(4096), links)[0]) == 4096
+    roots = connected_fingerprints(spark.range(4096).toDF("fingerprint"), Ring(4, slice_rows=64))
+    assert_rows(roots, [(value, 0) for value in range(1, 4096)])
+    assert all(sum(rows) <= 25 * 4096 for rows in zip(*searched))
 
 
 @pytest.fixture(scope="module")

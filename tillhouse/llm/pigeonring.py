@@ -13,17 +13,19 @@ from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, owners, ranges, run_starts, sums
 from tillhouse.llm.tasks import map_batches
+from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize, task_count
 
 _BITS = 64
 _PAIRS_AT_ONCE = 1 << 19
-_TILE = ("bucket", "probe", "tile")
+_BUCKET = ("bucket", "probe")
+_TILE = (*_BUCKET, "tile")
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class Ring:
 
     ``keyed_chain`` is how many segments of a chain go into the keys. At distance 4, a chain of 2, 3, 4 or 5 gives
     each fingerprint 10, 25, 70 or 210 keys of about 19, 26, 32 or 38 bits. A bucket with more than ``slice_rows``
-    fingerprints is cut into slices of about that size, and each two slices meet in a tile of their own.
+    fingerprints is *crowded*, and is cut into slices of about that size. A *tile* is one slice or a pair of them.
     """
 
     max_distance: int
@@ -81,29 +83,63 @@ class Ring:
         ]
 
 
-def spanning_links(fingerprints: DataFrame, ring: Ring) -> DataFrame:
-    """Pairs of values of the column ``fingerprint`` that connect exactly what links within the distance connect.
+def connected_fingerprints(fingerprints: DataFrame, ring: Ring) -> DataFrame:
+    """Map each ``fingerprint`` to its ``root``, the least one that links within the distance lead to. Roots get no row.
 
-    Tasks compare all candidates but return only a spanning forest of the links, so a dense cluster costs rows in
-    proportion to its members and not to its pairs.
+    Tasks return only a spanning forest of the links that they find. A crowded bucket is first searched slice by slice,
+    which connects nearly all of a dense cluster at a linear cost. Only its *strays*, which are then still outside its
+    largest component, have to meet all its members.
     """
+    tasks = task_count(fingerprints.sparkSession)
     distinct = materialize(fingerprints.select("fingerprint").distinct(), "fingerprints")
     masks = np.array([mask for _, mask in ring.probes()], np.uint64).view(np.int64).tolist()
     buckets = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
     keyed = distinct.select("fingerprint", F.posexplode(buckets).alias("probe", "bucket"))
 
-    sizes = keyed.groupBy("bucket", "probe").agg(F.ceil(F.count("*") / ring.slice_rows).alias("slices"))
+    sizes = keyed.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / ring.slice_rows).alias("slices"))
     crowded = materialize(sizes.where(F.col("slices") > 1), "crowded-buckets")
-    slices = F.coalesce("slices", F.lit(1))
-    sliced = lookup(keyed, crowded, ["bucket", "probe"]).withColumn("own", F.pmod(F.xxhash64("fingerprint"), slices))
-    tiled = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1))).select(
-        "fingerprint",
-        "bucket",
-        "probe",
-        (F.least("own", "other") * slices + F.greatest("own", "other")).alias("tile"),
-        F.signum(F.col("own") - F.col("other")).cast("byte").alias("side"),
-    )
-    gathered = tiled.repartition(task_count(fingerprints.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "side")
+    own_slice = _slice_of(F.coalesce("slices", F.lit(1)))
+    roots = component_roots(_search(_in_tiles(lookup(keyed, crowded, _BUCKET), own_slice, side=0), ring))
+    if not crowded.isEmpty():
+        members = with_roots(lookup(keyed, crowded, _BUCKET, "inner"), roots.toDF("fingerprint", "root"))
+        tiles = _stray_tiles(materialize(members, "crowded-members").repartition(tasks), ring)
+        roots = component_roots(roots.union(_search(tiles, ring)))
+    return roots.toDF("fingerprint", "root")
+
+
+def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give each row the ``root`` of its ``fingerprint``, from the result of ``connected_fingerprints``."""
+    return lookup(rows, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _stray_tiles(members: DataFrame, ring: Ring) -> DataFrame:
+    """A tile for every slice of a bucket's strays with every slice of all its members."""
+    components = members.groupBy(*_BUCKET, "root").count().groupBy(*_BUCKET)
+    stray_slices = F.ceil((F.sum("count") - F.max("count")) / ring.slice_rows)
+    largest = components.agg(F.max(F.struct("count", "root"))["root"].alias("main"), stray_slices.alias("stray_slices"))
+    unsettled = lookup(members, largest.where(F.col("stray_slices") > 0), _BUCKET, "inner")
+
+    def for_every(slices: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(slices) - 1)))
+
+    strays = for_every("slices", unsettled.where(F.col("root") != F.col("main")))
+    stray_tile = _slice_of(F.col("stray_slices")) * F.col("slices") + F.col("other")
+    member_tile = F.col("other") * F.col("slices") + _slice_of(F.col("slices"))
+    return _in_tiles(strays, stray_tile, -1).union(_in_tiles(for_every("stray_slices", unsettled), member_tile, 1))
+
+
+def _slice_of(slices: Column) -> Column:
+    """Each probe deals the fingerprints out differently, so that they meet other partners under each."""
+    return F.pmod(F.xxhash64("fingerprint", "probe"), slices)
+
+
+def _in_tiles(rows: DataFrame, tile: Column, side: int) -> DataFrame:
+    return rows.select("fingerprint", *_BUCKET, tile.alias("tile"), F.lit(side).alias("side"))
+
+
+def _search(tiles: DataFrame, ring: Ring) -> DataFrame:
+    """A spanning forest of the links within the tiles."""
+    gathered = tiles.repartition(task_count(tiles.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "side")
     return map_batches(gathered, partial(_link_tiles, ring), "fingerprint long, linked long")
 
 

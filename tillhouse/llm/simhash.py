@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Words, bounds_of, hashes_of, owners, ranges
 from tillhouse.llm.documents import document_key, filter_by_keys
-from tillhouse.llm.pigeonring import Ring, spanning_links
+from tillhouse.llm.pigeonring import Ring, connected_fingerprints, with_roots
 from tillhouse.llm.tasks import map_texts
-from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize
 
@@ -39,7 +38,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int, ring: Ring)
     repeated; ``component_id`` is null only if all ids of the group are. Other columns are ignored, and an empty table
     has no groups.
     """
-    rooted = _with_roots(_stored_fingerprints(documents, shingle_words), ring).withColumn("doc_id", F.col("key.doc_id"))
+    fingerprints = _stored_fingerprints(documents, shingle_words).select("key.doc_id", "fingerprint")
+    rooted = with_roots(fingerprints, connected_fingerprints(fingerprints, ring))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return lookup(rooted, least, "root").select("doc_id", "fingerprint", "component_id")
 
@@ -52,7 +52,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int, ring: Ring) -
     """
     fingerprints = _stored_fingerprints(documents, shingle_words)
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
-    survivors = _with_roots(fingerprints, ring).groupBy("root").agg(first.alias("key"))
+    rooted = with_roots(fingerprints, connected_fingerprints(fingerprints, ring))
+    survivors = rooted.groupBy("root").agg(first.alias("key"))
     kept = filter_by_keys(documents, materialize(survivors.select("key"), "survivors"), keep=True)
     # Repeated rows share their key. Removing them takes another shuffle of the texts, so look for them first.
     if fingerprints.groupBy("key").count().where(F.col("count") > 1).isEmpty():
@@ -65,12 +66,6 @@ def _stored_fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(rows, "simhashes")
 
 
-def _with_roots(fingerprints: DataFrame, ring: Ring) -> DataFrame:
-    """Add ``root``, the least fingerprint of each row's component."""
-    roots = component_roots(spanning_links(fingerprints, ring)).withColumnRenamed("node", "fingerprint")
-    return lookup(fingerprints, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint"))
-
-
 def _fingerprints(shingle_words: int, texts: pa.Array) -> np.ndarray:
     words = Words(texts)
     widths = np.minimum(words.counts, shingle_words)
