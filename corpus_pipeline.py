@@ -6,6 +6,8 @@ A null text counts as empty, which the quality stage drops. Repeated rows pass t
 near-duplicate stage as one. All stages but the last return their input's columns, and an empty table stays empty.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tillhouse.llm.line_quality import drop_low_quality
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.toxicity import drop_toxic
-from tillhouse.runtime import materialize
+from tillhouse.runtime import overwrite_parquet, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared Parquet and read back by the next stage."""
+    """Apply all stages to ``documents``. Each result is written as Parquet and read back by the next stage.
+
+    The stages take turns between two folders of shared scratch space, so at most two copies of the corpus lie there.
+    """
+    folders = cycle([scratch_folder(spark, "corpus") for _ in range(2)])
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for _, stage in STAGES:
+        docs = overwrite_parquet(stage(spark, docs, sf_dir), next(folders))
     return docs
