@@ -91,7 +91,8 @@ def connected_fingerprints(fingerprints: DataFrame, ring: Ring) -> DataFrame:
     largest component, have to meet all its members.
     """
     tasks = task_count(fingerprints.sparkSession)
-    distinct = materialize(fingerprints.select("fingerprint").distinct(), "fingerprints")
+    # Spark would size the tasks by the fingerprints, which are far smaller than their keys.
+    distinct = materialize(fingerprints.select("fingerprint").distinct(), "fingerprints").repartition(tasks)
     masks = np.array([mask for _, mask in ring.probes()], np.uint64).view(np.int64).tolist()
     buckets = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
     keyed = distinct.select("fingerprint", F.posexplode(buckets).alias("probe", "bucket"))
