@@ -175,6 +175,16 @@ def test_queries_run_on_source_files_once_they_are_stored_as_parquet(spark, tmp_
     assert_rows(dim_customers(spark, export).select("customer_id", "is_current"), [("c1", True), ("c2", True)])
 
 
+def test_a_run_cleans_quoted_line_breaks_from_files_that_it_landed_in_pieces(spark, tmp_path, warehouse):
+    source = deliver(tmp_path / "source", order_reviews=['r1,o1,5,,"' + "fine\n" * 100 + 'really"', "r2,o2,1"])
+    run = DailyRun(warehouse, source, MONDAY, multi_line=True, piece_bytes=250)
+    run.land()
+    run.clean()
+    assert len(list(tmp_path.rglob("pieces_of=order_reviews.csv/part-*"))) == 3
+    reviews = spark.read.parquet(f"{warehouse.silver_root}/order_reviews")
+    assert_rows(reviews.select("review_id", "review_comment_message"), [("r1", "fine " * 100 + "really"), ("r2", None)])
+
+
 def test_cleaning_stops_at_the_first_failing_table(spark, tmp_path):
     (tmp_path / "bronze/customers").mkdir(parents=True)
     (tmp_path / "bronze/customers/0.csv").write_text("customer_id\nc1\n")

@@ -1,5 +1,6 @@
 """Streaming jobs end like their batch equivalents, across restarts and a batch that fails after it was stored."""
 
+import re
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -7,15 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_rows import odd_tables
-from tests.support import ask, assert_rows, write_export, write_rows
+from tests.support import ask, assert_rows, executed_plan, write_export, write_rows
 from tillhouse.cli import CHECKS_FAILED, FAILURE, SUCCESS, main
+from tillhouse.runtime import local_table
 from tillhouse.sources.shop import Export
 from tillhouse.sources.versioned import CommitLog
 from tillhouse.streaming.alerts import LateDeliveryAlerts
 from tillhouse.streaming.customers import CustomerHistory
 from tillhouse.streaming.items import DailyRevenue, SilverItems
 from tillhouse.streaming.order_feed import FeedMonitor, OrderActivity, OrderStatus
-from tillhouse.tables import ITEMS
+from tillhouse.tables import ITEMS, ORDER_CHANGES_SCHEMA
 
 ODD = odd_tables(seed=1)
 
@@ -159,6 +161,21 @@ def test_feed_monitor(spark, feed, tmp_path):
     )
 
 
+def test_the_feed_monitor_does_not_shuffle_customers_that_are_too_many_to_broadcast(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    shop = Export(spark, write_export(tmp_path / "export", raw_customers=[(f"c{n}", "u") for n in range(20_000)]))
+    job, plans = FeedMonitor(spark, f"{tmp_path}/job", shop), []
+
+    def upsert(counts, _):
+        counts.collect()
+        plans.append(executed_plan(counts))
+
+    job.loads.upsert = upsert
+    batch = local_table(spark, [change(1, "o1", "created", january(1), january(2))], ORDER_CHANGES_SCHEMA)
+    job.store(job.transform(batch), batch_id=0)
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*(\n.*(Filter|ColumnarToRow).*)*\n.*FileScan", plans[0])
+
+
 def test_late_delivery_alerts(spark, feed, tmp_path):
     def order(name, delivered):
         return name, "c1", None, None, None, None, str(delivered), str(january(1, 23))
