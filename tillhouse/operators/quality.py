@@ -20,7 +20,7 @@ UNIQUE = "unique"
 RELATIONSHIPS = "relationships"
 
 # Every counted value carries a counter for each check of its pool, so pools are kept this small.
-_CHECKS_PER_POOL = 7
+_CHECKS_PER_POOL = 4
 
 # Given a model's name and the columns that are needed from it, returns its rows.
 ModelReader = Callable[[str, list[str]], DataFrame]
@@ -97,8 +97,10 @@ def evaluate(spark: SparkSession, checks: Sequence[Check], read_model: ModelRead
     values = union_all(_pooled_values(model, read_model(model, sorted(columns[model])), pools) for model in columns)
 
     # Role 0 is that of a pool's own values, and the checks have the roles from 1.
-    per_role = F.array(*(F.count_if(F.col("role") == role) for role in range(_CHECKS_PER_POOL + 1)))
-    counted = values.groupBy("pool", "text", "number").agg(per_role.alias("per_role"))
+    per_role = F.array(*(F.count(F.when(F.col("role") == role, 1)) for role in range(_CHECKS_PER_POOL + 1)))
+    # Spark groups faster on keys that cannot be null.
+    filled = values.dropna("all", subset=["text", "number"]).fillna({"pool": 0, "text": "", "number": 0})
+    counted = filled.groupBy("pool", "text", "number").agg(per_role.alias("per_role"))
     own = F.col("per_role")[0]
     null_pools = [number for number, pool in enumerate(pools) if pool.column is None]
     findings = (
@@ -150,5 +152,4 @@ def _pooled_values(model: str, rows: DataFrame, pools: Sequence[_Pool]) -> DataF
             cells.append(f"{number}, 0, {null_bits(pool.checks) if pool.column is None else value(pool.column)}")
         children = [(role, check) for role, check in enumerate(pool.checks, 1) if check.parent and check.model == model]
         cells += [f"{number}, {role}, {value(check.column)}" for role, check in children]
-    stacked = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (pool, role, text, number)")
-    return stacked.dropna("all", subset=["text", "number"])
+    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (pool, role, text, number)")

@@ -83,7 +83,8 @@ def number_values(rows: DataFrame, column: str, number: str) -> DataFrame:
     ranges = distinct_values(rows, column).repartitionByRange(column).sortWithinPartitions(column)
     stored = materialize(ranges.withColumn("_id", F.monotonically_increasing_id()), "values")
     own_range = F.shiftright("_id", _PLACE_BITS).cast("int")
-    sizes = dict(stored.groupBy(own_range).count().collect())
+    # A range is a file, and its size matters only to those after it.
+    sizes = dict(stored.groupBy(own_range).count().collect()) if len(stored.inputFiles()) > 1 else {}
     firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1)
     first = F.expr(f"array({', '.join(f'{value}L' for value in firsts)})")[own_range]
     return stored.select((first + F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)).alias(number), column)

@@ -54,9 +54,7 @@ def rebuild_dependents(warehouse: Warehouse, model: str) -> list[str]:
 def restore_catalog(warehouse: Warehouse) -> None:
     """Register the typed tables, views, history, latest build and live tables in the catalog, from storage alone."""
     warehouse.create_typed_tables(SOURCE_TABLES)
-    publish_views(warehouse)
-    warehouse.publish_history()
-    _publish_latest_build(warehouse)
+    _publish_models(warehouse)
 
 
 def publish_live_tables(warehouse: Warehouse) -> None:
@@ -150,17 +148,28 @@ def _complete(warehouse: Warehouse, build: Build, names: Collection[str]) -> Non
         tables[name] = warehouse.builds.write_table(build.number, name, models[name], day_key)
         models[name] = tables[name].read(spark)
 
-    restore_catalog(warehouse)
-    run_together(spark, store, [name for name in DIMENSIONS if name in names])
-    if facts := [name for name in FACTS if name in names]:
-        models.share(ORDER_KEYS)
-        run_together(spark, store, facts)
+    def store_all() -> None:
+        run_together(spark, store, [name for name in DIMENSIONS if name in names])
+        if facts := [name for name in FACTS if name in names]:
+            models.share(ORDER_KEYS)
+            run_together(spark, store, facts)
+
+    warehouse.create_typed_tables(SOURCE_TABLES)
+    run_steps_together(spark, store_all, lambda: _publish_models(warehouse))
     warehouse.builds.add(replace(build, tables=tables))
     _publish_latest_build(warehouse)
 
 
+def _publish_models(warehouse: Warehouse) -> None:
+    publish_views(warehouse)
+    warehouse.publish_history()
+    _publish_latest_build(warehouse)
+
+
 def _publish_latest_build(warehouse: Warehouse) -> None:
+    def publish(name: str) -> None:
+        warehouse.publish_table(name, build.tables[name].folder, build.tables[name].schema)
+
     if build := warehouse.builds.latest():
-        for name, table in build.tables.items():
-            warehouse.publish_table(name, table.folder, table.schema)
+        run_together(warehouse.spark, publish, build.tables)
         publish_live_tables(warehouse)

@@ -7,7 +7,7 @@ from tillhouse.operators.joins import forget_partitioning
 from tillhouse.operators.specs import TableSpec
 from tillhouse.plans import dimensions, facts
 from tillhouse.plans.views import INTERMEDIATE, STAGING
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, run_together
 from tillhouse.sources.shop import Shop
 from tillhouse.tables import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
 
@@ -96,17 +96,23 @@ class Models:
             case "dim_date":
                 return dimensions.date_dimension(date_spine(self.shop.spark, *self.calendar))
             case "order_keys":
-                return facts.order_keys(self._without_lineage(ORDERS), self["dim_customers"], self["dim_order_status"])
+                customers, statuses = self._together("dim_customers", "dim_order_status")
+                return facts.order_keys(self._without_lineage(ORDERS), customers, statuses)
             case "fct_order_items":
                 items = self._without_lineage(ITEMS)
                 return facts.item_fact(items, self[ORDER_KEYS], self._product_keys(), self["dim_sellers"])
             case "fct_order_payments":
-                return facts.payment_fact(self._without_lineage(PAYMENTS), self[ORDER_KEYS], self["dim_payment_type"])
+                keyed_orders, payment_types = self._together(ORDER_KEYS, "dim_payment_type")
+                return facts.payment_fact(self._without_lineage(PAYMENTS), keyed_orders, payment_types)
             case "fct_order_reviews":
                 return facts.review_fact(self._without_lineage(REVIEWS), self[ORDER_KEYS])
             case _:
                 return self._view(name)
 
+    def _together(self, *names: str) -> list[DataFrame]:
+        """Define models at the same time, since those that number values run a small job to do so."""
+        return run_together(self.shop.spark, self.__getitem__, names)
+
     def _product_keys(self) -> DataFrame:
         """The product dimension if it has a copy, and otherwise only its keys, which need no translations."""
         if "dim_products" in self._assigned:

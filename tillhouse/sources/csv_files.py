@@ -27,6 +27,7 @@ from tillhouse.sources.csv_lines import BLOCK_LINES, file_headers, read_records,
 # Landing stores a large file as numbered pieces in a folder ``pieces_of=<name>``. Only the first has the header.
 PIECES_OF = "pieces_of"
 _PIECE = rf"^(.*/{PIECES_OF}=[^/]+)/part-(\d+)[^/]*$"
+_HEADERS_PER_TASK = 100
 
 
 class _Layout(NamedTuple):
@@ -72,7 +73,9 @@ class CsvFolders:
     @cached_property
     def _files_by_header(self) -> list[Row]:
         listing = files.list_files(self.spark, [folder for folder in self.folders if files.exists(self.spark, folder)])
-        peeked = listing.mapInArrow(read_header_lines, "path string, line string, error string")
+        # Spark would size the tasks by the files, of which they read only a line each.
+        tasks = listing.coalesce(len(listing.inputFiles()) // _HEADERS_PER_TASK + 1)
+        peeked = tasks.mapInArrow(read_header_lines, "path string, line string, error string")
         file, piece = _file_and_piece(F.col("path"))
         pieces = Window.partitionBy(file).orderBy(piece)
         headed = peeked.dropna("all", subset=["line", "error"]).withColumns(

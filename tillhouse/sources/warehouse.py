@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.names import quoted, sql_text
 from tillhouse.operators.specs import Field, TableSpec
-from tillhouse.runtime import overwrite_parquet, scratch_folder
+from tillhouse.runtime import overwrite_parquet, run_together, scratch_folder
 from tillhouse.sources import files
 from tillhouse.sources.builds import Builds
 from tillhouse.sources.history_store import HistoryStore
@@ -67,8 +67,8 @@ class Warehouse:
 
         A table of the same name that lies elsewhere is refused, since the next load would overwrite its rows.
         """
-        self.create_namespaces()
-        for table in tables:
+
+        def create(table: TableSpec) -> None:
             name, folder = self.typed_table(table), self.typed_folder(table)
             if self.spark.catalog.tableExists(name) and not self._lies_in(name, folder):
                 raise ForeignTable(f"{name} does not lie in {folder}. Give this warehouse a prefix of its own.")
@@ -76,6 +76,9 @@ class Warehouse:
             files.make_folder(self.spark, folder)
             self._create_table(name, columns, folder)
 
+        self.create_namespaces()
+        run_together(self.spark, create, tables)
+
     def typed_table(self, table: TableSpec) -> str:
         """The catalog name of a typed table."""
         return f"{self.staging}.{typed_name(table)}"
