@@ -45,11 +45,26 @@ def test_insults_count_in_any_case_and_at_the_end_of_a_very_long_text(model):
     assert clean < 0.3 < toxic
 
 
+def test_weak_grams_fade_in_a_very_long_text_and_the_most_telling_one_stays(model):
+    texts = pa.array([INSULTS[0], INSULTS[0] + " " * 1_000_000])
+    telling = model.features.of(texts)[1][0]
+    ratios = np.where(np.arange(len(model.weights)) == telling, 5.0, 1.0)
+    text, _, value = GramFeatures(model.features.buckets, ratios).of(texts)
+    left = value[text == 1] / value[text == 0]
+    assert left[0] > 0.2 and left[1:].max() < 0.02
+
+
 def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
     texts = ["nincom", "", "poop", "n", "umbskull dunderhead"]
     assert model.probabilities(pa.array(texts)).tolist() == [model.probabilities(pa.array([text]))[0] for text in texts]
 
 
+def test_a_score_does_not_depend_on_the_order_of_words_or_the_white_space_between_them(model):
+    words = [*prose(random.Random(4), 30).split(), INSULTS[0]]
+    scores = model.probabilities(pa.array([" ".join(words), "\t".join(words), "\n".join(reversed(words))]))
+    assert len(set(scores)) == 1
+
+
 def test_every_odd_row_gets_a_probability(spark, model):
     scores = documents_of(spark, odd_documents()).select("doc_id", model.score()).collect()
     assert len(scores) == len(odd_documents()) and all(0 <= score < 0.3 for _, score in scores)

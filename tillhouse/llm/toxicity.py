@@ -1,7 +1,8 @@
 """Score toxicity with a linear classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss so that scores are
-probabilities. Character n-grams need no word list and also catch inflected and misspelled insults.
+probabilities. Character n-grams need no word list and also catch inflected and misspelled insults. They stay within
+one word and its two spaces, because those across words mostly record an insult's chance neighbours.
 """
 
 from collections.abc import Iterator
@@ -14,22 +15,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import blocks, bounds_of, lists, owners, run_starts, structs
+from tillhouse.llm.arrays import SPACE, blocks, bounds_of, lists, owners, run_starts, structs
 from tillhouse.llm.documents import SampleBound, labelled_sample
 from tillhouse.llm.optimize import minimize, sigmoid
 from tillhouse.llm.tasks import map_batches, map_texts
 
-GRAM_LENGTHS = (3, 4, 5)
+GRAM_LENGTHS = (4, 5, 6, 7)
 # N-grams are hashed into this many buckets, which bounds the counts that are fetched and the model that is sent out.
 BUCKET_BITS = 22
 BUCKETS = 1 << BUCKET_BITS
 
 # Every n-gram is taken to occur in this many more documents, divided like the real ones between the two classes.
-PRIOR_DOCUMENTS = 10
-# An n-gram becomes a feature if its ratio is this far from zero and its G statistic has a p-value below 0.001.
-LEAST_RATIO, LEAST_G = 0.5, 10.83
+PRIOR_DOCUMENTS = 40
+# An n-gram becomes a feature if its ratio is this far from zero and its G statistic has a p-value below 0.01.
+LEAST_RATIO, LEAST_G = 0.5, 6.63
 # A feature is the root of its n-gram's occurrences per 1000 characters. The padding tempers very short texts, and the
-# floor keeps an insult from fading away in a very long one.
+# floor keeps an insult from fading away in a very long one. Only the most telling n-gram has the full floor, since a
+# long enough text holds most of the weak ones by chance.
 LENGTH_PADDING, LEAST_DENSITY = 200, 0.25
 
 
@@ -64,7 +66,11 @@ class GramFeatures:
         text, bucket = np.divmod(distinct, BUCKETS)
         feature = np.searchsorted(self.buckets, bucket)
         density = 1000 * occurrences / (np.diff(bounds)[text] + LENGTH_PADDING)
-        return text, feature, self.ratios[feature] * np.sqrt(np.maximum(density, LEAST_DENSITY))
+        return text, feature, self.ratios[feature] * np.sqrt(np.maximum(density, self._floors[feature]))
+
+    @cached_property
+    def _floors(self) -> np.ndarray:
+        return LEAST_DENSITY * (self.ratios / np.abs(self.ratios).max(initial=LEAST_RATIO)) ** 4
 
     @cached_property
     def _is_feature(self) -> np.ndarray:
@@ -130,19 +136,21 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
 def _gram_buckets(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """The texts' bounds among their characters, and for each length the bucket of the n-gram at every character.
 
-    Texts are lower-cased and set between spaces. Bucket 0 is reserved for n-grams that would pass their text's end.
+    Texts are lower-cased and set between spaces. Bucket 0 is reserved for n-grams that would pass their word's end.
     """
     padded = [f" {text.lower()} " for text in texts.to_numpy(zero_copy_only=False)]
     bounds = bounds_of([len(text) for text in padded])
-    joined = "".join([*padded, " " * max(GRAM_LENGTHS)]).replace("\n", " ")
-    characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-    hashes, gram_buckets = np.zeros(bounds[-1], np.uint32), []
+    joined = "".join([*padded, " " * max(GRAM_LENGTHS)])
+    # Line feeds, tabs and the other control characters become spaces.
+    characters = np.maximum(np.frombuffer(joined.encode("utf-32-le"), "<u4"), SPACE)
+    hashes, within_word, gram_buckets = np.zeros(bounds[-1], np.uint32), np.ones(bounds[-1], bool), []
     for length in range(1, max(GRAM_LENGTHS) + 1):
-        hashes = (hashes + characters[length - 1 :][: len(hashes)]) * np.uint32(0x9E3779B1)
+        last = characters[length - 1 :][: len(hashes)]
+        hashes = (hashes + last) * np.uint32(0x9E3779B1)
         if length in GRAM_LENGTHS:
-            buckets = np.maximum(hashes >> (32 - BUCKET_BITS), 1)
-            buckets[np.maximum(bounds[1:, None] - np.arange(1, length), bounds[:-1, None])] = 0
-            gram_buckets.append(buckets)
+            gram_buckets.append(np.maximum(hashes >> (32 - BUCKET_BITS), 1) * within_word)
+        if length > 1:
+            within_word &= last != SPACE
     return bounds, gram_buckets
 
 
@@ -153,9 +161,10 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for label in (0, 1):
             for texts in blocks(batch["text"].filter(pc.equal(batch["label"], label))):
                 bounds, gram_buckets = _gram_buckets(texts)
-                entries = np.sort((owners(bounds) * BUCKETS + gram_buckets).ravel())
+                buckets = np.stack(gram_buckets)
+                entries = np.sort((owners(bounds) * BUCKETS + buckets)[buckets > 0])
                 np.add.at(counts[label], entries[run_starts(entries)] % BUCKETS, np.int32(1))
-    found = np.flatnonzero(counts[:, 1:].any(axis=0)) + 1
+    found = np.flatnonzero(counts.any(axis=0))
     yield found, counts[1, found], counts[0, found]
 
 
