@@ -26,7 +26,8 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
 
 
 def test_edits_turn_any_text_into_any_other(spark):
-    rng, lines = random.Random(1), ["", " ", "# Title", "é", "one", "two", "three", "four\r"]
+    rng = random.Random(1)
+    lines = ["", " ", "# Title", "é", "one", "two", "three", "four\r", "A. B!  C? ", "A. 3.1。D"]
     pairs = [tuple("\n".join(rng.choices(lines, k=rng.randint(0, 12))) for _ in "ab") for _ in range(400)]
     for old, new, (likeness, edits) in compared(spark, [*pairs, ("same", "same"), ("a\nb", "b\na")]):
         patched = old + "\n"
@@ -50,6 +51,15 @@ def test_an_insertion_and_a_change_are_located_to_the_paragraph(spark):
     assert len(before) > 20 and len(before - after) <= 3
 
 
+@pytest.mark.parametrize("stop", [". ", "?!  ", "。"])
+def test_a_change_within_a_single_paragraph_is_located_to_the_sentence(spark, stop):
+    sentences = [f"Step {number} takes 1.5 hours{stop}" for number in range(20)]
+    edited = [*sentences[:7], f"Step 7 takes 1.6 hours{stop}", *sentences[8:]]
+    ((old, new, (likeness, (edit,))),) = compared(spark, [("".join(sentences), "".join(edited))])
+    assert (old[edit.old_start : edit.old_end], new[edit.new_start : edit.new_end]) == (sentences[7], edited[7])
+    assert 0.9 < likeness < 1
+
+
 def test_unrelated_texts_have_no_likeness_and_a_null_tree_gives_null(spark):
     assert compared(spark, [("one\ntwo", "three")])[0].result.likeness == 0
     trees = local_table(spark, [("a",)], "text string").select(merkle_tree().alias("tree"))

@@ -1,16 +1,17 @@
 """Fingerprint documents by a Merkle tree of paragraphs and sections: roots test equality, branches locate edits.
 
-A paragraph is a line together with the blank lines after it, so the leaves cover every character. A section ends
-before a Markdown heading, or after a paragraph chosen by its hash. Borders thus depend on content and not on
-position, and an insertion disturbs only its own section. Trees hold no text, so old versions need not be kept.
+A paragraph is a line together with the blank lines after it. Its sentences are the leaves, which cover every character
+and place an edit even in a text of one paragraph. A section ends before a Markdown heading, or after a paragraph
+chosen by its hash. Borders thus depend on content and not on position, and an insertion disturbs only its own
+section. Trees hold no text, so old versions need not be kept.
 """
 
 import re
 from bisect import bisect_left
 from collections import defaultdict, deque
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from hashlib import blake2b
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,18 +24,31 @@ HASH_BYTES = 16
 MEAN_SECTION_PARAGRAPHS = 8
 
 _PARAGRAPH = re.compile(r"[^\n]*\n(?:[ \t\r\n]*\n)?")
-_TREE_TYPE = "root string, sections binary, section_sizes array<int>, paragraphs binary, lengths array<int>"
+# A sentence runs up to a stop that spaces follow, a full-width stop, or the end of its paragraph.
+_SENTENCE = re.compile(r"(?=.)(?:[^.!?。！？]++|[.!?](?! ))*+.? *", re.DOTALL)
+_TREE_TYPE = (
+    "root string, sections binary, section_sizes array<int>, paragraphs binary, paragraph_sizes array<int>, "
+    "sentences binary, sentence_sizes array<int>"
+)
 _EDIT_TYPE = "struct<old_start: int, old_end: int, new_start: int, new_end: int>"
 
 
 class Tree(NamedTuple):
-    """The root in hex, and per level the concatenated hashes and the sizes, in paragraphs and in characters."""
+    """The root in hex, and per level the concatenated hashes and the sizes: in paragraphs, sentences and characters."""
 
     root: str
     sections: bytes
     section_sizes: list[int]
     paragraphs: bytes
-    lengths: list[int]
+    paragraph_sizes: list[int]
+    sentences: bytes
+    sentence_sizes: list[int]
+
+    def levels(self) -> list[tuple[bytes, list[int]]]:
+        """From the top down, each level's hashes and where its nodes start in the level below."""
+        hashes = self.sections, self.paragraphs, self.sentences
+        sizes = self.section_sizes, self.paragraph_sizes, self.sentence_sizes
+        return [(level, list(accumulate(counts, initial=0))) for level, counts in zip(hashes, sizes)]
 
 
 def merkle_tree(text: Column | str = "text") -> Column:
@@ -55,7 +69,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 def compare_trees(old: Column | str, new: Column | str) -> Column:
     """The ``likeness`` of two trees and the ``edits`` between them, or null if either is null.
 
-    The likeness is the share of both texts' characters that lie in paragraphs they have in common, in the same order.
+    The likeness is the share of both texts' characters that lie in sentences they have in common, in the same order.
     It is 1 only for equal texts. Replacing the characters from each edit's ``old_start`` up to its ``old_end`` by
     those from ``new_start`` up to ``new_end`` turns the old text into the new, if a line feed is added to both.
     """
@@ -78,33 +92,47 @@ def _hash(level: bytes, content: bytes) -> bytes:
 def _build_tree(text: str) -> Tree:
     # The added line feed makes the last paragraph look as it would with more text after it.
     paragraphs = _PARAGRAPH.findall(text + "\n")
-    leaves = [_hash(b"paragraph", paragraph.encode()) for paragraph in paragraphs]
+    sentences = list(map(_SENTENCE.findall, paragraphs))
+    leaves = [_hash(b"sentence", sentence.encode()) for sentence in chain.from_iterable(sentences)]
+    paragraph_sizes = list(map(len, sentences))
+    branches = _parents(b"paragraph", leaves, paragraph_sizes)
     starts = [
         number
         for number, paragraph in enumerate(paragraphs)
-        if number == 0 or paragraph.startswith("#") or leaves[number - 1][0] % MEAN_SECTION_PARAGRAPHS == 0
+        if number == 0 or paragraph.startswith("#") or branches[number - 1][0] % MEAN_SECTION_PARAGRAPHS == 0
     ]
-    spans = list(pairwise([*starts, len(leaves)]))
-    sections = b"".join(_hash(b"section", b"".join(leaves[start:end])) for start, end in spans)
-    sizes = [end - start for start, end in spans]
-    return Tree(_hash(b"root", sections).hex(), sections, sizes, b"".join(leaves), list(map(len, paragraphs)))
+    section_sizes = [end - start for start, end in pairwise([*starts, len(paragraphs)])]
+    sections = b"".join(_parents(b"section", branches, section_sizes))
+    return Tree(
+        root=_hash(b"root", sections).hex(),
+        sections=sections,
+        section_sizes=section_sizes,
+        paragraphs=b"".join(branches),
+        paragraph_sizes=paragraph_sizes,
+        sentences=b"".join(leaves),
+        sentence_sizes=list(map(len, chain.from_iterable(sentences))),
+    )
+
+
+def _parents(level: bytes, children: list[bytes], sizes: Iterable[int]) -> list[bytes]:
+    """One hash for each run of children."""
+    return [_hash(level, b"".join(children[start:end])) for start, end in pairwise(accumulate(sizes, initial=0))]
 
 
 def _compare(old: Tree, new: Tree) -> tuple[float, list[tuple[int, int, int, int]]]:
-    """Descend only where hashes differ: from the roots to the sections, and from those to their paragraphs."""
+    """Descend only where hashes differ: from the roots through sections and paragraphs to sentences."""
     if old.root == new.root:
         return 1.0, []
-    old_leaf, new_leaf, old_character, new_character = (
-        list(accumulate(sizes, initial=0)) for sizes in (old.section_sizes, new.section_sizes, old.lengths, new.lengths)
-    )
-    old_sections, new_sections, edits = range(len(old.section_sizes)), range(len(new.section_sizes)), []
-    for gone, come in _differences(old.sections, old_sections, new.sections, new_sections):
-        old_leaves, new_leaves = _below(gone, old_leaf), _below(come, new_leaf)
-        for removed, added in _differences(old.paragraphs, old_leaves, new.paragraphs, new_leaves):
-            before, after = _below(removed, old_character), _below(added, new_character)
-            edits.append((before.start, before.stop, after.start, after.stop))
-    changed = sum(old_end - old_start + new_end - new_start for old_start, old_end, new_start, new_end in edits)
-    return 1 - changed / (old_character[-1] + new_character[-1]), edits
+    stretches = [(range(len(old.section_sizes)), range(len(new.section_sizes)))]
+    for (old_hashes, old_starts), (new_hashes, new_starts) in zip(old.levels(), new.levels()):
+        stretches = [
+            (_below(removed, old_starts), _below(added, new_starts))
+            for before, after in stretches
+            for removed, added in _differences(old_hashes, before, new_hashes, after)
+        ]
+    changed = sum(len(before) + len(after) for before, after in stretches)
+    edits = [(before.start, before.stop, after.start, after.stop) for before, after in stretches]
+    return 1 - changed / (sum(old.sentence_sizes) + sum(new.sentence_sizes)), edits
 
 
 def _below(nodes: range, first_child: Sequence[int]) -> range:
@@ -130,7 +158,7 @@ def _longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
         pile = bisect_left(tops, pair[1], key=lambda top: top[1])
         previous[pair] = tops[pile - 1] if pile else None
         tops[pile : pile + 1] = [pair]
-    chain = tops[-1:]
-    while chain and previous[chain[-1]]:
-        chain.append(previous[chain[-1]])
-    return chain[::-1]
+    longest = tops[-1:]
+    while longest and previous[longest[-1]]:
+        longest.append(previous[longest[-1]])
+    return longest[::-1]
