@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import add_lineage, clean
 from tillhouse.operators.specs import TableSpec
-from tillhouse.runtime import local_table, overwrite_parquet
+from tillhouse.runtime import local_table, overwrite_parquet, run_ahead
 from tillhouse.sources.csv_files import CsvFolders
 from tillhouse.sources.landing import delivery_folder
 from tillhouse.sources.shop import Export
@@ -42,13 +42,25 @@ class WrittenTable(NamedTuple):
     clean_rows: int
 
 
+class _Cleaning:
+    """The cleaning of one table, planned but not yet run."""
+
+    def __init__(self, raw: DataFrame, table: TableSpec, run_ts: datetime):
+        self.raw, self.table = raw, table
+        self.read, self.kept = Observation(), Observation()
+        cleaned = add_lineage(clean(raw, table, self.read), run_ts)
+        self.cleaned = cleaned.observe(self.kept, F.count("*").alias("clean_rows"))
+
+    def write(self, silver_root: str) -> WrittenTable:
+        stored = overwrite_parquet(self.cleaned, f"{silver_root}/{self.table.name}")
+        # Spark observes nothing when it finds the input empty, and then counting costs nothing.
+        raw_rows = self.read.get.get("raw_rows") or self.raw.count()
+        return WrittenTable(stored, raw_rows, self.kept.get.get("clean_rows") or stored.count())
+
+
 def write_silver(raw: DataFrame, table: TableSpec, silver_root: str, run_ts: datetime) -> WrittenTable:
     """Clean a table, replace its Parquet folder and count its rows, all in one pass."""
-    read, kept = Observation(), Observation()
-    cleaned = add_lineage(clean(raw, table, read), run_ts).observe(kept, F.count("*").alias("clean_rows"))
-    stored = overwrite_parquet(cleaned, f"{silver_root}/{table.name}")
-    # Spark observes nothing when it finds the input empty, and then counting costs nothing.
-    return WrittenTable(stored, read.get.get("raw_rows") or raw.count(), kept.get.get("clean_rows") or stored.count())
+    return _Cleaning(raw, table, run_ts).write(silver_root)
 
 
 def refresh_silver(
@@ -62,17 +74,22 @@ def refresh_silver(
     """Clean each table's bronze CSV folder into its silver folder, and count its raw and clean rows.
 
     All deliveries are read together unless ``delivery`` names one. Tables are taken in turn: the first failure
-    is raised, and the tables before it stay written.
+    is raised, and the tables before it stay written. Later tables are listed and planned while one is written.
     """
-    folders = [
-        delivery_folder(bronze_root, table, delivery) if delivery else f"{bronze_root}/{table.name}"
+    folders = {
+        table: delivery_folder(bronze_root, table, delivery) if delivery else f"{bronze_root}/{table.name}"
         for table in SOURCE_TABLES
-    ]
-    bronze, counts = CsvFolders(spark, folders, multi_line), []
-    for table, folder in zip(SOURCE_TABLES, folders):
-        written = write_silver(bronze.read(folder, columns_if_empty=table.columns), table, silver_root, run_ts)
-        counts.append((table.name, written.raw_rows, written.clean_rows))
-        logger.info("%s: %d records read, %d rows kept", *counts[-1])
+    }
+    bronze, counts = CsvFolders(spark, list(folders.values()), multi_line), []
+
+    def plan(table: TableSpec) -> _Cleaning:
+        return _Cleaning(bronze.read(folders[table], columns_if_empty=table.columns), table, run_ts)
+
+    with run_ahead(spark, plan, SOURCE_TABLES) as cleanings:
+        for cleaning in cleanings:
+            written = cleaning.write(silver_root)
+            counts.append((cleaning.table.name, written.raw_rows, written.clean_rows))
+            logger.info("%s: %d records read, %d rows kept", *counts[-1])
     return local_table(spark, counts, "table_name string, raw_rows bigint, clean_rows bigint")
 
 

@@ -140,6 +140,19 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
         return [future.result() for future in running]
 
 
+@contextmanager
+def run_ahead(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Iterator[Result]]:
+    """Run ``job`` on one item after another while a block works on the results so far.
+
+    A failure is raised only when the block reaches that item. No job is running any more once the block is left.
+    """
+    pool = ThreadPoolExecutor(max_workers=1)
+    try:
+        yield pool.map(inheritable_thread_target(spark)(job), items)
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_steps_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once and return their results in order."""
     return run_together(spark, lambda step: step(), steps)
