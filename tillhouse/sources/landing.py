@@ -6,6 +6,7 @@ of it; joined in order, the pieces are the file. Both ways of landing return a r
 ``status`` is 'landed', 'missing' or 'empty', with the size of the copy.
 """
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -25,6 +26,8 @@ from tillhouse.tables import SOURCE_TABLES, file_name
 LANDED, MISSING, EMPTY = "landed", "missing", "empty"
 PIECE_BYTES = 1 << 30
 
+# As in Spark's own scans, a task gets about this much to copy, and opening a piece counts as a few megabytes of it.
+_TASK_BYTES, _OPENING_BYTES = 128 << 20, 4 << 20
 _STATUS_SCHEMA = "source_dir string, table_name string, status string, size_bytes bigint"
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 _LANDED_PIECE = rf"/([^/]+)/delivery=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/{PIECES_OF}=[^/]+/[^/]+$"
@@ -53,18 +56,19 @@ def land_files(
     delivered = set(files.child_names(spark, source_root))
     present = [table for table in tables if file_name(table) in delivered]
 
-    def prepare(table: TableSpec) -> tuple[DataFrame, int]:
+    def prepare(table: TableSpec) -> tuple[DataFrame, float]:
         folder = delivery_folder(bronze_root, table, delivery)
         ranges = _byte_ranges(spark, source_root, table, folder, piece_bytes)
-        range_count = ranges.count()
-        if range_count:
+        share_of_task = F.least((F.col("end") - F.col("start") + _OPENING_BYTES) / _TASK_BYTES, F.lit(1))
+        work = ranges.agg(F.sum(share_of_task)).first()[0] or 0
+        if work:
             _begin_delivery(ranges, folder)
-        return ranges, range_count
+        return ranges, work
 
     prepared = run_together(spark, prepare, present)
     sizes = {}
-    if piece_count := sum(range_count for _, range_count in prepared):
-        spread = union_all(ranges for ranges, _ in prepared).repartition(min(piece_count, task_count(spark)))
+    if tasks := math.ceil(sum(work for _, work in prepared)):
+        spread = union_all(ranges for ranges, _ in prepared).repartition(min(tasks, task_count(spark)))
         copies = spread.mapInArrow(copy_ranges, "table_name string, size_bytes bigint")
         sizes = dict(copies.groupBy("table_name").sum("size_bytes").collect())
 
