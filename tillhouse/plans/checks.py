@@ -16,13 +16,16 @@ from tillhouse.plans import constraints
 from tillhouse.plans.marts import build_from_export, built_models
 from tillhouse.plans.star import FACTS, ORDER_KEYS, Models
 from tillhouse.plans.views import STAGING
+from tillhouse.runtime import run_together
 from tillhouse.sources.shop import Export, open_shop
 from tillhouse.sources.warehouse import Warehouse
 
 
 def check_warehouse(warehouse: Warehouse, checks: Sequence[Check] = constraints.ALL_CHECKS) -> DataFrame:
-    """Evaluate checks on a warehouse's published views and stored tables."""
-    return evaluate(warehouse.spark, checks, lambda model, columns: warehouse.model(model).select(*columns))
+    """Evaluate checks on a warehouse's published views and stored tables, whose files are listed side by side."""
+    names = sorted({check.model for check in checks} | {check.parent.model for check in checks if check.parent})
+    models = dict(zip(names, run_together(warehouse.spark, warehouse.model, names)))
+    return evaluate(warehouse.spark, checks, lambda model, columns: models[model].select(*columns))
 
 
 def check_models(models: Models, checks: Sequence[Check]) -> DataFrame:

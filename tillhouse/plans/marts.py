@@ -146,7 +146,8 @@ def _complete(warehouse: Warehouse, build: Build, names: Collection[str]) -> Non
     def store(name: str) -> None:
         day_key = "purchase_date_key" if name in FACTS else None
         tables[name] = warehouse.builds.write_table(build.number, name, models[name], day_key)
-        models[name] = tables[name].read(spark)
+        if name in DIMENSIONS:
+            models[name] = tables[name].read(spark)
 
     def store_all() -> None:
         run_together(spark, store, [name for name in DIMENSIONS if name in names])
