@@ -1,6 +1,6 @@
 """Joins from many rows to their one parent that hold up when a single key has a large share of the rows.
 
-No side is ever forced into a broadcast, because every parent here grows with the shop. Spark broadcasts one that
+No parent is ever forced into a broadcast, because every one here grows with the shop. Spark broadcasts one that
 it finds small. Otherwise it shuffles both sides, and adaptive execution cuts the partition of a hot key into
 pieces that are each joined to a copy of the parent's partition, which is salting applied only where it is needed.
 """
@@ -10,7 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.names import quoted
+from tillhouse.operators.identifiers import pack_ids, unpack_ids
+from tillhouse.runtime import materialize
+
+# A list of exceptions is broadcast up to this measured size, in which a row counts so much beside its value.
+_BROADCAST_BYTES, _ROW_BYTES = 64 << 20, 64
 
 
 def forget_partitioning(rows: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
@@ -42,6 +48,22 @@ def with_dimension_key(rows: DataFrame, dimension: DataFrame, natural: str, surr
     return lookup(rows, dimension.select(natural, surrogate), natural).drop(natural)
 
 
+def with_hashed_key(rows: DataFrame, dimension: DataFrame, natural: str, surrogate: str) -> DataFrame:
+    """Like :func:`with_dimension_key`, for stored rows and a dimension whose key is the hash of a text.
+
+    A row can compute such a key itself, and has to look up only the values that the dimension lacks or repeats.
+    Finding those takes an extra scan of one column. While they are few, the rows are not shuffled at all.
+    """
+    values = rows.select(natural, F.lit(0).alias("_members")).union(dimension.select(natural, F.lit(1))).dropna()
+    counted = pack_ids(values, natural).groupBy(natural).agg(F.sum("_members").cast("int").alias("_members"))
+    exceptions = materialize(unpack_ids(counted.where(F.col("_members") != 1), natural), "exceptions")
+    if (exceptions.agg(F.sum(F.octet_length(natural) + _ROW_BYTES)).first()[0] or 0) <= _BROADCAST_BYTES:
+        exceptions = F.broadcast(exceptions)
+    members = F.when(F.col(natural).isNotNull(), F.coalesce("_members", F.lit(1)))
+    keys = F.explode_outer(F.array_repeat(surrogate_key(natural), members))
+    return lookup(rows, exceptions, natural).withColumn(surrogate, keys).drop(natural, "_members")
+
+
 def with_current_key(rows: DataFrame, versions: DataFrame, natural: str, surrogate: str) -> DataFrame:
     """Swap a natural key for the key of its current version. Rows without one stay, with a null key."""
     return with_dimension_key(rows, versions.where(F.col("is_current")), natural, surrogate)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.keys import date_key, surrogate_key
 from tillhouse.functions.measures import item_total, unit_measure
 from tillhouse.functions.text import has_text
-from tillhouse.operators.joins import lookup, with_current_key, with_dimension_key
+from tillhouse.operators.identifiers import pack_ids, unpack_ids
+from tillhouse.operators.joins import lookup, with_current_key, with_dimension_key, with_hashed_key
 from tillhouse.tables import APPROVED, DELIVERED, ESTIMATED, HANDED_OVER, PURCHASED
 
 # Each date key that a fact takes from its order, with the time that it stands for.
@@ -30,15 +31,22 @@ def order_keys(orders: DataFrame, customers: DataFrame, statuses: DataFrame) ->
     date_keys = [date_key(time).alias(name) for name, time in ORDER_DATE_KEYS.items()]
     keyed = orders.select("order_id", "customer_id", "order_status", *date_keys)
     keyed = with_dimension_key(keyed, statuses, "order_status", "order_status_key")
-    return with_current_key(keyed, customers, "customer_id", "customer_key")
+    keyed, customers = pack_ids(keyed, "order_id", "customer_id"), pack_ids(customers, "customer_id", "customer_key")
+    return unpack_ids(with_current_key(keyed, customers, "customer_id", "customer_key"), "order_id", "customer_key")
 
 
-def item_fact(items: DataFrame, keyed_orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """One row per order item. Its key repeats if one item number has several products or sellers."""
-    items = with_dimension_key(items, sellers, "seller_id", "seller_key")
-    items = with_dimension_key(items, products, "product_id", "product_key")
+def item_fact(
+    items: DataFrame, keyed_orders: DataFrame, products: DataFrame, sellers: DataFrame, stored_items: bool = False
+) -> DataFrame:
+    """One row per order item. Its key repeats if one item number has several products or sellers.
+
+    ``stored_items`` says that the items are cheap to read again, which saves their shuffles by product and by seller.
+    """
+    with_key = with_hashed_key if stored_items else with_dimension_key
+    items = with_key(items, sellers, "seller_id", "seller_key")
+    items = with_key(items, products, "product_id", "product_key")
     # The order adds the most columns, so it is joined last and the widest rows are never shuffled.
-    return lookup(items, keyed_orders, "order_id").select(
+    return _with_order_keys(items, keyed_orders, "product_key", "seller_key").select(
         surrogate_key("order_id", "order_item_id").alias("order_item_fact_key"),
         "order_id",
         "order_item_id",
@@ -62,7 +70,7 @@ def item_fact(items: DataFrame, keyed_orders: DataFrame, products: DataFrame, se
 def payment_fact(payments: DataFrame, keyed_orders: DataFrame, payment_types: DataFrame) -> DataFrame:
     """One row per payment."""
     payments = with_dimension_key(payments, payment_types, "payment_type", "payment_type_key")
-    return lookup(payments, keyed_orders, "order_id").select(
+    return _with_order_keys(payments, keyed_orders).select(
         surrogate_key("order_id", "payment_sequential").alias("order_payment_fact_key"),
         "order_id",
         "payment_sequential",
@@ -80,7 +88,7 @@ def payment_fact(payments: DataFrame, keyed_orders: DataFrame, payment_types: Da
 def review_fact(reviews: DataFrame, keyed_orders: DataFrame) -> DataFrame:
     """One row per review. Comments shrink to a flag before the join, so their text is not shuffled again."""
     flagged = reviews.withColumn("has_review_comment", has_text("review_comment_title", "review_comment_message"))
-    return lookup(flagged, keyed_orders, "order_id").select(
+    return _with_order_keys(flagged, keyed_orders, "review_id").select(
         surrogate_key("review_id", "order_id").alias("order_review_fact_key"),
         "review_id",
         "order_id",
@@ -93,3 +101,9 @@ def review_fact(reviews: DataFrame, keyed_orders: DataFrame) -> DataFrame:
         "review_score",
         "has_review_comment",
     )
+
+
+def _with_order_keys(rows: DataFrame, keyed_orders: DataFrame, *other_ids: str) -> DataFrame:
+    """Append the keys of each row's order. The identifiers of both sides cross the shuffle packed."""
+    rows, keyed_orders = pack_ids(rows, "order_id", *other_ids), pack_ids(keyed_orders, "order_id", "customer_key")
+    return unpack_ids(lookup(rows, keyed_orders, "order_id"), "order_id", "customer_key", *other_ids)

@@ -8,7 +8,7 @@ from tillhouse.operators.specs import TableSpec
 from tillhouse.plans import dimensions, facts
 from tillhouse.plans.views import INTERMEDIATE, STAGING
 from tillhouse.runtime import materialize, run_together
-from tillhouse.sources.shop import Shop
+from tillhouse.sources.shop import Loaded, Shop
 from tillhouse.tables import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
 
 DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers", "dim_order_status", "dim_payment_type", "dim_date")
@@ -99,8 +99,8 @@ class Models:
                 customers, statuses = self._together("dim_customers", "dim_order_status")
                 return facts.order_keys(self._without_lineage(ORDERS), customers, statuses)
             case "fct_order_items":
-                items = self._without_lineage(ITEMS)
-                return facts.item_fact(items, self[ORDER_KEYS], self._product_keys(), self["dim_sellers"])
+                items, stored = self._without_lineage(ITEMS), isinstance(self.shop, Loaded)
+                return facts.item_fact(items, self[ORDER_KEYS], self._product_keys(), self["dim_sellers"], stored)
             case "fct_order_payments":
                 keyed_orders, payment_types = self._together(ORDER_KEYS, "dim_payment_type")
                 return facts.payment_fact(self._without_lineage(PAYMENTS), keyed_orders, payment_types)

@@ -80,10 +80,13 @@ class Builds:
         return Build(number, datetime.fromisoformat(record["run_ts"]), calendar, tables)
 
     def write_table(self, number: int, name: str, rows: DataFrame, day_key: str | None = None) -> StoredTable:
-        """Write a table for a coming build. With a ``day_key``, each month gets a folder of files sorted by it."""
+        """Write a table for a coming build. With a ``day_key``, each month gets a folder of files sorted by it.
+
+        Each task writes its own file for a month, since gathering the months would shuffle the rows at their widest.
+        """
         table = StoredTable(f"{self.tables_root}/{number}-{name}-{uuid.uuid4().hex}", rows.schema.toNullable())
         if day_key:
-            by_month = rows.withColumn(_MONTH, month_label(F.col(day_key))).hint("rebalance", _MONTH)
+            by_month = rows.withColumn(_MONTH, month_label(F.col(day_key)))
             by_month.sortWithinPartitions(_MONTH, day_key).write.parquet(table.folder, partitionBy=_MONTH)
         else:
             rows.write.parquet(table.folder)
