@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, executed_plan, write_export
 from tillhouse.functions.keys import surrogate_key
+from tillhouse.operators.diff import diff_tables
 from tillhouse.operators.identifiers import pack_ids, unpack_ids
 from tillhouse.operators.joins import with_dimension_key, with_hashed_key
 from tillhouse.plans.marts import build_from_export
@@ -62,3 +63,25 @@ def test_a_computed_key_equals_one_that_is_looked_up(spark, monkeypatch, broadca
 def test_a_build_shuffles_the_items_only_by_order(spark, one_sale, written_plans):
     build = build_from_export(Export(spark, one_sale)).builds.current()
     assert shuffle_keys(written_plans[build.tables["fct_order_items"].folder]) == ["order_id", "order_id"]
+
+
+def shuffles(rows, capsys):
+    """The bytes before compression and the rows of each shuffle of a DataFrame that has been collected."""
+    rows.explain("formatted")
+    stage = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+), rowCount=([\d.E+]+)"
+    found = re.findall(stage, capsys.readouterr().out)
+    return [(float(size) * 1024 ** "BKM".index(unit[0]), float(count)) for size, unit, count in found]
+
+
+def test_a_comparison_shuffles_less_than_the_digits_of_its_identifiers(spark, capsys):
+    table = spark.range(1000).selectExpr(*(f"md5(string(id + {place})) AS c{place}" for place in range(6)))
+    differences = diff_tables(table, table, "c0")
+    assert_rows(differences, [])
+    size, count = max(shuffles(differences, capsys))
+    assert size / count < 6 * len(DIGEST)
+
+
+def test_a_comparison_tells_awkward_identifiers_apart(spark):
+    sides = (zip(AWKWARD_IDS, values) for values in (AWKWARD_IDS, [*AWKWARD_IDS[1:], DIGEST]))
+    differences = diff_tables(*(local_table(spark, rows, "k string, v string") for rows in sides), "k")
+    assert_rows(differences, [(key, "changed", 1, 1, "v") for key in AWKWARD_IDS])

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import quoted
+from tillhouse.operators.identifiers import pack_ids, unpack_ids
 
 
 def diff_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -11,14 +12,19 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     A key has changed if the values of some column under it differ as multisets, and ``changed_columns`` names those
     columns in table order. Rows that both sides have equally often cancel in the first grouping, and only the rest
-    are taken apart into cells. Every step is a sum, so a frequent key costs no more than a rare one.
+    are taken apart into cells. Every step is a sum, so a frequent key costs no more than a rare one. Texts stay
+    packed through all the shuffles.
     """
     columns = [F.col(quoted(name)) for name in new.columns]
     sides = old.select(*columns, F.lit(False).alias("_is_new")).union(new.select(*columns, F.lit(True)))
+    packed = [name for name, sql_type in sides.dtypes if sql_type == "string"]
+    sides = pack_ids(sides, *packed)
     rows = sides.groupBy(*columns).agg(F.count_if(~F.col("_is_new")).alias("_old"), F.count_if("_is_new").alias("_new"))
 
     key_place, differs = new.columns.index(key), F.col("_old") != F.col("_new")
-    texts = [column.cast("string") for column in columns]
+    texts = [
+        column if name in packed else column.cast("string").cast("binary") for name, column in zip(new.columns, columns)
+    ]
     cells = [F.struct(F.lit(place).alias("place"), text.alias("value")) for place, text in enumerate(texts)]
     to_count = F.when(differs, F.array(*cells)).otherwise(F.array(cells[key_place]))
     values = (
@@ -35,8 +41,9 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         of_key("_old").alias("old_rows"), of_key("_new").alias("new_rows"), F.concat_ws(",", *changed).alias("changed")
     )
     difference = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
-    return keys.where(F.col("changed") != "").select(
-        "key_value",
+    differing = keys.where(F.col("changed") != "")
+    return (unpack_ids(differing, "key_value") if key in packed else differing).select(
+        F.col("key_value").cast("string"),
         difference.alias("difference"),
         "old_rows",
         "new_rows",
