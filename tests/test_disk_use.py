@@ -12,8 +12,10 @@ from tillhouse.operators.diff import diff_tables
 from tillhouse.operators.identifiers import pack_ids, unpack_ids
 from tillhouse.operators.joins import with_dimension_key, with_hashed_key
 from tillhouse.plans.marts import build_from_export
-from tillhouse.runtime import local_table
+from tillhouse.runtime import local_table, overwrite_parquet
 from tillhouse.sources.shop import Export
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tables import SELLERS
 
 DIGEST = md5(b"one").hexdigest()
 
@@ -85,3 +87,18 @@ def test_a_comparison_tells_awkward_identifiers_apart(spark):
     sides = (zip(AWKWARD_IDS, values) for values in (AWKWARD_IDS, [*AWKWARD_IDS[1:], DIGEST]))
     differences = diff_tables(*(local_table(spark, rows, "k string, v string") for rows in sides), "k")
     assert_rows(differences, [(key, "changed", 1, 1, "v") for key in AWKWARD_IDS])
+
+
+@pytest.mark.parametrize("chosen, suffix", [(None, ".zstd"), ("snappy", ".snappy")])
+def test_tables_are_compressed_alike_in_a_session_opened_elsewhere(spark, tmp_path, chosen, suffix):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    warehouse, rows = Warehouse.scratch(session, str(tmp_path)), session.range(1, numPartitions=1)
+    warehouse.create_typed_tables([SELLERS])
+    session.sql(f"INSERT INTO {warehouse.typed_table(SELLERS)} (seller_id) VALUES ('s')")
+    overwrite_parquet(rows, warehouse.silver_root)
+    warehouse.history.table.commit(None, rows)
+    warehouse.builds.write_table(1, "dimension", rows)
+    warehouse.builds.write_table(1, "fact", rows, "id")
+    assert [file.suffixes[-2] for file in tmp_path.rglob("*.parquet")] == [suffix] * 5

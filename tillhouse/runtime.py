@@ -30,11 +30,13 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARQUET_CODEC = "spark.sql.parquet.compression.codec"
+
 # Settings that apply unless the cluster or the caller has chosen otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The tables are mostly hex identifiers, which this stores in 40% less space than Snappy does.
-    "spark.sql.parquet.compression.codec": "zstd",
+    _PARQUET_CODEC: "zstd",
     # Split the partitions of a hot join key, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -66,6 +68,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """How stored tables are compressed: as the caller chose, or else by our default, whoever opened the session."""
+    return spark.conf.get(_PARQUET_CODEC, DEFAULT_SETTINGS[_PARQUET_CODEC])
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """True for a local session, whose tasks see this machine's folders and this process's memory."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -104,7 +111,7 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
 
 def overwrite_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a Parquet folder with ``rows`` and return what it now holds."""
-    rows.write.mode("overwrite").parquet(folder)
+    rows.write.mode("overwrite").parquet(folder, compression=parquet_codec(rows.sparkSession))
     return rows.sparkSession.read.schema(rows.schema).parquet(files.without_wildcards(folder))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.days import Calendar
+from tillhouse.runtime import parquet_codec
 from tillhouse.sources import files
 from tillhouse.sources.versioned import CommitLog
 
@@ -86,10 +87,10 @@ class Builds:
         """
         table = StoredTable(f"{self.tables_root}/{number}-{name}-{uuid.uuid4().hex}", rows.schema.toNullable())
         if day_key:
-            by_month = rows.withColumn(_MONTH, month_label(F.col(day_key)))
-            by_month.sortWithinPartitions(_MONTH, day_key).write.parquet(table.folder, partitionBy=_MONTH)
+            by_month = rows.withColumn(_MONTH, month_label(F.col(day_key))).sortWithinPartitions(_MONTH, day_key)
+            by_month.write.parquet(table.folder, partitionBy=_MONTH, compression=parquet_codec(self.spark))
         else:
-            rows.write.parquet(table.folder)
+            rows.write.parquet(table.folder, compression=parquet_codec(self.spark))
         return table
 
     def add(self, build: Build) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.names import quoted
+from tillhouse.runtime import parquet_codec
 from tillhouse.sources import files
 
 _PART = "part"
@@ -143,7 +144,7 @@ class VersionedTable:
         return [f"{self.root}/{folder}" for folder in stored if folder not in version.parts.values()]
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        rows.write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
+        rows.write.partitionBy(_PART).parquet(f"{self.root}/{folder}", compression=parquet_codec(self.spark))
         return self._parts_in(folder)
 
     def _parts_in(self, folder: str) -> dict[str, str]:

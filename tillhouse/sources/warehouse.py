@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.names import quoted, sql_text
 from tillhouse.operators.specs import Field, TableSpec
-from tillhouse.runtime import overwrite_parquet, run_together, scratch_folder
+from tillhouse.runtime import overwrite_parquet, parquet_codec, run_together, scratch_folder
 from tillhouse.sources import files
 from tillhouse.sources.builds import Builds
 from tillhouse.sources.history_store import HistoryStore
@@ -74,7 +74,7 @@ class Warehouse:
                 raise ForeignTable(f"{name} does not lie in {folder}. Give this warehouse a prefix of its own.")
             columns = ", ".join(f"{field.name} {_column_type(field, limit_widths)}" for field in table.stored_fields)
             files.make_folder(self.spark, folder)
-            self._create_table(name, columns, folder)
+            self._create_table(name, columns, folder, f"OPTIONS (compression {sql_text(parquet_codec(self.spark))})")
 
         self.create_namespaces()
         run_together(self.spark, create, tables)
