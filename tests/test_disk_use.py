@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, executed_plan, write_export
 from tillhouse.functions.keys import surrogate_key
+from tillhouse.operators.cleaning import clean
 from tillhouse.operators.diff import diff_tables
 from tillhouse.operators.identifiers import pack_ids, unpack_ids
 from tillhouse.operators.joins import with_dimension_key, with_hashed_key
@@ -15,7 +16,7 @@ from tillhouse.plans.marts import build_from_export
 from tillhouse.runtime import local_table, overwrite_parquet
 from tillhouse.sources.shop import Export
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import SELLERS
+from tillhouse.tables import ITEMS, PRODUCTS, SELLERS
 
 DIGEST = md5(b"one").hexdigest()
 
@@ -102,3 +103,18 @@ def test_tables_are_compressed_alike_in_a_session_opened_elsewhere(spark, tmp_pa
     warehouse.builds.write_table(1, "dimension", rows)
     warehouse.builds.write_table(1, "fact", rows, "id")
     assert [file.suffixes[-2] for file in tmp_path.rglob("*.parquet")] == [suffix] * 5
+
+
+def test_sifted_cleaning_shuffles_only_the_rows_whose_key_repeats(spark, capsys):
+    raw = spark.range(2010).selectExpr("string(id % 2000) AS seller_id", "repeat('x', 1000) AS seller_city")
+    cleaned = clean(raw, SELLERS, sift=True)
+    assert len(cleaned.collect()) == 2000
+    assert [count for _, count in shuffles(cleaned, capsys)] == [20]
+
+
+@pytest.mark.parametrize("table", [ITEMS, PRODUCTS], ids=lambda table: table.name)
+@pytest.mark.parametrize("word_bits", [1, 19])
+def test_sifting_changes_no_row_however_crowded_its_bitmap(spark, odd_export, monkeypatch, table, word_bits):
+    monkeypatch.setattr("tillhouse.operators.cleaning._WORD_BITS", word_bits)
+    raw = Export(spark, odd_export).raw(table)
+    assert_rows(clean(raw, table, sift=True), clean(raw, table).collect())

@@ -22,6 +22,9 @@ OUT_OF_RANGE = "out_of_range"
 DUPLICATE = "duplicate"
 KEPT = "kept"
 
+# Repeated keys are marked in at most 2^19 words of 64 bits, however large the table is.
+_WORD_BITS = 19
+
 
 def normalize_names(rows: DataFrame) -> DataFrame:
     """Strip and lower-case the column names."""
@@ -78,20 +81,30 @@ def candidates(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return convert(raw, spec).where(is_candidate(spec))
 
 
-def clean(raw: DataFrame, spec: TableSpec, counter: Observation | None = None) -> DataFrame:
+def clean(raw: DataFrame, spec: TableSpec, counter: Observation | None = None, sift: bool = False) -> DataFrame:
     """Convert, filter and keep the least row per key. Rules on columns that ``raw`` lacks are skipped.
 
     ``counter`` receives ``raw_rows`` once the result is written. The count travels through the shuffle and is
     taken in the last stage, so it needs no second scan and tasks repeated after a failure do not inflate it.
     Without a counter, the optimizer moves the filter ahead of the shuffle.
+
+    ``sift`` gives the same rows in three scans, the first of them at once, and shuffles only those whose key may
+    repeat. The others keep the order of the source, in which they compress better. It suits a table that is stored.
     """
     raw = normalize_names(raw)
     spec = spec.limited_to(raw.columns)
-    rows = convert(raw, spec).withColumn("_candidate", is_candidate(spec))
-    if spec.key:
-        rows = keep_least(rows, [*spec.key, "_candidate"], count_as="_raw_rows")
+
+    def reduced(part: DataFrame, may_repeat: bool) -> DataFrame:
+        rows = convert(part, spec).withColumn("_candidate", is_candidate(spec))
+        if may_repeat:
+            return keep_least(rows, [*spec.key, "_candidate"], count_as="_raw_rows")
+        return rows.withColumn("_raw_rows", F.lit(1))
+
+    if sift and spec.key:
+        single, repeating = _sifted(raw, spec)
+        rows = reduced(single, False).union(reduced(repeating, True))
     else:
-        rows = rows.withColumn("_raw_rows", F.lit(1))
+        rows = reduced(raw, bool(spec.key))
     if counter is not None:
         rows = rows.observe(counter, F.sum("_raw_rows").alias("raw_rows"))
     return _apply_last_limits(rows.where(F.col("_candidate")), spec).drop("_candidate", "_raw_rows")
@@ -136,13 +149,32 @@ def _suspects(raw: DataFrame, spec: TableSpec) -> DataFrame:
     Repeats are found by counting hashes of the key, so that shuffle carries no text, and a collision only
     adds a harmless suspect. If the repeated hashes prove few, Spark broadcasts them and no whole row is shuffled.
     """
-    key_hash = F.xxhash64(*(field.cleaned() for field in spec.fields if field.name in spec.key)).alias("_key_hash")
+    key_hash = _key_hash(spec)
     repeated = materialize(raw.groupBy(key_hash).count().where(F.col("count") > 1), "repeated-keys")
     with_rules = [field for field in spec.fields if field.required or field.limit]
     rows = lookup(_converted_beside_raw(raw, with_rules, raw.columns, key_hash), repeated, "_key_hash")
     return rows.where(F.col("count").isNotNull() | ~is_complete(spec) | ~is_plausible(spec)).select("_raw.*")
 
 
+def _sifted(raw: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Split raw rows into those that are surely alone with their key and those that may not be.
+
+    The hash of each repeated key sets one bit in a bitmap of fixed size, which is safe to broadcast. A key that
+    merely shares such a bit goes with the second part and loses nothing.
+    """
+    word = F.shiftrightunsigned("_key_hash", 64 - _WORD_BITS).alias("_word")
+    bit = F.expr("shiftleft(1L, int(_key_hash & 63))")
+    repeated = raw.groupBy(_key_hash(spec)).count().where(F.col("count") > 1)
+    bitmap = materialize(repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits")), "repeated-keys")
+    rows = raw.select("*", _key_hash(spec)).select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    marked, columns = F.col("_bits").bitwiseAND(bit).eqNullSafe(bit), list(map(quoted, raw.columns))
+    return rows.where(~marked).select(columns), rows.where(marked).select(columns)
+
+
+def _key_hash(spec: TableSpec) -> Column:
+    return F.xxhash64(*(field.cleaned() for field in spec.fields if field.name in spec.key)).alias("_key_hash")
+
+
 def _converted_beside_raw(rows: DataFrame, fields: Sequence[Field], raw: Sequence[str], last: Column) -> DataFrame:
     """The converted ``fields``, then the ``raw`` columns as they were in the struct ``_raw``, then ``last``."""
     converted = [field.cleaned().alias(field.name) for field in fields]

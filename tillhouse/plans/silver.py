@@ -43,12 +43,12 @@ class WrittenTable(NamedTuple):
 
 
 class _Cleaning:
-    """The cleaning of one table, planned but not yet run."""
+    """The cleaning of one table, planned but not yet written."""
 
-    def __init__(self, raw: DataFrame, table: TableSpec, run_ts: datetime):
+    def __init__(self, raw: DataFrame, table: TableSpec, run_ts: datetime, sift: bool = False):
         self.raw, self.table = raw, table
         self.read, self.kept = Observation(), Observation()
-        cleaned = add_lineage(clean(raw, table, self.read), run_ts)
+        cleaned = add_lineage(clean(raw, table, self.read, sift), run_ts)
         self.cleaned = cleaned.observe(self.kept, F.count("*").alias("clean_rows"))
 
     def write(self, silver_root: str) -> WrittenTable:
@@ -83,7 +83,9 @@ def refresh_silver(
     bronze, counts = CsvFolders(spark, list(folders.values()), multi_line), []
 
     def plan(table: TableSpec) -> _Cleaning:
-        return _Cleaning(bronze.read(folders[table], columns_if_empty=table.columns), table, run_ts)
+        raw = bronze.read(folders[table], columns_if_empty=table.columns)
+        # Records of several lines take a shuffle to read, so they are read only once.
+        return _Cleaning(raw, table, run_ts, sift=not multi_line)
 
     with run_ahead(spark, plan, SOURCE_TABLES) as cleanings:
         for cleaning in cleanings:
