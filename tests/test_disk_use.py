@@ -12,6 +12,7 @@ from tillhouse.operators.cleaning import clean
 from tillhouse.operators.diff import diff_tables
 from tillhouse.operators.identifiers import pack_ids, unpack_ids
 from tillhouse.operators.joins import with_dimension_key, with_hashed_key
+from tillhouse.operators.quality import NOT_NULL, Check, evaluate
 from tillhouse.plans.marts import build_from_export
 from tillhouse.runtime import local_table, overwrite_parquet
 from tillhouse.sources.shop import Export
@@ -118,3 +119,12 @@ def test_sifting_changes_no_row_however_crowded_its_bitmap(spark, odd_export, mo
     monkeypatch.setattr("tillhouse.operators.cleaning._WORD_BITS", word_bits)
     raw = Export(spark, odd_export).raw(table)
     assert_rows(clean(raw, table, sift=True), clean(raw, table).collect())
+
+
+def test_null_checks_on_a_join_shuffle_only_the_rows_that_fail(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    items = spark.range(5000).selectExpr("id % 10 AS parent", "nullif(id, 7) AS price", "nullif(id, -1) AS freight")
+    joined = items.join(spark.range(20).selectExpr("id % 10 AS parent"), "parent", "left")
+    verdicts = evaluate(spark, [Check("items", name, NOT_NULL) for name in ("price", "freight")], lambda *_: joined)
+    assert_rows(verdicts, [("items", "price", NOT_NULL, 2, False), ("items", "freight", NOT_NULL, 0, True)])
+    assert max(count for _, count in shuffles(verdicts, capsys)) == 20

@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.names import quoted
 from tillhouse.operators.columns import union_all
+from tillhouse.operators.identifiers import pack_ids
 from tillhouse.operators.joins import forget_partitioning
 from tillhouse.runtime import local_table
 
@@ -94,13 +95,22 @@ def evaluate(spark: SparkSession, checks: Sequence[Check], read_model: ModelRead
         columns[check.model].add(check.column)
         if check.parent:
             columns[check.parent.model].add(check.parent.column)
-    values = union_all(_pooled_values(model, read_model(model, sorted(columns[model])), pools) for model in columns)
+    compared = {check.model for check in checks if check.kind != NOT_NULL}
+    compared |= {check.parent.model for check in checks if check.parent}
+
+    def telling_rows(model: str) -> DataFrame:
+        """Where only nulls matter, a filter drops the other rows, and Spark moves it ahead of a view's joins."""
+        names = sorted(columns[model])
+        rows = read_model(model, names)
+        return rows if model in compared else rows.where(" OR ".join(f"{quoted(name)} IS NULL" for name in names))
+
+    values = union_all(_pooled_values(model, telling_rows(model), pools) for model in columns)
 
     # Role 0 is that of a pool's own values, and the checks have the roles from 1.
     per_role = F.array(*(F.count(F.when(F.col("role") == role, 1)) for role in range(_CHECKS_PER_POOL + 1)))
     # Spark groups faster on keys that cannot be null.
     filled = values.dropna("all", subset=["text", "number"]).fillna({"pool": 0, "text": "", "number": 0})
-    counted = filled.groupBy("pool", "text", "number").agg(per_role.alias("per_role"))
+    counted = pack_ids(filled, "text").groupBy("pool", "text", "number").agg(per_role.alias("per_role"))
     own = F.col("per_role")[0]
     null_pools = [number for number, pool in enumerate(pools) if pool.column is None]
     findings = (
