@@ -10,6 +10,7 @@ from tests.support import assert_rows, executed_plan, write_export
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.diff import diff_tables
+from tillhouse.operators.history import number_runs
 from tillhouse.operators.identifiers import pack_ids, unpack_ids
 from tillhouse.operators.joins import with_dimension_key, with_hashed_key
 from tillhouse.operators.quality import NOT_NULL, Check, evaluate
@@ -128,3 +129,16 @@ def test_null_checks_on_a_join_shuffle_only_the_rows_that_fail(spark, configure,
     verdicts = evaluate(spark, [Check("items", name, NOT_NULL) for name in ("price", "freight")], lambda *_: joined)
     assert_rows(verdicts, [("items", "price", NOT_NULL, 2, False), ("items", "freight", NOT_NULL, 0, True)])
     assert max(count for _, count in shuffles(verdicts, capsys)) == 20
+
+
+def test_the_list_of_runs_is_read_without_a_join_that_would_hide_its_size(spark):
+    runs = number_runs(spark.range(3).toDF("run_ts")).select("run_no", "run_ts", "next_run_ts")
+    assert "Join" not in executed_plan(runs)
+    assert_rows(runs, [(1, 0, 1), (2, 1, 2), (3, 2, None)])
+
+
+def test_an_exported_table_is_stored_without_shuffling_its_single_rows(spark, tmp_path, capsys):
+    export = Export(spark, write_export(tmp_path, raw_sellers=[(str(number % 500),) for number in range(503)]))
+    rows = export.silver_to_store(SELLERS)
+    assert_rows(rows, export.silver(SELLERS).collect())
+    assert [count for _, count in shuffles(rows, capsys)] == [3]

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import time_literal
+from tillhouse.operators.identifiers import pack_ids, unpack_ids
 from tillhouse.operators.joins import forget_partitioning, lookup
 from tillhouse.operators.ranking import number_values
+from tillhouse.runtime import materialize
 
 RUN = "run_ts"
 
@@ -65,10 +67,13 @@ def apply_extract(
 
 
 def number_runs(times: DataFrame) -> DataFrame:
-    """List the distinct values of ``run_ts`` with their ``run_no`` and the ``next_run_ts`` after each."""
+    """List the distinct values of ``run_ts`` with their ``run_no`` and the ``next_run_ts`` after each.
+
+    Stored, the list's size is known before a join, so the extracts are not shuffled by their handful of run times.
+    """
     runs = number_values(times, RUN, "run_no")
     following = runs.select((F.col("run_no") - 1).alias("run_no"), F.col(RUN).alias("next_run_ts"))
-    return runs.join(following, "run_no", "left")
+    return materialize(runs.join(following, "run_no", "left"), "runs")
 
 
 def versions_over_runs(extracts: DataFrame, runs: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -86,7 +91,8 @@ def versions_over_runs(extracts: DataFrame, runs: DataFrame, spec: HistorySpec)
 
     # A version starts unless the run before had the same values, and ends unless the run after has them.
     starts, ends = F.col("_starts"), F.col("_ends")
-    marked = lookup(extracts, runs, RUN).withColumns(
+    texts = [name for name, sql_type in extracts.dtypes if sql_type == "string" and name in (spec.key, *spec.tracked)]
+    marked = lookup(pack_ids(extracts, *texts), runs, RUN).withColumns(
         {
             "_starts": ~F.lag(same_values(0)).over(timeline).eqNullSafe(same_values(-1)),
             "_ends": ~F.lead(same_values(0)).over(timeline).eqNullSafe(same_values(1)),
@@ -95,7 +101,7 @@ def versions_over_runs(extracts: DataFrame, runs: DataFrame, spec: HistorySpec)
     # Without the rows in between, a version's first row is followed directly by its last.
     valid_to = F.when(ends, F.col("next_run_ts")).otherwise(F.lead("next_run_ts").over(timeline))
     versions = marked.where(starts | ends).withColumn(spec.valid_to, valid_to).where(starts)
-    return versions.select(*(name for name in extracts.columns if name != RUN), spec.valid_to)
+    return unpack_ids(versions, *texts).select(*(name for name in extracts.columns if name != RUN), spec.valid_to)
 
 
 def absences(extracts: DataFrame, runs: DataFrame, spec: HistorySpec) -> DataFrame:

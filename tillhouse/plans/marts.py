@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import WIDE_MONEY_TOTAL, money_sum
 from tillhouse.operators.days import Calendar
 from tillhouse.operators.diff import diff_tables
+from tillhouse.operators.identifiers import pack_ids
 from tillhouse.operators.profile import labelled, nulls_in_row
 from tillhouse.plans.star import DIMENSIONS, FACTS, ORDER_KEYS, Models, with_dependents
 from tillhouse.plans.views import fill_typed_tables, publish_views
@@ -102,7 +103,7 @@ def summarize_marts(warehouse: Warehouse) -> DataFrame:
         return rows.select(key.alias("key"), nulls_in_row(rows).alias("nulls"), measure.alias("measure"))
 
     names = DIMENSIONS + FACTS
-    tables = labelled({name: described_rows(name) for name in names}).groupBy("table_name")
+    tables = pack_ids(labelled({name: described_rows(name) for name in names}), "key").groupBy("table_name")
     keys = tables.agg(F.count_distinct("key").alias("distinct_keys"))
     totals = tables.agg(
         F.count("*").alias("row_count"),

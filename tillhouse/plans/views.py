@@ -89,7 +89,7 @@ def fill_typed_tables(warehouse: Warehouse, shop: Shop) -> None:
     """Replace the rows of typed tables that were created without width limits with a shop's cleaned rows."""
 
     def fill(table: TableSpec) -> None:
-        shop.silver(table).write.insertInto(warehouse.typed_table(table), overwrite=True)
+        shop.silver_to_store(table).write.insertInto(warehouse.typed_table(table), overwrite=True)
 
     run_together(warehouse.spark, fill, SOURCE_TABLES)
 

@@ -54,6 +54,10 @@ class Shop(ABC):
     def customer_versions(self) -> DataFrame:
         """Every version of every customer with its validity, without lineage."""
 
+    def silver_to_store(self, table: TableSpec) -> DataFrame:
+        """A whole cleaned table with lineage, in the way that costs least disk if it is written out next."""
+        return self.silver(table)
+
     def calendar(self) -> Calendar:
         """The days of the shop's date dimension."""
         return CALENDAR
@@ -109,6 +113,9 @@ class Export(Shop):
             return clean_columns(self.raw(table), table, columns)
         return add_lineage(clean(self.raw_with_source(table), table), self.run_ts)
 
+    def silver_to_store(self, table: TableSpec) -> DataFrame:
+        return add_lineage(clean(self.raw_with_source(table), table, sift=True), self.run_ts)
+
     def earlier_extracts(self) -> DataFrame:
         """The customer extracts taken before this export."""
         return self.customer_extracts().where(F.col(RUN_TIME) < time_literal(self.run_ts))
