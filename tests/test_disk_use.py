@@ -14,6 +14,7 @@ from tillhouse.operators.history import number_runs
 from tillhouse.operators.identifiers import pack_ids, unpack_ids
 from tillhouse.operators.joins import with_dimension_key, with_hashed_key
 from tillhouse.operators.quality import NOT_NULL, Check, evaluate
+from tillhouse.plans.incremental import fct_order_items_incremental
 from tillhouse.plans.marts import build_from_export
 from tillhouse.runtime import local_table, overwrite_parquet
 from tillhouse.sources.shop import Export
@@ -142,3 +143,9 @@ def test_an_exported_table_is_stored_without_shuffling_its_single_rows(spark, tm
     rows = export.silver_to_store(SELLERS)
     assert_rows(rows, export.silver(SELLERS).collect())
     assert [count for _, count in shuffles(rows, capsys)] == [3]
+
+
+def test_the_live_fact_starts_with_one_shuffle_of_the_items(spark, one_sale, written_plans):
+    assert fct_order_items_incremental(spark, one_sale).count() == 1
+    (plan,) = (plan for folder, plan in written_plans.items() if "/rows/data/1-" in folder)
+    assert set(shuffle_keys(plan)) == {"order_id", "customer_id", "order_status"}

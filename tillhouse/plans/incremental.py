@@ -1,7 +1,8 @@
 """Bring stored orders and the stored sales fact up to date with the order change feed, without a full reload.
 
 Both are stored by purchase month. Changes mostly concern recent orders, so an update rewrites a few months and
-leaves the others' files alone.
+leaves the others' files alone. Only an update gathers its months into few files; a reset writes every row from the
+task that holds it.
 """
 
 from collections.abc import Collection, Mapping
@@ -25,7 +26,7 @@ from tillhouse.sources.live import LiveSales
 from tillhouse.sources.shop import Export, Live
 from tillhouse.sources.versioned import Version, VersionedTable
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import EXPORT_TIME, ORDERS, PURCHASED
+from tillhouse.tables import EXPORT_TIME, ITEMS, ORDERS, PURCHASED
 
 # Of two changes to an order, the one with the greater values in these columns is the newer.
 RECENCY = ("changed_at", "change_id")
@@ -56,7 +57,7 @@ class OrderStore:
         untouched = {"change_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp_ntz")}
         rows = orders.withColumns(untouched).select(*_STORED_ORDER_COLUMNS)
         notes = {"exported_at": exported_at.isoformat(), "build": build}
-        self.table.commit(self.table.latest(), rows, _order_month(), notes=notes, gather_parts=True)
+        self.table.commit(self.table.latest(), rows, _order_month(), notes=notes)
 
     def merge(self, raw_changes: DataFrame) -> list[str]:
         """Apply each order's newest change, all at once or not at all. Returns the months rewritten.
@@ -139,7 +140,7 @@ class SalesFactStore(LiveSales):
         # The fact's commit names its numbering, so the two change together.
         numbering = self.numberings.commit(self.numberings.latest(), statuses)
         notes = {"statuses": numbering.number, "orders_seen": orders_seen}
-        self.table.commit(base, rows, _fact_month(), replacing=months, notes=notes, gather_parts=True)
+        self.table.commit(base, rows, _fact_month(), replacing=months, notes=notes, gather_parts=months is not None)
 
 
 def apply_order_changes(warehouse: Warehouse, raw_changes: DataFrame) -> tuple[OrderStore, SalesFactStore]:
@@ -167,7 +168,7 @@ def orders_upsert(spark: SparkSession, data_dir: str, run_ts: datetime = EXPORT_
     ignored. ``change_id`` and ``changed_at`` are null for orders that no change has touched.
     """
     export, orders = Export(spark, data_dir, run_ts), OrderStore(spark, scratch_folder(spark, "orders"))
-    orders.reset(export.silver(ORDERS, *ORDERS.columns), run_ts)
+    orders.reset(export.silver_to_store(ORDERS), run_ts)
     orders.merge(export.order_changes())
     return orders.read()
 
@@ -182,11 +183,13 @@ def fct_order_items_incremental(spark: SparkSession, data_dir: str, run_ts: date
     models = Models(export)
     orders = OrderStore(spark, scratch_folder(spark, "orders"))
     sales = SalesFactStore(spark, scratch_folder(spark, "sales"))
-    run_steps_together(
+    *_, items = run_steps_together(
         spark,
-        lambda: orders.reset(export.silver(ORDERS, *ORDERS.columns), run_ts),
+        lambda: orders.reset(export.silver_to_store(ORDERS), run_ts),
         lambda: models.share("dim_customers"),
+        lambda: materialize(export.silver_to_store(ITEMS), "items"),
     )
+    models["stg_order_items"] = items
 
     # This version of the orders stays readable while the changes are merged into the next.
     exported_orders = orders.read()

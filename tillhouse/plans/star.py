@@ -99,7 +99,8 @@ class Models:
                 customers, statuses = self._together("dim_customers", "dim_order_status")
                 return facts.order_keys(self._without_lineage(ORDERS), customers, statuses)
             case "fct_order_items":
-                items, stored = self._without_lineage(ITEMS), isinstance(self.shop, Loaded)
+                stored = isinstance(self.shop, Loaded) or "stg_order_items" in self._assigned
+                items = self["stg_order_items"] if stored else self._without_lineage(ITEMS)
                 return facts.item_fact(items, self[ORDER_KEYS], self._product_keys(), self["dim_sellers"], stored)
             case "fct_order_payments":
                 keyed_orders, payment_types = self._together(ORDER_KEYS, "dim_payment_type")
