@@ -1,7 +1,9 @@
 """What the warehouse jobs shuffle and write, and that saving on it changes no row."""
 
 import re
+from datetime import datetime
 from hashlib import md5
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,14 +12,17 @@ from tests.support import assert_rows, executed_plan, write_export
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.diff import diff_tables
-from tillhouse.operators.history import number_runs
+from tillhouse.operators.history import HistorySpec, apply_extract, first_versions, number_runs
 from tillhouse.operators.identifiers import pack_ids, unpack_ids
 from tillhouse.operators.joins import with_dimension_key, with_hashed_key
-from tillhouse.operators.quality import NOT_NULL, Check, evaluate
+from tillhouse.operators.quality import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, ModelColumn, evaluate
+from tillhouse.plans.checks import check_warehouse
+from tillhouse.plans.customer_history import backfill
 from tillhouse.plans.incremental import fct_order_items_incremental
-from tillhouse.plans.marts import build_from_export
+from tillhouse.plans.marts import build_from_export, summarize_marts
+from tillhouse.plans.star import DIMENSIONS, FACTS
 from tillhouse.runtime import local_table, overwrite_parquet
-from tillhouse.sources.shop import Export
+from tillhouse.sources.shop import Export, clean_extracts
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import ITEMS, PRODUCTS, SELLERS
 
@@ -149,3 +154,58 @@ def test_the_live_fact_starts_with_one_shuffle_of_the_items(spark, one_sale, wri
     assert fct_order_items_incremental(spark, one_sale).count() == 1
     (plan,) = (plan for folder, plan in written_plans.items() if "/rows/data/1-" in folder)
     assert set(shuffle_keys(plan)) == {"order_id", "customer_id", "order_status"}
+
+
+def warehouse_of(rows):
+    """A stand-in for a warehouse in which every model has these rows."""
+    return SimpleNamespace(spark=rows.sparkSession, model=lambda _: rows)
+
+
+@pytest.fixture
+def keyed_rows(spark):
+    """Rows with 2,000 keys, of which three come twice, and two rows without a key."""
+    measures = (f"1 AS {name}" for name in ("total_item_value", "payment_value", "review_score"))
+    return spark.range(2005, numPartitions=2).selectExpr("if(id < 2003, md5(string(id % 2000)), NULL) AS k", *measures)
+
+
+def test_a_backfill_cleans_extracts_without_shuffling_their_single_rows(spark, tmp_path, capsys):
+    rows = [
+        (f"{number % 500}{' ' * (number // 500)}", "person", str(999 - number), None, None, datetime(2021, month, 1))
+        for month in (1, 2)
+        for number in range(503)
+    ]
+    extracts = Export(spark, write_export(tmp_path, customer_extracts=rows)).customer_extracts()
+    cleaned = backfill(SimpleNamespace(extend=lambda cleaned, _: cleaned), extracts)
+    assert_rows(cleaned, clean_extracts(extracts).collect())
+    assert [count for _, count in shuffles(cleaned, capsys)] == [6]
+
+
+def test_unique_checks_on_a_warehouse_shuffle_only_the_values_that_repeat(keyed_rows, capsys):
+    verdicts = check_warehouse(warehouse_of(keyed_rows), [Check(model, "k", UNIQUE) for model in "ab"])
+    assert_rows(verdicts, [(model, "k", UNIQUE, 3, False) for model in "ab"])
+    assert max(count for _, count in shuffles(verdicts, capsys)) == 2 * 6
+
+
+def test_a_summary_shuffles_only_the_keys_that_repeat(keyed_rows, capsys):
+    summary = summarize_marts(warehouse_of(keyed_rows)).drop("measure_total")
+    assert_rows(summary, [(name, 2005, 2000, 2) for name in DIMENSIONS + FACTS])
+    assert max(count for _, count in shuffles(summary, capsys)) < 100
+
+
+def test_colliding_hashes_change_no_verdict_and_no_summary(keyed_rows, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.cleaning._HASH_BITS", 14)
+    monkeypatch.setattr("tillhouse.operators.cleaning._WORD_BITS", 8)
+    warehouse = warehouse_of(keyed_rows)
+    link = Check("b", "review_score", RELATIONSHIPS, ModelColumn("b", "payment_value"))
+    verdicts = check_warehouse(warehouse, [Check("a", "k", UNIQUE), Check("a", "k", NOT_NULL), link])
+    assert_rows(verdicts.select("check_name", "failures"), [(UNIQUE, 3), (NOT_NULL, 2), (RELATIONSHIPS, 0)])
+    assert_rows(summarize_marts(warehouse).select("distinct_keys"), [(2000,)] * 9)
+
+
+def test_a_merge_tells_awkward_identifiers_apart(spark):
+    spec, start, now = HistorySpec("k", ("v",)), datetime(2021, 1, 1), datetime(2021, 2, 1)
+    old, new = (list(zip(AWKWARD_IDS[:-1], values)) for values in (AWKWARD_IDS, AWKWARD_IDS[1:]))
+    before, extract = (local_table(spark, [*rows, ("same", DIGEST)], "k string, v string") for rows in (old, new))
+    versions = apply_extract(first_versions(before, spec, start), extract, spec, now)
+    closed, opened = [(*row, start, now) for row in old], [(*row, now, None) for row in new]
+    assert_rows(versions, [*closed, *opened, ("same", DIGEST, start, None)])

@@ -22,6 +22,12 @@ OUT_OF_RANGE = "out_of_range"
 DUPLICATE = "duplicate"
 KEPT = "kept"
 
+# The flag of a row that is not known to be alone with its key.
+MAY_REPEAT = "_may_repeat"
+
+# Keys are counted by this many bits of their hash. Of a billion keys, one in a thousand then seems to repeat.
+_HASH_BITS = 40
+
 # Repeated keys are marked in at most 2^19 words of 64 bits, however large the table is.
 _WORD_BITS = 19
 
@@ -101,7 +107,7 @@ def clean(raw: DataFrame, spec: TableSpec, counter: Observation | None = None, s
         return rows.withColumn("_raw_rows", F.lit(1))
 
     if sift and spec.key:
-        single, repeating = _sifted(raw, spec)
+        single, repeating = sifted(raw, spec)
         rows = reduced(single, False).union(reduced(repeating, True))
     else:
         rows = reduced(raw, bool(spec.key))
@@ -143,6 +149,32 @@ def dropped_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return compared.select("_raw.*", outcome.alias("outcome")).dropna(subset="outcome")
 
 
+def sifted(raw: DataFrame, spec: TableSpec, *within: str) -> tuple[DataFrame, DataFrame]:
+    """Split raw rows into those that are surely alone with their key and those that may not be.
+
+    Rows that differ in one of the columns ``within`` have different keys.
+    """
+    rows, columns = flag_repeats(raw, [*_cleaned_key(spec), *within]), list(map(quoted, raw.columns))
+    return rows.where(~F.col(MAY_REPEAT)).select(columns), rows.where(F.col(MAY_REPEAT)).select(columns)
+
+
+def flag_repeats(rows: DataFrame, key: Sequence[Column | str], among: DataFrame | None = None) -> DataFrame:
+    """Append ``MAY_REPEAT``, true for every row whose key repeats ``among`` some rows, by default these.
+
+    The keys are scanned at once, and only short hashes of them are shuffled. Each repeated hash sets one bit in a
+    bitmap of fixed size, which is safe to broadcast. A key that merely shares such a bit is flagged too, so the
+    flagged rows still have to be compared by value. The rows must be the same each time they are read.
+    """
+    key_hash = F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS).alias("_key_hash")
+    word = F.shiftrightunsigned("_key_hash", _HASH_BITS - _WORD_BITS).alias("_word")
+    bit = F.expr("shiftleft(1L, int(_key_hash & 63))")
+    repeated = (rows if among is None else among).groupBy(key_hash).count().where(F.col("count") > 1)
+    bitmap = materialize(repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits")), "repeated-keys")
+    with_bits = rows.select("*", key_hash).select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    marked = F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
+    return with_bits.select(*map(quoted, rows.columns), marked.alias(MAY_REPEAT))
+
+
 def _suspects(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """The raw rows that break a rule or whose key may repeat, which are usually a small share of the table.
 
@@ -156,23 +188,12 @@ def _suspects(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.where(F.col("count").isNotNull() | ~is_complete(spec) | ~is_plausible(spec)).select("_raw.*")
 
 
-def _sifted(raw: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into those that are surely alone with their key and those that may not be.
-
-    The hash of each repeated key sets one bit in a bitmap of fixed size, which is safe to broadcast. A key that
-    merely shares such a bit goes with the second part and loses nothing.
-    """
-    word = F.shiftrightunsigned("_key_hash", 64 - _WORD_BITS).alias("_word")
-    bit = F.expr("shiftleft(1L, int(_key_hash & 63))")
-    repeated = raw.groupBy(_key_hash(spec)).count().where(F.col("count") > 1)
-    bitmap = materialize(repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits")), "repeated-keys")
-    rows = raw.select("*", _key_hash(spec)).select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    marked, columns = F.col("_bits").bitwiseAND(bit).eqNullSafe(bit), list(map(quoted, raw.columns))
-    return rows.where(~marked).select(columns), rows.where(marked).select(columns)
+def _cleaned_key(spec: TableSpec) -> list[Column]:
+    return [field.cleaned() for field in spec.fields if field.name in spec.key]
 
 
 def _key_hash(spec: TableSpec) -> Column:
-    return F.xxhash64(*(field.cleaned() for field in spec.fields if field.name in spec.key)).alias("_key_hash")
+    return F.xxhash64(*_cleaned_key(spec)).alias("_key_hash")
 
 
 def _converted_beside_raw(rows: DataFrame, fields: Sequence[Field], raw: Sequence[str], last: Column) -> DataFrame:

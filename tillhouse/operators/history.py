@@ -50,20 +50,22 @@ def apply_extract(
     version keeps even its untracked columns. All of that is decided in one join.
     """
     whole_row = F.struct(*open_versions.columns)
-    before = open_versions.select(spec.key, whole_row.alias("old"))
-    now = first_versions(extract, spec, run_ts).select(spec.key, whole_row.alias("new"))
+    texts = [name for name in _compared_texts(open_versions, spec) if name in _compared_texts(extract, spec)]
+    before = pack_ids(open_versions, *texts).select(spec.key, whole_row.alias("old"))
+    now = first_versions(pack_ids(extract, *texts), spec, run_ts).select(spec.key, whole_row.alias("new"))
 
     old, new = F.col("old"), F.col("new")
     differs = F.struct(*(old[name] for name in spec.tracked)) != F.struct(*(new[name] for name in spec.tracked))
     closes = F.when(new.isNull(), close_missing).otherwise(differs)
     carried = old.withField(spec.valid_to, F.when(closes, time_literal(run_ts)))
     opened = F.when(old.isNull() | differs, new)
-    return (
+    versions = (
         before.join(now, spec.key, "full")
         .select(F.explode(F.array(carried, opened)).alias("version"))
         .where(F.col("version").isNotNull())
         .select("version.*")
     )
+    return unpack_ids(versions, *texts)
 
 
 def number_runs(times: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def versions_over_runs(extracts: DataFrame, runs: DataFrame, spec: HistorySpec)
 
     # A version starts unless the run before had the same values, and ends unless the run after has them.
     starts, ends = F.col("_starts"), F.col("_ends")
-    texts = [name for name, sql_type in extracts.dtypes if sql_type == "string" and name in (spec.key, *spec.tracked)]
+    texts = _compared_texts(extracts, spec)
     marked = lookup(pack_ids(extracts, *texts), runs, RUN).withColumns(
         {
             "_starts": ~F.lag(same_values(0)).over(timeline).eqNullSafe(same_values(-1)),
@@ -151,6 +153,11 @@ def version_as_of(events: DataFrame, time: str, versions: DataFrame, spec: Histo
     return joined.select(*events.columns, "version", "current", status.alias("match_status"))
 
 
+def _compared_texts(rows: DataFrame, spec: HistorySpec) -> list[str]:
+    """The text columns that are only ever tested for equality, and so can cross a shuffle packed."""
+    return [name for name, sql_type in rows.dtypes if sql_type == "string" and name in (spec.key, *spec.tracked)]
+
+
 def _gapless_periods(versions: DataFrame, spec: HistorySpec) -> DataFrame:
     """Cover all of time for each key: its versions, the time before the first, and the gaps after deletions."""
     timeline = Window.partitionBy(spec.key).orderBy(spec.valid_from)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.names import quoted
 
 _PACKED = r"""
-    CASE WHEN {column} RLIKE r'\A[0-9a-f]{{32}}\z' THEN unhex({column})
-         WHEN octet_length({column}) < 16 THEN binary({column})
+    CASE WHEN octet_length({column}) < 16 THEN binary({column})
+         WHEN {column} RLIKE r'\A[0-9a-f]{{32}}\z' THEN unhex({column})
          ELSE concat(X'00', binary({column})) END
 """
 

@@ -1,7 +1,7 @@
 """Declared data checks: list the violations of one, or count those of any number in a single pass."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from typing import NamedTuple
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.names import quoted
+from tillhouse.operators.cleaning import MAY_REPEAT, flag_repeats
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.identifiers import pack_ids
 from tillhouse.operators.joins import forget_partitioning
@@ -82,12 +83,15 @@ def orphans(children: DataFrame, column: str, parent: DataFrame, parent_column:
     return children.where(F.col(column).isNotNull()).join(known, column, "left_anti").select(*children.columns)
 
 
-def evaluate(spark: SparkSession, checks: Sequence[Check], read_model: ModelReader) -> DataFrame:
+def evaluate(spark: SparkSession, checks: Sequence[Check], read_model: ModelReader, sift: bool = False) -> DataFrame:
     """Give every check its ``failures`` and whether it ``passed``, with one scan per model and one large shuffle.
 
     Failures are null rows, values that repeat, or child rows without a parent. A parent's values are counted
     together with those of all its children, so they cross the shuffle once and no join is needed. Tasks count
     before the shuffle, so a frequent value costs no more than a rare one. A child should have its parent's type.
+
+    ``sift`` suits stored models: columns that only have to be unique are scanned once more, at once, and then just
+    those of their values that may repeat are shuffled. The verdicts are the same.
     """
     pools = _pools(checks)
     columns = defaultdict(set)
@@ -104,7 +108,14 @@ def evaluate(spark: SparkSession, checks: Sequence[Check], read_model: ModelRead
         rows = read_model(model, names)
         return rows if model in compared else rows.where(" OR ".join(f"{quoted(name)} IS NULL" for name in names))
 
-    values = union_all(_pooled_values(model, telling_rows(model), pools) for model in columns)
+    models, numbered = {model: telling_rows(model) for model in columns}, dict(enumerate(pools))
+    values = union_all(_pooled_values(model, rows, numbered) for model, rows in models.items())
+    keys = {number: pool for number, pool in numbered.items() if all(check.kind == UNIQUE for check in pool.checks)}
+    if sift and keys:
+        owners = dict.fromkeys(pool.model for pool in keys.values())
+        key_values = union_all(_pooled_values(model, models[model], keys) for model in owners)
+        flagged = flag_repeats(values, ["pool", "text", "number"], among=key_values)
+        values = flagged.where(F.col(MAY_REPEAT) | ~F.col("pool").isin(*keys)).drop(MAY_REPEAT)
 
     # Role 0 is that of a pool's own values, and the checks have the roles from 1.
     per_role = F.array(*(F.count(F.when(F.col("role") == role, 1)) for role in range(_CHECKS_PER_POOL + 1)))
@@ -144,7 +155,7 @@ def _pools(checks: Sequence[Check]) -> list[_Pool]:
     return [_Pool(*owner, some) for owner, owned in by_owner.items() for some in batched(owned, _CHECKS_PER_POOL)]
 
 
-def _pooled_values(model: str, rows: DataFrame, pools: Sequence[_Pool]) -> DataFrame:
+def _pooled_values(model: str, rows: DataFrame, pools: Mapping[int, _Pool]) -> DataFrame:
     """Unpivot a model into what it adds to each pool. Integers go into ``number`` and all else into ``text``."""
 
     def value(column: str) -> str:
@@ -157,7 +168,7 @@ def _pooled_values(model: str, rows: DataFrame, pools: Sequence[_Pool]) -> DataF
         return f"string(NULL), nullif({' + '.join(bits)}, 0L)"
 
     cells = []
-    for number, pool in enumerate(pools):
+    for number, pool in pools.items():
         if pool.model == model:
             cells.append(f"{number}, 0, {null_bits(pool.checks) if pool.column is None else value(pool.column)}")
         children = [(role, check) for role, check in enumerate(pool.checks, 1) if check.parent and check.model == model]

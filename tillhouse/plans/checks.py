@@ -25,7 +25,7 @@ def check_warehouse(warehouse: Warehouse, checks: Sequence[Check] = constraints.
     """Evaluate checks on a warehouse's published views and stored tables, whose files are listed side by side."""
     names = sorted({check.model for check in checks} | {check.parent.model for check in checks if check.parent})
     models = dict(zip(names, run_together(warehouse.spark, warehouse.model, names)))
-    return evaluate(warehouse.spark, checks, lambda model, columns: models[model].select(*columns))
+    return evaluate(warehouse.spark, checks, lambda model, columns: models[model].select(*columns), sift=True)
 
 
 def check_models(models: Models, checks: Sequence[Check]) -> DataFrame:

@@ -20,7 +20,7 @@ from tillhouse.tables import CUSTOMER_HISTORY, CUSTOMERS, EXPORT_TIME, ORDERS, P
 
 def backfill(store: HistoryStore, extracts: DataFrame) -> bool:
     """Clean raw customer extracts and add, in one commit, the runs that the history does not reach yet."""
-    return store.extend(clean_extracts(extracts), run_times(extracts))
+    return store.extend(clean_extracts(extracts, sift=True), run_times(extracts))
 
 
 def scd2_initial(spark: SparkSession, data_dir: str, run_ts: datetime = EXPORT_TIME) -> DataFrame:

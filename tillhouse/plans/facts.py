@@ -45,6 +45,7 @@ def item_fact(
     with_key = with_hashed_key if stored_items else with_dimension_key
     items = with_key(items, sellers, "seller_id", "seller_key")
     items = with_key(items, products, "product_id", "product_key")
+    items = items.withColumn("shipping_limit_date_key", date_key("shipping_limit_date"))
     # The order adds the most columns, so it is joined last and the widest rows are never shuffled.
     return _with_order_keys(items, keyed_orders, "product_key", "seller_key").select(
         surrogate_key("order_id", "order_item_id").alias("order_item_fact_key"),
@@ -56,7 +57,7 @@ def item_fact(
         "order_status_key",
         "purchase_date_key",
         "approved_date_key",
-        date_key("shipping_limit_date").alias("shipping_limit_date_key"),
+        "shipping_limit_date_key",
         "delivered_carrier_date_key",
         "delivered_customer_date_key",
         "estimated_delivery_date_key",
@@ -86,9 +87,15 @@ def payment_fact(payments: DataFrame, keyed_orders: DataFrame, payment_types: Da
 
 
 def review_fact(reviews: DataFrame, keyed_orders: DataFrame) -> DataFrame:
-    """One row per review. Comments shrink to a flag before the join, so their text is not shuffled again."""
-    flagged = reviews.withColumn("has_review_comment", has_text("review_comment_title", "review_comment_message"))
-    return _with_order_keys(flagged, keyed_orders, "review_id").select(
+    """One row per review. Comments shrink to a flag and times to days before the join, so less is shuffled."""
+    shrunk = reviews.withColumns(
+        {
+            "has_review_comment": has_text("review_comment_title", "review_comment_message"),
+            "review_creation_date_key": date_key("review_creation_date"),
+            "review_answer_date_key": date_key("review_answer_timestamp"),
+        }
+    )
+    return _with_order_keys(shrunk, keyed_orders, "review_id").select(
         surrogate_key("review_id", "order_id").alias("order_review_fact_key"),
         "review_id",
         "order_id",
@@ -96,8 +103,8 @@ def review_fact(reviews: DataFrame, keyed_orders: DataFrame) -> DataFrame:
         "order_status_key",
         "purchase_date_key",
         "delivered_customer_date_key",
-        date_key("review_creation_date").alias("review_creation_date_key"),
-        date_key("review_answer_timestamp").alias("review_answer_date_key"),
+        "review_creation_date_key",
+        "review_answer_date_key",
         "review_score",
         "has_review_comment",
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import WIDE_MONEY_TOTAL, money_sum
+from tillhouse.operators.cleaning import MAY_REPEAT, flag_repeats
 from tillhouse.operators.days import Calendar
 from tillhouse.operators.diff import diff_tables
 from tillhouse.operators.identifiers import pack_ids
@@ -93,7 +94,7 @@ def diff_builds(spark: SparkSession, old: Build, new: Build) -> DataFrame:
 def summarize_marts(warehouse: Warehouse) -> DataFrame:
     """Give each stored table's rows, distinct keys and null cells, and each fact's main total.
 
-    Keys are counted apart from the rest, so that nothing else passes through their shuffle.
+    Only the keys that may repeat are shuffled and compared. The others are counted where they lie.
     """
 
     def described_rows(name: str) -> DataFrame:
@@ -103,17 +104,19 @@ def summarize_marts(warehouse: Warehouse) -> DataFrame:
         return rows.select(key.alias("key"), nulls_in_row(rows).alias("nulls"), measure.alias("measure"))
 
     names = DIMENSIONS + FACTS
-    tables = pack_ids(labelled({name: described_rows(name) for name in names}), "key").groupBy("table_name")
-    keys = tables.agg(F.count_distinct("key").alias("distinct_keys"))
+    flagged = flag_repeats(labelled({name: described_rows(name) for name in names}), ["table_name", "key"])
+    suspect = F.when(F.col(MAY_REPEAT), F.col("key"))
+    tables = pack_ids(flagged.withColumn("suspect", suspect), "suspect").groupBy("table_name")
     totals = tables.agg(
         F.count("*").alias("row_count"),
+        (F.count("key") - F.count("suspect") + F.count_distinct("suspect")).alias("distinct_keys"),
         F.sum("nulls").alias("null_values"),
         money_sum("measure", WIDE_MONEY_TOTAL).alias("measure_total"),
     )
     counts = ["row_count", "distinct_keys", "null_values"]
     return (
         local_table(warehouse.spark, [(name,) for name in names], "table_name string")
-        .join(keys.join(totals, "table_name"), "table_name", "left")
+        .join(totals, "table_name", "left")
         .fillna(0, counts)
         .select("table_name", *counts, "measure_total")
     )
@@ -126,7 +129,7 @@ def build_from_export(export: Export) -> Warehouse:
     run_steps_together(
         export.spark,
         lambda: fill_typed_tables(warehouse, export),
-        lambda: warehouse.history.extend(clean_extracts(export.all_extracts()), export.all_run_times()),
+        lambda: warehouse.history.extend(clean_extracts(export.all_extracts(), sift=True), export.all_run_times()),
     )
     rebuild_marts(warehouse)
     return warehouse

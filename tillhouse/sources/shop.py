@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import time_literal
-from tillhouse.operators.cleaning import add_lineage, candidates, clean, clean_columns
+from tillhouse.operators.cleaning import add_lineage, candidates, clean, clean_columns, sifted
 from tillhouse.operators.days import Calendar
 from tillhouse.operators.dedup import keep_least
 from tillhouse.operators.history import RUN, number_runs, versions_over_runs
@@ -222,9 +222,17 @@ def export_from_csv(spark: SparkSession, source_dir: str, data_dir: str, multi_l
     return Export(spark, data_dir)
 
 
-def clean_extracts(extracts: DataFrame) -> DataFrame:
-    """Clean raw customer extracts run by run, and name each row's run in ``run_ts``."""
-    rows = keep_least(candidates(extracts, CUSTOMERS), [*CUSTOMERS.key, RUN_TIME])
+def clean_extracts(extracts: DataFrame, sift: bool = False) -> DataFrame:
+    """Clean raw customer extracts run by run, and name each row's run in ``run_ts``.
+
+    ``sift`` suits stored extracts: it reads them three times and shuffles only accounts that may repeat in a run.
+    """
+    key = [*CUSTOMERS.key, RUN_TIME]
+    if sift:
+        single, repeating = sifted(extracts, CUSTOMERS, RUN_TIME)
+        rows = candidates(single, CUSTOMERS).union(keep_least(candidates(repeating, CUSTOMERS), key))
+    else:
+        rows = keep_least(candidates(extracts, CUSTOMERS), key)
     return rows.withColumn(RUN, F.col(RUN_TIME))
 
 
